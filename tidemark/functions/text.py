@@ -9,7 +9,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import floor_divide
+from tidemark.functions.numeric import floor_divide, is_finite
+
+# A number pattern with enough optional decimals for the smallest double.
+_ALL_DIGITS = "0." + "#" * 340
 
 
 def format_decimal(value: Column, digits: int = 3) -> Column:
@@ -31,17 +34,9 @@ def format_quotient(total: Column, count: Column, digits: int = 2) -> Column:
 
 
 def number_to_text(value: Column) -> Column:
-    """A double as short decimal text: ``3`` for 3.0 and ``0.0001`` for 1e-4.
-
-    Only values that need more than 38 digits written out keep their exponent.
-    """
-    text = value.cast("string")
-    written_out = F.when(
-        F.abs(value) < 1, text.try_cast("decimal(38,37)").try_cast("string")
-    ).otherwise(text.try_cast("decimal(38,10)").try_cast("string"))
-    is_exact = text.contains("E") & (written_out.cast("double") == value)
-    trimmed = F.regexp_replace(written_out, r"\.?0*$", "")
-    return F.when(is_exact, trimmed).otherwise(F.regexp_replace(text, r"\.0$", ""))
+    """A double as its shortest plain decimal text: ``3`` for 3.0 and ``0.0001`` for 1e-4."""
+    plain = F.call_function("format_number", value, F.lit(_ALL_DIGITS))
+    return F.when(is_finite(value), plain).otherwise(value.cast("string"))
 
 
 def label_key(prefix: str, number: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import Last, Ordering, running
@@ -21,31 +21,29 @@ def asof_join(
     at: str,
     valid_from: str,
     version_id: str,
-    like: DataFrame | None = None,
+    row_id: str,
 ) -> DataFrame:
     """Attach to every row the latest version of its key with ``valid_from <= at``.
 
-    Among equally recent versions the highest integer ``version_id`` wins. Rows without a match are
-    kept, with nulls; null keys and times match nothing. ``like`` is a cheaper DataFrame with the
-    keys and times of ``rows``, to plan the split from.
+    Among equally recent versions the highest ``version_id`` wins. Rows with the same ``row_id``
+    are copies, of which one is kept. Both ids are integers. Rows without a match get nulls; null
+    keys and times match nothing.
 
     Both sides are laid on one timeline and the latest version is carried forward along it. The
     cost is one shuffle of both, however many versions a key has. A busy key is split by time, and
-    a busy instant by a hash of its rows.
+    a busy instant by id.
     """
     attached = [column for column in versions.columns if column not in keys]
-    published = _on_timeline(
-        versions.dropna(subset=[*keys, valid_from]), valid_from, 0, F.col(version_id)
-    ).select(*keys, *_TIMELINE, F.struct(*attached).alias(_MATCH))
-
-    def timeline(askers: DataFrame) -> DataFrame:
-        placed = _on_timeline(askers, at, 1, F.hash(*askers.columns))
-        return placed.unionByName(published, allowMissingColumns=True)
-
-    ordering = Ordering.of(timeline(rows if like is None else like), _TIMELINE, keys)
-    matched = running(timeline(rows), ordering, **{_MATCH: Last(F.col(_MATCH))})
+    published = _on_timeline(versions.dropna(subset=[*keys, valid_from]), valid_from, 0, version_id)
+    timeline = _on_timeline(rows, at, 1, row_id).unionByName(
+        published.select(*keys, *_TIMELINE, F.struct(*attached).alias(_MATCH)),
+        allowMissingColumns=True,
+    )
+    ordering = Ordering.of(timeline, _TIMELINE, keys, has_copies=True)
+    matched = running(timeline, ordering, **{_MATCH: Last(F.col(_MATCH))})
     return matched.where(F.col("_side") == 1).select(*rows.columns, f"{_MATCH}.*")
 
 
-def _on_timeline(df: DataFrame, time: str, side: int, tie: Column) -> DataFrame:
-    return df.withColumns(dict(zip(_TIMELINE, (F.col(time), F.lit(side), tie.cast("bigint")))))
+def _on_timeline(df: DataFrame, time: str, side: int, tie: str) -> DataFrame:
+    place = F.col(time), F.lit(side), F.col(tie).cast("bigint")
+    return df.withColumns(dict(zip(_TIMELINE, place)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import profile
+from tidemark.operators.skew import Profile, profile, shuffle_partitions
 
 _SALT = "_salt"
 
@@ -17,10 +17,10 @@ def planned_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
+    """Whether the table, cut into equal pieces, is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(table) <= limit
+    return planned_bytes(table) <= limit * pieces
 
 
 def join_on(
@@ -59,15 +59,25 @@ def lookup_join(
 
     sampled = facts if like is None else like
     spread = None if sampled.isStreaming else profile(sampled, keys)
-    if spread is None or not spread.hot_hashes:
-        return join_on(facts, table, keys, how, match_nulls)
+    if spread and spread.hot_hashes:
+        facts, table = _salt_hot_keys(facts, table, keys, spread)
+        keys = [*keys, _SALT]
+    # A hash join saves sorting the facts, but needs each task's share of the table in memory.
+    if fits_broadcast(table, pieces=shuffle_partitions(facts)):
+        table = table.hint("shuffle_hash")
+    return join_on(facts, table, keys, how, match_nulls).drop(_SALT)
 
-    salt = F.pmod(F.hash(*facts.columns), F.lit(spread.parts))
-    salted = facts.withColumn(_SALT, F.when(spread.is_hot(keys), salt).otherwise(0))
+
+def _salt_hot_keys(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread: Profile
+) -> tuple[DataFrame, DataFrame]:
+    salt = F.when(spread.is_hot(keys), F.pmod(F.hash(*facts.columns), F.lit(spread.parts)))
     table_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
     last_salt = F.when(spread.is_hot(table_keys), spread.parts - 1).otherwise(0)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(salted, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
+    return (
+        facts.withColumn(_SALT, salt.otherwise(0)),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+    )
 
 
 def split_known(

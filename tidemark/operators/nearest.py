@@ -1,7 +1,7 @@
-"""The nearest-neighbour join on a line. Points have an ``x``, anchors an ``anchor_id`` and ``ax``.
+"""The nearest-neighbour join on a line.
 
-Of equally near anchors, the one with the lowest id wins. Positions must be finite doubles, as
-``usable_points`` leaves them.
+Points have a unique ``point_id`` and an ``x`` that is a finite double, as ``usable_points`` leaves
+it. Anchors have an ``anchor_id`` and an ``ax``. Of equally near anchors, the lowest id wins.
 """
 
 from __future__ import annotations
@@ -92,6 +92,8 @@ def _nearest_of_many(points: DataFrame, anchors: DataFrame) -> DataFrame:
         }
 
     gaps = look_back(distinct, Ordering.of(distinct, ["_right"]), 1, left_neighbour)
-    placed = asof_join(points, gaps, [], at="x", valid_from="_left", version_id="_right_id")
+    placed = asof_join(
+        points, gaps, [], at="x", valid_from="_left", version_id="_right_id", row_id="point_id"
+    )
     sides = [(F.col(f"{side}_id"), F.col(side)) for side in ("_left", "_right")]
     return _nearest_of(placed, sides).drop(*gaps.columns)

@@ -16,64 +16,77 @@ from __future__ import annotations
 import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.ranking import last_n
+from tidemark.operators.ranking import last_n, presort
 from tidemark.operators.search import with_position
 from tidemark.operators.skew import Profile, profile
 
 BLOCK = "_block"
 _CARRIED = "_carried"
 
+OverWindow = Callable[[WindowSpec], dict[str, Column]]
+
 
 @dataclass(frozen=True)
 class Ordering:
-    """An order within groups, like a window specification, with a plan for splitting them."""
+    """An order within groups, like a window specification, with a plan for splitting them.
+
+    The ``order`` columns must be unique within a group. With ``has_copies`` they need not be, but
+    rows that are equal in them must be equal throughout, and the operators keep one of each.
+    """
 
     order: tuple[str, ...]
     by: tuple[str, ...]
     spread: Profile
+    has_copies: bool = False
 
     @classmethod
     def of(
-        cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), blocks: int | None = None
+        cls,
+        df: DataFrame,
+        order: Sequence[str],
+        by: Sequence[str] = (),
+        *,
+        has_copies: bool = False,
+        blocks: int | None = None,
     ) -> Ordering:
-        """Plan from a sample of ``df``. The ``order`` columns must be unique within a group.
+        """Plan from a sample of ``df``.
 
         The plan is valid for any DataFrame with these columns and balanced for any with a similar
         distribution, so make it from a stored table and use it on what is derived from that.
         """
-        return cls(tuple(order), tuple(by), profile(df, by, order, blocks))
+        return cls(tuple(order), tuple(by), profile(df, by, order, blocks), has_copies)
 
     @property
     def splits_groups(self) -> bool:
-        return bool(self.spread.cuts and self.spread.hot_hashes)
+        return bool(self.spread.cuts and (self.spread.hot_hashes or not self.by))
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether the row's group is split into blocks."""
         return self.spread.is_hot(self.by) if self.by else F.lit(True)
 
     def ungrouped(self) -> Ordering:
         """The same order over all rows together."""
-        return Ordering(self.order, (), Profile(self.spread.parts, self.spread.cuts, (0,)))
+        return replace(self, by=())
 
     def with_block(self, df: DataFrame, name: str = BLOCK) -> DataFrame:
         """Add the number of the row's block, which never falls along the order of a group."""
         if not self.splits_groups:
             return df.withColumn(name, F.lit(0))
-        if len(self.order) == 1:
-            (column,) = self.order
-            place, place_type = F.col(column), df.schema[column].dataType
-            cuts = [cut.get(column) for cut in self.spread.cuts]
-        else:
+        first, *further = self.order
+        if further and self.spread.has_hot_value([first]):
             place_type = StructType([df.schema[column] for column in self.order])
             place, cuts = F.struct(*self.order), self.spread.cuts
+        else:
+            place_type = df.schema[first].dataType
+            place, cuts = F.col(first), [cut.get(first) for cut in self.spread.cuts]
         placed = with_position(df, name, place, cuts, place_type)
         return placed.withColumn(name, F.when(self.is_hot, F.col(name)).otherwise(0))
 
@@ -129,22 +142,24 @@ def running(
     ``start`` continues an earlier series. It has a row per group, with the group's columns and the
     values that the measures had reached.
     """
+    counts_copies = any(isinstance(measure, Sum) for measure in measures.values())
+    df, ordering = _thin_out_copies(df, ordering, always=counts_copies)
     rows = df.withColumns({name: measure.value for name, measure in measures.items()})
-    columns = rows.columns
     rows = ordering.with_block(rows).withColumn(_CARRIED, F.lit(False))
     if start is not None:
         rows = _add_carried(rows, start.withColumn(BLOCK, F.lit(0)))
     if ordering.splits_groups:
         rows = _add_carried(rows, _totals_before_blocks(rows, ordering, measures))
 
-    in_block = _block_window(ordering)
-    folded = {
-        name: measure.fold(name).over(
-            in_block.rowsBetween(Window.unboundedPreceding, -1 if measure.before else 0)
-        )
-        for name, measure in measures.items()
-    }
-    return rows.withColumns(folded).where(~F.col(_CARRIED)).select(*columns)
+    def folded(window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: measure.fold(name).over(
+                window.rowsBetween(Window.unboundedPreceding, -1 if measure.before else 0)
+            )
+            for name, measure in measures.items()
+        }
+
+    return _within_blocks(rows, ordering, folded)
 
 
 def numbered(df: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -152,22 +167,32 @@ def numbered(df: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     return running(df, ordering, **{name: Sum(F.lit(1))})
 
 
-def look_back(
-    df: DataFrame,
-    ordering: Ordering,
-    reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-) -> DataFrame:
+def look_back(df: DataFrame, ordering: Ordering, reach: int, columns: OverWindow) -> DataFrame:
     """Add window expressions that read at most ``reach`` rows before the current one."""
+    df, ordering = _thin_out_copies(df, ordering)
     rows = ordering.with_block(df).withColumn(_CARRIED, F.lit(False))
     if ordering.splits_groups and reach > 0:
         rows = _add_carried(rows, _rows_before_blocks(rows.drop(_CARRIED), ordering, reach))
-    computed = rows.withColumns(dict(columns(_block_window(ordering))))
-    return computed.where(~F.col(_CARRIED)).drop(BLOCK, _CARRIED)
+    return _within_blocks(rows, ordering, columns)
+
+
+def _thin_out_copies(
+    df: DataFrame, ordering: Ordering, always: bool = False
+) -> tuple[DataFrame, Ordering]:
+    """Spend a shuffle on dropping copies first if one row has so many that they fill a block."""
+    if ordering.has_copies and (always or ordering.spread.has_hot_value(ordering.order)):
+        return df.distinct(), replace(ordering, has_copies=False)
+    return df, ordering
 
 
-def _block_window(ordering: Ordering) -> WindowSpec:
-    return Window.partitionBy(*ordering.by, BLOCK).orderBy(F.desc(_CARRIED), *ordering.order)
+def _within_blocks(rows: DataFrame, ordering: Ordering, columns: OverWindow) -> DataFrame:
+    """Evaluate the window in each block, where carried rows sort first, and then drop those."""
+    window = Window.partitionBy(*ordering.by, BLOCK).orderBy(*ordering.order)
+    rows = presort(rows.repartition(ordering.spread.tasks, *ordering.by, BLOCK), ordering.order[0])
+    if ordering.has_copies:
+        is_first = F.row_number().over(window) == F.rank().over(window)
+        rows = rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+    return rows.withColumns(columns(window)).where(~F.col(_CARRIED)).drop(BLOCK, _CARRIED)
 
 
 def _add_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
@@ -209,6 +234,7 @@ def _rows_before_blocks(rows: DataFrame, ordering: Ordering, reach: int) -> Data
     others = [column for column in rows.columns if column not in (*cell, *ordering.order)]
     tails = (
         last_n(rows.where(ordering.is_hot), ordering.order, cell, reach, "_recency")
+        .distinct()
         .groupBy(*cell)
         .agg(F.collect_list(F.struct(*ordering.order, *others)).alias("_tail"))
     )

@@ -10,31 +10,50 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_ROWS_PER_TASK = 500_000
 PARTS_PER_TASK = 16
 MAX_PARTS = 65_536
 SAMPLE_ROWS_PER_PART = 16
+MIN_SAMPLE_ROWS = 1024
 
 
 @dataclass(frozen=True)
 class Profile:
-    """How to cut a table into ``parts`` of about equal size.
+    """How to cut a table into ``parts`` of about equal size, to be shared among ``tasks``.
 
     ``cuts`` are the values of the order columns at which a new part begins, in their JSON form.
     ``hot_hashes`` identify the keys that hold more than one part's worth of rows. Neither has
     more than ``parts`` entries.
     """
 
-    parts: int
-    cuts: tuple[dict, ...]
-    hot_hashes: tuple[int, ...]
+    tasks: int = 1
+    parts: int = 1
+    cuts: tuple[dict, ...] = ()
+    hot_hashes: tuple[int, ...] = ()
 
     def is_hot(self, keys: Sequence[Column | str]) -> Column:
         return F.xxhash64(*keys).isin(*self.hot_hashes) if self.hot_hashes else F.lit(False)
 
+    def has_hot_value(self, leading: Sequence[str]) -> bool:
+        """Whether one value of these leading order columns fills a whole part."""
+        values = [[cut.get(column) for column in leading] for cut in self.cuts]
+        return any(a == b for a, b in pairwise(values))
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(rows: int, configured: int) -> int:
+    """The configured number of tasks, unless that leaves them nearly empty or overfull."""
+    needed = min(math.ceil(rows / MAX_ROWS_PER_TASK), MAX_PARTS // PARTS_PER_TASK)
+    return max(2, needed, min(configured, math.isqrt(rows) // PARTS_PER_TASK))
+
 
 def profile(
     df: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = (), parts: int | None = None
@@ -45,21 +64,27 @@ def profile(
     table with a row per hot key and part is never larger than the data.
     """
     rows = df.count()
+    tasks = task_count(rows, shuffle_partitions(df))
     if parts is None:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         parts = min(PARTS_PER_TASK * tasks, math.isqrt(rows))
     parts = min(parts, rows, MAX_PARTS)
     if parts < 2:
-        return Profile(1, (), ())
+        return Profile()
+
+    fraction = min(1.0, max(parts * SAMPLE_ROWS_PER_PART, MIN_SAMPLE_ROWS) / rows)
+    places = F.sort_array(F.collect_list(F.struct(*order))) if order else F.lit(None)
+    hashes = F.collect_list(F.xxhash64(*keys)) if keys else F.lit(None)
+    (summary,) = (
+        df.sample(fraction, seed=0)
+        .agg(F.to_json(F.struct(places.alias("places"), hashes.alias("hashes"))))
+        .first()
+    )
+    return _from_sample(tasks, parts, **json.loads(summary))
 
-    sample = df.select(
-        F.struct(*order).alias("place"), (F.xxhash64(*keys) if keys else F.lit(0)).alias("key")
-    ).sample(min(1.0, parts * SAMPLE_ROWS_PER_PART / rows), seed=0)
-    places_json, hashes = sample.agg(
-        F.to_json(F.sort_array(F.collect_list("place"))), F.collect_list("key")
-    ).first()
 
-    places = json.loads(places_json)
+def _from_sample(
+    tasks: int, parts: int, places: Sequence[dict] = (), hashes: Sequence[int] = ()
+) -> Profile:
     cuts = [places[len(places) * part // parts] for part in range(1, parts)] if places else []
     hot = [key for key, count in Counter(hashes).items() if count * parts > len(hashes)]
-    return Profile(parts, tuple(cuts), tuple(sorted(hot)))
+    return Profile(tasks, parts, tuple(cuts), tuple(sorted(hot)))

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import floor_divide
-from tidemark.functions.time import micros, period_no, period_start
+from tidemark.functions.time import interval_text, micros, period_no, period_start
+from tidemark.operators.ranking import presort
 from tidemark.storage import materialize
 
 _WINDOW_LENGTHS_PER_STRETCH = 16
 
+# The cost of frames grows with the square of the panes per window; beyond this, copies are cheaper.
+_MAX_FRAMES = 12
+
 
 class TwoStep(NamedTuple):
     """An aggregate in two steps: over the rows of a pane, then over the panes of a window."""
@@ -34,39 +38,58 @@ def sliding_windows(
 ) -> DataFrame:
     """Aggregate per group and half-open window ``[window_start, window_end)``.
 
-    Spark's ``window`` copies every row once per window before it shuffles. Here rows are first
-    reduced to panes, which no window boundary cuts. The panes are shuffled by stretch of time, and
-    copied into their windows only inside the task that finishes those windows.
+    Spark's ``window`` copies every row once per window, and then shuffles and groups the copies.
+    Here rows are first reduced to panes, which no window boundary cuts. Where a window is a few
+    whole slides long, its result is then read off the sorted panes without any copies.
     """
     if not timedelta(0) < slide <= size:
         raise ValueError("the slide must be positive and no longer than the window")
     pane = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
-    panes_per_window, panes_per_slide = size // pane, slide // pane
-    stretch = _WINDOW_LENGTHS_PER_STRETCH * math.ceil(size / slide)
-
     panes = df.groupBy(*by, period_no(F.col(ts), pane).alias("_pane")).agg(
         *(steps.per_pane.alias(name) for name, steps in aggregates.items())
     )
-    first_window = floor_divide(F.col("_pane") - panes_per_window, panes_per_slide) + 1
-    last_window = floor_divide(F.col("_pane"), panes_per_slide)
-    stretches = F.sequence(floor_divide(first_window, stretch), floor_divide(last_window, stretch))
-    stretch_start = F.col("_stretch") * stretch
-    windows = F.sequence(
-        F.greatest(first_window, stretch_start), F.least(last_window, stretch_start + stretch - 1)
+    merges = {name: steps.merge(name) for name, steps in aggregates.items()}
+    if pane == slide and size // pane <= _MAX_FRAMES:
+        windows = _merge_in_frames(panes, by, size // pane, merges)
+        start, end = (period_start(F.col("_window") + n, pane) for n in (0, size // pane))
+    else:
+        pane_start = period_start(F.col("_pane"), pane)
+        window = F.window(pane_start, interval_text(size), interval_text(slide))
+        windows = panes.groupBy(window, *by).agg(*(m.alias(name) for name, m in merges.items()))
+        start, end = F.col("window.start"), F.col("window.end")
+    return windows.select(start.alias("window_start"), end.alias("window_end"), *by, *aggregates)
+
+
+def _merge_in_frames(
+    panes: DataFrame, by: Sequence[str], width: int, merges: Mapping[str, Column]
+) -> DataFrame:
+    """One row per group and ``_window``, which spans ``width`` panes and has its first's number.
+
+    Each window is emitted by the earliest pane it holds, and is that pane plus a range of later
+    ones. Groups are cut into stretches of time, which overlap by the panes they both need.
+    """
+    pane, window = F.col("_pane"), F.col("_window")
+    stretch = _WINDOW_LENGTHS_PER_STRETCH * width
+    earliest = pane - (width - 1)
+    stretches = F.sequence(floor_divide(earliest, stretch), floor_divide(pane, stretch))
+    lanes = (
+        panes.withColumn("_stretch", F.explode(stretches))
+        .withColumn("_lane", F.hash("_stretch", *by))
+        .repartition("_lane")
+        .transform(presort, "_lane")
     )
-    first_pane = F.col("_window") * panes_per_slide
+
+    in_time = Window.partitionBy("_lane", "_stretch", *by).orderBy(pane)
+    ranges = {
+        name: F.array(*(merge.over(in_time.rangeBetween(0, more)) for more in range(width)))
+        for name, merge in merges.items()
+    }
+    first_own = F.greatest(earliest, F.lag(pane).over(in_time) + 1)
     return (
-        panes.withColumn("_stretch", F.explode(stretches))
-        .repartition("_stretch", *by)
-        .withColumn("_window", F.explode(windows))
-        .groupBy("_window", "_stretch", *by)
-        .agg(*(steps.merge(name).alias(name) for name, steps in aggregates.items()))
-        .select(
-            period_start(first_pane, pane).alias("window_start"),
-            period_start(first_pane + panes_per_window, pane).alias("window_end"),
-            *by,
-            *aggregates,
-        )
+        lanes.withColumns({**ranges, "_first": first_own})
+        .withColumn("_window", F.explode(F.sequence("_first", pane)))
+        .where(floor_divide(window, stretch) == F.col("_stretch"))
+        .withColumns({name: F.get(name, (window - earliest).cast("int")) for name in merges})
     )
 
 

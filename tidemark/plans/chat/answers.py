@@ -60,19 +60,21 @@ def classify_prefix(
     return requests.withColumns({"metric": outcome["metric"], "horizon": outcome["horizon"]})
 
 
-def current_snapshot(
-    asked: DataFrame, snapshots: DataFrame, keys: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """Attach the snapshot issued last at or before ``ts``; on ties, the one that arrived last."""
+def current_snapshot(asked: DataFrame, snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each request once, with the last snapshot issued by its ``ts``; on ties, the higher id."""
     return asof_join(
-        asked, snapshots, keys, at="ts", valid_from="issued_at", version_id="snapshot_id", like=like
+        asked,
+        snapshots,
+        keys,
+        at="ts",
+        valid_from="issued_at",
+        version_id="snapshot_id",
+        row_id="seq",
     )
 
 
-def with_answers(
-    asked: DataFrame, rules: DataFrame, forecasts: DataFrame, like: DataFrame | None = None
-) -> DataFrame:
-    """Add the ``answer`` from the snapshot that was current at ``ts``; null if it has none.
+def with_answers(asked: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each request once, with the ``answer`` of the snapshot current at ``ts``, if it has one.
 
     Each snapshot is first reduced to its answers to the questions that the rules allow, so that
     the lists of slots stay out of the as-of join.
@@ -85,7 +87,7 @@ def with_answers(
     versions = lookup_join(forecasts, questions, ["city"]).select(
         *QUESTION, "issued_at", "snapshot_id", answer.alias("answer")
     )
-    return current_snapshot(asked, versions, QUESTION, like).drop("issued_at", "snapshot_id")
+    return current_snapshot(asked, versions, QUESTION).drop("issued_at", "snapshot_id")
 
 
 def render_replies(compared: DataFrame, unanswered: DataFrame) -> DataFrame:

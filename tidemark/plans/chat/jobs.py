@@ -87,8 +87,7 @@ class WeatherReplies(OrderedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         routed = route_exact(batch, self.rules).drop("content", "phrase")
-        requests = with_answers(routed.distinct(), self.rules, self.forecasts, like=routed)
-        requests = materialize(requests.drop("ts"))
+        requests = materialize(with_answers(routed, self.rules, self.forecasts).drop("ts"))
         compared = self._last_answers.detect_change(requests, batch_id, "answer")
         unanswered = requests.where(F.col("answer").isNull())
         self.outbox.append(render_replies(compared, unanswered), batch_id)

@@ -46,7 +46,7 @@ def lookup_asof(requests: DataFrame, rules: DataFrame, forecasts: DataFrame) ->
     asked = weather_requests(requests, rules).select("seq", "ts", "city")
     snapshots = forecasts.select("city", "snapshot_id", "issued_at")
     age = floor_divide(micros_between(F.col("issued_at"), F.col("ts")), micros(SECOND))
-    return current_snapshot(asked.distinct(), snapshots, ["city"], like=asked).select(
+    return current_snapshot(asked, snapshots, ["city"]).select(
         "seq", "city", "snapshot_id", "issued_at", age.alias("age_seconds")
     )
 
@@ -55,7 +55,7 @@ def _answer_history(
     requests: DataFrame, rules: DataFrame, forecasts: DataFrame
 ) -> tuple[DataFrame, Ordering]:
     asked = weather_requests(requests, rules)
-    answers = materialize(with_answers(asked.distinct(), rules, forecasts, like=asked).drop("ts"))
+    answers = materialize(with_answers(asked, rules, forecasts).drop("ts"))
     return answers, Ordering.of(answers, ["seq"], QUESTION)
 
 
@@ -122,12 +122,12 @@ def wind_revision_model(
     """
     slots = F.col("slots")
     day_later = F.timestamp_micros(F.unix_micros("issued_at") + micros(DAY))
-    early = forecasts.select("city", day_later.alias("ts"), wind_speed(slots, 2).alias("x"))
+    early = forecasts.select("snapshot_id", day_later, "city", wind_speed(slots, 2))
     revised = forecasts.select("city", "issued_at", "snapshot_id", wind_speed(slots, 1).alias("y"))
     is_fresh = micros_between(F.col("issued_at"), F.col("ts")) < micros(tolerance)
     has_line = F.min("x") < F.max("x")
     return (
-        current_snapshot(early, revised, ["city"], like=early.drop("x"))
+        current_snapshot(early.toDF("seq", "ts", "city", "x"), revised, ["city"])
         .where(is_fresh & is_finite(F.col("x")) & is_finite(F.col("y")))
         .groupBy("city")
         .agg(

@@ -28,8 +28,8 @@ def next_phrases(requests: DataFrame, rules: DataFrame) -> DataFrame:
         F.when(F.col("phrase").isNull(), F.col("content")).alias("content"),
         "phrase",
     )
-    backwards = Ordering.of(routed, ["newest_first"], ["chat_id"])
-    followed = running(routed.distinct(), backwards, phrase=Last(F.col("phrase")))
+    backwards = Ordering.of(routed, ["newest_first"], ["chat_id"], has_copies=True)
+    followed = running(routed, backwards, phrase=Last(F.col("phrase")))
     return followed.dropna(subset="content").select("chat_id", "content", "phrase")
 
 

@@ -26,9 +26,9 @@ from tidemark.plans.telemetry.readings import (
     MEAN_ROWS,
     MESSAGE_ORDER,
     SENDER,
-    distinct_readings,
     is_live,
     is_usable,
+    usable_readings,
 )
 from tidemark.sources.tables import SCHEMAS, write_split, write_table
 from tidemark.storage import SharedPath, materialize
@@ -44,7 +44,7 @@ _MESSAGE = f"seq bigint, kind string, {_SENDER}, temperature double"
 def split_reachable(raw: DataFrame, folder: str | SharedPath) -> DataFrame:
     """Store live and offline readings in a table each, and return both read back."""
     channel = F.when(F.col("reachable"), "live").otherwise("offline")
-    readings = distinct_readings(raw, *SENDER, "reachable").withColumn("channel", channel)
+    readings = usable_readings(raw, *SENDER, "reachable").distinct().withColumn("channel", channel)
     return write_split(readings.drop("reachable"), folder, F.col("channel"))
 
 
@@ -63,7 +63,7 @@ def admit_first_senders(
     )
     senders = materialize(senders)
     write_table(senders.where("admitted").drop("admitted"), f"{folder}/senders")
-    judged = lookup_join(distinct_readings(live, *SENDER), senders, SENDER, like=live)
+    judged = lookup_join(usable_readings(live, *SENDER).distinct(), senders, SENDER, like=live)
     table = F.when(F.col("admitted"), "known").otherwise("ignored")
     return write_split(judged, f"{folder}/readings", table)
 
@@ -72,10 +72,10 @@ class SenderBuffers:
     """Turns readings into messages, holding each sender's open outage between batches."""
 
     def __init__(self, folder: SharedPath, buffer_rows: int = BUFFER_ROWS):
-        self._recent = RecentRows(folder, ["seq"], SENDER, buffer_rows)
+        self._recent = RecentRows(folder, ["seq"], SENDER, buffer_rows, has_copies=True)
 
     def messages(self, raw: DataFrame, batch_id: int) -> DataFrame:
-        readings = materialize(distinct_readings(raw, *SENDER, "reachable"))
+        readings = usable_readings(raw, *SENDER, "reachable")
         return self._recent.advance(readings, batch_id, self._merge)
 
     def _merge(self, readings: DataFrame, ordering: Ordering) -> DataFrame:
@@ -86,10 +86,10 @@ class CollectorBuffers:
     """Adds each collector's ``moving_mean``, holding its last rows between batches."""
 
     def __init__(self, folder: SharedPath, order: Sequence[str], mean_rows: int = MEAN_ROWS):
-        self._recent = RecentRows(folder, order, COLLECTOR, mean_rows)
+        self._recent = RecentRows(folder, order, COLLECTOR, mean_rows, has_copies=True)
 
     def with_means(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return self._recent.advance(materialize(rows), batch_id, self._average)
+        return self._recent.advance(rows, batch_id, self._average)
 
     def _average(self, rows: DataFrame, ordering: Ordering) -> DataFrame:
         return moving_mean(rows, "temperature", ordering, self._recent.reach)
@@ -175,7 +175,7 @@ class CollectorMeans(OrderedJob):
         return stream.where(is_live()).select("seq", *COLLECTOR, "temperature")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = distinct_readings(batch, *COLLECTOR)
+        readings = usable_readings(batch, *COLLECTOR)
         self.means.append(self._collectors.with_means(readings, batch_id), batch_id)
 
 
@@ -194,7 +194,8 @@ class SenderAdmission(OrderedJob):
         return stream.where(is_live()).select("seq", *SENDER, "temperature")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        admitted, _ = self.registry.admit(materialize(distinct_readings(batch, *SENDER)), batch_id)
+        readings = materialize(usable_readings(batch, *SENDER).distinct())
+        admitted, _ = self.registry.admit(readings, batch_id)
         self.admitted.append(admitted, batch_id)
 
 
@@ -205,11 +206,11 @@ class LateReadings(OrderedJob):
         super().__init__(spark, folder)
         schema = f"seq bigint, {_SENDER}, is_late boolean, sender_mean double"
         self.flagged = AppendTable(self.folder / "flagged", schema)
-        self._clocks = RunningTotals(self.folder / "clocks", ["seq"], SENDER)
+        self._clocks = RunningTotals(self.folder / "clocks", ["seq"], SENDER, has_copies=True)
         self._totals = RunningTotals(self.folder / "totals", ["seq"], SENDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(distinct_readings(batch, *SENDER, "ts"))
+        readings = usable_readings(batch, *SENDER, "ts")
         timed = self._clocks.advance(readings, batch_id, newest=Max(F.col("ts"), before=True))
         is_late = F.coalesce(F.col("ts") <= F.col("newest"), F.lit(False))
         flagged = materialize(timed.withColumn("is_late", is_late).drop("ts", "newest"))

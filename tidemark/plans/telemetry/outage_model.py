@@ -51,9 +51,10 @@ def outage_examples(raw: DataFrame) -> DataFrame:
             "run_length": F.coalesce(*lengths),
         }
 
-    readings = raw.select("seq", *SENDER, "reachable").distinct()
+    readings = raw.select("seq", *SENDER, "reachable")
+    ordering = Ordering.of(readings, ["seq"], SENDER, has_copies=True)
     return (
-        look_back(readings, Ordering.of(raw, ["seq"], SENDER), max(RUN_LENGTHS), previous_state)
+        look_back(readings, ordering, max(RUN_LENGTHS), previous_state)
         .dropna(subset="previous_seq")
         .select("previous_seq", "was_reachable", "run_length", ~online)
         .toDF("seq", *_STATE, "next_offline")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import is_finite
+from tidemark.operators.ordering import Ordering
 
 # An address that two collectors hear is two senders.
 SENDER = ("collector_id", "sender_addr")
@@ -29,10 +32,15 @@ def is_live() -> Column:
     return is_usable() & F.col("reachable")
 
 
-def distinct_readings(raw: DataFrame, *columns: str) -> DataFrame:
-    """Each usable reading once, with its ``seq``, the given columns and a double temperature.
+def usable_readings(raw: DataFrame, *columns: str) -> DataFrame:
+    """The usable rows, with their ``seq``, the given columns and a double temperature.
 
-    Rows with the same ``seq`` are copies, so only the columns in use need to be shuffled.
+    Rows with the same ``seq`` are copies, and stay so whichever columns are chosen.
     """
-    usable = raw.where(is_usable()).select("seq", *columns, "temperature")
-    return usable.distinct().withColumn("temperature", F.col("temperature").cast("double"))
+    return raw.where(is_usable()).select("seq", *columns, F.col("temperature").cast("double"))
+
+
+def reading_series(raw: DataFrame, by: Sequence[str], *columns: str) -> tuple[DataFrame, Ordering]:
+    """The usable rows, and the ordering that takes each once, in arrival order per group."""
+    readings = usable_readings(raw, *by, *columns)
+    return readings, Ordering.of(readings, ["seq"], by, has_copies=True)

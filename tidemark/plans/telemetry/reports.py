@@ -19,29 +19,23 @@ from tidemark.plans.telemetry.readings import (
     MEAN_ROWS,
     MESSAGE_ORDER,
     SENDER,
-    distinct_readings,
-    is_live,
-    is_usable,
+    reading_series,
+    usable_readings,
 )
 from tidemark.storage import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def _sender_series(raw: DataFrame) -> tuple[DataFrame, Ordering]:
-    ordering = Ordering.of(raw.where(is_usable()), ["seq"], SENDER)
-    return distinct_readings(raw, *SENDER, "reachable"), ordering
-
-
 def _messages(raw: DataFrame) -> DataFrame:
-    readings, ordering = _sender_series(raw)
+    readings, ordering = reading_series(raw, SENDER, "reachable")
     messages = outages.merge_backfill(readings, "temperature", "reachable", ordering)
     return materialize(messages.select(*MESSAGE_ORDER, *SENDER, "temperature"))
 
 
 def summarize_outages(raw: DataFrame) -> DataFrame:
     """One row per finished outage, with the mean that the sender reports on reconnecting."""
-    readings, ordering = _sender_series(raw)
+    readings, ordering = reading_series(raw, SENDER, "reachable")
     return outages.summarize_outages(readings, "temperature", "reachable", ordering).select(
         "reconnect_seq", *SENDER, "first_seq", "outage_rows", "kept_rows", "outage_mean"
     )
@@ -55,7 +49,7 @@ def merge_backfill(raw: DataFrame) -> DataFrame:
 
 def sender_availability(raw: DataFrame, buffer_rows: int = BUFFER_ROWS) -> DataFrame:
     """What became of each sender's readings: sent live, summarized, still pending or lost."""
-    readings, ordering = _sender_series(raw)
+    readings, ordering = reading_series(raw, SENDER, "reachable")
     stretches = (
         outages.tag_outages(readings, "reachable", ordering)
         .groupBy(*SENDER, "last_online")
@@ -75,15 +69,13 @@ def sender_availability(raw: DataFrame, buffer_rows: int = BUFFER_ROWS) -> DataF
 
 def last_n_readings(raw: DataFrame, n: int = BUFFER_ROWS) -> DataFrame:
     """Each sender's newest ``n`` readings, with ``recency`` 1 for the newest."""
-    return last_n(distinct_readings(raw, *SENDER), ["seq"], SENDER, n)
+    return last_n(usable_readings(raw, *SENDER).distinct(), ["seq"], SENDER, n)
 
 
 def moving_mean(raw: DataFrame, n: int = MEAN_ROWS) -> DataFrame:
     """The mean of the non-zero values among the last ``n`` live readings of all senders."""
-    live = raw.where(is_live())
-    means = series.moving_mean(
-        distinct_readings(live), "temperature", Ordering.of(live, ["seq"]), n
-    )
+    live, ordering = reading_series(raw.where("reachable"), by=())
+    means = series.moving_mean(live, "temperature", ordering, n)
     return means.select("seq", F.col("moving_count").alias("nonzero_count"), "moving_mean")
 
 
@@ -94,7 +86,7 @@ def temperature_alerts(
 
     ``is_new`` marks those at which it has just crossed the limit.
     """
-    live = raw.where(is_live())
+    live, ordering = reading_series(raw.where("reachable"), COLLECTOR)
     mean = F.avg(mask_sentinel(F.col("temperature")))
 
     def now_and_before(window: WindowSpec) -> dict[str, Column]:
@@ -103,8 +95,7 @@ def temperature_alerts(
             "previous_mean": mean.over(window.rowsBetween(-n, -1)),
         }
 
-    ordering = Ordering.of(live, ["seq"], COLLECTOR)
-    means = look_back(distinct_readings(live, *COLLECTOR), ordering, n, now_and_before)
+    means = look_back(live, ordering, n, now_and_before)
     is_new = F.coalesce(F.col("previous_mean") <= limit, F.lit(True))
     alerts = means.where(F.col("moving_mean") > limit)
     return alerts.select("seq", *COLLECTOR, "moving_mean", is_new.alias("is_new"))
@@ -114,7 +105,8 @@ def hourly_mean_without_zeros(raw: DataFrame) -> DataFrame:
     """Per collector and hour, the mean with zero taken as a temperature and as an empty slot."""
     temperature = F.col("temperature")
     return (
-        distinct_readings(raw, *COLLECTOR, "ts")
+        usable_readings(raw, *COLLECTOR, "ts")
+        .distinct()
         .groupBy(*COLLECTOR, floor_time(F.col("ts"), HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("readings"),
@@ -127,7 +119,7 @@ def hourly_mean_without_zeros(raw: DataFrame) -> DataFrame:
 
 def approx_temperature_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each collector's quantiles of non-zero temperatures, off by ``1 / accuracy`` in rank."""
-    readings = distinct_readings(raw.where(F.col("temperature") != 0), *COLLECTOR)
+    readings = usable_readings(raw.where(F.col("temperature") != 0), *COLLECTOR).distinct()
     summaries = readings.groupBy(*COLLECTOR).agg(
         F.count("*").alias("readings"),
         F.percentile_approx("temperature", list(QUANTILES.values()), accuracy).alias("values"),

@@ -20,13 +20,18 @@ from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable
 
 
 class _SeriesState:
-    """One stored row for each group of an ordered stream."""
+    """One stored row for each group of a stream that is ordered as ``Ordering`` describes."""
 
-    def __init__(self, folder: SharedPath, order: Sequence[str], by: Sequence[str]):
-        self.order, self.by = list(order), list(by)
+    def __init__(
+        self, folder: SharedPath, order: Sequence[str], by: Sequence[str], has_copies: bool = False
+    ):
+        self.order, self.by, self.has_copies = list(order), list(by), has_copies
         self._folder = folder
         self._table: KeyedTable | None = None
 
+    def _ordering(self, batch: DataFrame) -> Ordering:
+        return Ordering.of(batch, self.order, self.by, has_copies=self.has_copies)
+
     def _load(self, batch: DataFrame, batch_id: int, like: DataFrame) -> DataFrame | None:
         """The state of the batch's groups, which has the schema of ``like``."""
         self._table = self._table or KeyedTable(self._folder, like.schema, self.by)
@@ -49,7 +54,7 @@ class RunningTotals(_SeriesState):
         if start is not None:
             values = values.unionByName(start, allowMissingColumns=True)
         self._table.upsert(totals(values), batch_id)
-        return running(batch, Ordering.of(batch, self.order, self.by), start, **measures)
+        return running(batch, self._ordering(batch), start, **measures)
 
 
 class LastValues(RunningTotals):
@@ -63,8 +68,15 @@ class LastValues(RunningTotals):
 class RecentRows(_SeriesState):
     """Continues an operator that reads ``reach`` rows back, by keeping that many per group."""
 
-    def __init__(self, folder: SharedPath, order: Sequence[str], by: Sequence[str], reach: int):
-        super().__init__(folder, order, by)
+    def __init__(
+        self,
+        folder: SharedPath,
+        order: Sequence[str],
+        by: Sequence[str],
+        reach: int,
+        has_copies: bool = False,
+    ):
+        super().__init__(folder, order, by, has_copies)
         self.reach = reach
 
     def advance(
@@ -74,7 +86,7 @@ class RecentRows(_SeriesState):
 
         def tails(rows: DataFrame) -> DataFrame:
             row = F.struct(*batch.drop(*self.by).columns)
-            newest = last_n(rows, self.order, self.by, self.reach, "_recency")
+            newest = last_n(rows, self.order, self.by, self.reach, "_recency").distinct()
             return newest.groupBy(*self.by).agg(F.collect_list(row).alias("recent"))
 
         rows = batch.withColumn("_is_new", F.lit(True))
@@ -83,7 +95,7 @@ class RecentRows(_SeriesState):
             earlier = stored.select(*self.by, F.inline("recent"), F.lit(False).alias("_is_new"))
             rows = rows.unionByName(earlier)
         self._table.upsert(tails(rows), batch_id)
-        output = operator(rows, Ordering.of(batch, self.order, self.by))
+        output = operator(rows, self._ordering(batch))
         return output.where("_is_new").drop("_is_new")
 
 
