@@ -67,8 +67,8 @@ class Histogram:
         lows, highs = self._cells["low"][chosen], self._cells["high"][chosen]
         parts = min(CELLS_PER_PASS // len(chosen), MAX_PARTS_PER_CELL)
 
-        value, cell = F.col("value"), F.col("cell")
-        low, high = (F.get(array_literal(ends.tolist()), cell - 1) for ends in (lows, highs))
+        spark, value, cell = self._values.sparkSession, F.col("value"), F.col("cell")
+        low, high = (F.get(array_literal(spark, ends.tolist()), cell - 1) for ends in (lows, highs))
         part = F.least(F.floor((value - low) / (high - low) * parts), F.lit(parts - 1))
         located = with_position(self._values, "cell", value, lows.tolist())
         finer = _summarize(located, F.when(value <= high, cell * parts + part))

@@ -134,6 +134,11 @@ class Last(Measure):
         return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
 
 
+def would_count_copies(measures: Mapping[str, Measure]) -> bool:
+    """Whether the total of any of the measures changes when a row is repeated."""
+    return any(isinstance(measure, Sum) for measure in measures.values())
+
+
 def running(
     df: DataFrame, ordering: Ordering, start: DataFrame | None = None, **measures: Measure
 ) -> DataFrame:
@@ -142,8 +147,7 @@ def running(
     ``start`` continues an earlier series. It has a row per group, with the group's columns and the
     values that the measures had reached.
     """
-    counts_copies = any(isinstance(measure, Sum) for measure in measures.values())
-    df, ordering = _thin_out_copies(df, ordering, always=counts_copies)
+    df, ordering = _thin_out_copies(df, ordering, always=would_count_copies(measures))
     rows = df.withColumns({name: measure.value for name, measure in measures.items()})
     rows = ordering.with_block(rows).withColumn(_CARRIED, F.lit(False))
     if start is not None:

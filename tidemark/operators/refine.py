@@ -96,7 +96,7 @@ class Drift:
     def move(self, points: DataFrame) -> DataFrame:
         """Replace each starting ``x`` by the position it has reached."""
         placed = with_position(points, "_piece", F.col("x"), self._starts[1:].tolist())
-        offset = F.get(array_literal(self._offsets.tolist()), F.col("_piece"))
+        offset = F.get(array_literal(points.sparkSession, self._offsets.tolist()), F.col("_piece"))
         return placed.withColumn("x", F.col("x") * self._slope + offset).drop("_piece")
 
 

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
 
-def array_literal(values: Sequence, element_type: DataType = DoubleType()) -> Column:
-    """Values in their JSON form as one array constant, however many there are."""
-    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
+def array_literal(
+    spark: SparkSession, values: Sequence, element_type: DataType = DoubleType()
+) -> Column:
+    """Values in their JSON form as one array constant, however many there are.
+
+    The optimizer folds the subquery away. Without it, Spark would evaluate the expression over an
+    in-memory table before folding it, and parse the JSON once for every row.
+    """
+    parsed = F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
+    return spark.sql("SELECT 1").select(parsed.alias("values")).scalar()
 
 
 def with_position(
@@ -29,6 +36,6 @@ def with_position(
     df = df.withColumn(name, F.lit(0))
     for level in reversed(range(len(bounds).bit_length())):
         stride = 1 << level
-        pivot = F.get(array_literal(bounds[stride - 1 :: 2 * stride], bound_type), node)
-        df = df.withColumn(name, left_child + F.when(pivot <= value, 1).otherwise(0))
+        pivots = array_literal(df.sparkSession, bounds[stride - 1 :: 2 * stride], bound_type)
+        df = df.withColumn(name, left_child + F.when(F.get(pivots, node) <= value, 1).otherwise(0))
     return df

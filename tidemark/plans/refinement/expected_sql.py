@@ -33,7 +33,10 @@ OFFSETS_FROM_MEAN = f"""
 SHRUNK_POINTS = f"SELECT point_id, x, {_NEW_X} AS new_x FROM ({_WITH_ANCHORS})"
 
 MEAN_TRACE = f"""
-    {_ROUNDS} SELECT round_no, avg(x) AS mean_x FROM moved WHERE round_no >= 0 GROUP BY ALL
+    {_ROUNDS}
+    SELECT round_no::INTEGER AS round_no, avg(x) AS mean_x
+    FROM range(500) rounds(round_no) LEFT JOIN moved USING (round_no)
+    GROUP BY ALL
 """
 
 REFINED_POINTS = f"""

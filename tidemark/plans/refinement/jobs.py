@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ from tidemark.operators.nearest import (
     usable_points,
 )
 from tidemark.operators.refine import Pull, drift_after, shrink_step, trace_means
-from tidemark.operators.search import array_literal
 from tidemark.storage import SharedPath, pin_settings
 from tidemark.streaming.tables import SnapshotTable
 
@@ -27,8 +27,13 @@ ROUNDS = 500
 
 def trace_table(spark: SparkSession, means: Sequence[float | None]) -> DataFrame:
     """A trace as rows of ``round_no``, counted from 0, and ``mean_x``."""
-    rows = F.posexplode(array_literal(means)).alias("round_no", "mean_x")
-    return spark.range(1, numPartitions=1).select(rows)
+    numbers = pa.array(range(len(means)), pa.int32())
+    return spark.createDataFrame(pa.table({"round_no": numbers, "mean_x": pa.array(means, "f8")}))
+
+
+def _digest(df: DataFrame) -> int | None:
+    """A number that identifies a set of distinct rows, in whatever order they are stored."""
+    return df.agg(F.bit_xor(F.xxhash64(*df.columns))).first()[0]
 
 
 class Refinement:
@@ -60,10 +65,8 @@ class Refinement:
         self._listed = AnchorList.if_few(anchors, max_listed) if pull.keeps_order else None
         self._histogram = Histogram(self.points, "x")
 
-        (digest,) = usable_anchors(anchors).agg(F.bit_xor(F.xxhash64("anchor_id", "ax"))).first()
-        extent = [self._histogram.count, self._histogram.low, self._histogram.high]
-        settings = {"points": extent, "anchors": digest, "stepwise": self._listed is None}
-        pin_settings(self.folder, {**settings, **asdict(pull)})
+        digests = {"points": _digest(self.points), "anchors": _digest(usable_anchors(anchors))}
+        pin_settings(self.folder, {**digests, **asdict(pull), "stepwise": self._listed is None})
 
     def means(self, rounds: int = ROUNDS) -> list[float | None]:
         """Run the rounds that are not yet saved, and return the mean after each."""

@@ -12,6 +12,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_LINES_INSPECTED = 20
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
@@ -20,9 +21,22 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True
     With ``multiline`` a quoted field may hold line breaks, but each file is read by one task.
     Turn it off to split very large files that have no such fields.
     """
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=multiline).csv(path)
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    if multiline:
+        reader = reader.options(multiLine=True, lineSep=_line_end(spark, path))
+    return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of files from which ``read_csv`` gets the same values back."""
     df.write.options(**_DIALECT, quoteAll="true").csv(path)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the first record ends. Spark's own guess would also take a line break inside quotes."""
+    quotes = 0
+    for (line,) in spark.read.text(path, lineSep="\n").take(_LINES_INSPECTED):
+        quotes += line.count('"')
+        if quotes % 2 == 0:
+            return "\r\n" if line.endswith("\r") else "\n"
+    return "\n"

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordering import Measure, Ordering, running
+from tidemark.operators.ordering import Measure, Ordering, running, would_count_copies
 from tidemark.operators.ranking import last_n
 from tidemark.operators.series import change_measures, with_status
 from tidemark.storage import SharedPath, materialize
@@ -49,6 +49,8 @@ class RunningTotals(_SeriesState):
             reached = (m.total(name, self.order).alias(name) for name, m in measures.items())
             return rows.groupBy(*self.by).agg(*reached)
 
+        if self.has_copies and would_count_copies(measures):
+            batch = materialize(batch.distinct())
         values = batch.withColumns({name: measure.value for name, measure in measures.items()})
         start = self._load(batch, batch_id, like=totals(values))
         if start is not None:
