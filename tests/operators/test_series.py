@@ -67,9 +67,9 @@ def test_all_keys_lead_while_none_repeats(spark):
 
 
 def test_ties_for_the_top_are_all_kept(spark):
-    table = frame(spark, [("a", 2), ("a", 2), ("a", 1), ("b", 1), ("c", None)], "k string, v int")
+    table = frame(spark, [("a", 2), ("a", 2), ("a", 1), (None, 1), ("c", None)], "k string, v int")
     assert rows_of(top_ties(table, "v")) == [("a", 2), ("a", 2)]
-    assert rows_of(top_ties(table, "v", ["k"])) == [("a", 2), ("a", 2), ("b", 1)]
+    assert rows_of(top_ties(table, "v", ["k"])) == [("a", 2), ("a", 2), (None, 1)]
 
 
 def test_an_outage_is_reported_by_its_last_ten_values_once_it_ends(spark):

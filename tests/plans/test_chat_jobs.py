@@ -1,11 +1,13 @@
 """The bot's replies, counter file and intake. All chat messages are made up for the tests."""
 
 import json
+from functools import partial
 
 import pytest
 
 from tests.support import Inbox, at, frame, rows_of
 from tidemark.plans.chat import jobs
+from tidemark.plans.chat.answers import snapshots_in_force
 from tidemark.sources.json_lines import stream_lines
 from tidemark.sources.tables import read_table
 
@@ -53,6 +55,22 @@ def test_every_request_gets_one_reply(spark, tmp_path, inbox, knowledge):
     ]
 
 
+def test_snapshots_that_land_later_are_used(spark, tmp_path, inbox, knowledge):
+    snapshots = Inbox(spark, tmp_path / "forecasts.parquet", "forecasts")
+    forecasts = partial(read_table, spark, str(tmp_path), "forecasts")
+    job = jobs.WeatherReplies(spark, tmp_path / "job", knowledge[0], forecasts)
+    for second, sky in [(10, "rain"), (20, "sun")]:
+        snapshots.land([snapshot(second, second, sky)])
+        job.run(inbox.land(asked((second, "sky?"))))
+    assert rows_of(job.outbox.read(), "answer", "status") == [("rain", "first"), ("sun", "changed")]
+
+
+def test_a_batch_reads_only_the_snapshots_around_it(spark):
+    history = frame(spark, [snapshot(n, n * 10, "rain") for n in range(10)], "forecasts")
+    batch = frame(spark, asked((35, "sky?"), (60, "sky?")), "chat_requests")
+    assert rows_of(snapshots_in_force(history, batch), "snapshot_id") == [(3,), (4,), (5,), (6,)]
+
+
 def test_the_counter_file_holds_the_last_finished_minute(spark, tmp_path, inbox, knowledge):
     def counters_after(*messages):
         job = jobs.RequestCounter(spark, tmp_path / "job", *knowledge)

@@ -48,6 +48,7 @@ EXPECTED = {
     dispatch.first_seen: dispatch_sql.FIRST_SEEN,
     dispatch.assign_round_robin: dispatch_sql.ROUND_ROBIN_BUCKETS,
     dispatch.assign_sticky: dispatch_sql.STICKY_BUCKETS,
+    dispatch.policy_asof: dispatch_sql.POLICIES_IN_FORCE,
     dispatch.assign_by_policy: dispatch_sql.POLICY_BUCKETS,
     dispatch.bucket_load: dispatch_sql.BUCKET_LOAD,
     dispatch.mean_by_bucket: dispatch_sql.MEAN_BY_BUCKET,
@@ -65,6 +66,7 @@ EXPECTED = {
     telemetry.last_n_readings: telemetry_sql.LAST_TEN_READINGS,
     telemetry.moving_mean: telemetry_sql.NETWORK_MOVING_MEAN,
     telemetry.hourly_mean_without_zeros: telemetry_sql.HOURLY_MEANS,
+    telemetry.collection_history: telemetry_sql.COLLECTED_MESSAGES,
     telemetry.collector_state_rebuild: telemetry_sql.COLLECTOR_STATES,
     telemetry.temperature_alerts: telemetry_sql.TEMPERATURE_ALERTS,
     telemetry.sender_availability: telemetry_sql.SENDER_AVAILABILITY,
@@ -80,6 +82,7 @@ EXPECTED = {
     chat.lookup_asof: chat_sql.CURRENT_SNAPSHOTS,
     chat.forecast_fields: chat_sql.FORECAST_FIELDS,
     chat.detect_change: chat_sql.ANSWER_CHANGES,
+    chat.reply_history: chat_sql.REPLIES,
     chat.requests_per_minute: chat_sql.REQUESTS_PER_MINUTE,
     chat.answer_change_rate: chat_sql.ANSWER_CHANGE_RATE,
     chat.fallback_near_misses: chat_sql.NEAR_MISSES,
@@ -87,6 +90,7 @@ EXPECTED = {
     chat.wind_revision_model: chat_sql.WIND_REVISION_LINES,
     refinement.point_refinement_job: refinement_sql.MEAN_TRACE,
     refinement.nearest_anchor: refinement_sql.NEAREST_ANCHORS,
+    refinement.global_mean: refinement_sql.GLOBAL_MEAN,
     refinement.offset_from_mean: refinement_sql.OFFSETS_FROM_MEAN,
     refinement.shrink_step: refinement_sql.SHRUNK_POINTS,
     refinement.refine_points: refinement_sql.REFINED_POINTS,

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,9 @@ from tidemark.session import build_session
 from tidemark.sources import log
 from tidemark.sources.json_lines import stream_lines
 from tidemark.sources.rate import rate_stream
-from tidemark.sources.tables import read_tables, stream_table, write_table
+from tidemark.sources.tables import read_table, stream_table, write_table
+from tidemark.storage import temporary_tables
+from tidemark.streaming.job import Lookup
 
 QUERIES = {
     name: query
@@ -97,13 +100,13 @@ def ingest_requests(spark: SparkSession, args: Namespace) -> None:
 
 def answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Write one reply per chat request to an outbox."""
-    job = WeatherReplies(spark, args.out, *read_tables(spark, args.data, "chat_rules", "forecasts"))
+    job = WeatherReplies(spark, args.out, *_bot_tables(spark, args))
     job.run(_stream(spark, args, "chat_requests"), args.every)
 
 
 def count_requests(spark: SparkSession, args: Namespace) -> None:
     """Count answered requests per minute and keep a counter file current."""
-    job = RequestCounter(spark, args.out, *read_tables(spark, args.data, "chat_rules", "forecasts"))
+    job = RequestCounter(spark, args.out, *_bot_tables(spark, args))
     job.run(_stream(spark, args, "chat_requests"), args.every)
 
 
@@ -116,7 +119,12 @@ def refine_points(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the result of one query as a Parquet table, and show its first rows."""
-    write_table(QUERIES[args.name](spark, args.data), args.out).show()
+    with temporary_tables():
+        write_table(QUERIES[args.name](spark, args.data), args.out).show()
+
+
+def _bot_tables(spark: SparkSession, args: Namespace) -> list[Lookup]:
+    return [partial(read_table, spark, args.data, name) for name in ("chat_rules", "forecasts")]
 
 
 def _batch_limit(args: Namespace) -> dict[str, str]:

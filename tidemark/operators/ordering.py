@@ -147,7 +147,7 @@ def running(
     ``start`` continues an earlier series. It has a row per group, with the group's columns and the
     values that the measures had reached.
     """
-    df, ordering = _thin_out_copies(df, ordering, always=would_count_copies(measures))
+    df, ordering = thin_out_copies(df, ordering, always=would_count_copies(measures))
     rows = df.withColumns({name: measure.value for name, measure in measures.items()})
     rows = ordering.with_block(rows).withColumn(_CARRIED, F.lit(False))
     if start is not None:
@@ -173,14 +173,14 @@ def numbered(df: DataFrame, ordering: Ordering, name: str) -> DataFrame:
 
 def look_back(df: DataFrame, ordering: Ordering, reach: int, columns: OverWindow) -> DataFrame:
     """Add window expressions that read at most ``reach`` rows before the current one."""
-    df, ordering = _thin_out_copies(df, ordering)
+    df, ordering = thin_out_copies(df, ordering)
     rows = ordering.with_block(df).withColumn(_CARRIED, F.lit(False))
     if ordering.splits_groups and reach > 0:
         rows = _add_carried(rows, _rows_before_blocks(rows.drop(_CARRIED), ordering, reach))
     return _within_blocks(rows, ordering, columns)
 
 
-def _thin_out_copies(
+def thin_out_copies(
     df: DataFrame, ordering: Ordering, always: bool = False
 ) -> tuple[DataFrame, Ordering]:
     """Spend a shuffle on dropping copies first if one row has so many that they fill a block."""

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import lookup_join
+from tidemark.storage import materialize
+
 
 def presort(df: DataFrame, key: Column | str) -> DataFrame:
     """Sort each partition by one key, to speed up the sort of a window that follows.
@@ -37,9 +40,20 @@ def last_n(
 
 
 def top_ties(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """All rows tied for the highest ``value`` of their group, or of the whole table."""
+    """All rows tied for the highest ``value`` of their group, or of the whole table.
+
+    Any number of rows may tie, so a group is never gathered in one task. Each input partition
+    keeps its own leaders, and those are compared with their group's maximum.
+    """
     if not by:
         return df.where(F.col(value) == df.agg(F.max(value)).scalar())
-    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
-    ranked = df.where(F.col(value).isNotNull()).withColumn("_rank", rank)
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    rank = F.rank().over(Window.partitionBy(*by, "_part").orderBy(F.desc(value)))
+    candidates = materialize(
+        presort(df, by[0])
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") == 1)
+        .select(*df.columns)
+    )
+    highest = candidates.groupBy(*by).agg(F.max(value).alias(value)).dropna(subset=value)
+    return lookup_join(candidates, highest, [*by, value], "left_semi", match_nulls=True)

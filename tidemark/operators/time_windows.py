@@ -93,14 +93,11 @@ def _merge_in_frames(
     )
 
 
-def starts_covering(df: DataFrame, ts: str, start: str, size: timedelta) -> Column:
-    """A range of the column ``start`` that includes every window holding a row of ``df``."""
-    first, last = df.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(start).between(
-        F.timestamp_micros(F.lit(first - micros(size))), F.timestamp_micros(F.lit(last))
-    )
+def time_span(df: DataFrame, ts: str) -> tuple[Column, Column]:
+    """The earliest and latest time as constants, which scans can skip files by; null if empty."""
+    ends = df.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
+    return first, last
 
 
 def category_counts(category: str, names: Sequence[str]) -> list[Column]:

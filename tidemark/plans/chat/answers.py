@@ -11,6 +11,8 @@ from tidemark.functions.forecast import sky_description, wind_speed
 from tidemark.functions.text import fill_template, match_prefix, number_to_text
 from tidemark.operators.asof import asof_join
 from tidemark.operators.joins import lookup_join
+from tidemark.operators.time_windows import time_span
+from tidemark.storage import materialize
 
 WEATHER_ROUTES = ("forecast", "wind")
 
@@ -73,6 +75,18 @@ def current_snapshot(asked: DataFrame, snapshots: DataFrame, keys: Sequence[str]
     )
 
 
+def snapshots_in_force(forecasts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stretch of the forecast history that can be current at any of the requests' times.
+
+    It is a plain range of ``issued_at``, so a micro-batch does not read the slots of old files.
+    """
+    issued = F.col("issued_at")
+    first, last = time_span(requests, "ts")
+    at_first = forecasts.where(issued <= first).groupBy("city").agg(F.max(issued).alias("since"))
+    oldest, _ = time_span(at_first, "since")
+    return forecasts.where(issued.between(F.coalesce(oldest, first), last))
+
+
 def with_answers(asked: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each request once, with the ``answer`` of the snapshot current at ``ts``, if it has one.
 
@@ -90,16 +104,23 @@ def with_answers(asked: DataFrame, rules: DataFrame, forecasts: DataFrame) -> Da
     return current_snapshot(asked, versions, QUESTION).drop("issued_at", "snapshot_id")
 
 
-def render_replies(compared: DataFrame, unanswered: DataFrame) -> DataFrame:
-    """Merge requests with an ``answer`` and ``status`` and those without, and add the ``reply``."""
+def look_up_requests(requests: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Every request once, with its rule and, if there is one, its ``answer``."""
+    routed = route_exact(requests, rules).drop("content", "phrase")
+    return materialize(with_answers(routed, rules, forecasts).drop("ts"))
+
+
+def render_replies(looked_up: DataFrame, compared: DataFrame) -> DataFrame:
+    """One reply per looked-up request. ``compared`` holds the answered ones, with a ``status``."""
     suffixes = F.create_map(*(F.lit(text) for pair in STATUS_SUFFIXES.items() for text in pair))
     sentence = fill_template(F.col("reply_template"), city=F.col("city"), value=F.col("answer"))
     answers = compared.withColumn("reply", F.concat_ws(" ", sentence, suffixes[F.col("status")]))
     fixed_reply = F.coalesce("reply_template", F.lit(FALLBACK_REPLY))
-    others = unanswered.withColumns(
+    others = looked_up.where(F.col("answer").isNull()).withColumns(
         {
             "status": F.when(is_weather(), "unavailable").otherwise(F.col("route")),
             "reply": F.when(is_weather(), UNAVAILABLE_REPLY).otherwise(fixed_reply),
         }
     )
-    return answers.unionByName(others, allowMissingColumns=True)
+    replies = answers.unionByName(others, allowMissingColumns=True)
+    return replies.select("seq", "chat_id", "route", "answer", "status", "reply")

@@ -11,19 +11,21 @@ from tidemark.functions.forecast import sky_description
 from tidemark.functions.text import json_line
 from tidemark.functions.time import MINUTE, floor_time, interval_text, period_no, period_start
 from tidemark.operators.tap import Tap
-from tidemark.operators.time_windows import category_counts, fill_idle_periods, starts_covering
+from tidemark.operators.time_windows import category_counts, fill_idle_periods, time_span
 from tidemark.plans.chat.answers import (
     QUESTION,
     WEATHER_ROUTES,
+    look_up_requests,
     render_replies,
     route_exact,
+    snapshots_in_force,
     weather_requests,
     with_answers,
 )
 from tidemark.sources.json_lines import parse_lines
 from tidemark.sources.tables import SCHEMAS, write_table
 from tidemark.storage import SharedPath, materialize
-from tidemark.streaming.job import OrderedJob, StreamJob
+from tidemark.streaming.job import Lookup, OrderedJob, StreamJob, current
 from tidemark.streaming.state import LastValues, SeenIds
 from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable
 
@@ -75,7 +77,7 @@ class WeatherReplies(OrderedJob):
     """Writes exactly one reply per request to an outbox, saying whether the answer has changed."""
 
     def __init__(
-        self, spark: SparkSession, folder: str | SharedPath, rules: DataFrame, forecasts: DataFrame
+        self, spark: SparkSession, folder: str | SharedPath, rules: Lookup, forecasts: Lookup
     ):
         super().__init__(spark, folder)
         self.rules, self.forecasts = rules, forecasts
@@ -86,11 +88,10 @@ class WeatherReplies(OrderedJob):
         self._last_answers = LastValues(self.folder / "last_answers", ["seq"], QUESTION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route_exact(batch, self.rules).drop("content", "phrase")
-        requests = materialize(with_answers(routed, self.rules, self.forecasts).drop("ts"))
+        forecasts = snapshots_in_force(current(self.forecasts), batch)
+        requests = look_up_requests(batch, current(self.rules), forecasts)
         compared = self._last_answers.detect_change(requests, batch_id, "answer")
-        unanswered = requests.where(F.col("answer").isNull())
-        self.outbox.append(render_replies(compared, unanswered), batch_id)
+        self.outbox.append(render_replies(requests, compared), batch_id)
 
 
 class RequestCounter(StreamJob):
@@ -100,7 +101,7 @@ class RequestCounter(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | SharedPath, rules: DataFrame, forecasts: DataFrame
+        self, spark: SparkSession, folder: str | SharedPath, rules: Lookup, forecasts: Lookup
     ):
         super().__init__(spark, folder)
         self.rules, self.forecasts = rules, forecasts
@@ -112,15 +113,18 @@ class RequestCounter(StreamJob):
             self._write_counters(self._counts.read(before=0))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route_exact(batch, self.rules).select("seq", "ts", *QUESTION)
+        rules = current(self.rules)
+        routed = route_exact(batch, rules).select("seq", "ts", *QUESTION)
         fresh = self._seen.first_deliveries(routed, batch_id)
         amounts = (
-            with_answers(fresh, self.rules, self.forecasts)
+            with_answers(fresh, rules, snapshots_in_force(current(self.forecasts), fresh))
             .withColumn("route", F.when(F.col("answer").isNotNull(), F.col("route")))
             .groupBy(floor_time(F.col("ts"), MINUTE).alias("minute_start"))
             .agg(*category_counts("route", WEATHER_ROUTES))
         )
-        self._counts.add(amounts, batch_id, starts_covering(fresh, "ts", "minute_start", MINUTE))
+        first, last = time_span(fresh, "ts")
+        touched = F.col("minute_start").between(floor_time(first, MINUTE), last)
+        self._counts.add(amounts, batch_id, touched)
 
         reached = F.lit(self._newest_minute.before(batch_id))
         (newest,) = fresh.agg(F.greatest(period_no(F.max("ts"), MINUTE), reached)).first()
@@ -156,11 +160,13 @@ class ClosedMinuteCounts(StreamJob):
         self.minutes = AppendTable(self.folder / "minutes", _MINUTE_COUNTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Copies are merged by a first aggregate, which unlike a dedup starts on the map side."""
         return (
             weather_requests(stream, self.rules)
             .withWatermark("ts", interval_text(self.late_limit))
-            .dropDuplicates(["seq", "ts"])
-            .groupBy(F.window("ts", interval_text(MINUTE)))
+            .groupBy(F.window("ts", interval_text(MINUTE)), "seq", "route")
+            .count()
+            .groupBy("window")
             .agg(*category_counts("route", WEATHER_ROUTES))
             .withColumn("minute_start", F.col("window.start"))
         )

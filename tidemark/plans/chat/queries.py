@@ -45,6 +45,11 @@ def answer_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.answer_change_rate(*read_tables(spark, data_dir, _REQUESTS, _RULES, _FORECASTS))
 
 
+def reply_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole outbox rebuilt in one batch, to check the live one or to try out new rules."""
+    return reports.reply_history(*read_tables(spark, data_dir, _REQUESTS, _RULES, _FORECASTS))
+
+
 def requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot's traffic by minute and route."""
     return reports.requests_per_minute(*read_tables(spark, data_dir, _REQUESTS, _RULES))

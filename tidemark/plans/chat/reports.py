@@ -19,6 +19,8 @@ from tidemark.plans.chat.answers import (
     QUESTION,
     WEATHER_ROUTES,
     current_snapshot,
+    look_up_requests,
+    render_replies,
     route_exact,
     weather_requests,
     with_answers,
@@ -82,6 +84,13 @@ def answer_change_rate(requests: DataFrame, rules: DataFrame, forecasts: DataFra
     )
 
 
+def reply_history(requests: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The reply to every stored request, as the live job would have written it."""
+    looked_up = look_up_requests(requests, rules, forecasts)
+    compared = series.detect_change(looked_up, "answer", Ordering.of(looked_up, ["seq"], QUESTION))
+    return render_replies(looked_up, compared)
+
+
 def requests_per_minute(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Requests per route in every minute from the first request to the last."""
     counts = (

@@ -51,6 +51,8 @@ STICKY_BUCKETS = f"""
     FROM ({_READINGS}) r JOIN ({FIRST_SEEN}) f ON r.sensor_id IS NOT DISTINCT FROM f.sensor_id
 """
 
+POLICIES_IN_FORCE = f"SELECT seq, sensor_id, policy, period_no FROM ({_ASSIGNED})"
+
 POLICY_BUCKETS = f"SELECT seq, sensor_id, policy, bucket FROM ({_ASSIGNED})"
 
 ROUTED_READINGS = f"SELECT * EXCLUDE (period_no) FROM ({_ASSIGNED})"

@@ -41,6 +41,13 @@ def assign_sticky(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.assign_sticky(_arrivals(spark, data_dir), "sensor_id", "seq")
 
 
+def policy_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with the policy that was in force when it arrived, and that policy's period."""
+    messages = _messages(spark, data_dir)
+    tagged = assignment.tag_policy(messages, Ordering.of(messages, ["seq"]))
+    return tagged.where(assignment.is_reading()).select("seq", "sensor_id", "policy", "period_no")
+
+
 def assign_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's bucket under the policy that the control messages had set."""
     assigned = assignment.assign_by_policy(_messages(spark, data_dir).drop("temperature"))

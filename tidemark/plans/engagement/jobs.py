@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import wrap_id
 from tidemark.functions.time import interval_text
 from tidemark.operators.joins import lookup_join
-from tidemark.operators.time_windows import starts_covering
+from tidemark.operators.time_windows import time_span
 from tidemark.plans.engagement import reports
 from tidemark.plans.engagement.catalog import Catalog
 from tidemark.storage import SharedPath, materialize
@@ -55,7 +55,9 @@ class WatchTime(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         amounts = reports.sliding_watch_time(batch, self.videos, self.size, self.slide)
-        self.totals.add(amounts, batch_id, starts_covering(batch, "ts", "window_start", self.size))
+        first, last = time_span(batch, "ts")
+        touched = (F.col("window_end") > first) & (F.col("window_start") <= last)
+        self.totals.add(amounts, batch_id, touched)
         _show_changes(self.totals, batch_id)
 
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import percentage, wrap_id
 from tidemark.functions.text import format_decimal, label_key
 from tidemark.functions.time import HOUR, MINUTE, floor_time, micros, micros_between
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import fits_broadcast, lookup_join
 from tidemark.operators.ordering import Max, Ordering, running
 from tidemark.operators.ranking import top_ties
 from tidemark.operators.time_windows import TwoStep, sliding_windows
+from tidemark.storage import materialize
 
 WINDOW = timedelta(seconds=60)
 SLIDE = timedelta(seconds=10)
@@ -41,20 +42,27 @@ def views_per_video(plays: DataFrame) -> DataFrame:
     return identified.groupBy("video_id").agg(F.count("*").alias("views"))
 
 
-def _hours_per_course(courses: DataFrame) -> DataFrame:
-    return courses.groupBy("course_name").agg(F.sum("course_hours").alias("hours"))
-
-
-def hours_per_prof(profs: DataFrame, courses: DataFrame) -> DataFrame:
-    """Total lecture hours per professor. Each co-teacher gets a course's full hours."""
+def _sum_per_prof(profs: DataFrame, amounts: DataFrame, how: str) -> DataFrame:
+    """Add up every other column of ``amounts`` over the ``course_name`` of each row of profs."""
+    names = amounts.drop("course_name").columns
+    per_course = amounts.groupBy("course_name").agg(*(F.sum(name).alias(name) for name in names))
     teaching = profs.groupBy("prof_name", "course_name").agg(F.count("*").alias("copies"))
     return (
-        lookup_join(teaching, _hours_per_course(courses), ["course_name"], like=profs)
+        lookup_join(teaching, per_course, ["course_name"], how, like=profs)
         .groupBy("prof_name")
-        .agg(F.sum(F.col("hours") * F.col("copies")).alias("total_hours"))
+        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in names))
     )
 
 
+def _course_hours(courses: DataFrame) -> DataFrame:
+    return courses.select("course_name", F.col("course_hours").alias("total_hours"))
+
+
+def hours_per_prof(profs: DataFrame, courses: DataFrame) -> DataFrame:
+    """Total lecture hours per professor. Each co-teacher gets a course's full hours."""
+    return _sum_per_prof(profs, _course_hours(courses), "inner")
+
+
 def sliding_watch_time(
     plays: DataFrame, videos: DataFrame, size: timedelta = WINDOW, slide: timedelta = SLIDE
 ) -> DataFrame:
@@ -85,8 +93,11 @@ def view_percentages(views: DataFrame, videos: DataFrame, courses: DataFrame) ->
 
 
 def enrich_plays(plays: DataFrame, videos: DataFrame, courses: DataFrame) -> DataFrame:
-    """One row per play and matching video and course, with the details of all three."""
+    """A row per play and matching video and course, with their details. Works on streams too."""
     with_video = lookup_join(plays, videos, ["video_id"])
+    if not (plays.isStreaming or fits_broadcast(courses)):
+        # Which courses are hot shows only after the first join, and sampling would repeat it.
+        with_video = materialize(with_video)
     return lookup_join(with_video, courses, ["course_name"]).select(
         *plays.columns, "video_duration", "course_name", "course_hours", "course_students"
     )
@@ -105,11 +116,8 @@ def prof_watch_time(
         (F.col("views") * F.col("listings")).alias("views"),
         (F.col("views") * F.col("duration")).alias("total_duration"),
     )
-    hours = courses.select("course_name", F.col("course_hours").alias("total_hours"))
-    sums = [F.sum(name).alias(name) for name in ("total_hours", "views", "total_duration")]
-    per_course = hours.unionByName(viewing, allowMissingColumns=True).groupBy("course_name")
-    taught = lookup_join(profs, per_course.agg(*sums), ["course_name"], "left")
-    return taught.groupBy("prof_name").agg(*sums).fillna(0, ["views"])
+    amounts = _course_hours(courses).unionByName(viewing, allowMissingColumns=True)
+    return _sum_per_prof(profs, amounts, "left").fillna(0, ["views"])
 
 
 def _course_videos(videos: DataFrame, plays: DataFrame, how: str) -> DataFrame:

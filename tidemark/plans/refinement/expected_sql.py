@@ -26,6 +26,11 @@ NEAREST_ANCHORS = f"""
     FROM (SELECT *, {_NEAREST} AS nearest FROM ({_WITH_ANCHORS}))
 """
 
+GLOBAL_MEAN = f"""
+    SELECT count(*) AS usable, (SELECT count(*) FROM points) - usable AS unusable, avg(x) AS mean_x
+    FROM ({_POINTS})
+"""
+
 OFFSETS_FROM_MEAN = f"""
     SELECT point_id, avg(x) OVER () AS mean_x, x - mean_x AS deviation FROM ({_POINTS})
 """

@@ -25,6 +25,11 @@ def nearest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.nearest_anchor(*_inputs(spark, data_dir))
 
 
+def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean that a refinement starts from, and how many points it uses and leaves out."""
+    return reports.global_mean(read_table(spark, data_dir, "points"))
+
+
 def offset_from_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's signed distance from the mean of all points."""
     return refine.offset_from_mean(_points(spark, data_dir)).drop("x")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import signed_pull
+from tidemark.functions.numeric import is_finite, signed_pull
 from tidemark.operators import nearest
 from tidemark.operators.histogram import Histogram
 from tidemark.operators.refine import Pull, trace_means
@@ -18,6 +18,16 @@ from tidemark.storage import scratch_folder
 ANCHOR_PERMILLES = (5, 10, 20)
 
 
+def global_mean(points: DataFrame) -> DataFrame:
+    """One row with the number of usable and unusable points, and the mean of the usable ones."""
+    is_usable = is_finite(F.col("x"))
+    return points.agg(
+        F.count_if(is_usable).alias("usable"),
+        F.count_if(~is_usable).alias("unusable"),
+        F.avg(F.when(is_usable, F.col("x"))).alias("mean_x"),
+    )
+
+
 def nearest_anchor(points: DataFrame, anchors: DataFrame, pull: Pull = Pull()) -> DataFrame:
     """Each point's nearest anchor, how far away it is, and how far it pulls in one round."""
     x, ax = F.col("x"), F.col("ax")

@@ -51,6 +51,11 @@ def hourly_mean_without_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_mean_without_zeros(_raw(spark, data_dir))
 
 
+def collection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection job's output rebuilt in one batch, to check it or to fill in the past."""
+    return reports.collection_history(_raw(spark, data_dir))
+
+
 def collector_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that each collector is in after the whole history."""
     return reports.collector_state_rebuild(_raw(spark, data_dir))

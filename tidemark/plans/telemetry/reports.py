@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import mask_sentinel
 from tidemark.functions.time import HOUR, floor_time
 from tidemark.operators import outages, series
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import split_known
 from tidemark.operators.ordering import Ordering, look_back, numbered
 from tidemark.operators.outages import BUFFER_ROWS
 from tidemark.operators.ranking import first_n, last_n
@@ -128,14 +128,29 @@ def approx_temperature_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFr
     return summaries.select(*COLLECTOR, "readings", *quantiles)
 
 
+def _first_senders(senders: DataFrame, max_senders: int) -> DataFrame:
+    return first_n(senders, ["first_seq"], COLLECTOR, max_senders, "sender_no")
+
+
+def collection_history(
+    raw: DataFrame, max_senders: int = MAX_SENDERS, n: int = MEAN_ROWS
+) -> DataFrame:
+    """Every accepted message with its collector's moving mean, as the live job would report it."""
+    messages = _messages(raw)
+    senders = series.first_arrivals(messages, SENDER, "seq")
+    accepted, _ = split_known(messages, materialize(_first_senders(senders, max_senders)), SENDER)
+    ordering = Ordering.of(messages, MESSAGE_ORDER, COLLECTOR)
+    return series.moving_mean(accepted, "temperature", ordering, n).drop("moving_count")
+
+
 def collector_state_rebuild(
     raw: DataFrame, max_senders: int = MAX_SENDERS, n: int = MEAN_ROWS
 ) -> DataFrame:
     """Where each collector stands after the whole history: senders, messages and current mean."""
     messages = _messages(raw)
     senders = materialize(series.first_arrivals(messages, SENDER, "seq"))
-    admitted = first_n(senders, ["first_seq"], COLLECTOR, max_senders, "sender_no")
-    accepted = lookup_join(messages, admitted.select(*SENDER), SENDER, "left_semi")
+    admitted = _first_senders(senders, max_senders)
+    accepted, _ = split_known(messages, admitted, SENDER)
     figures = (
         senders.select(*COLLECTOR, F.col("row_count").alias("heard"))
         .unionByName(admitted, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.codec import decode_key, decode_value
 from tidemark.operators.joins import lookup_join
@@ -34,6 +35,12 @@ def stream_topic(
     return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
+def publish_topic(records: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Append a stream of records to a Kafka topic, at least once. Needs Spark's connector."""
+    options = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
+    return to_kafka(records).writeStream.format("kafka").options(**options).start()
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as log records."""
     return messages.select(

@@ -13,6 +13,7 @@ from tidemark.storage import scratch_folder
 
 MIN_WAVES = 2
 BYTES_PER_WAVE = 256 * 2**30
+MAX_FILES_PER_TASK = 8
 
 
 def replay_in_order(
@@ -21,12 +22,15 @@ def replay_in_order(
     """Land ``history`` in waves of ascending ``order``, and let ``consume`` catch up after each.
 
     The files of a stored table are in no order, so they cannot be streamed as they are to a job
-    that depends on it. One pass without a shuffle sorts the rows into waves of many files each.
-    ``consume`` is given the same file stream every time and resumes from its own checkpoint.
+    that depends on it. One pass deals the rows into waves of many files each; it shuffles only if
+    there are so many waves that the files would be tiny. ``consume`` is given the same file stream
+    every time and resumes from its own checkpoint.
     """
     spark = history.sparkSession
     waves = waves or max(MIN_WAVES, math.ceil(planned_bytes(history) / BYTES_PER_WAVE))
     in_waves = Ordering.of(history, [order], blocks=waves).with_block(history, "wave")
+    if waves > MAX_FILES_PER_TASK:
+        in_waves = in_waves.hint("rebalance", "wave")
     with scratch_folder(spark, "replay") as folder:
         waiting, inbox = folder / "waiting", folder / "inbox"
         in_waves.write.partitionBy("wave").parquet(str(waiting))

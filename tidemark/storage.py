@@ -115,6 +115,9 @@ def pin_settings(folder: SharedPath, settings: Mapping[str, object]) -> None:
         raise ValueError(f"{folder} was started with {pinned} and cannot go on with {wanted}")
 
 
+_temporary: ContextVar[list[OwnedPath]] = ContextVar("temporary")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnedPath:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
@@ -124,32 +127,33 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedPath:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         root = context.getCheckpointDir()
-    return OwnedPath.inside(SharedPath(spark, root) / "tidemark", label)
-
-
-_temporary_tables: ContextVar[list[OwnedPath]] = ContextVar("temporary_tables")
+    folder = OwnedPath.inside(SharedPath(spark, root) / "tidemark", label)
+    _temporary.get([]).append(folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table in the shared folder, and read it from there.
+    """Compute ``df`` once into a Parquet table in a scratch folder, and read it from there.
 
     The table outlives any executor. Later passes read only the columns they need, and the planner
     knows its true size.
     """
     folder = scratch_folder(df.sparkSession, "table")
-    _temporary_tables.get([]).append(folder)
     df.write.parquet(str(folder))
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` made inside it."""
+    """On leaving the block, remove the scratch folders that were made inside it.
+
+    Results may be read from those folders, so write or collect them before leaving.
+    """
     folders: list[OwnedPath] = []
-    token = _temporary_tables.set(folders)
+    token = _temporary.set(folders)
     try:
         yield
     finally:
-        _temporary_tables.reset(token)
+        _temporary.reset(token)
         for folder in folders:
             folder.remove()

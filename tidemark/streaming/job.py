@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,14 @@ logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
 
+# A stored table that a job joins its batches to. A DataFrame keeps the files it was read with;
+# a function that reads the table is called for every batch, and so sees new files.
+Lookup = DataFrame | Callable[[], DataFrame]
+
+
+def current(table: Lookup) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and results together in one folder.
@@ -31,6 +40,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         self.checkpoint = self.folder / "checkpoint"
+        self._query: StreamingQuery | None = None
+        self._is_stopping = False
         if settings:
             pin_settings(self.folder, settings)
 
@@ -45,7 +56,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"10 seconds"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        self._is_stopping = False
+        self._query = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.checkpoint))
@@ -53,14 +65,30 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .start()
         )
+        return self._query
+
+    def stop(self) -> None:
+        """Stop the stream. A batch that is under way runs again at the next start."""
+        self._is_stopping = True
+        if self._query:
+            self._query.stop()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start the job and wait for it. A failure of the stream is raised here."""
         run_side_by_side(stream, self, every=every)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables():
-            self.process(batch, batch_id)
+        try:
+            with temporary_tables():
+                self._handle(batch, batch_id)
+        except Exception:
+            if not self._is_stopping:
+                raise
+            # Spark cancelled the batch's jobs. Their long error would hide the reason for stopping.
+            raise InterruptedError("stopped") from None
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
 
 
 class OrderedJob(StreamJob):
@@ -76,7 +104,7 @@ class OrderedJob(StreamJob):
         super().__init__(spark, folder, **settings)
         self._reached = Bookmark(self.folder / "reached")
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         reached = self._reached.before(batch_id)
         lowest, highest = batch.agg(
             F.min(self.order), F.greatest(F.max(self.order), F.lit(reached))
@@ -87,7 +115,7 @@ class OrderedJob(StreamJob):
             set_aside = AppendTable(self.folder / "out_of_order", batch.schema)
             set_aside.append(batch.where(is_behind), batch_id)
             batch = batch.where(~is_behind)
-        super()._run_batch(batch, batch_id)
+        self.process(batch, batch_id)
         self._reached.save(highest, batch_id)
 
 
@@ -100,6 +128,6 @@ def run_side_by_side(stream: DataFrame, *jobs: StreamJob, every: str | None = No
         active = []
         for job in jobs:
             active.append(job.start(stream, every))
-            cleanup.callback(active[-1].stop)
+            cleanup.callback(job.stop)
         while active:
             active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]

@@ -12,7 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordering import Measure, Ordering, running, would_count_copies
+from tidemark.operators.ordering import (
+    Measure,
+    Ordering,
+    running,
+    thin_out_copies,
+    would_count_copies,
+)
 from tidemark.operators.ranking import last_n
 from tidemark.operators.series import change_measures, with_status
 from tidemark.storage import SharedPath, materialize
@@ -91,14 +97,14 @@ class RecentRows(_SeriesState):
             newest = last_n(rows, self.order, self.by, self.reach, "_recency").distinct()
             return newest.groupBy(*self.by).agg(F.collect_list(row).alias("recent"))
 
+        batch, ordering = thin_out_copies(batch, self._ordering(batch))
         rows = batch.withColumn("_is_new", F.lit(True))
         stored = self._load(batch, batch_id, like=tails(rows))
         if stored is not None:
             earlier = stored.select(*self.by, F.inline("recent"), F.lit(False).alias("_is_new"))
             rows = rows.unionByName(earlier)
         self._table.upsert(tails(rows), batch_id)
-        output = operator(rows, self._ordering(batch))
-        return output.where("_is_new").drop("_is_new")
+        return operator(rows, ordering).where("_is_new").drop("_is_new")
 
 
 class SeenIds:
