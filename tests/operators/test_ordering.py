@@ -152,3 +152,8 @@ def test_tasks_follow_the_data_where_the_setting_does_not_fit_it():
 def test_position_is_a_binary_search(spark, bounds):
     found = with_position(spark.range(-2, 42), "position", F.col("id"), bounds, LongType())
     assert rows_of(found) == [(n, bisect_right(bounds, n)) for n in range(-2, 42)]
+
+
+def test_a_filter_on_a_position_does_not_multiply_the_search(spark):
+    found = with_position(spark.range(99), "position", F.col("id"), range(60_000), LongType())
+    assert plan_of(found.where("position = 7")).count("CASE WHEN") <= 16

@@ -2,9 +2,13 @@
 
 import math
 
-from tests.support import Inbox, at, frame, rows_of
+import pytest
+
+from tests.support import Inbox, assert_matches_sql, at, frame, rows_of
 from tidemark.plans.dispatch import jobs as dispatch
+from tidemark.plans.dispatch import queries
 from tidemark.plans.dispatch.assignment import assign_by_policy
+from tidemark.plans.dispatch.expected_sql import POLICY_PERIOD_BALANCE, ROUTED_READINGS
 from tidemark.plans.telemetry import jobs as telemetry
 from tidemark.storage import SharedPath
 from tidemark.streaming.tables import SnapshotTable
@@ -32,6 +36,19 @@ def test_each_policy_resumes_where_it_stopped(spark):
     assert buckets == [0, 1, 2, 0, 0, 0, 1, 2, 0, 1, 1, 1]
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.policy_period_balance, POLICY_PERIOD_BALANCE),
+        (queries.stream_assign, ROUTED_READINGS),
+    ],
+    ids=["stored", "streamed"],
+)
+def test_more_control_messages_than_can_be_listed(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr("tidemark.plans.dispatch.assignment.MAX_LISTED_CONTROLS", 5)
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_rejected_readings_are_quarantined_and_leave_the_means_alone(spark, tmp_path):
     job = dispatch.SensorDispatch(spark, tmp_path / "job")
     job.run(Inbox(spark, tmp_path / "inbox", "dispatch_messages").land(MESSAGES))

@@ -71,13 +71,19 @@ def nearest_anchor(
 
 def _nearest_of(points: DataFrame, candidates: list[tuple[Column, Column]]) -> DataFrame:
     """Choose among pairs of id and position."""
-    x = F.col("x")
-    ranked = (
-        F.struct(F.abs(ax - x), anchor_id.alias("anchor_id"), ax.alias("ax"))
-        for anchor_id, ax in candidates
+    distances = [F.abs(ax - F.col("x")) for _, ax in candidates]
+    nearest_ids = (
+        F.when(distance == F.col("_least"), anchor_id)
+        for distance, (anchor_id, _) in zip(distances, candidates)
+    )
+    positions = (F.when(anchor_id == F.col("anchor_id"), ax) for anchor_id, ax in candidates)
+    # ``least`` skips nulls but wants two arguments, even if there is one anchor.
+    return (
+        points.withColumn("_least", F.least(*distances, F.lit(None)))
+        .withColumn("anchor_id", F.least(*nearest_ids, F.lit(None)))
+        .withColumn("ax", F.coalesce(*positions))
+        .drop("_least")
     )
-    chosen = points.withColumn("_nearest", F.array_min(F.array(*ranked)))
-    return chosen.select(*points.columns, "_nearest.anchor_id", "_nearest.ax")
 
 
 def _nearest_of_many(points: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -1,24 +1,32 @@
-"""Binary search in a sorted list of constants."""
+"""Small tables as constants of a plan, and binary search in them."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
+_SHORT_ARRAY = 64
+
+
+def collect_if_few(df: DataFrame, limit: int) -> pa.Table | None:
+    """All rows if there are at most ``limit``, and otherwise none."""
+    return df.toArrow() if df.count() <= limit else None
+
 
 def array_literal(
     spark: SparkSession, values: Sequence, element_type: DataType = DoubleType()
 ) -> Column:
-    """Values in their JSON form as one array constant, however many there are.
-
-    The optimizer folds the subquery away. Without it, Spark would evaluate the expression over an
-    in-memory table before folding it, and parse the JSON once for every row.
-    """
+    """Values in their JSON form as one array constant, however many there are."""
     parsed = F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
+    if len(values) <= _SHORT_ARRAY:
+        return parsed
+    # Over an in-memory table Spark evaluates an expression before it folds constants, and would
+    # parse the JSON for every row. A subquery has to wait for the optimizer, which removes it.
     return spark.sql("SELECT 1").select(parsed.alias("values")).scalar()
 
 
@@ -28,8 +36,7 @@ def with_position(
     """Add the column ``name``: how many of the ascending ``bounds`` are at or below ``value``.
 
     Each step of the search is one projection in generated code, so a row costs the logarithm of
-    the number of bounds. Group, join or partition by the result, but do not filter on it: pushing
-    the filter down would write the steps out as a tree.
+    the number of bounds.
     """
     node = F.col(name)
     left_child = node * 2
@@ -38,4 +45,5 @@ def with_position(
         stride = 1 << level
         pivots = array_literal(df.sparkSession, bounds[stride - 1 :: 2 * stride], bound_type)
         df = df.withColumn(name, left_child + F.when(F.get(pivots, node) <= value, 1).otherwise(0))
-    return df
+    # A filter on the result stops at this generator. Pushed further, it would double at each step.
+    return df.withColumn(name, F.explode(F.array(node)))

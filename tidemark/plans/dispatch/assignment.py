@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType
 
 from tidemark.operators.buckets import (
     BUCKETS,
@@ -17,6 +18,7 @@ from tidemark.operators.buckets import (
     with_sticky_bucket,
 )
 from tidemark.operators.ordering import Last, Ordering, Sum, running
+from tidemark.operators.search import array_literal, collect_if_few, with_position
 from tidemark.storage import materialize
 
 STICKY = "sticky"
@@ -25,6 +27,8 @@ ROUND_ROBIN = "round_robin"
 # The control code that asks for sticky assignment. Any other, null included, asks for round robin.
 STICKY_CODE = 1
 
+MAX_LISTED_CONTROLS = 50_000
+
 
 def is_reading() -> Column:
     return F.col("kind") == "reading"
@@ -49,22 +53,34 @@ def readings_of(messages: DataFrame) -> DataFrame:
     return messages.where(is_reading()).select("seq", "sensor_id", "temperature")
 
 
-def tag_policy(messages: DataFrame, ordering: Ordering, initial: str = STICKY) -> DataFrame:
-    """Add the ``policy`` in force, and as ``period_no`` the number of control messages so far."""
+def tag_policy(messages: DataFrame, initial: str = STICKY) -> DataFrame:
+    """Add the ``policy`` in force, and as ``period_no`` the number of control messages so far.
+
+    Up to ``MAX_LISTED_CONTROLS`` control messages are searched as a constant, without a shuffle.
+    More are carried along the order, and the result is stored. Either way it is cheap to reread.
+    """
+    spark = messages.sparkSession
     asks_for_sticky = F.col("policy_code").eqNullSafe(STICKY_CODE)
-    tagged = running(
-        messages,
-        ordering,
-        policy=Last(F.when(is_control(), asks_for_sticky)),
-        period_no=Sum(F.when(is_control(), 1)),
-    )
-    is_sticky = F.coalesce("policy", F.lit(initial == STICKY))
-    return tagged.drop("policy_code").withColumns(
-        {
-            "policy": F.when(is_sticky, STICKY).otherwise(ROUND_ROBIN),
-            "period_no": F.coalesce("period_no", F.lit(0)),
+    controls = messages.where(is_control()).select("seq", asks_for_sticky.alias("sticky"))
+    listed = collect_if_few(controls, MAX_LISTED_CONTROLS)
+    if listed is None:
+        measures = {
+            "sticky": Last(F.when(is_control(), asks_for_sticky)),
+            "period_no": Sum(F.when(is_control(), 1)),
         }
-    )
+        tagged = materialize(running(messages, Ordering.of(messages, ["seq"]), **measures))
+    else:
+        starts, choices = listed.sort_by("seq").to_pydict().values()
+        latest = F.get(array_literal(spark, choices, BooleanType()), F.col("period_no") - 1)
+        tagged = with_position(messages, "period_no", F.col("seq"), starts, LongType())
+        tagged = tagged.withColumn("sticky", latest)
+
+    is_sticky = F.coalesce("sticky", F.lit(initial == STICKY))
+    columns = {
+        "policy": F.when(is_sticky, STICKY).otherwise(ROUND_ROBIN),
+        "period_no": F.coalesce("period_no", F.lit(0)).cast("bigint"),
+    }
+    return tagged.withColumns(columns).drop("policy_code", "sticky")
 
 
 def readings_under(tagged: DataFrame, policy: str) -> DataFrame:
@@ -72,26 +88,20 @@ def readings_under(tagged: DataFrame, policy: str) -> DataFrame:
 
 
 def deal(
-    tagged: DataFrame,
-    ordering: Ordering,
-    buckets: int = BUCKETS,
-    placed: DataFrame | None = None,
-    turns: int = 0,
+    tagged: DataFrame, buckets: int = BUCKETS, placed: DataFrame | None = None, turns: int = 0
 ) -> DataFrame:
     """The readings among the ``tag_policy`` rows, each with its ``bucket``.
 
     To continue a stream, pass the buckets of the sticky sensors as ``placed`` and the number of
     earlier round-robin readings as ``turns``.
     """
-    sticky = readings_under(tagged, STICKY)
+    sticky, rotating = readings_under(tagged, STICKY), readings_under(tagged, ROUND_ROBIN)
     if placed is None:
         placed = sticky_buckets(sticky, "sensor_id", "seq", buckets)
-    in_turn = assign_round_robin(readings_under(tagged, ROUND_ROBIN), ordering, buckets, turns)
+    in_turn = assign_round_robin(rotating, Ordering.of(rotating, ["seq"]), buckets, turns)
     return in_turn.unionByName(with_sticky_bucket(sticky, placed, "sensor_id"))
 
 
 def assign_by_policy(messages: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Every reading of a stored history, with its ``policy`` and ``bucket``."""
-    ordering = Ordering.of(messages, ["seq"])
-    tagged = materialize(tag_policy(messages, ordering).drop("period_no"))
-    return deal(tagged, ordering, buckets)
+    return deal(tag_policy(messages), buckets).drop("period_no")

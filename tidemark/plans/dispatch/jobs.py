@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import format_quotient
 from tidemark.operators.buckets import BUCKETS, rebalance, sticky_buckets
-from tidemark.operators.ordering import Ordering
 from tidemark.operators.series import mean_measures, with_mean
 from tidemark.plans.dispatch.assignment import (
     ROUND_ROBIN,
@@ -54,8 +53,7 @@ class Dispatcher:
     def assign(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """The batch's readings, each with its ``policy`` and ``bucket``."""
         state = self._state.before(batch_id)
-        ordering = Ordering.of(messages, ["seq"])
-        tagged = materialize(tag_policy(messages, ordering, state["policy"]).drop("period_no"))
+        tagged = materialize(tag_policy(messages, state["policy"]).drop("period_no"))
         placed = self._place_sensors(readings_under(tagged, STICKY), batch_id, state["sensors"])
 
         last_policy, turns = tagged.agg(
@@ -67,7 +65,7 @@ class Dispatcher:
             "sensors": state["sensors"] + self.sensors.changed(batch_id).count(),
         }
         self._state.save(reached, batch_id)
-        return deal(tagged, ordering, self.buckets, placed, state["turns"])
+        return deal(tagged, self.buckets, placed, state["turns"])
 
     def _place_sensors(self, sticky: DataFrame, batch_id: int, dealt: int) -> DataFrame:
         """Register the new sensors, and return the buckets of all that these readings name."""

@@ -43,8 +43,7 @@ def assign_sticky(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the policy that was in force when it arrived, and that policy's period."""
-    messages = _messages(spark, data_dir)
-    tagged = assignment.tag_policy(messages, Ordering.of(messages, ["seq"]))
+    tagged = assignment.tag_policy(_messages(spark, data_dir).drop("temperature"))
     return tagged.where(assignment.is_reading()).select("seq", "sensor_id", "policy", "period_no")
 
 

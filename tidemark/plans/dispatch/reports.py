@@ -65,13 +65,12 @@ def policy_period_balance(messages: DataFrame, buckets: int = BUCKETS) -> DataFr
 
     Period 0 lasts until the first control message. Periods without readings are listed too.
     """
-    ordering = Ordering.of(messages, ["seq"])
-    tagged = materialize(tag_policy(messages.drop("temperature"), ordering))
+    tagged = tag_policy(messages.drop("temperature"))
     first_period = messages.sparkSession.range(1, numPartitions=1).select("id", F.lit(STICKY))
     periods = tagged.where(is_control()).select("period_no", "policy").union(first_period)
     loads = {f"bucket_{n}": F.count_if(F.col("bucket") == n) for n in range(buckets)}
     return (
-        deal(tagged, ordering, buckets)
+        deal(tagged, buckets)
         .unionByName(periods, allowMissingColumns=True)
         .groupBy("period_no", "policy")
         .agg(*(count.alias(name) for name, count in loads.items()))
