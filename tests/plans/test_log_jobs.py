@@ -64,6 +64,19 @@ def test_a_retried_batch_publishes_nothing_twice(spark, tmp_path):
     assert lines == [(f"{home}\t0\ta\t600",), (f"{home}\t2\ta\t700",)]
 
 
+def test_a_consumer_can_subscribe_before_the_first_record(spark, tmp_path):
+    publisher = jobs.LogPublisher(spark, tmp_path / "log", partitions=2)
+    counter = jobs.KeyCounter(spark, tmp_path)
+    query = counter.start(log.stream_log(spark, f"{tmp_path}/log"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        publisher.run(Inbox(spark, tmp_path / "source", TYPED).land([(1, at(0), "a", 5)]))
+        query.processAllAvailable()
+    finally:
+        counter.stop()
+    assert rows_of(counter.counts.read()) == [("a", 1)]
+
+
 def test_a_log_keeps_its_number_of_partitions(spark, tmp_path):
     jobs.LogPublisher(spark, tmp_path, partitions=4)
     with pytest.raises(ValueError, match="partitions"):

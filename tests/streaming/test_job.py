@@ -1,18 +1,23 @@
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, rows_of
+from tests.support import Inbox, frame, rows_of
 from tidemark.operators.ordering import Sum
+from tidemark.operators.series import moving_mean
 from tidemark.storage import SharedPath, materialize
+from tidemark.streaming.delivery import AtMostOnce
 from tidemark.streaming.job import OrderedJob
-from tidemark.streaming.state import RunningTotals
+from tidemark.streaming.state import RecentRows, RunningTotals
 from tidemark.streaming.tables import AppendTable
 
 
 class Numbering(OrderedJob):
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, by=("key",)):
         super().__init__(spark, folder)
         self.output = AppendTable(self.folder / "output", "seq long, number long")
-        self.totals = RunningTotals(self.folder / "totals", ["seq"], ["key"], has_copies=True)
+        self.totals = RunningTotals(self.folder / "totals", ["seq"], by, has_copies=True)
         self.scratch_files = []
 
     def process(self, batch, batch_id):
@@ -35,3 +40,37 @@ def test_a_batch_leaves_no_intermediate_tables(spark, tmp_path):
     job.run(Inbox(spark, tmp_path / "inbox", "seq long, key string").land([(1, "a")]))
     assert job.scratch_files
     assert not any(SharedPath(spark, file).exists() for file in job.scratch_files)
+
+
+def test_totals_can_run_over_the_whole_stream(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "seq long, key string")
+    job = Numbering(spark, tmp_path / "job", by=())
+    for numbers in ([], range(20), [], range(20, 40)):
+        job.run(inbox.land([(seq, str(seq)) for seq in numbers]))
+    assert rows_of(job.output.read()) == [(seq, seq + 1) for seq in range(40)]
+
+
+def test_recent_rows_can_span_the_whole_stream_and_many_short_batches(spark, tmp_path):
+    recent, means = RecentRows(SharedPath(spark, tmp_path), ["seq"], [], reach=2), []
+    for batch_id, numbers in enumerate([[3], [], [6], [9, 30]]):
+        batch = frame(spark, zip(numbers), "seq long")
+        output = recent.advance(batch, batch_id, lambda df, order: moving_mean(df, "seq", order, 3))
+        means += rows_of(output, "seq", "moving_mean")
+    assert means == [(3, 3), (6, 4.5), (9, 6), (30, 15)]
+
+
+def test_a_folder_without_its_checkpoint_is_refused(spark, tmp_path):
+    stream = Inbox(spark, tmp_path / "inbox", "seq long, key string").land([(1, "a")])
+    job = Numbering(spark, tmp_path / "job")
+    job.run(stream)
+    job.checkpoint = job.folder / "elsewhere"
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        job.run(stream)
+
+
+def test_the_ledger_repeats_no_batch_and_does_not_grow(spark, tmp_path):
+    ledger, emitted = AtMostOnce(SharedPath(spark, tmp_path)), []
+    for batch_id in [0, 1, 1, 2, 3, 3]:
+        ledger.deliver(batch_id, partial(emitted.append, batch_id))
+    assert emitted == [0, 1, 2, 3]
+    assert ledger.folder.names("") == ["claimed-3", "finished-3"]

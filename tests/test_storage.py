@@ -33,7 +33,8 @@ def test_text_is_replaced_without_leftovers(spark, tmp_path):
 
 def test_a_marker_is_created_once(spark, tmp_path):
     marker = SharedPath(spark, tmp_path) / "marker"
-    assert [marker.create_marker(), marker.create_marker()] == [True, False]
+    assert marker.create_marker().exists()
+    assert marker.create_marker() is None
 
 
 def test_nothing_is_moved_over_an_existing_path(spark, tmp_path):

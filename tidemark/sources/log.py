@@ -1,7 +1,8 @@
 """A partitioned keyed log, kept in files or in a Kafka topic.
 
-Either way a record is ``log_partition``, ``log_offset``, ``key_bytes`` and ``value_bytes``. A
-table of offsets has one ``log_offset`` per ``log_partition``.
+Either way a record is ``log_partition``, ``log_offset``, ``key_bytes`` and ``value_bytes``. Only
+files also have ``seq``, an order over all partitions. A table of offsets has one ``log_offset``
+per ``log_partition``.
 """
 
 from __future__ import annotations
@@ -12,19 +13,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.codec import decode_key, decode_value
 from tidemark.operators.joins import lookup_join
-from tidemark.sources.tables import SCHEMAS
 
 OFFSETS_SCHEMA = "log_partition int, log_offset bigint"
 
+# A log folder is split by the last two columns. A stream that starts on an empty folder needs them
+# declared, and in this place.
+_FOLDER_SCHEMA = (
+    "seq bigint, log_offset bigint, ts timestamp, key_bytes binary, value_bytes binary, "
+    "log_partition int, batch bigint"
+)
+
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The records that a log folder holds now."""
-    return spark.read.schema(SCHEMAS["log_records"]).parquet(folder)
+    return spark.read.schema(_FOLDER_SCHEMA).parquet(folder).drop("batch")
 
 
 def stream_log(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Follow a log folder from its earliest record."""
-    return spark.readStream.schema(SCHEMAS["log_records"]).options(**options).parquet(folder)
+    return spark.readStream.schema(_FOLDER_SCHEMA).options(**options).parquet(folder).drop("batch")
 
 
 def stream_topic(

@@ -72,9 +72,9 @@ class SharedPath:
             draft, self._path, options
         )
 
-    def create_marker(self) -> bool:
-        """Create an empty file; false if it was there already."""
-        return self._files.createNewFile(self._path)
+    def create_marker(self) -> OwnedPath | None:
+        """Create an empty file and return it; none if it was there already."""
+        return OwnedPath(self.spark, self) if self._files.createNewFile(self._path) else None
 
     def move_to(self, target: SharedPath) -> None:
         self._files.mkdirs(target._path.getParent())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from tidemark.storage import SharedPath
+from tidemark.storage import OwnedPath, SharedPath
 
 logger = logging.getLogger(__name__)
 
@@ -19,12 +19,16 @@ class AtMostOnce:
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
+        self._last_finished: tuple[OwnedPath, ...] = ()
 
     def deliver(self, batch_id: int, emit: Callable[[], None]) -> None:
         finished = self.folder / f"finished-{batch_id}"
-        if (self.folder / f"claimed-{batch_id}").create_marker():
+        if claim := (self.folder / f"claimed-{batch_id}").create_marker():
+            # Spark has moved on, so the batch before cannot come again and needs no entry.
+            for marker in self._last_finished:
+                marker.remove()
             emit()
-            finished.create_marker()
+            self._last_finished = claim, finished.create_marker()
         elif not finished.exists():
             logger.warning("batch %d was interrupted and is not emitted again", batch_id)
 

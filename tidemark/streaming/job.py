@@ -8,11 +8,11 @@ from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.storage import SharedPath, pin_settings, temporary_tables
-from tidemark.streaming.tables import AppendTable, Bookmark
+from tidemark.streaming.state import HighWaterMark
+from tidemark.streaming.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
@@ -55,16 +55,21 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"10 seconds"``, or else until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        self._is_stopping = False
-        self._query = (
+        started = self.folder / "started"
+        if started.exists() and not self.checkpoint.exists():
+            # Batches would be numbered from 0 again, and be taken for ones already written.
+            raise ValueError(f"{self.folder} has lost its checkpoint; start in a new folder")
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.checkpoint))
             .foreachBatch(self._run_batch)
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        self.checkpoint.make_folder()
+        started.create_marker()
+        self._is_stopping = False
+        self._query = writer.start()
         return self._query
 
     def stop(self) -> None:
@@ -80,15 +85,15 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         try:
             with temporary_tables():
-                self._handle(batch, batch_id)
+                self.process(self._rows_to_process(batch, batch_id), batch_id)
         except Exception:
             if not self._is_stopping:
                 raise
             # Spark cancelled the batch's jobs. Their long error would hide the reason for stopping.
             raise InterruptedError("stopped") from None
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+    def _rows_to_process(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch
 
 
 class OrderedJob(StreamJob):
@@ -102,21 +107,16 @@ class OrderedJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | SharedPath, **settings: object):
         super().__init__(spark, folder, **settings)
-        self._reached = Bookmark(self.folder / "reached")
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        reached = self._reached.before(batch_id)
-        lowest, highest = batch.agg(
-            F.min(self.order), F.greatest(F.max(self.order), F.lit(reached))
-        ).first()
-        if None not in (lowest, reached) and lowest <= reached:
-            logger.warning("batch %d has rows at or before %s %d", batch_id, self.order, reached)
-            is_behind = F.col(self.order) <= reached
-            set_aside = AppendTable(self.folder / "out_of_order", batch.schema)
-            set_aside.append(batch.where(is_behind), batch_id)
-            batch = batch.where(~is_behind)
-        self.process(batch, batch_id)
-        self._reached.save(highest, batch_id)
+        self._mark = HighWaterMark(self.folder / "reached", self.order)
+
+    def _rows_to_process(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        is_behind = self._mark.advance(batch, batch_id)
+        if is_behind is None:
+            return batch
+        logger.warning("batch %d of %s has rows out of order", batch_id, self.folder)
+        set_aside = AppendTable(self.folder / "out_of_order", batch.schema)
+        set_aside.append(batch.where(is_behind), batch_id)
+        return batch.where(~is_behind)
 
 
 def run_side_by_side(stream: DataFrame, *jobs: StreamJob, every: str | None = None) -> None:

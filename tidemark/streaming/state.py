@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import (
@@ -107,6 +107,25 @@ class RecentRows(_SeriesState):
         return operator(rows, ordering).where("_is_new").drop("_is_new")
 
 
+class HighWaterMark:
+    """The highest value that an integer column has had in any batch so far."""
+
+    def __init__(self, folder: SharedPath, column: str):
+        self._column = F.col(column)
+        self._highest = Bookmark(folder)
+
+    def advance(self, batch: DataFrame, batch_id: int) -> Column | None:
+        """The condition for the range of this batch that is not above the mark, if it has one."""
+        mark = self._highest.before(batch_id)
+        lowest, highest = batch.agg(
+            F.min(self._column), F.greatest(F.max(self._column), F.lit(mark))
+        ).first()
+        self._highest.save(highest, batch_id)
+        if mark is None or lowest is None or lowest > mark:
+            return None
+        return self._column.between(lowest, mark)
+
+
 class SeenIds:
     """Recognizes redelivered rows by an integer id, however late they come.
 
@@ -117,20 +136,15 @@ class SeenIds:
     def __init__(self, folder: SharedPath, id_column: str = "seq"):
         self.id_column = id_column
         self._ids = AppendTable(folder / "ids", f"{id_column} bigint")
-        self._highest = Bookmark(folder / "highest")
+        self._mark = HighWaterMark(folder / "highest", id_column)
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows not seen in any earlier batch, each once. Rows with equal ids must be equal."""
-        row_id = F.col(self.id_column)
-        reached = self._highest.before(batch_id)
-        lowest, highest = batch.agg(
-            F.min(row_id), F.greatest(F.max(row_id), F.lit(reached))
-        ).first()
+        overlap = self._mark.advance(batch, batch_id)
         fresh = batch.distinct()
-        if None not in (lowest, reached) and lowest <= reached:
-            seen = self._ids.read(before=batch_id).where(row_id.between(lowest, reached))
+        if overlap is not None:
+            seen = self._ids.read(before=batch_id).where(overlap)
             fresh = fresh.join(seen, self.id_column, "left_anti")
         fresh = materialize(fresh)
         self._ids.append(fresh, batch_id)
-        self._highest.save(highest, batch_id)
         return fresh

@@ -125,7 +125,8 @@ class KeyedTable(_Table):
     """A table with one row per key, to which a batch writes only the rows that it changes.
 
     ``changes/batch=<n>`` is also the feed of updates for consumers. Every ``compact_every`` batches
-    the changes are folded into a full copy, which bounds the number of files behind a read.
+    the changes are folded into a full copy, which bounds the number of files behind a read. They
+    are kept for at least as many batches again.
     """
 
     def __init__(
@@ -186,7 +187,9 @@ class KeyedTable(_Table):
         rows, layers = self._history(before)
         if not layers:
             return None
-        return self._newest(join_on(rows, wanted, wanted.columns, "left_semi"), layers)
+        if wanted.columns:
+            rows = join_on(rows, wanted, wanted.columns, "left_semi")
+        return self._newest(rows, layers)
 
     def _write(self, batches: _Batches, rows: DataFrame, batch_id: int) -> None:
         with batches.stage() as staged:
