@@ -65,8 +65,8 @@ def test_only_versions_of_the_same_run_expire(folder, rows):
     assert folder.numbers("batch=") == [0, 3, 4]
 
 
-def test_upserts_survive_compaction_and_replays(folder, rows):
-    table, expected = KeyedTable(folder, SCHEMA, ["key"], compact_every=2), {}
+def test_upserts_survive_merges_and_replays(folder, rows):
+    table, expected = KeyedTable(folder, SCHEMA, ["key"], fan_in=2), {}
     for batch_id, key in enumerate(["a", None, "a", "b", None, "c", "a"]):
         value, before = None if batch_id == 4 else batch_id, dict(expected)
         expected[key] = value
@@ -76,8 +76,16 @@ def test_upserts_survive_compaction_and_replays(folder, rows):
     assert dict(rows_of(table.read())) == expected
     wanted = rows((None, 0), ("b", 0)).select("key")
     assert rows_of(table.lookup(wanted, before=7)) == [("b", 3), (None, None)]
-    assert (folder / "compacted").numbers("batch=") == [3, 5]
-    assert (folder / "changes").numbers("batch=") == [3, 4, 5, 6]
+
+
+def test_a_merge_rewrites_only_its_own_layers(folder, rows):
+    table = KeyedTable(folder, SCHEMA, ["key"], fan_in=3)
+    for batch_id in range(13):
+        table.upsert(rows((str(batch_id), batch_id)), batch_id)
+    assert rows_of(table.read(), "value") == list(zip(range(13)))
+    merged = folder.spark.read.parquet(f"{folder}/merged_by_3")
+    assert rows_of(merged.groupBy("batch").count()) == [(8, 9), (11, 3)]
+    assert (folder / "changes").numbers("batch=") == [9, 10, 11, 12]
 
 
 def test_amounts_are_added_once_and_nulls_skipped(folder, rows):

@@ -8,10 +8,11 @@ reads only what earlier batches wrote. Like Spark's own checkpoints, this needs
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Container, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,9 +41,9 @@ class _Batches:
         if not self.path(batch_id).exists():
             self._written[batch_id] = staged.publish_as(self.path(batch_id))
 
-    def expire(self, before: int) -> None:
-        """Remove the superseded entries that this run wrote. Those of earlier runs stay."""
-        for batch_id in [n for n in self._written if n < before]:
+    def expire(self, keep: Container[int]) -> None:
+        """Remove the other entries that this run wrote. Those of earlier runs stay."""
+        for batch_id in [n for n in self._written if n not in keep]:
             self._written.pop(batch_id).remove()
 
 
@@ -55,13 +56,21 @@ class _Table:
         self.schema = self.schema.toNullable()
         self.columns = self.schema.fieldNames()
 
-    def _scan(self, base: SharedPath, paths: Sequence[SharedPath]) -> DataFrame:
-        """The rows under ``paths``, with the number of their batch."""
-        schema = StructType(list(self.schema)).add("batch", "long")
-        reader = self.folder.spark.read.schema(schema)
-        if not paths:
-            return reader.parquet()
-        return reader.option("basePath", str(base)).parquet(*map(str, paths))
+    def _reader(self) -> DataFrameReader:
+        """A reader of rows with the number of their batch."""
+        return self.folder.spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
+
+    def _read_batches(self, batches: _Batches, ids: Sequence[int]) -> DataFrame:
+        if not ids:
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.folder.spark.range(0).select(*blanks, F.col("id").alias("batch")).limit(0)
+        paths = (str(batches.path(n)) for n in ids)
+        return self._reader().option("basePath", str(batches.folder)).parquet(*paths)
+
+    def _write_batch(self, batches: _Batches, rows: DataFrame, batch_id: int) -> None:
+        with batches.stage() as staged:
+            rows.to(self.schema).write.parquet(str(staged))
+            batches.publish(staged, batch_id)
 
 
 class AppendTable(_Table):
@@ -91,7 +100,7 @@ class AppendTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those appended before a batch."""
-        rows = self._scan(self.folder, [self.folder])
+        rows = self._reader().parquet(str(self.folder))
         if before is not None:
             rows = rows.where(F.col("batch") < before)
         return rows.select(*self.columns)
@@ -110,47 +119,43 @@ class SnapshotTable(_Table):
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish the version of a batch, or without one simply the next version."""
         previous = max(self._versions.ids(batch_id), default=-1)
-        with self._versions.stage() as staged:
-            rows.to(self.schema).write.parquet(str(staged))
-            self._versions.publish(staged, previous + 1 if batch_id is None else batch_id)
-        self._versions.expire(before=previous)
+        version = previous + 1 if batch_id is None else batch_id
+        self._write_batch(self._versions, rows, version)
+        self._versions.expire(keep=(previous, version))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest before a batch; empty if there is none."""
-        newest = [self._versions.path(n) for n in self._versions.ids(before)[-1:]]
-        return self._scan(self.folder, newest).select(*self.columns)
+        return self._read_batches(self._versions, self._versions.ids(before)[-1:]).drop("batch")
 
 
 class KeyedTable(_Table):
     """A table with one row per key, to which a batch writes only the rows that it changes.
 
-    ``changes/batch=<n>`` is also the feed of updates for consumers. Every ``compact_every`` batches
-    the changes are folded into a full copy, which bounds the number of files behind a read. They
-    are kept for at least as many batches again.
+    ``changes/batch=<n>`` is also the feed of updates for consumers. A read takes each key from the
+    newest layer that has it. Every ten layers are merged into one, ten of those again, and so on.
+    So both the layers behind a read and the times a row is rewritten grow only logarithmically.
     """
 
     def __init__(
-        self,
-        folder: SharedPath,
-        schema: str | StructType,
-        keys: Sequence[str],
-        compact_every: int = 20,
+        self, folder: SharedPath, schema: str | StructType, keys: Sequence[str], fan_in: int = 10
     ):
         super().__init__(folder, schema)
         self.keys = list(keys)
         self.values = [column for column in self.columns if column not in keys]
-        self.compact_every = compact_every
+        self._fan_in = fan_in
         self._changes = _Batches(folder / "changes")
-        self._copies = _Batches(folder / "compacted")
+        self._merged = _Batches(folder / f"merged_by_{fan_in}")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        self._write(self._changes, rows, batch_id)
-        compacted = max(self._copies.ids(batch_id), default=-1)
-        if batch_id - compacted >= self.compact_every:
-            self._write(self._copies, self.read(before=batch_id + 1), batch_id)
-            self._copies.expire(before=compacted)
-            self._changes.expire(before=compacted)
+        self._write_batch(self._changes, rows, batch_id)
+        if (span := self._span(batch_id)) > 1:
+            merged = self._newest(*self._history(batch_id + 1, after=batch_id - span))
+            self._write_batch(self._merged, merged, batch_id)
+            # The layers just merged stay until the next merge, for readers that are still at them.
+            merged_ids, change_ids = self._layers(before=batch_id)
+            self._merged.expire(keep=[*merged_ids, batch_id])
+            self._changes.expire(keep=[*change_ids, batch_id])
 
     def add(self, amounts: DataFrame, batch_id: int, within: Column) -> None:
         """Add ``amounts`` to the stored values of their keys. Nulls are skipped, as in a sum.
@@ -176,7 +181,7 @@ class KeyedTable(_Table):
 
     def changed(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
-        return self._scan(self._changes.folder, [self._changes.path(batch_id)]).drop("batch")
+        return self._read_batches(self._changes, [batch_id]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
@@ -191,25 +196,39 @@ class KeyedTable(_Table):
             rows = join_on(rows, wanted, wanted.columns, "left_semi")
         return self._newest(rows, layers)
 
-    def _write(self, batches: _Batches, rows: DataFrame, batch_id: int) -> None:
-        with batches.stage() as staged:
-            rows.to(self.schema).write.parquet(str(staged))
-            batches.publish(staged, batch_id)
-
-    def _history(self, before: int | None) -> tuple[DataFrame, int]:
-        """The last full copy and the changes since, and how many such layers there are."""
-        compacted = max(self._copies.ids(before), default=-1)
-        changes = [self._changes.path(n) for n in self._changes.ids(before) if n > compacted]
-        rows = self._scan(self._changes.folder, changes)
-        if compacted < 0:
-            return rows, len(changes)
-        copy = self._scan(self._copies.folder, [self._copies.path(compacted)])
-        return copy.unionByName(rows), len(changes) + 1
+    def _span(self, batch_id: int) -> int:
+        """How many batches a merged layer covers that ends at this one."""
+        span = 1
+        while (batch_id + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
+
+    def _layers(self, before: int | None, after: int = -1) -> tuple[list[int], list[int]]:
+        """The merged layers and the single changes that cover the batches in between once."""
+        merged = set(self._merged.ids(before))
+        merged_ids, change_ids, uncovered = [], [], math.inf
+        for n in sorted({*merged, *self._changes.ids(before)}, reverse=True):
+            if after < n <= uncovered and n in merged:
+                merged_ids.append(n)
+                uncovered = n - self._span(n)
+            elif after < n <= uncovered:
+                change_ids.append(n)
+        return merged_ids, change_ids
+
+    def _history(self, before: int | None, after: int = -1) -> tuple[DataFrame, int]:
+        """The rows of those layers, and how many layers there are."""
+        merged_ids, change_ids = self._layers(before, after)
+        rows = self._read_batches(self._changes, change_ids)
+        if merged_ids:
+            rows = rows.unionByName(self._read_batches(self._merged, merged_ids))
+        return rows, len(merged_ids) + len(change_ids)
 
     def _newest(self, rows: DataFrame, layers: int) -> DataFrame:
         if layers > 1:
+            # A key is in few layers, so an aggregate before the shuffle would save nothing.
+            gathered = rows.repartition(*self.keys) if self.keys else rows
             newest = (F.max_by(value, "batch").alias(value) for value in self.values)
-            rows = rows.groupBy(*self.keys).agg(*newest)
+            rows = gathered.groupBy(*self.keys).agg(*newest)
         return rows.select(*self.columns)
 
 
@@ -229,4 +248,4 @@ class Bookmark:
         with self._saved.stage() as staged:
             staged.write_text(json.dumps(value))
             self._saved.publish(staged, batch_id)
-        self._saved.expire(before=batch_id - 1)
+        self._saved.expire(keep=(batch_id - 1, batch_id))
