@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import TEXTS
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, spark_settings
 from tidemark.sources import log
 from tidemark.sources.csv_files import read_csv, write_csv
 from tidemark.sources.rate import rate_stream
@@ -31,13 +32,23 @@ def test_any_text_survives_csv_even_as_the_first_value_of_a_file(spark, tmp_path
     assert rows_of(read_back) == rows_of(frame(spark, written, schema))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("multiline", [True, False, None])
 def test_csv_files_with_windows_line_ends_and_short_rows(spark, tmp_path, multiline):
     (tmp_path / "rows.csv").write_bytes(b'1,a\r\n2,"b,c"\r\nx,d\r\n4\r\n')
     table = read_csv(spark, str(tmp_path), "number int, name string", multiline)
     assert rows_of(table) == [(1, "a"), (2, "b,c"), (4, None), (None, "d")]
 
 
+def test_a_csv_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path):
+    schema = "name string, number int"
+    rows = [(text, n) for text in TEXTS[2:] if text.splitlines() == [text] for n in range(20)]
+    write_csv(frame(spark, rows, schema).coalesce(1), f"{tmp_path}/one")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        read_back = read_csv(spark, f"{tmp_path}/one", schema)
+        assert read_back.select(F.spark_partition_id()).distinct().count() > 1
+        assert rows_of(read_back) == rows_of(frame(spark, rows, schema))
+
+
 def test_a_replay_is_in_order_and_keeps_copies_together(spark, tmp_path):
     numbers = [n**3 for n in range(-20, 80)] * 2
     recorder = Recorder(spark, tmp_path)

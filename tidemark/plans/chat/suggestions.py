@@ -2,23 +2,37 @@
 
 A user who gets the fallback reply often tries again until the bot understands. So the next known
 phrase in the same chat is a vote for what was meant. Busy chats also go on to unrelated questions,
-so each chat votes once for a pair, and a vote weighs more the closer the two texts are.
+so each chat votes once for a pair, and a vote weighs more the closer the two texts are. A rare
+text has few votes, so a phrase that is spelled almost like it is a candidate even without any.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import loose_form
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.ordering import Last, Ordering, running
+from tidemark.operators.ranking import first_n
 from tidemark.plans.chat.answers import route_exact
 from tidemark.storage import materialize
 
 # Each edit between a message and a phrase divides the weight of their votes by this much.
 EDIT_PENALTY = 8.0
 
+# A slip is expected to need at most this many edits, plus this many for each character.
+SLIP_EDITS = 1.5
+SLIP_EDITS_PER_CHARACTER = 0.15
+
+
+def _slip_edits(length: Column) -> Column:
+    return length * SLIP_EDITS_PER_CHARACTER + SLIP_EDITS
+
+
+def _edits() -> Column:
+    return F.levenshtein("loose", loose_form(F.col("phrase")))
+
 
 def next_phrases(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """The unrecognized messages, each with the ``phrase`` that its chat got right next, if any."""
@@ -33,38 +47,60 @@ def next_phrases(requests: DataFrame, rules: DataFrame) -> DataFrame:
     return followed.dropna(subset="content").select("chat_id", "content", "phrase")
 
 
+def close_spellings(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``loose`` text with every ``phrase`` that it is a slip away from.
+
+    A difference in length takes as many edits, so a phrase is offered only to lengths in reach.
+    """
+    own, length = F.length(loose_form(F.col("phrase"))), F.col("length")
+    longest = F.floor((own + SLIP_EDITS) / (1 - SLIP_EDITS_PER_CHARACTER)).cast("int")
+    offers = rules.select("phrase", F.explode(F.sequence(F.lit(0), longest)).alias("length"))
+    in_reach = offers.where(own - length <= _slip_edits(length))
+    pairs = lookup_join(texts.withColumn("length", F.length("loose")), in_reach, ["length"])
+    return pairs.where(_edits() <= _slip_edits(length)).select("loose", "phrase")
+
+
+def best_candidates(candidates: DataFrame) -> DataFrame:
+    """For each ``loose`` text, the phrase whose ``votes`` weigh most.
+
+    That no phrase was meant competes as one with average votes, just too far away for a slip.
+    """
+    # A text has at most one candidate per rule, which bounds these windows.
+    rivals = Window.partitionBy("loose")
+    limit = _slip_edits(F.length("loose"))
+    fewest = F.least(F.min("edits").over(rivals), limit)
+
+    def weigh(votes: Column, edits: Column) -> Column:
+        return (votes + 1) * F.pow(F.lit(EDIT_PENALTY), fewest - edits)
+
+    weights = {
+        "weight": weigh(F.col("votes"), F.col("edits")),
+        "unrelated": weigh(F.avg("votes").over(rivals), limit),
+    }
+    all_weight = F.sum("weight").over(rivals) + F.col("unrelated")
+    return (
+        candidates.withColumn("edits", _edits())
+        .withColumns(weights)
+        .withColumn("confidence", F.col("weight") / all_weight)
+        .transform(first_n, [F.desc("weight"), "phrase"], ["loose"], 1, "place")
+        .select("loose", F.col("phrase").alias("suggested_phrase"), "votes", "edits", "confidence")
+    )
+
+
 def suggest_phrases(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per unrecognized text that has a vote, with the phrase it most likely meant.
+    """The likeliest phrase for each unrecognized text that has a vote or is spelled like one.
 
-    Texts that differ only in case, spacing and question marks pool their votes. ``confidence`` is
-    the phrase's share of the weighted votes, and ``similarity`` runs from 0 for texts with nothing
-    in common to 1. Offer a suggestion only where both are high.
+    Texts that differ only in case, spacing and question marks pool their votes, and such
+    differences are not counted in ``edits``. ``confidence`` is the phrase's share of all weight. It
+    is near 0 for free text, so offer a suggestion only where it is above one half.
     """
     followed = next_phrases(requests, rules).withColumn("loose", loose_form(F.col("content")))
     followed = materialize(followed)
-    target = loose_form(F.col("phrase"))
     candidates = (
-        followed.dropna(subset="phrase")
+        close_spellings(followed.select("loose").distinct(), rules)
+        .unionByName(followed.dropna(subset="phrase"), allowMissingColumns=True)
         .groupBy("loose", "phrase")
         .agg(F.count_distinct("chat_id").alias("votes"))
-        .withColumn("edits", F.levenshtein("loose", target))
-    )
-
-    # A text has at most one candidate per rule, which bounds these windows.
-    rivals = Window.partitionBy("loose")
-    extra_edits = F.col("edits") - F.min("edits").over(rivals)
-    longer = F.greatest(F.length("loose"), F.length(target), F.lit(1))
-    best = (
-        candidates.withColumn("weight", F.col("votes") * F.pow(F.lit(EDIT_PENALTY), -extra_edits))
-        .select(
-            "loose",
-            F.col("phrase").alias("suggested_phrase"),
-            "votes",
-            (F.col("weight") / F.sum("weight").over(rivals)).alias("confidence"),
-            (1 - F.col("edits") / longer).alias("similarity"),
-            F.row_number().over(rivals.orderBy(F.desc("weight"), "phrase")).alias("place"),
-        )
-        .where(F.col("place") == 1)
     )
     texts = followed.groupBy("loose", "content").agg(F.count("*").alias("requests"))
-    return lookup_join(texts, best, ["loose"], like=followed).drop("loose", "place")
+    return lookup_join(texts, best_candidates(candidates), ["loose"], like=followed).drop("loose")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {
     "header": "false",
@@ -15,12 +16,16 @@ _DIALECT = {
 _LINES_INSPECTED = 20
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, multiline: bool | None = None
+) -> DataFrame:
     """Read with a declared schema. Empty fields and unreadable numbers become null.
 
-    With ``multiline`` a quoted field may hold line breaks, but each file is read by one task.
-    Turn it off to split very large files that have no such fields.
+    Files in which a quoted field holds a line break cannot be split among tasks. One pass finds
+    out whether there is such a field, unless ``multiline`` says so.
     """
+    if multiline is None:
+        multiline = _has_open_quotes(spark, path)
     reader = spark.read.schema(schema).options(**_DIALECT)
     if multiline:
         reader = reader.options(multiLine=True, lineSep=_line_end(spark, path))
@@ -32,6 +37,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, quoteAll="true").csv(path)
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside a quoted field."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _line_end(spark: SparkSession, path: str) -> str:
     """How the first record ends. Spark's own guess would also take a line break inside quotes."""
     quotes = 0
