@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import is_finite
 from tidemark.operators.asof import asof_join
 from tidemark.operators.ordering import Ordering, look_back
+from tidemark.operators.search import collect_if_few
 
 MAX_LISTED_ANCHORS = 100
 
@@ -30,10 +31,12 @@ class AnchorList:
     @classmethod
     def if_few(cls, anchors: DataFrame, limit: int = MAX_LISTED_ANCHORS) -> AnchorList | None:
         """The table's anchors, or none if it has more than ``limit``."""
-        rows = sorted(usable_anchors(anchors).limit(limit + 1).collect())
-        if not rows:
+        listed = collect_if_few(usable_anchors(anchors), limit)
+        if listed is None:
+            return None
+        if not len(listed):
             raise ValueError("there is no anchor with a finite position")
-        return cls(*map(np.array, zip(*rows))) if len(rows) <= limit else None
+        return cls(*map(np.array, listed.sort_by("anchor_id").columns))
 
     def territories(self) -> tuple[np.ndarray, np.ndarray]:
         """The anchors' indexes from left to right, and where each but the first becomes nearest."""

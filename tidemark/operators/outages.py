@@ -62,27 +62,27 @@ def merge_backfill(
     of values behind a message. Ordering by ``kind`` puts a backfill before its live message.
     """
     held = F.when(~F.col(online), F.col(value).cast("double"))
+    earlier = {back: f"_held_{back}" for back in range(1, n + 1)}
 
-    def newest_first(window: WindowSpec) -> dict[str, Column]:
-        return {"_held": F.array(*(F.lag(held, back).over(window) for back in range(1, n + 1)))}
-
-    is_gap = F.array_append(F.transform("_held", F.isnull), True)
-    buffer = F.reverse(F.slice("_held", 1, F.array_position(is_gap, True).cast("int") - 1))
-    size = F.size("_buffer")
-    mean = F.aggregate("_buffer", F.lit(0.0), lambda total, item: total + item) / size
+    def held_before(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(held, back).over(window) for back, name in earlier.items()}
 
     def message(kind: str, content: Column, source_rows: Column) -> Column:
         return F.struct(
             F.lit(kind).alias("kind"), content.alias(value), source_rows.alias("source_rows")
         )
 
+    # The buffer reaches back to the first earlier row that was not held.
+    gaps = (F.when(F.col(name).isNull(), back - 1) for back, name in earlier.items())
+    size = F.col("_buffered")
+    oldest_first = reversed(earlier.items())
+    total = sum(F.when(size >= back, F.col(name)).otherwise(0.0) for back, name in oldest_first)
     live = message("live", F.col(value).cast("double"), F.lit(1))
-    messages = F.when(F.col("_buffer").isNull(), F.array(live)).otherwise(
-        F.array(message("backfill", mean, size), live)
-    )
+    both = F.array(message("backfill", total / size, size), live)
+    messages = F.when(size > 0, both).otherwise(F.array(live))
     return (
-        look_back(df, ordering, n, newest_first)
+        look_back(df, ordering, n, held_before)
         .where(F.col(online))
-        .withColumn("_buffer", F.when(F.get("_held", 0).isNotNull(), buffer))
+        .withColumn("_buffered", F.coalesce(*gaps, F.lit(n)))
         .select(*df.drop(value, online).columns, F.inline(messages))
     )

@@ -9,7 +9,7 @@ from tidemark.functions.numeric import mask_sentinel
 from tidemark.functions.time import HOUR, floor_time
 from tidemark.operators import outages, series
 from tidemark.operators.joins import split_known
-from tidemark.operators.ordering import Ordering, look_back, numbered
+from tidemark.operators.ordering import Ordering, look_back, numbered, thin_out_copies
 from tidemark.operators.outages import BUFFER_ROWS
 from tidemark.operators.ranking import first_n, last_n
 from tidemark.plans.telemetry.readings import (
@@ -50,9 +50,11 @@ def merge_backfill(raw: DataFrame) -> DataFrame:
 def sender_availability(raw: DataFrame, buffer_rows: int = BUFFER_ROWS) -> DataFrame:
     """What became of each sender's readings: sent live, summarized, still pending or lost."""
     readings, ordering = reading_series(raw, SENDER, "reachable")
+    # An outage is grouped with the row that ends it. All other live rows form one group.
+    outage = F.when(~F.col("reachable") | F.col("ends_outage"), F.struct("last_online"))
     stretches = (
         outages.tag_outages(readings, "reachable", ordering)
-        .groupBy(*SENDER, "last_online")
+        .groupBy(*SENDER, outage)
         .agg(F.count_if("reachable").alias("live"), F.count_if(~F.col("reachable")).alias("held"))
     )
     live, held = F.col("live"), F.col("held")
@@ -69,7 +71,8 @@ def sender_availability(raw: DataFrame, buffer_rows: int = BUFFER_ROWS) -> DataF
 
 def last_n_readings(raw: DataFrame, n: int = BUFFER_ROWS) -> DataFrame:
     """Each sender's newest ``n`` readings, with ``recency`` 1 for the newest."""
-    return last_n(usable_readings(raw, *SENDER).distinct(), ["seq"], SENDER, n)
+    readings, _ = thin_out_copies(*reading_series(raw, SENDER))
+    return last_n(readings, ["seq"], SENDER, n).distinct()
 
 
 def moving_mean(raw: DataFrame, n: int = MEAN_ROWS) -> DataFrame:

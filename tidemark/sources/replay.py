@@ -11,11 +11,17 @@ from tidemark.operators.joins import planned_bytes
 from tidemark.operators.ordering import Ordering
 from tidemark.storage import scratch_folder
 
-MIN_WAVES = 2
-BYTES_PER_WAVE = 256 * 2**30
+MIN_WAVES, MAX_WAVES = 2, 1000
+WAVE_BYTES_PER_CORE = 32 * 2**20
 MAX_FILES_PER_TASK = 8
 
 
+def wave_count(history: DataFrame) -> int:
+    """Enough waves that the state which one of them builds up stays in step with the cluster."""
+    wave_bytes = WAVE_BYTES_PER_CORE * history.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.ceil(planned_bytes(history) / wave_bytes), MIN_WAVES), MAX_WAVES)
+
+
 def replay_in_order(
     history: DataFrame, order: str, consume: Callable[[DataFrame], None], waves: int | None = None
 ) -> None:
@@ -27,7 +33,7 @@ def replay_in_order(
     every time and resumes from its own checkpoint.
     """
     spark = history.sparkSession
-    waves = waves or max(MIN_WAVES, math.ceil(planned_bytes(history) / BYTES_PER_WAVE))
+    waves = waves or wave_count(history)
     in_waves = Ordering.of(history, [order], blocks=waves).with_block(history, "wave")
     if waves > MAX_FILES_PER_TASK:
         in_waves = in_waves.hint("rebalance", "wave")
