@@ -62,9 +62,13 @@ def test_a_late_limit_forgets_old_windows(spark, tmp_path, catalog, inbox):
     job.run(inbox.land(plays((5, 1), (3600, 1))))
     query = job.start(inbox.land(plays((6, 1), (3000, 1))))
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 12
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
     assert rows_of(job.totals.read(), "views") == [(1,)] * 18
 
+    job.run(inbox.land(plays((3650, 1))))
+    changed = rows_of(job.totals.changed(query.lastProgress.batchId + 1), "window_start", "views")
+    assert changed == [(at(3600), 2), *((at(second), 1) for second in range(3610, 3660, 10))]
+
 
 @pytest.mark.parametrize("failing", ["watch_time", "views"])
 def test_a_failure_of_either_report_ends_the_endless_job(spark, tmp_path, catalog, inbox, failing):

@@ -1,11 +1,12 @@
 """Every command, from its arguments to its output folder."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql
-from tidemark.cli import main
+from tidemark.cli import QUERIES, main
 from tidemark.plans.chat.expected_sql import REPLIES
 from tidemark.plans.dispatch.expected_sql import DISPATCHED_MEANS
 from tidemark.plans.engagement.expected_sql import HOURS_PER_PROF
@@ -32,6 +33,11 @@ def test_the_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented():
+    guide = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 def test_a_report_is_written_and_shown(run, small_dir, capsys):
     output = run("report", "hours_per_prof", "--data", small_dir)
     assert_matches_sql(output(), small_dir, HOURS_PER_PROF)

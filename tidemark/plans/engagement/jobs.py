@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import wrap_id
 from tidemark.functions.time import interval_text
 from tidemark.operators.joins import lookup_join
-from tidemark.operators.time_windows import time_span
+from tidemark.operators.time_windows import TwoStep, sliding_windows, time_span
 from tidemark.plans.engagement import reports
 from tidemark.plans.engagement.catalog import Catalog
 from tidemark.storage import SharedPath, materialize
@@ -64,8 +64,11 @@ class WatchTime(StreamJob):
 class RecentWatchTime(StreamJob):
     """Sliding views and watch time per course, giving up on plays later than ``late_limit``.
 
-    Spark forgets the windows behind the limit, so the state stays bounded. ``history`` is a table
-    of earlier plays, from which hot videos are known when the catalog is too large to broadcast.
+    Spark's state holds ten-second panes, a sixth of the windows they fall in, and forgets those
+    behind the limit. After each batch the windows around the changed panes are summed again.
+
+    ``history`` is a table of earlier plays, from which hot videos are known when the catalog is
+    too large to broadcast.
     """
 
     output_mode = "update"
@@ -80,21 +83,40 @@ class RecentWatchTime(StreamJob):
     ):
         super().__init__(spark, folder)
         self.videos, self.late_limit, self.history = videos, late_limit, history
-        schema = f"{_WINDOW_KEY_SCHEMA}, views bigint, total_duration bigint"
-        self.totals = KeyedTable(self.folder / "totals", schema, _WINDOW_KEY)
+        amounts = "views bigint, total_duration bigint"
+        self.totals = KeyedTable(
+            self.folder / "totals", f"{_WINDOW_KEY_SCHEMA}, {amounts}", _WINDOW_KEY
+        )
+        self._panes = KeyedTable(
+            self.folder / "panes",
+            f"start timestamp, course_name string, {amounts}, changed_in bigint",
+            ["start", "course_name"],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         plays = stream.withWatermark("ts", interval_text(self.late_limit))
-        window = F.window("ts", interval_text(reports.WINDOW), interval_text(reports.SLIDE))
         return (
             lookup_join(plays, reports.video_listings(self.videos), ["video_id"], like=self.history)
-            .groupBy(window, "course_name")
+            .groupBy(F.window("ts", interval_text(reports.SLIDE)), "course_name")
             .agg(F.sum("listings").alias("views"), F.sum("duration").alias("total_duration"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumn("start", F.col("window.start"))
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch, batch_id)
+        self._panes.upsert(batch.withColumn("changed_in", F.lit(batch_id)), batch_id)
+        first, last = time_span(self._panes.changed(batch_id), "start")
+        is_near = F.col("start").between(first - reports.WINDOW, last + reports.WINDOW)
+        windows = sliding_windows(
+            self._panes.read().where(is_near),
+            "start",
+            ["course_name"],
+            reports.WINDOW,
+            reports.SLIDE,
+            views=TwoStep(F.sum("views")),
+            total_duration=TwoStep(F.sum("total_duration")),
+            changed_in=TwoStep(F.max("changed_in"), F.max),
+        )
+        self.totals.upsert(windows.where(F.col("changed_in") == batch_id), batch_id)
         _show_changes(self.totals, batch_id)
 
 
