@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of, spark_settings
 from tidemark.operators.asof import asof_join
-from tidemark.operators.joins import join_on, lookup_join, split_known
+from tidemark.operators.joins import fits_broadcast, join_on, lookup_join, narrow_to, split_known
 
 
 @pytest.fixture
@@ -45,6 +45,15 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, facts, table):
     assert "SortMergeJoin" in plan_of(lookup_join(facts, large, ["key"], "left"))
 
 
+def test_a_large_table_is_narrowed_only_to_few_rows(spark, table):
+    large = spark.range(5_000_000).toDF("key")
+    narrowed = narrow_to(large, table, ["key"])
+    assert rows_of(narrowed) == [(1,), (7,)]
+    assert fits_broadcast(narrowed)
+    assert narrow_to(large, large, ["key"]) is large
+    assert narrow_to(table, table, ["key"]) is table
+
+
 def test_joins_that_would_return_the_copied_rows_are_refused(facts, table):
     with pytest.raises(ValueError, match="full"):
         lookup_join(facts, table, ["key"], "full")

@@ -2,8 +2,10 @@
 
 import json
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import Inbox, at, frame, rows_of
 from tidemark.plans.chat import jobs
@@ -65,6 +67,19 @@ def test_snapshots_that_land_later_are_used(spark, tmp_path, inbox, knowledge):
     assert rows_of(job.outbox.read(), "answer", "status") == [("rain", "first"), ("sun", "changed")]
 
 
+def test_a_replayed_batch_keeps_its_first_answers(spark, tmp_path, inbox, knowledge, monkeypatch):
+    snapshots = Inbox(spark, tmp_path / "forecasts.parquet", "forecasts")
+    forecasts = partial(read_table, spark, str(tmp_path), "forecasts")
+    job = jobs.WeatherReplies(spark, tmp_path / "job", knowledge[0], forecasts)
+    snapshots.land([snapshot(1, 0, "rain")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.outbox, "append", Mock(side_effect=OSError))
+        job.run(inbox.land(asked((10, "sky?"))))
+    snapshots.land([snapshot(2, 5, "sun")])
+    job.run(inbox.land(asked((20, "sky?"))))
+    assert rows_of(job.outbox.read(), "answer", "status") == [("rain", "first"), ("sun", "changed")]
+
+
 def test_a_batch_reads_only_the_snapshots_around_it(spark):
     history = frame(spark, [snapshot(n, n * 10, "rain") for n in range(10)], "forecasts")
     batch = frame(spark, asked((35, "sky?"), (60, "sky?")), "chat_requests")

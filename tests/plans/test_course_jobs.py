@@ -1,10 +1,14 @@
 """The course job from its CSV files to its live reports, on rows worked out by hand."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import Inbox, at, crash_after_processing, rows_of
-from tidemark.plans.engagement import jobs
+from tidemark.operators.joins import fits_broadcast
+from tidemark.plans.engagement import jobs, reports
 from tidemark.plans.engagement.catalog import read_catalog, store_catalog
 from tidemark.sources.rate import rate_stream
 
@@ -37,11 +41,11 @@ def test_the_three_reports(spark, tmp_path, catalog, inbox, capsys):
         job = jobs.CourseEngagement(spark, tmp_path / "job", catalog)
         job.run(inbox.land(plays(*wave)))
 
-    reports = job.current_reports()
-    hours, views = reports.where("report = 'hours'"), reports.where("report = 'views'")
+    result = job.current_reports()
+    hours, views = result.where("report = 'hours'"), result.where("report = 'views'")
     assert rows_of(hours, "label", "amount") == [("ada", 70), ("bo", 80)]
     assert rows_of(views, "video_id", "view_pct") == [(1, "4.688"), (2, "150.000"), (3, None)]
-    watched = rows_of(reports.where("report = 'watch' AND label = 'db'"), "window_start", "amount")
+    watched = rows_of(result.where("report = 'watch' AND label = 'db'"), "window_start", "amount")
     assert watched == [(at(s), 200 if -40 <= s <= 10 else 100) for s in range(-50, 70, 10)]
 
     shown = capsys.readouterr().out
@@ -57,6 +61,19 @@ def test_a_batch_emits_only_the_rows_it_changes(spark, tmp_path, catalog, inbox)
     assert changed == [(at(0), 200), *((at(second), 100) for second in range(10, 60, 10))]
 
 
+def test_a_small_batch_joins_only_its_part_of_a_large_catalog(spark, tmp_path, inbox, monkeypatch):
+    numbers, name = spark.range(3_000_000), F.col("id").cast("string").alias("course_name")
+    videos = numbers.select(F.col("id").alias("video_id"), F.lit(9).alias("video_duration"), name)
+    courses = numbers.select(name, *(F.lit(4).alias(f"course_{n}") for n in ("hours", "students")))
+    enrich = Mock(wraps=reports.enrich_plays)
+    monkeypatch.setattr(reports, "enrich_plays", enrich)
+
+    job = jobs.PlayEnrichment(spark, tmp_path / "job", videos, courses)
+    job.run(inbox.land(plays((5, 1), (6, None), (7, -1))))
+    assert rows_of(job.enriched.read()) == [(0, at(5), 1, 9, "1", 4, 4)]
+    assert all(map(fits_broadcast, enrich.call_args.args[1:]))
+
+
 def test_a_late_limit_forgets_old_windows(spark, tmp_path, catalog, inbox):
     job = jobs.RecentWatchTime(spark, tmp_path / "job", catalog.videos)
     job.run(inbox.land(plays((5, 1), (3600, 1))))

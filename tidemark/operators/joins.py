@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import Profile, profile, shuffle_partitions
+from tidemark.storage import materialize
 
 _SALT = "_salt"
 
@@ -34,6 +35,18 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the keys of a few rows, by one scan and no shuffle.
+
+    A micro-batch can then broadcast what is left. A table that is small anyway, or one that too
+    many rows ask for, is returned as it is.
+    """
+    wanted = rows.select(*keys).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return materialize(join_on(table, F.broadcast(wanted), keys, "left_semi"))
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,

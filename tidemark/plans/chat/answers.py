@@ -12,7 +12,6 @@ from tidemark.functions.text import fill_template, match_prefix, number_to_text
 from tidemark.operators.asof import asof_join
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.time_windows import time_span
-from tidemark.storage import materialize
 
 WEATHER_ROUTES = ("forecast", "wind")
 
@@ -107,7 +106,7 @@ def with_answers(asked: DataFrame, rules: DataFrame, forecasts: DataFrame) -> Da
 def look_up_requests(requests: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every request once, with its rule and, if there is one, its ``answer``."""
     routed = route_exact(requests, rules).drop("content", "phrase")
-    return materialize(with_answers(routed, rules, forecasts).drop("ts"))
+    return with_answers(routed, rules, forecasts).drop("ts")
 
 
 def render_replies(looked_up: DataFrame, compared: DataFrame) -> DataFrame:

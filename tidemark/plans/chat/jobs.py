@@ -27,7 +27,7 @@ from tidemark.sources.tables import SCHEMAS, write_table
 from tidemark.storage import SharedPath, materialize
 from tidemark.streaming.job import Lookup, OrderedJob, StreamJob, current
 from tidemark.streaming.state import LastValues, SeenIds
-from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable
+from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable, SnapshotTable
 
 MESSAGE_SCHEMA = "seq bigint, ts timestamp, payload struct<chat_id: bigint, content: string>"
 _MINUTE_COUNTS = "minute_start timestamp, forecast bigint, wind bigint"
@@ -85,11 +85,18 @@ class WeatherReplies(OrderedJob):
             self.folder / "outbox",
             "seq bigint, chat_id bigint, route string, answer string, status string, reply string",
         )
+        # A batch that runs again must give the same answers, even if forecasts have landed since.
+        self._looked_up = SnapshotTable(
+            self.folder / "looked_up",
+            "seq bigint, chat_id bigint, city string, route string, horizon int, "
+            "reply_template string, answer string",
+        )
         self._last_answers = LastValues(self.folder / "last_answers", ["seq"], QUESTION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         forecasts = snapshots_in_force(current(self.forecasts), batch)
-        requests = look_up_requests(batch, current(self.rules), forecasts)
+        self._looked_up.replace(look_up_requests(batch, current(self.rules), forecasts), batch_id)
+        requests = self._looked_up.read()
         compared = self._last_answers.detect_change(requests, batch_id, "answer")
         self.outbox.append(render_replies(requests, compared), batch_id)
 

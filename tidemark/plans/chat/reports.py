@@ -86,7 +86,7 @@ def answer_change_rate(requests: DataFrame, rules: DataFrame, forecasts: DataFra
 
 def reply_history(requests: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The reply to every stored request, as the live job would have written it."""
-    looked_up = look_up_requests(requests, rules, forecasts)
+    looked_up = materialize(look_up_requests(requests, rules, forecasts))
     compared = series.detect_change(looked_up, "answer", Ordering.of(looked_up, ["seq"], QUESTION))
     return render_replies(looked_up, compared)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import wrap_id
 from tidemark.functions.time import interval_text
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import lookup_join, narrow_to
 from tidemark.operators.time_windows import TwoStep, sliding_windows, time_span
 from tidemark.plans.engagement import reports
 from tidemark.plans.engagement.catalog import Catalog
@@ -29,6 +29,14 @@ def counter_as_plays(counter: DataFrame, video_ids: int = 3000) -> DataFrame:
     return counter.withColumn("video_id", wrap_id(F.col("seq"), video_ids))
 
 
+def _catalog_for(
+    batch: DataFrame, videos: DataFrame, courses: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The videos and courses that a batch needs, so that a small one shuffles no large catalog."""
+    played = narrow_to(videos, batch, ["video_id"])
+    return played, narrow_to(courses, played, ["course_name"])
+
+
 def _show_changes(table: KeyedTable, batch_id: int) -> None:
     table.changed(batch_id).show(CHANGED_ROWS_SHOWN, truncate=False)
 
@@ -54,7 +62,8 @@ class WatchTime(StreamJob):
         self.totals = KeyedTable(self.folder / "totals", schema, _WINDOW_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        amounts = reports.sliding_watch_time(batch, self.videos, self.size, self.slide)
+        videos = narrow_to(self.videos, batch, ["video_id"])
+        amounts = reports.sliding_watch_time(batch, videos, self.size, self.slide)
         first, last = time_span(batch, "ts")
         touched = (F.col("window_end") > first) & (F.col("window_start") <= last)
         self.totals.add(amounts, batch_id, touched)
@@ -144,7 +153,8 @@ class ViewPercentage(StreamJob):
         return reports.views_per_video(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = reports.view_percentages(materialize(batch), self.videos, self.courses)
+        views = materialize(batch)
+        changed = reports.view_percentages(views, *_catalog_for(views, self.videos, self.courses))
         self.percentages.upsert(changed, batch_id)
         _show_changes(self.percentages, batch_id)
 
@@ -189,7 +199,8 @@ class PlayEnrichment(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.enriched.append(reports.enrich_plays(batch, self.videos, self.courses), batch_id)
+        enriched = reports.enrich_plays(batch, *_catalog_for(batch, self.videos, self.courses))
+        self.enriched.append(enriched, batch_id)
 
 
 class CourseEngagement:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -130,4 +131,8 @@ def run_side_by_side(stream: DataFrame, *jobs: StreamJob, every: str | None = No
             active.append(job.start(stream, every))
             cleanup.callback(job.stop)
         while active:
-            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
+            # Waiting here and not inside the JVM lets an interrupt stop the jobs cleanly.
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in active if not query.isActive]:
+                ended.awaitTermination()
+                active.remove(ended)
