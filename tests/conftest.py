@@ -25,8 +25,9 @@ def spark():
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Make every table count as too large to broadcast."""
+    monkeypatch.setattr("tidemark.operators.joins.TINY_TABLE_BYTES", -1)
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -48,4 +49,4 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    return awkward_tables.write(tmp_path_factory.mktemp("empty"), {"anchors": [(1, 5.0)]})
+    return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})

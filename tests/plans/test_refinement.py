@@ -89,8 +89,21 @@ def test_a_single_anchor(spark, tmp_path):
     assert_refined(Refinement(*tables(spark, xs, [7.0]), tmp_path), xs, 20, [7.0])
 
 
-def test_many_anchors_are_joined_instead_of_listed(spark):
-    anchors = np.random.default_rng(1).integers(0, 1000, 400).astype(float)
+def test_without_anchors_nothing_is_nearest_and_nothing_can_be_refined(spark, tmp_path):
+    points, anchors = tables(spark, [1.0], [])
+    assert rows_of(nearest_anchor(points, anchors)) == [(0, 1.0, None, None)]
+    assert fit_anchors(points, anchors).isEmpty()
+    with pytest.raises(ValueError, match="no anchor"):
+        Refinement(points, anchors, tmp_path).means()
+
+
+def test_without_points_the_anchors_stay(spark):
+    assert rows_of(fit_anchors(*tables(spark, [], [5.0]))) == [(0, 5.0, 0)]
+
+
+@pytest.mark.parametrize("count", [10, 90, 400], ids=["compared", "searched", "joined"])
+def test_the_nearest_of_any_number_of_anchors(spark, count):
+    anchors = np.random.default_rng(1).integers(0, 1000, count).astype(float)
     xs = np.arange(-20, 1020, 0.5)
     matched = nearest_anchor(*tables(spark, xs, anchors))
     assert rows_of(matched, "point_id", "anchor_id") == list(enumerate(nearest(xs, anchors)))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.skew import Profile, profile, shuffle_partitions
 from tidemark.storage import materialize
 
+# Tables like rules and offsets stay below this, and are broadcast even if the threshold is off.
+TINY_TABLE_BYTES = 16 * 1024
+
 _SALT = "_salt"
 
 
@@ -21,7 +24,7 @@ def planned_bytes(df: DataFrame) -> int:
 def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
     """Whether the table, cut into equal pieces, is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(table) <= limit * pieces
+    return planned_bytes(table) <= max(limit, TINY_TABLE_BYTES) * pieces
 
 
 def join_on(

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidemark.functions.numeric import is_finite
 from tidemark.operators.asof import asof_join
 from tidemark.operators.ordering import Ordering, look_back
-from tidemark.operators.search import collect_if_few
+from tidemark.operators.search import array_literal, collect_if_few, with_position
 
 MAX_LISTED_ANCHORS = 100
+_MAX_COMPARED_ANCHORS = 12
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,6 @@ class AnchorList:
         listed = collect_if_few(usable_anchors(anchors), limit)
         if listed is None:
             return None
-        if not len(listed):
-            raise ValueError("there is no anchor with a finite position")
         return cls(*map(np.array, listed.sort_by("anchor_id").columns))
 
     def territories(self) -> tuple[np.ndarray, np.ndarray]:
@@ -60,35 +60,50 @@ def usable_anchors(anchors: DataFrame) -> DataFrame:
 def nearest_anchor(
     points: DataFrame, anchors: DataFrame, max_listed: int = MAX_LISTED_ANCHORS
 ) -> DataFrame:
-    """Give every point the ``anchor_id`` and ``ax`` of its nearest anchor.
+    """Give every point the ``anchor_id`` and ``ax`` of its nearest anchor, if there is any.
 
-    Up to ``max_listed`` anchors become constants of one expression, and the points are not
-    shuffled. With more, each point is matched to the two anchors around it by an as-of join.
+    Up to ``max_listed`` anchors become constants, which each point is compared with or searched in
+    without a shuffle. With more, a point is matched to the two anchors around it by an as-of join.
     """
     listed = AnchorList.if_few(anchors, max_listed)
     if listed is None:
         return _nearest_of_many(points, usable_anchors(anchors))
+    if len(listed.ids) > _MAX_COMPARED_ANCHORS:
+        return _nearest_by_search(points, listed)
     candidates = zip(map(F.lit, listed.ids), map(F.lit, listed.positions))
     return _nearest_of(points, list(candidates))
 
 
 def _nearest_of(points: DataFrame, candidates: list[tuple[Column, Column]]) -> DataFrame:
     """Choose among pairs of id and position."""
+    # ``least`` skips nulls but wants two arguments.
+    candidates = candidates + [(F.lit(None).cast("bigint"), F.lit(None).cast("double"))] * 2
     distances = [F.abs(ax - F.col("x")) for _, ax in candidates]
     nearest_ids = (
         F.when(distance == F.col("_least"), anchor_id)
         for distance, (anchor_id, _) in zip(distances, candidates)
     )
     positions = (F.when(anchor_id == F.col("anchor_id"), ax) for anchor_id, ax in candidates)
-    # ``least`` skips nulls but wants two arguments, even if there is one anchor.
     return (
-        points.withColumn("_least", F.least(*distances, F.lit(None)))
-        .withColumn("anchor_id", F.least(*nearest_ids, F.lit(None)))
+        points.withColumn("_least", F.least(*distances))
+        .withColumn("anchor_id", F.least(*nearest_ids))
         .withColumn("ax", F.coalesce(*positions))
         .drop("_least")
     )
 
 
+def _nearest_by_search(points: DataFrame, anchors: AnchorList) -> DataFrame:
+    spark, territory = points.sparkSession, F.col("_territory")
+    owners, borders = anchors.territories()
+    ids = array_literal(spark, anchors.ids[owners].tolist(), LongType())
+    positions = array_literal(spark, anchors.positions[owners].tolist())
+    return (
+        with_position(points, "_territory", F.col("x"), borders.tolist())
+        .withColumns({"anchor_id": F.get(ids, territory), "ax": F.get(positions, territory)})
+        .drop("_territory")
+    )
+
+
 def _nearest_of_many(points: DataFrame, anchors: DataFrame) -> DataFrame:
     distinct = anchors.groupBy(F.col("ax").alias("_right")).agg(
         F.min("anchor_id").alias("_right_id")

@@ -70,6 +70,8 @@ class Drift:
     """
 
     def __init__(self, anchors: AnchorList, pull: Pull, low: float, high: float):
+        if not anchors.ids.size:
+            raise ValueError("there is no anchor with a finite position")
         owners, self._borders = anchors.territories()
         self.targets = anchors.positions[owners]
         self._pull, self._high = pull, high
@@ -161,7 +163,7 @@ def fit_anchors(
 
     histogram = Histogram(points, "x")
     fitted, counts = listed, np.zeros(len(listed.ids))
-    while histogram.count:
+    while histogram.count and listed.ids.size:
         fitted = listed
         for _ in range(rounds):
             fitted, counts = _fit_round(histogram, fitted)
