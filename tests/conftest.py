@@ -8,6 +8,7 @@ import pytest
 from tests import awkward_tables
 from tests.support import spark_settings
 from tidemark.session import build_session
+from tidemark.storage import temporary_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,12 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def tidy_scratch():
+    with temporary_tables():
+        yield
+
+
 @pytest.fixture
 def no_broadcast(spark, monkeypatch):
     """Make every table count as too large to broadcast."""

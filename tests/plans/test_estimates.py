@@ -9,21 +9,18 @@ import pytest
 
 from tests.support import at, frame, rows_of, sql_rows
 from tidemark.plans.chat import queries as chat
+from tidemark.plans.chat.expected_sql import MINUTE_COUNT_BOUNDS
 from tidemark.plans.chat.suggestions import suggest_phrases
 from tidemark.plans.engagement import queries as engagement
+from tidemark.plans.engagement.expected_sql import WATCH_TIME_BOUNDS
 from tidemark.plans.engagement.reports import approx_distinct_videos
 from tidemark.plans.keyed_log import queries as keyed_log
 from tidemark.plans.keyed_log.reports import approx_popular_keys
 from tidemark.plans.telemetry import outage_model
 from tidemark.plans.telemetry import queries as telemetry
+from tidemark.plans.telemetry.expected_sql import OUTAGE_EXAMPLES, SORTED_TEMPERATURES
 from tidemark.sources.tables import read_table
 
-EXAMPLES = """
-    SELECT seq, reachable,
-           NOT lead(reachable) OVER (PARTITION BY collector_id, sender_addr ORDER BY seq) AS offline
-    FROM (SELECT DISTINCT * FROM mote_readings) QUALIFY offline IS NOT NULL ORDER BY seq
-"""
-
 
 def test_popular_keys_among_far_more_keys_than_the_sketch_holds(spark):
     counts = {None: 1200, b"": 1000, b"hot": 33_000, b"close": 499}
@@ -53,12 +50,7 @@ def test_distinct_videos_in_busy_and_quiet_windows(spark):
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_quantiles_are_close_in_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = """
-        SELECT collector_id, list(temperature::DOUBLE ORDER BY temperature)
-        FROM (SELECT DISTINCT * FROM mote_readings)
-        WHERE isfinite(temperature) AND temperature <> 0 GROUP BY ALL
-    """
-    values = dict(sql_rows(folder, sql))
+    values = dict(sql_rows(folder, SORTED_TEMPERATURES))
     for collector, n, *estimates in rows_of(telemetry.approx_temperature_quantiles(spark, folder)):
         ascending = values.pop(collector)
         assert n == len(ascending)
@@ -72,16 +64,10 @@ def test_quantiles_are_close_in_rank(spark, request, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_a_late_limit_drops_nothing_but_late_plays(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = """
-        SELECT to_timestamp((floor(epoch(ts) / 10) - back) * 10), course_name,
-               count(*) FILTER (NOT late), count(*), sum(video_duration)
-        FROM (SELECT *, ts < max(ts) OVER (ORDER BY seq) - INTERVAL 10 MINUTE AS late FROM plays)
-        JOIN videos USING (video_id), range(6) steps(back) GROUP BY ALL
-    """
     result = rows_of(engagement.stream_watch_time_late_limit(spark, folder))
     counted = {(start, course): figures for start, _, course, *figures in result}
     assert len(counted) == len(result)
-    for start, course, on_time, matches, duration in sql_rows(folder, sql):
+    for start, course, on_time, matches, duration in sql_rows(folder, WATCH_TIME_BOUNDS):
         views, total_duration = counted.pop((start, course), (0, None))
         assert on_time <= views <= matches
         assert views < matches or total_duration == duration
@@ -91,20 +77,10 @@ def test_a_late_limit_drops_nothing_but_late_plays(spark, request, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_closed_minutes_miss_nothing_but_late_requests(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = """
-        SELECT date_trunc('minute', ts) AS start,
-               start + INTERVAL 6 MINUTE < max(max(ts)) OVER (),
-               [count_if(route = 'forecast' AND NOT late), count_if(route = 'wind' AND NOT late)],
-               [count_if(route = 'forecast'), count_if(route = 'wind')]
-        FROM (
-            SELECT DISTINCT *, ts <= max(ts) OVER (ORDER BY seq) - INTERVAL 5 MINUTE AS late
-            FROM chat_requests
-        ) JOIN chat_rules ON content = phrase AND route IN ('forecast', 'wind') GROUP BY start
-    """
     result = rows_of(chat.stream_closed_minute_counts(spark, folder))
     counted = {start: counts for start, *counts in result}
     assert len(counted) == len(result)
-    for start, is_closed, least, most in sql_rows(folder, sql):
+    for start, is_closed, least, most in sql_rows(folder, MINUTE_COUNT_BOUNDS):
         if is_closed or start in counted:
             counts = counted.pop(start, (0, 0))
             assert all(low <= n <= high for low, n, high in zip(least, counts, most))
@@ -112,7 +88,7 @@ def test_closed_minutes_miss_nothing_but_late_requests(spark, request, tables):
 
 
 def test_the_outage_model_holds_up_on_later_readings(spark, medium_dir, tmp_path):
-    examples = sql_rows(medium_dir, EXAMPLES)
+    examples = sql_rows(medium_dir, OUTAGE_EXAMPLES)
     training, held_out = np.split(np.array(examples), [len(examples) * 8 // 10])
     shares = [training[training[:, 1] == state, 2].mean() for state in (0, 1)]
     baseline_error = np.mean((np.take(shares, held_out[:, 1]) - held_out[:, 2]) ** 2)
@@ -128,7 +104,7 @@ def test_the_outage_model_holds_up_on_later_readings(spark, medium_dir, tmp_path
 
 
 def test_outage_predictions_cover_the_last_fifth_of_awkward_readings(spark, awkward_dir):
-    examples = sql_rows(awkward_dir, EXAMPLES)
+    examples = sql_rows(awkward_dir, OUTAGE_EXAMPLES)
     predicted = rows_of(telemetry.predict_outage(spark, awkward_dir))
     held_out = [(seq, offline) for seq, _, offline in examples[len(examples) * 8 // 10 :]]
     assert [row[:2] for row in predicted] == held_out

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import Inbox, at, crash_after_processing, frame, rows_of, sql_rows
 from tidemark.plans.keyed_log import jobs, queries
-from tidemark.plans.keyed_log.expected_sql import DECODED_RECORDS
+from tidemark.plans.keyed_log.expected_sql import PUBLISHED_RECORDS
 from tidemark.sources import log
 from tidemark.storage import SharedPath
 from tidemark.streaming.job import run_side_by_side
@@ -33,11 +33,7 @@ def inbox(spark, tmp_path):
 def test_a_published_log_reads_back_whole(spark, request, tables):
     folder = request.getfixturevalue(tables)
     published = rows_of(queries.log_publish_job(spark, folder))
-    sql = f"""
-        SELECT seq, record_key, record_value FROM ({DECODED_RECORDS})
-        WHERE record_value IS NOT NULL ORDER BY seq
-    """
-    assert [row[:3] for row in published] == sql_rows(folder, sql)
+    assert [row[:3] for row in published] == sql_rows(folder, PUBLISHED_RECORDS)
 
     offsets, homes = defaultdict(list), {}
     for _, key, _, partition, offset in published:

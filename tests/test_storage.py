@@ -5,6 +5,11 @@ import pytest
 from tidemark.storage import SharedPath, scratch_folder
 
 
+@pytest.fixture
+def tidy_scratch():
+    """The scratch folders named here are on a pretend cluster, so there is nothing to remove."""
+
+
 def cluster_session(settings):
     """As much of a session on a cluster as choosing a folder looks at."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

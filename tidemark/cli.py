@@ -147,6 +147,7 @@ def _consume(consumer: Consumer, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per job, named and described by its function."""
     common = ArgumentParser(add_help=False)
     common.add_argument("--master", help="the cluster's address; by default that of spark-submit")
     common.add_argument("--out", required=True, help="the folder for results and saved state")
@@ -196,6 +197,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, or in the program's own arguments."""
     args = build_parser().parse_args(argv)
     if "command" not in args:
         for name, query in QUERIES.items():

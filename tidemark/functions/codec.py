@@ -15,6 +15,7 @@ def decode_key(key_bytes: Column) -> Column:
 
 
 def encode_key(key: Column) -> Column:
+    """The key as UTF-8 bytes."""
     return key.cast("binary")
 
 
@@ -31,6 +32,7 @@ def decode_value(value_bytes: Column) -> Column:
 
 
 def encode_value(value: Column) -> Column:
+    """A 32-bit integer as its four bytes."""
     unsigned = value.cast("bigint").bitwiseAND(0xFFFFFFFF)
     return F.unhex(F.lpad(F.hex(unsigned), 2 * VALUE_BYTES, "0"))
 

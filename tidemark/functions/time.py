@@ -16,6 +16,7 @@ DAY = timedelta(days=1)
 
 
 def micros(duration: timedelta) -> int:
+    """The duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 
@@ -40,8 +41,10 @@ def floor_time(ts: Column, length: timedelta) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
+    """The calendar date of ``ts`` in UTC."""
     return F.date_from_unix_date(period_no(ts, DAY).cast("int"))
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """The microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

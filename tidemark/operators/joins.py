@@ -63,7 +63,8 @@ def lookup_join(
 
     A table within the broadcast limit is broadcast, and the facts are not shuffled. Otherwise the
     facts of each hot key are spread by a salt, and only those keys' table rows are copied. The salt
-    is a hash of the row, so a retried task sends every row the same way again.
+    is a hash of the row, so a retried task sends every row the same way again. A key that is hot in
+    the table is left to Spark's adaptive skew join, so pass the more skewed side as the facts.
 
     Hot keys are looked for in ``like`` if it is given: a cheaper DataFrame with the same mix of
     keys, or the stored history of ``facts`` when these are a stream.

@@ -54,6 +54,7 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 
 def usable_anchors(anchors: DataFrame) -> DataFrame:
+    """The anchors with a finite position, in double precision."""
     return anchors.where(is_finite(F.col("ax"))).select("anchor_id", F.col("ax").cast("double"))
 
 

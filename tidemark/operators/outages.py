@@ -10,6 +10,7 @@ from tidemark.operators.ordering import Max, Ordering, look_back, running
 from tidemark.operators.ranking import last_n
 from tidemark.storage import materialize
 
+# How many readings a sender keeps while it is offline.
 BUFFER_ROWS = 10
 
 
@@ -60,6 +61,7 @@ def merge_backfill(
     Each online row gives a message of ``kind`` live. If it ends an outage, it also gives one of
     kind backfill, whose value is the mean of the outage's last ``n``. ``source_rows`` is the number
     of values behind a message. Ordering by ``kind`` puts a backfill before its live message.
+    The plan has a column per place in the buffer, so ``n`` is meant to be small.
     """
     held = F.when(~F.col(online), F.col(value).cast("double"))
     earlier = {back: f"_held_{back}" for back in range(1, n + 1)}

@@ -33,6 +33,7 @@ FALLBACK_REPLY = "Try /help."
 
 
 def is_weather() -> Column:
+    """Whether the row's route is answered from a forecast."""
     return F.col("route").isin(*WEATHER_ROUTES)
 
 

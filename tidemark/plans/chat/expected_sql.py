@@ -143,3 +143,16 @@ SKY_CHANGES = """
     FROM (SELECT snapshot_id, city, slots[9].weather[1].description AS description FROM forecasts)
     WHERE description IS NOT NULL
 """
+
+# The counts without the late rows and with them; a job with a late limit lies in between.
+MINUTE_COUNT_BOUNDS = """
+    SELECT date_trunc('minute', ts) AS start,
+           start + INTERVAL 6 MINUTE < max(max(ts)) OVER () AS is_closed,
+           [count_if(route = 'forecast' AND NOT late), count_if(route = 'wind' AND NOT late)]
+               AS on_time,
+           [count_if(route = 'forecast'), count_if(route = 'wind')] AS requests
+    FROM (
+        SELECT DISTINCT *, ts <= max(ts) OVER (ORDER BY seq) - INTERVAL 5 MINUTE AS late
+        FROM chat_requests
+    ) JOIN chat_rules ON content = phrase AND route IN ('forecast', 'wind') GROUP BY start
+"""

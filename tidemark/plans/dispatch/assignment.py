@@ -50,6 +50,7 @@ def verdict() -> Column:
 
 
 def readings_of(messages: DataFrame) -> DataFrame:
+    """The messages that are readings."""
     return messages.where(is_reading()).select("seq", "sensor_id", "temperature")
 
 
@@ -84,6 +85,7 @@ def tag_policy(messages: DataFrame, initial: str = STICKY) -> DataFrame:
 
 
 def readings_under(tagged: DataFrame, policy: str) -> DataFrame:
+    """The readings among the ``tag_policy`` rows that arrived under one policy."""
     return tagged.where(is_reading() & (F.col("policy") == policy)).drop("kind")
 
 

@@ -15,6 +15,8 @@ from tidemark.storage import SharedPath
 
 
 class Catalog(NamedTuple):
+    """Who teaches which course, the courses themselves, and their videos."""
+
     profs: DataFrame
     courses: DataFrame
     videos: DataFrame

@@ -108,3 +108,12 @@ LATE_PLAY_PROFILE = """
 WRAPPED_IDS = """
     SELECT seq, ts, seq % 3000 AS wrapped_id, 'Key' || seq % 3000 AS record_key FROM plays
 """
+
+# The counts without the late rows and with them; a job with a late limit lies in between.
+WATCH_TIME_BOUNDS = """
+    SELECT to_timestamp((floor(epoch(ts) / 10) - back) * 10) AS window_start, course_name,
+           count(*) FILTER (NOT late) AS on_time, count(*) AS matches,
+           sum(video_duration) AS total_duration
+    FROM (SELECT *, ts < max(ts) OVER (ORDER BY seq) - INTERVAL 10 MINUTE AS late FROM plays)
+    JOIN videos USING (video_id), range(6) steps(back) GROUP BY ALL
+"""

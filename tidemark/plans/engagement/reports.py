@@ -22,6 +22,7 @@ from tidemark.operators.ranking import top_ties
 from tidemark.operators.time_windows import TwoStep, sliding_windows
 from tidemark.storage import materialize
 
+# Watch time is summed over a minute, every ten seconds.
 WINDOW = timedelta(seconds=60)
 SLIDE = timedelta(seconds=10)
 

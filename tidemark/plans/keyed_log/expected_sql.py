@@ -93,3 +93,8 @@ CONSUMER_PROGRESS = f"""
     FROM (SELECT *, unnest(['printer', 'counter']) AS consumer FROM ({DECODED_RECORDS}))
     GROUP BY ALL
 """
+
+PUBLISHED_RECORDS = f"""
+    SELECT seq, record_key, record_value FROM ({DECODED_RECORDS})
+    WHERE record_value IS NOT NULL ORDER BY seq
+"""

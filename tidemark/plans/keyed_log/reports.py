@@ -12,6 +12,7 @@ from tidemark.operators.ordering import Max, Ordering, running
 from tidemark.operators.ranking import top_ties
 from tidemark.sources.log import decode_records
 
+# Records with a value above this are reported.
 THRESHOLD = 500
 
 # A frequent-items sketch with room for m keys is off by at most this many rows per m.

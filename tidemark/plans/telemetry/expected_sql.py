@@ -137,3 +137,15 @@ INGEST_ACCOUNTS = """
            count(DISTINCT seq) FILTER (isfinite(temperature)) AS "stored"
     FROM mote_readings GROUP BY ALL
 """
+
+SORTED_TEMPERATURES = """
+    SELECT collector_id, list(temperature::DOUBLE ORDER BY temperature)
+    FROM (SELECT DISTINCT * FROM mote_readings)
+    WHERE isfinite(temperature) AND temperature <> 0 GROUP BY ALL
+"""
+
+OUTAGE_EXAMPLES = """
+    SELECT seq, reachable,
+           NOT lead(reachable) OVER (PARTITION BY collector_id, sender_addr ORDER BY seq) AS offline
+    FROM (SELECT DISTINCT * FROM mote_readings) QUALIFY offline IS NOT NULL ORDER BY seq
+"""

@@ -24,6 +24,7 @@ ALERT_TEMPERATURE = 19.0
 
 
 def is_usable() -> Column:
+    """Whether the row has a finite temperature. Never null."""
     return is_finite(F.col("temperature"))
 
 

@@ -25,6 +25,7 @@ Lookup = DataFrame | Callable[[], DataFrame]
 
 
 def current(table: Lookup) -> DataFrame:
+    """The table as the batch at hand should see it."""
     return table if isinstance(table, DataFrame) else table()
 
 
