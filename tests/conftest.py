@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_tables
-from tests.support import spark_settings
-from tidemark.session import build_session
+from tidemark.session import build_session, session_settings
 from tidemark.storage import temporary_tables
 
 
@@ -35,7 +34,7 @@ def tidy_scratch():
 def no_broadcast(spark, monkeypatch):
     """Make every table count as too large to broadcast."""
     monkeypatch.setattr("tidemark.operators.joins.TINY_TABLE_BYTES", -1)
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

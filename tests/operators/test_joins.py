@@ -3,9 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, rows_of, spark_settings
+from tests.support import frame, plan_of, rows_of
 from tidemark.operators.asof import asof_join
 from tidemark.operators.joins import fits_broadcast, join_on, lookup_join, narrow_to, split_known
+from tidemark.session import session_settings
 
 
 @pytest.fixture
@@ -33,7 +34,7 @@ def test_salting_changes_no_result(facts, table, how, match_nulls):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_hot_keys_are_spread_over_the_tasks(spark, facts, table):
-    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(facts, table, ["key"], "left")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4

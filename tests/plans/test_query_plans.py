@@ -4,17 +4,18 @@ import re
 
 import pytest
 
-from tests.support import plan_of, spark_settings
+from tests.support import plan_of
 from tidemark.plans.chat import queries as chat
 from tidemark.plans.engagement import queries as engagement
 from tidemark.plans.keyed_log import queries as keyed_log
 from tidemark.plans.refinement import queries as refinement
 from tidemark.plans.telemetry import queries as telemetry
+from tidemark.session import session_settings
 
 
 @pytest.fixture
 def plan(spark, small_dir):
-    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield lambda query: plan_of(query(spark, small_dir))
 
 

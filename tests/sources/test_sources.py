@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import TEXTS
-from tests.support import at, frame, rows_of, spark_settings
+from tests.support import at, frame, rows_of
+from tidemark.session import session_settings
 from tidemark.sources import log
 from tidemark.sources.csv_files import read_csv, write_csv
 from tidemark.sources.rate import rate_stream
@@ -43,7 +44,7 @@ def test_a_csv_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_p
     schema = "name string, number int"
     rows = [(text, n) for text in TEXTS[2:] if text.splitlines() == [text] for n in range(20)]
     write_csv(frame(spark, rows, schema).coalesce(1), f"{tmp_path}/one")
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         read_back = read_csv(spark, f"{tmp_path}/one", schema)
         assert read_back.select(F.spark_partition_id()).distinct().count() > 1
         assert rows_of(read_back) == rows_of(frame(spark, rows, schema))

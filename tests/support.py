@@ -1,6 +1,5 @@
 """Helpers for comparing results and for feeding streams."""
 
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -76,18 +75,6 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def spark_settings(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 class Inbox:
     """A folder in which a test lands files for a stream."""
 

@@ -60,10 +60,13 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Set the file's content in one step, so that no reader sees it half written."""
         draft = self._hadoop("Path")(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -118,8 +121,8 @@ def pin_settings(folder: SharedPath, settings: Mapping[str, object]) -> None:
 _temporary: ContextVar[list[OwnedPath]] = ContextVar("temporary")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnedPath:
-    """A new path in the shared folder that ``spark.checkpoint.dir`` names."""
+def scratch_root(spark: SparkSession) -> SharedPath:
+    """This library's part of the shared folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -127,7 +130,12 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedPath:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         root = context.getCheckpointDir()
-    folder = OwnedPath.inside(SharedPath(spark, root) / "tidemark", label)
+    return SharedPath(spark, root) / "tidemark"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnedPath:
+    """A new path in the shared folder, which ``temporary_tables`` clears away."""
+    folder = OwnedPath.inside(scratch_root(spark), label)
     _temporary.get([]).append(folder)
     return folder
 
