@@ -186,6 +186,13 @@ def _line(rng):
     return {"anchors": anchors, "points": points}
 
 
+def _inbox(rng, requests):
+    """The requests and their copies, of which some are delivered long after their turn."""
+    delays = [0] * 12 + [1, 5, 300]
+    due = [(n + rng.choice(delays), row[0], row) for n, row in enumerate(sorted(requests))]
+    return [(number, *row) for number, (*_, row) in zip(_arrivals(rng, len(due)), sorted(due))]
+
+
 def make_rows(seed=1):
     rng = random.Random(seed)
     tables = {
@@ -196,6 +203,7 @@ def make_rows(seed=1):
         **_chat(rng),
         **_line(rng),
     }
+    tables["chat_inbox"] = _inbox(random.Random(seed), tables["chat_requests"])
     for rows in tables.values():
         rng.shuffle(rows)
     return tables

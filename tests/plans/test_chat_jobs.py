@@ -1,6 +1,7 @@
 """The bot's replies, counter file and intake. All chat messages are made up for the tests."""
 
 import json
+import time
 from functools import partial
 from unittest.mock import Mock
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Inbox, at, frame, rows_of
-from tidemark.plans.chat import jobs
+from tidemark.plans.chat import counters, jobs
 from tidemark.plans.chat.answers import snapshots_in_force
 from tidemark.sources.json_lines import stream_lines
 from tidemark.sources.tables import read_table
@@ -80,15 +81,51 @@ def test_a_replayed_batch_keeps_its_first_answers(spark, tmp_path, inbox, knowle
     assert rows_of(job.outbox.read(), "answer", "status") == [("rain", "first"), ("sun", "changed")]
 
 
-def test_a_batch_reads_only_the_snapshots_around_it(spark):
-    history = frame(spark, [snapshot(n, n * 10, "rain") for n in range(10)], "forecasts")
-    batch = frame(spark, asked((35, "sky?"), (60, "sky?")), "chat_requests")
-    assert rows_of(snapshots_in_force(history, batch), "snapshot_id") == [(3,), (4,), (5,), (6,)]
+def test_a_batch_reads_only_the_snapshots_around_it_however_quiet_a_city_is(spark):
+    retired = [(-1, "Fen", at(-5), None), (-2, "Moor", at(-9), None)]
+    history = frame(spark, retired + [snapshot(n, n * 10, "rain") for n in range(10)], "forecasts")
+    batch = frame(spark, [(at(35), "Brack"), (at(60), "Fen")], "ts timestamp, city string")
+    assert rows_of(snapshots_in_force(history, batch), "snapshot_id") == [*zip([-1, 3, 4, 5, 6])]
+
+
+def test_the_counter_file_shows_zeros_after_an_idle_minute(spark, tmp_path, inbox, knowledge):
+    now, zeros, busy = [at(30)], '{"forecast":0,"wind":0}', '{"forecast":2,"wind":1}'
+
+    def started(stream):
+        job = counters.CounterHeartbeat(spark, tmp_path, *knowledge, lambda: now[-1].timestamp())
+        job.start(stream, every="100 milliseconds")
+        return job
+
+    def file_at(second, minute):
+        now.append(at(second))
+        while job.is_running() and job.ticks.read().count() <= minute:
+            time.sleep(0.1)
+        job.stop()
+        return job.counter_file.read_text().strip()
+
+    stream = inbox.land(asked((5, "sky?"), (5, "sky?"), (10, "sky?"), (20, "wind?"), (25, "/help")))
+    for second, expected in [(30, zeros), (60, busy), (125, zeros), (250, zeros)]:
+        job = started(stream)
+        assert file_at(second, second // 60) == expected
+    ticks = rows_of(job.ticks.read(), "tick_at", "counters_json")
+    assert ticks == [(at(60 * n), busy if n == 1 else zeros) for n in range(5)]
+
+
+def test_deliveries_are_sorted_whole_into_messages_and_stragglers(spark, tmp_path, caplog):
+    inbox = Inbox(spark, tmp_path / "inbox", "chat_inbox")
+    deliveries = [(n, seq, at(seq), 1, f"no {seq}") for n, seq in enumerate([5, 9, 9, 7, 5, 7, 12])]
+    with caplog.at_level("INFO", "tidemark"):
+        for wave in (deliveries[:4], deliveries[4:]):
+            job = jobs.DeliveryScreen(spark, tmp_path / "job")
+            job.run(inbox.land(wave))
+    assert rows_of(job.messages.read()) == [deliveries[n] for n in (0, 1, 6)]
+    assert rows_of(job.stragglers.read()) == [deliveries[3]]
+    assert caplog.messages == ["batch 0 has 1 stragglers", "batch 1 has 0 stragglers"]
 
 
 def test_the_counter_file_holds_the_last_finished_minute(spark, tmp_path, inbox, knowledge):
     def counters_after(*messages):
-        job = jobs.RequestCounter(spark, tmp_path / "job", *knowledge)
+        job = counters.RequestCounter(spark, tmp_path / "job", *knowledge)
         if messages:
             job.run(inbox.land(asked(*messages)))
         return job.counter_file.read_text()
@@ -102,7 +139,7 @@ def test_the_counter_file_holds_the_last_finished_minute(spark, tmp_path, inbox,
 
 
 def test_a_closed_minute_is_never_revised(spark, tmp_path, inbox, knowledge):
-    job = jobs.ClosedMinuteCounts(spark, tmp_path / "job", knowledge[0])
+    job = counters.ClosedMinuteCounts(spark, tmp_path / "job", knowledge[0])
     job.run(inbox.land(asked((5, "sky?"), (5, "sky?"), (400, "wind?"))))
     job.run(inbox.land([(500, at(6), 1, "sky?"), *asked((400, "wind?"), (900, "sky?"))]))
     assert rows_of(job.minutes.read()) == [(at(0), 1, 0), (at(360), 0, 1)]

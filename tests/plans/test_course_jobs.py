@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, at, crash_after_processing, rows_of
+from tests.support import Inbox, at, crash_after_processing, plan_of, rows_of
 from tidemark.operators.joins import fits_broadcast
 from tidemark.plans.engagement import jobs, reports
 from tidemark.plans.engagement.catalog import read_catalog, store_catalog
@@ -51,6 +51,7 @@ def test_the_three_reports(spark, tmp_path, catalog, inbox, capsys):
     shown = capsys.readouterr().out
     assert all(shown.count(title) == 2 for title in ("total_hours", "total_duration", "view_pct"))
     assert not catalog.videos.storageLevel.useMemory
+    assert "FileScan csv" not in plan_of(result)
 
 
 def test_a_batch_emits_only_the_rows_it_changes(spark, tmp_path, catalog, inbox):
@@ -85,6 +86,7 @@ def test_a_late_limit_forgets_old_windows(spark, tmp_path, catalog, inbox):
     job.run(inbox.land(plays((3650, 1))))
     changed = rows_of(job.totals.changed(query.lastProgress.batchId + 1), "window_start", "views")
     assert changed == [(at(3600), 2), *((at(second), 1) for second in range(3610, 3660, 10))]
+    assert rows_of(job.panes.read(), "start") == [(at(3000),), (at(3600),), (at(3650),)]
 
 
 @pytest.mark.parametrize("failing", ["watch_time", "views"])

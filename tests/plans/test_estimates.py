@@ -2,7 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,6 @@ import pytest
 from tests.support import at, frame, rows_of, sql_rows
 from tidemark.plans.chat import queries as chat
 from tidemark.plans.chat.expected_sql import MINUTE_COUNT_BOUNDS
-from tidemark.plans.chat.suggestions import suggest_phrases
 from tidemark.plans.engagement import queries as engagement
 from tidemark.plans.engagement.expected_sql import WATCH_TIME_BOUNDS
 from tidemark.plans.engagement.reports import approx_distinct_videos
@@ -124,53 +123,6 @@ def test_an_outage_example_knows_only_the_past(spark):
     ]
 
 
-def test_suggestions_predict_what_held_out_chats_meant(spark):
-    # Made-up chats: a slip is corrected in 70% of them, and the rest go on to anything.
-    meant = {"Sky in Aston": "Sky in Acton?", "wind acton": "Wind in Acton?", "/hlep": "/help"}
-    phrases = [*meant.values(), "Sky in Alton?"]
-    rng = random.Random(0)
-    slips = rng.choices(list(meant), k=400)
-    chats = [(slip, meant[slip] if rng.random() < 0.7 else rng.choice(phrases)) for slip in slips]
-    turns = [(n, text) for n, (slip, then) in enumerate(chats[:300]) for text in (slip, None, then)]
-    turns += [(-1, text) for _ in range(500) for text in ("Sky in Aston", "Sky in Alton?")]
-    turns += [(-2, "never followed"), (-3, "thank you so much"), (-3, "/help")]
-    requests = [(seq, at(seq), *turn) for seq, turn in enumerate(turns)]
-
-    suggestions = suggest_phrases(
-        frame(spark, requests + requests[:50], "chat_requests"),
-        frame(spark, [(phrase, "any", None, None, "") for phrase in phrases], "chat_rules"),
-    )
-    assert rows_of(suggestions.where("confidence <= 0.5"), "content") == [("thank you so much",)]
-    suggestions = suggestions.where("confidence > 0.5")
-    suggested = dict(rows_of(suggestions, "content", "suggested_phrase"))
-    assert suggested == meant
-    assert np.mean([suggested[slip] == then for slip, then in chats[300:]]) > 0.7
-    sent = Counter(text for _, text in turns)
-    assert dict(rows_of(suggestions, "content", "requests")) == {slip: sent[slip] for slip in meant}
-
-
-def test_a_slip_is_repaired_even_if_nobody_corrected_it(spark):
-    # Made-up chats that drop or double one letter, and then ask for something else.
-    phrase = "Wind tomorrow at Acton?"
-    slips = {phrase[:n] + phrase[n] * k + phrase[n + 1 :] for n in range(23) for k in (0, 2)}
-    turns = [(n, text) for n, slip in enumerate(slips) for text in (slip, "Sky tomorrow at Acton?")]
-    rules = [(text, "any", None, None, "") for text in (phrase, "Sky tomorrow at Acton?")]
-    suggestions = suggest_phrases(
-        frame(spark, [(seq, at(seq), *turn) for seq, turn in enumerate(turns)], "chat_requests"),
-        frame(spark, rules, "chat_rules"),
-    )
-    confident = rows_of(suggestions.where("confidence > 0.9"), "content", "suggested_phrase")
-    assert dict(confident) == dict.fromkeys(slips, phrase)
-
-
-def test_suggestions_on_the_sample_tables_repair_near_misses(spark, medium_dir):
-    suggestions = chat.suggest_phrase_for_fallback(spark, medium_dir)
-    close = rows_of(suggestions.where("edits = 0"), "content", "suggested_phrase")
-    assert close
-    for content, phrase in close:
-        assert [*filter(str.isalpha, content.lower())] == [*filter(str.isalpha, phrase.lower())]
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -182,6 +134,7 @@ def test_suggestions_on_the_sample_tables_repair_near_misses(spark, medium_dir):
         telemetry.predict_outage,
         chat.stream_closed_minute_counts,
         chat.suggest_phrase_for_fallback,
+        chat.suggestion_accuracy,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):

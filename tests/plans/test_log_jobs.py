@@ -3,6 +3,8 @@
 The damaged values here are made up for the tests.
 """
 
+import threading
+import time
 from collections import defaultdict
 
 import pytest
@@ -13,7 +15,7 @@ from tidemark.plans.keyed_log import jobs, queries
 from tidemark.plans.keyed_log.expected_sql import PUBLISHED_RECORDS
 from tidemark.sources import log
 from tidemark.storage import SharedPath
-from tidemark.streaming.job import run_side_by_side
+from tidemark.streaming.job import run_side_by_side, side_by_side
 from tidemark.streaming.tables import SnapshotTable
 
 TYPED = "seq long, ts timestamp, record_key string, record_value int"
@@ -97,6 +99,34 @@ def test_a_crash_in_mid_batch_loses_lines_but_repeats_none(spark, tmp_path, inbo
     assert restarted.ledger.interrupted() == [0]
 
 
+@pytest.mark.parametrize("from_outside", [True, False])
+def test_a_stop_in_mid_batch_loses_nothing_and_spares_the_counter(
+    spark, tmp_path, inbox, from_outside
+):
+    printed = []
+
+    class StoppedPrinter(jobs.ThresholdPrinter):
+        def emit(self, lines, batch_id):
+            if batch_id == 0:
+                threading.Thread(target=self.stop).start() if from_outside else self.stop()
+                time.sleep(0.3)
+            printed.extend(offset for (offset,) in rows_of(lines, "log_offset"))
+
+    printer, counter = StoppedPrinter(spark, tmp_path), jobs.KeyCounter(spark, tmp_path)
+    stream = inbox.land([record(0), record(1)])
+    with side_by_side({printer: stream, counter: stream}, every="50 milliseconds"):
+        printer.wait_for_batch()
+        inbox.land([record(2)])
+        while printer.is_running():
+            time.sleep(0.05)
+        counter.catch_up()
+        assert printed == [0, 1] and rows_of(counter.counts.read()) == [("k", 3)]
+        printer.start(stream)
+        assert counter.is_running()
+        counter.stop()
+    assert printed == [0, 1, 2] and printer.ledger.interrupted() == []
+
+
 def test_the_printer_sets_undecodable_values_aside(spark, tmp_path, inbox):
     printer = jobs.ThresholdPrinter(spark, tmp_path)
     printer.run(inbox.land([record(0, value=500), record(1, None), record(2, value=b"\x02\x00")]))
@@ -104,11 +134,12 @@ def test_the_printer_sets_undecodable_values_aside(spark, tmp_path, inbox):
     assert rows_of(printer.undecodable.read()) == [(0, 2, b"k", b"\x02\x00")]
 
 
-def test_leaders_are_published_after_every_batch(spark, tmp_path, inbox):
+def test_leaders_are_stored_and_shown_after_every_batch(spark, tmp_path, inbox, capsys):
     published = []
     for offset, key in enumerate(["a", None, None, "c"]):
         counter = jobs.KeyCounter(spark, tmp_path)
         counter.run(inbox.land([record(offset, key)]))
+        assert "record_count" in capsys.readouterr().out
         published.append([line for (line,) in rows_of(counter.leaders.read(), "line")])
     assert published == [["a\t1"], ["a\t1", "null\t1"], ["null\t2"], ["null\t2"]]
 

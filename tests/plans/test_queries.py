@@ -1,5 +1,8 @@
 """Every query against the plain SQL that states its result."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql, plan_of
@@ -15,6 +18,7 @@ from tidemark.plans.refinement import expected_sql as refinement_sql
 from tidemark.plans.refinement import queries as refinement
 from tidemark.plans.telemetry import expected_sql as telemetry_sql
 from tidemark.plans.telemetry import queries as telemetry
+from tidemark.storage import scratch_root
 
 EXPECTED = {
     engagement.hours_per_prof: engagement_sql.HOURS_PER_PROF,
@@ -76,6 +80,8 @@ EXPECTED = {
     telemetry.stream_flag_late_readings: telemetry_sql.LATE_READINGS,
     chat.weather_reply_job: chat_sql.REPLIES,
     chat.request_counter_job: chat_sql.ANSWERED_PER_MINUTE,
+    chat.counter_heartbeat_job: chat_sql.COUNTER_TICKS,
+    chat.screen_deliveries: chat_sql.DELIVERY_VERDICTS,
     chat.tap_requests: chat_sql.REQUEST_FIGURES,
     chat.route_exact: chat_sql.ROUTES,
     chat.classify_prefix: chat_sql.PREFIX_CLASSES,
@@ -102,12 +108,47 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPanda
 every_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Collects the plan of everything that is written: intermediate tables, state and output."""
+    frames, plans = type(spark.range(0)), []
+    writer_of = frames.write.fget
+
+    def note_plan(df):
+        plans.append(plan_of(df))
+        return writer_of(df)
+
+    monkeypatch.setattr(frames, "write", property(note_plan))
+    return plans
+
+
 @every_query
-def test_sample_tables(spark, small_dir, query):
+def test_sample_tables(spark, small_dir, written_plans, query):
     result = query(spark, small_dir)
     assert_matches_sql(result, small_dir, EXPECTED[query])
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    plans = "".join([*written_plans, plan_of(result)])
+    assert [step for step in UNSCALABLE_STEPS if step in plans] == []
+    needed = "".join(result.inputFiles())
+    assert [name for name in scratch_root(spark).names("table-") if name not in needed] == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        engagement.upsert_view_counts,
+        engagement.enrich_play_stream,
+        keyed_log.threshold_printer_job,
+        telemetry.ingest_reading_files,
+        chat.request_counter_job,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_tables_in_partitioned_folders(spark, awkward_dir, tmp_path, query):
+    for file in Path(awkward_dir).glob("*/*.parquet"):
+        day = tmp_path / file.parent.name / f"day=2024-03-1{file.stem}"
+        day.mkdir(parents=True)
+        shutil.copy(file, day)
+    assert_matches_sql(query(spark, str(tmp_path)), awkward_dir, EXPECTED[query])
 
 
 @every_query

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, rows_of
-from tidemark.operators.histogram import Histogram
+from tidemark.operators.histogram import MAX_CELLS, Histogram
 from tidemark.operators.nearest import nearest_anchor
 from tidemark.operators.refine import Pull, fit_anchors, shrink_step
 from tidemark.plans.refinement.jobs import Refinement
@@ -52,9 +52,9 @@ def assert_refined(job, xs, rounds, anchors=ANCHORS):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """Collects an entry for every pass that sharpens a histogram."""
+    """Collects a histogram's number of cells after every pass that sharpens it."""
     made, sharpen = [], Histogram.sharpen
-    monkeypatch.setattr(Histogram, "sharpen", lambda self: made.append(sharpen(self)))
+    monkeypatch.setattr(Histogram, "sharpen", lambda self: (sharpen(self), made.append(len(self))))
     return made
 
 
@@ -101,12 +101,27 @@ def test_without_points_the_anchors_stay(spark):
     assert rows_of(fit_anchors(*tables(spark, [], [5.0]))) == [(0, 5.0, 0)]
 
 
-@pytest.mark.parametrize("count", [10, 90, 400], ids=["compared", "searched", "joined"])
-def test_the_nearest_of_any_number_of_anchors(spark, count):
+@pytest.mark.parametrize("count, max_listed", [(10, None), (13, None), (1000, None), (400, 5)])
+def test_one_tie_rule_for_any_number_of_anchors(spark, count, max_listed):
     anchors = np.random.default_rng(1).integers(0, 1000, count).astype(float)
-    xs = np.arange(-20, 1020, 0.5)
-    matched = nearest_anchor(*tables(spark, xs, anchors))
-    assert rows_of(matched, "point_id", "anchor_id") == list(enumerate(nearest(xs, anchors)))
+    xs = [*np.arange(-20, 1020, 0.5), -1e20, 1e20]
+    matched = nearest_anchor(*tables(spark, xs, anchors), max_listed)
+    expected = nearest(np.clip(xs, -20, 1020), anchors)
+    assert rows_of(matched, "point_id", "anchor_id") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("count", [10, 13, 101, 1000])
+def test_500_rounds_take_few_passes_with_many_anchors_too(spark, tmp_path, passes, count):
+    xs, anchors = CLOUDS["dense"][:2000], np.random.default_rng(count).uniform(0, 1000, count)
+    assert_refined(Refinement(*tables(spark, xs, anchors), tmp_path), xs, 500, anchors)
+    assert len(passes) <= 16 and max(passes) <= 2 * MAX_CELLS
+
+
+def test_cells_that_no_threshold_needs_are_merged(spark, tmp_path, passes, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.histogram.MAX_THRESHOLDS", 140)
+    monkeypatch.setattr("tidemark.operators.histogram.MAX_CELLS", 8 * 140)
+    assert_refined(Refinement(*tables(spark, CLOUDS["dense"]), tmp_path), CLOUDS["dense"], 30)
+    assert 8 * 140 < max(passes) <= 16 * 140
 
 
 @pytest.mark.parametrize("max_listed, stop, end", [(100, 120, 500), (3, 1, 2)])

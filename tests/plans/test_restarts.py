@@ -5,6 +5,7 @@ in the second wave after it has written everything, so Spark runs that batch aga
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, crash_after_processing
+from tidemark.plans.chat import counters
 from tidemark.plans.chat import expected_sql as chat_sql
 from tidemark.plans.chat import jobs as chat
 from tidemark.plans.dispatch import expected_sql as dispatch_sql
@@ -26,7 +28,7 @@ from tidemark.plans.telemetry import jobs as telemetry
 from tidemark.sources.replay import replay_in_order
 from tidemark.sources.tables import read_tables
 from tidemark.storage import materialize
-from tidemark.streaming.job import OrderedJob, StreamJob
+from tidemark.streaming.job import StreamJob
 
 
 class Case(NamedTuple):
@@ -36,6 +38,17 @@ class Case(NamedTuple):
     sql: str
 
 
+class ReplayedHeartbeat(counters.CounterHeartbeat):
+    order = "seq"
+
+    def __init__(self, *arguments):
+        super().__init__(*arguments, clock=None)
+
+    def ticks_after_silence(self):
+        self.let_pass(timedelta(minutes=5))
+        return self.ticks.read()
+
+
 PLAYS, COURSES = ["plays", "videos"], ["plays", "videos", "courses"]
 LOG, MESSAGES, MOTES = ["log_records"], ["dispatch_messages"], ["mote_readings"]
 CHAT = ["chat_requests", "chat_rules", "forecasts"]
@@ -58,7 +71,9 @@ CASES = [
     Case(telemetry.LateReadings, MOTES, "flagged.read", telemetry_sql.LATE_READINGS),
     Case(telemetry.ReadingIngest, MOTES, "accounts", telemetry_sql.INGEST_ACCOUNTS),
     Case(chat.WeatherReplies, CHAT, "outbox.read", chat_sql.REPLIES),
-    Case(chat.RequestCounter, CHAT, "minutes", chat_sql.ANSWERED_PER_MINUTE),
+    Case(chat.DeliveryScreen, ["chat_inbox"], "verdicts.read", chat_sql.DELIVERY_VERDICTS),
+    Case(counters.RequestCounter, CHAT, "minutes", chat_sql.ANSWERED_PER_MINUTE),
+    Case(ReplayedHeartbeat, CHAT, "ticks_after_silence", chat_sql.COUNTER_TICKS),
     Case(chat.SkyWatch, ["forecasts"], "changes.read", chat_sql.SKY_CHANGES),
 ]
 
@@ -66,7 +81,7 @@ CASES = [
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
 def test_three_waves_and_a_crash(spark, awkward_dir, tmp_path, case):
     history, *stored = read_tables(spark, awkward_dir, *case.tables)
-    arrival = F.col(case.job.order) if issubclass(case.job, OrderedJob) else F.rand(seed=0)
+    arrival = F.col(case.job.order) if hasattr(case.job, "order") else F.rand(seed=0)
     crashes = [False, True, False]
 
     def new_job():

@@ -1,11 +1,17 @@
+import os
+import re
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import TEXTS
-from tests.support import at, frame, rows_of
+from tests.support import arrow_table, at, frame, plan_of, rows_of
 from tidemark.session import session_settings
 from tidemark.sources import log
 from tidemark.sources.csv_files import read_csv, write_csv
+from tidemark.sources.json_lines import stream_lines
 from tidemark.sources.rate import rate_stream
 from tidemark.sources.replay import replay_in_order
 from tidemark.sources.tables import read_table, stream_table
@@ -24,22 +30,38 @@ class Recorder(StreamJob):
 
 
 def test_any_text_survives_csv_even_as_the_first_value_of_a_file(spark, tmp_path):
-    schema, written = "name string, number int", []
+    schema, written = "name string, number int, last string", []
     for number, text in enumerate(TEXTS):
-        rows = [(text, number), (None, None), (text, None)]
+        rows = [(text, number, text), (None, None, None), (text, None, text)]
         write_csv(frame(spark, rows, schema).coalesce(1), f"{tmp_path}/{number}")
-        written += [(name or None, value) for name, value in rows]
-    read_back = read_csv(spark, f"{tmp_path}/*", schema)
+        written += [(name or None, value, name or None) for name, value, _ in rows]
+    read_back = read_csv(spark, f"{tmp_path}/*", schema, multiline=True)
     assert rows_of(read_back) == rows_of(frame(spark, written, schema))
 
 
-@pytest.mark.parametrize("multiline", [True, False, None])
+@pytest.mark.parametrize("multiline", [True, False])
 def test_csv_files_with_windows_line_ends_and_short_rows(spark, tmp_path, multiline):
     (tmp_path / "rows.csv").write_bytes(b'1,a\r\n2,"b,c"\r\nx,d\r\n4\r\n')
     table = read_csv(spark, str(tmp_path), "number int, name string", multiline)
     assert rows_of(table) == [(1, "a"), (2, "b,c"), (4, None), (None, "d")]
 
 
+def test_every_csv_file_has_its_own_line_ends_and_is_split_among_tasks(spark, tmp_path):
+    name = "line\r\n" * 400
+    (tmp_path / "crlf.csv").write_bytes(f'"{name}",A\r\nbo,B \r\n\r\ncy,"C\r"\r\n'.encode())
+    (tmp_path / "lf.csv").write_bytes(b'eve,C\nzed,"D\nE"')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        table = read_csv(spark, str(tmp_path), "name string, course string", multiline=True)
+    assert dict(rows_of(table)) == {name: "A", "bo": "B ", "cy": "C\r", "eve": "C", "zed": "D\nE"}
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_stray_quote_spoils_one_row(spark, tmp_path, multiline):
+    (tmp_path / "rows.csv").write_text('ada,A\n"broken,B\n' + "bo,C\n" * 1000)
+    table = read_csv(spark, str(tmp_path), "name string, course string", multiline)
+    assert rows_of(table.groupBy("course").count()) == [("A", 1), ("C", 1000), (None, 1)]
+
+
 def test_a_csv_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path):
     schema = "name string, number int"
     rows = [(text, n) for text in TEXTS[2:] if text.splitlines() == [text] for n in range(20)]
@@ -60,11 +82,45 @@ def test_a_replay_is_in_order_and_keeps_copies_together(spark, tmp_path):
 
 def test_a_table_folder_streams_file_by_file(spark, awkward_dir, tmp_path):
     recorder = Recorder(spark, tmp_path)
-    recorder.run(stream_table(spark, awkward_dir, "plays", maxFilesPerTrigger="1"))
+    recorder.run(stream_table(spark, awkward_dir, "plays", batch_bytes=1))
     first, second = recorder.batches
     assert sorted(first + second) == rows_of(read_table(spark, awkward_dir, "plays"))
 
 
+@pytest.mark.parametrize("source", ["table", "lines", "log"])
+def test_a_file_dated_a_month_back_is_taken_up(spark, tmp_path, source):
+    root = tmp_path / "log_records.parquet"
+    folder = root / "log_partition=0" / "batch=0" if source == "log" else root
+    folder.mkdir(parents=True)
+    stream = {
+        "table": lambda: stream_table(spark, str(tmp_path), "log_records"),
+        "lines": lambda: stream_lines(spark, str(root)),
+        "log": lambda: log.stream_log(spark, str(root)),
+    }[source]
+    recorder = Recorder(spark, tmp_path / "job")
+    for days in (0, 30):
+        if source == "lines":
+            (folder / str(days)).write_text("{}")
+        else:
+            pq.write_table(arrow_table([(days,)], "seq long"), folder / str(days))
+        os.utime(folder / str(days), (time.time() - days * 86_400,) * 2)
+        recorder.run(stream())
+    assert [len(batch) for batch in recorder.batches] == [1, 1]
+
+
+@pytest.mark.parametrize("folders", [[], ["log_partition"]])
+def test_offsets_reach_the_scan(spark, tmp_path, folders):
+    records = [(partition, offset) for partition in range(6) for offset in range(10)]
+    frame(spark, records, log.OFFSETS_SCHEMA).write.parquet(f"{tmp_path}/log", partitionBy=folders)
+    starts = {1: 7, 2: 9, 4: 8, 9: 7}
+    offsets = frame(spark, starts.items(), log.OFFSETS_SCHEMA)
+    unread = log.after_offsets(spark.read.parquet(f"{tmp_path}/log"), offsets)
+    expected = [record for record in records if record[1] > starts.get(record[0], -1)]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert re.search(r"PushedFilters: .*GreaterThan\(log_offset,7\)", plan_of(unread))
+    assert rows_of(unread, "log_partition", "log_offset") == expected
+
+
 def test_the_counter_is_due_at_its_rate(spark, tmp_path):
     recorder = Recorder(spark, tmp_path)
     recorder.run(rate_stream(spark, rows_per_second=4, seconds_per_batch=2))

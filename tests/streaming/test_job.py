@@ -1,15 +1,19 @@
+import os
+import signal
+import time
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, frame, rows_of
+from tests.support import Inbox, frame, measured, rows_of
 from tidemark.operators.ordering import Sum
-from tidemark.operators.series import moving_mean
+from tidemark.operators.series import moving_mean_columns
 from tidemark.storage import SharedPath, materialize
 from tidemark.streaming.delivery import AtMostOnce
-from tidemark.streaming.job import OrderedJob
-from tidemark.streaming.state import RecentRows, RunningTotals
+from tidemark.streaming.ordered import OrderedJob
+from tidemark.streaming.state import RecentRows, RunningTotals, SeenIds
 from tidemark.streaming.tables import AppendTable
 
 
@@ -26,13 +30,76 @@ class Numbering(OrderedJob):
         self.output.append(self.totals.advance(stored, batch_id, number=Sum(F.lit(1))), batch_id)
 
 
-def test_copies_and_rows_that_missed_their_turn_change_nothing(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path / "inbox", "seq long, key string")
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox", "seq long, key string")
+
+
+def test_a_copy_is_dropped_and_a_row_that_missed_its_turn_fails_the_job(spark, tmp_path, inbox):
     job = Numbering(spark, tmp_path / "job")
-    for numbers in ([0, -5, -5], [], [0, -3, 7]):
+    for numbers in ([0, -5, -5], [], [0, 7]):
         job.run(inbox.land([(seq, None) for seq in numbers]))
+    stream = inbox.land([(-5, None), (-3, None), (8, None)])
+    with pytest.raises(StreamingQueryException, match="1 rows reached .* higher seq"):
+        job.run(stream)
     assert rows_of(job.output.read()) == [(-5, 1), (0, 2), (7, 3)]
-    assert rows_of(spark.read.parquet(f"{job.folder}/out_of_order"), "seq") == [(-3,), (0,)]
+
+    job.sets_stragglers_aside = True
+    job.run(stream)
+    assert rows_of(job.output.read()) == [(-5, 1), (0, 2), (7, 3), (8, 4)]
+    assert rows_of(spark.read.parquet(f"{job.folder}/out_of_order"), "seq") == [(-3,)]
+
+
+def test_a_backlog_keeps_its_cuts_across_a_stop_and_a_crash(spark, tmp_path, inbox):
+    stream, handled = inbox.land([(seq * 7 % 100, "a") for seq in range(100)]), []
+
+    class Troubled(Numbering):
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
+            handled.append(batch_id)
+            if handled == [0]:
+                self.stop()
+            elif handled == [0, 1]:
+                raise RuntimeError("crash made up for the test")
+
+    def run(batch_bytes):
+        job = Troubled(spark, tmp_path / "job")
+        job.batch_bytes = batch_bytes
+        job.run(stream)
+        return job
+
+    size = sum(file.stat().st_size for file in tmp_path.glob("inbox/*.parquet"))
+    run(size // 3 + 1)
+    with pytest.raises(StreamingQueryException, match="crash"):
+        run(size // 5)
+    inbox.land([(100, "a")])
+    assert rows_of(run(None).output.read()) == [(seq, seq + 1) for seq in range(101)]
+    assert handled == [0, 1, 1, 2, 3]
+
+
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_lets_the_running_batch_finish(spark, tmp_path, inbox, number):
+    class Interrupted(Numbering):
+        def process(self, batch, batch_id):
+            os.kill(os.getpid(), number)
+            time.sleep(0.2)
+            super().process(batch, batch_id)
+
+    job, handler = Interrupted(spark, tmp_path / "job"), signal.getsignal(number)
+    with pytest.raises(KeyboardInterrupt):
+        job.run(inbox.land([(1, "a")]), every="1 second")
+    assert rows_of(job.output.read()) == [(1, 1)]
+    assert not job.is_running() and signal.getsignal(number) == handler
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_one_old_redelivery_reads_few_of_the_seen_ids(spark, tmp_path):
+    seen = SeenIds(SharedPath(spark, tmp_path), "id")
+    seen.record(spark.range(0, 2_000_000, 2, numPartitions=2), 0)
+    batch = frame(spark, zip([4, 5, 1_999_998, 2_000_000, 2_000_000]), "id long")
+    with measured(spark, tmp_path) as work:
+        assert rows_of(seen.first_deliveries(batch, 1)) == [(5,), (2_000_000,)]
+    assert work["rows_read"] < 50_000
 
 
 def test_a_batch_leaves_no_intermediate_tables(spark, tmp_path):
@@ -54,7 +121,7 @@ def test_recent_rows_can_span_the_whole_stream_and_many_short_batches(spark, tmp
     recent, means = RecentRows(SharedPath(spark, tmp_path), ["seq"], [], reach=2), []
     for batch_id, numbers in enumerate([[3], [], [6], [9, 30]]):
         batch = frame(spark, zip(numbers), "seq long")
-        output = recent.advance(batch, batch_id, lambda df, order: moving_mean(df, "seq", order, 3))
+        output = recent.advance(batch, batch_id, moving_mean_columns("seq", 3))
         means += rows_of(output, "seq", "moving_mean")
     assert means == [(3, 3), (6, 4.5), (9, 6), (30, 15)]
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, measured, rows_of
 from tidemark.storage import SharedPath
 from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable, SnapshotTable
 
@@ -78,25 +78,42 @@ def test_upserts_survive_merges_and_replays(folder, rows):
     assert rows_of(table.lookup(wanted, before=7)) == [("b", 3), (None, None)]
 
 
-def test_a_merge_rewrites_only_its_own_layers(folder, rows):
-    table = KeyedTable(folder, SCHEMA, ["key"], fan_in=3)
-    for batch_id in range(13):
+@pytest.mark.parametrize("feed_batches, oldest", [(None, 0), (8, 15), (0, 21)])
+def test_a_merge_rewrites_only_its_own_layers_and_spares_the_feed(
+    folder, rows, feed_batches, oldest
+):
+    table = KeyedTable(folder, SCHEMA, ["key"], fan_in=3, feed_batches=feed_batches)
+    for batch_id in range(25):
         table.upsert(rows((str(batch_id), batch_id)), batch_id)
-    assert rows_of(table.read(), "value") == list(zip(range(13)))
+    assert rows_of(table.read(), "value") == list(zip(range(25)))
     merged = folder.spark.read.parquet(f"{folder}/merged_by_3")
-    assert rows_of(merged.groupBy("batch").count()) == [(8, 9), (11, 3)]
-    assert (folder / "changes").numbers("batch=") == [9, 10, 11, 12]
+    assert rows_of(merged.groupBy("batch").count()) == [(8, 9), (17, 9), (20, 3), (23, 3)]
+    feed = folder.spark.read.parquet(f"{folder}/changes")
+    assert rows_of(feed, "value") == list(zip(range(oldest, 25)))
 
 
 def test_amounts_are_added_once_and_nulls_skipped(folder, rows):
-    table, anywhere = KeyedTable(folder, SCHEMA, ["key"]), F.lit(True)
-    table.add(rows(("a", 1), ("b", None), ("c", None), ("d", 4), (None, 5)), 0, anywhere)
+    table = KeyedTable(folder, SCHEMA, ["key"])
+    table.add(rows(("a", 1), ("b", None), ("c", None), ("d", 4), (None, 5)), 0)
     for _ in range(2):
-        table.add(rows(("a", None), ("b", 2), ("c", None), (None, 5)), 1, anywhere)
+        table.add(rows(("a", None), ("b", 2), ("c", None), (None, 5)), 1)
     assert dict(rows_of(table.read())) == {"a": 1, "b": 2, "c": None, "d": 4, None: 10}
     assert "d" not in dict(rows_of(table.changed(1)))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, folder, rows):
+    table = KeyedTable(folder / "table", SCHEMA, ["key"])
+    shuffled = spark.range(1_000_000, numPartitions=1).selectExpr("id * 7919 % 1000000 as value")
+    table.upsert(shuffled.selectExpr("nullif(lpad(value, 6, '0'), '000000') as key", "value"), 0)
+    numbers = [0, 17, *range(900_000, 900_100)]
+    amounts = rows(*((f"{n:06}" if n else None, 1) for n in numbers))
+    with measured(spark, tmp_path) as work:
+        table.add(amounts, 1)
+    assert rows_of(table.changed(1), "value") == [(n + 1,) for n in numbers]
+    assert work["rows_read"] < 70_000
+
+
 def test_a_bookmark_gives_a_replayed_batch_the_same_value(folder):
     bookmark = Bookmark(folder, initial={"count": 0})
     for batch_id in [0, 1, 2, 2, 3]:

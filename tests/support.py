@@ -1,5 +1,8 @@
 """Helpers for comparing results and for feeding streams."""
 
+import json
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -75,6 +78,30 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark, folder):
+    """After the block, the counter has its ``jobs`` and ``rows_read``, from Spark's event log."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        work["jobs"] += event["Event"] == "SparkListenerJobStart"
+        if "Task Metrics" in event:
+            work["rows_read"] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+
+
 class Inbox:
     """A folder in which a test lands files for a stream."""
 

@@ -1,18 +1,21 @@
 """Every command, from its arguments to its output folder."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, sql_rows
 from tidemark.cli import QUERIES, main
-from tidemark.plans.chat.expected_sql import REPLIES
+from tidemark.plans.chat.expected_sql import DELIVERY_VERDICTS, REPLIES
 from tidemark.plans.dispatch.expected_sql import DISPATCHED_MEANS
 from tidemark.plans.engagement.expected_sql import HOURS_PER_PROF
-from tidemark.plans.keyed_log.expected_sql import ABOVE_THRESHOLD
+from tidemark.plans.keyed_log.expected_sql import ABOVE_THRESHOLD, PUBLISHED_RECORDS
 from tidemark.plans.refinement.expected_sql import REFINED_POINTS
 from tidemark.plans.telemetry.expected_sql import COLLECTED_MESSAGES, READING_CHANNELS
+from tidemark.sources.log import decode_records
 
 
 @pytest.fixture
@@ -44,17 +47,65 @@ def test_a_report_is_written_and_shown(run, small_dir, capsys):
     assert "total_hours" in capsys.readouterr().out
 
 
+def bytes_of(folder, table):
+    return sum(file.stat().st_size for file in Path(folder, f"{table}.parquet").iterdir())
+
+
+@pytest.mark.parametrize("batches", [1, 3])
 @pytest.mark.parametrize(
-    "command, table, sql",
+    "command, source, table, sql",
     [
-        ("dispatch-sensors", "means", DISPATCHED_MEANS),
-        ("collect-telemetry", "means", COLLECTED_MESSAGES),
-        ("answer-requests", "outbox", REPLIES),
+        ("dispatch-sensors", "dispatch_messages", "means", DISPATCHED_MEANS),
+        ("collect-telemetry", "mote_readings", "means", COLLECTED_MESSAGES),
+        ("answer-requests", "chat_requests", "outbox", REPLIES),
+        ("screen-deliveries", "chat_inbox", "verdicts", DELIVERY_VERDICTS),
     ],
-    ids=["dispatch", "telemetry", "replies"],
+    ids=["dispatch", "telemetry", "replies", "deliveries"],
 )
-def test_a_job_catches_up_with_a_table(run, small_dir, command, table, sql):
-    assert_matches_sql(run(command, "--data", small_dir)(table), small_dir, sql)
+def test_a_batch_limit_does_not_change_what_shuffled_files_give(
+    run, awkward_dir, tmp_path, command, source, table, sql, batches
+):
+    limit = ["--batch-bytes", bytes_of(awkward_dir, source) // batches + 1] if batches > 1 else []
+    assert_matches_sql(run(command, "--data", awkward_dir, *limit)(table), awkward_dir, sql)
+    assert len(list(tmp_path.glob(f"{command}/{table}/batch=*"))) == batches
+
+
+def test_a_batch_limit_does_not_change_a_published_log(spark, awkward_dir, tmp_path):
+    def published(name, *limit):
+        main(["publish-log", "--data", awkward_dir, "--out", f"{tmp_path}/{name}", *limit])
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    limited = published("limited", "--batch-bytes", str(bytes_of(awkward_dir, "log_records") // 2))
+    assert rows_of(limited.drop("batch")) == rows_of(published("whole").drop("batch"))
+    assert limited.select("batch").distinct().count() > 1
+
+
+def test_records_reach_the_kafka_sink_once(run, awkward_dir, monkeypatch):
+    sent, settings = [], []
+
+    def save(writer, **options):
+        sent.extend(decode_records(writer._df.toDF("key_bytes", "value_bytes")).collect())
+        settings.append(options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    for _ in range(2):
+        run("publish-log", "--data", awkward_dir, "--servers", "a.example:9092", "--topic", "t")
+    servers = {"kafka.bootstrap.servers": "a.example:9092"}
+    assert settings == [{"format": "kafka", "mode": "append", "topic": "t", **servers}]
+    expected = sql_rows(awkward_dir, PUBLISHED_RECORDS)
+    assert len(sent) == len(expected)
+    in_order = [row.record_value for row in sent if row.record_key == "a"]
+    assert in_order == [value for _, key, value in expected if key == "a"]
+
+
+def test_a_live_log_shows_both_consumers(run, small_dir, tmp_path, capsys):
+    output = run("live-log", "--data", small_dir, "--log", tmp_path / "log", "--partitions", 2)
+    counts = Counter(key for _, key, _ in sql_rows(small_dir, PUBLISHED_RECORDS))
+    leaders = {key: count for key, count in counts.items() if count == max(counts.values())}
+    assert dict(rows_of(output("counter/leaders").drop("line"))) == leaders
+    assert output("printer/lines").count() == len(sql_rows(small_dir, ABOVE_THRESHOLD))
+    shown = capsys.readouterr().out
+    assert "record_value" in shown and "record_count" in shown
 
 
 def test_readings_are_ingested_in_limited_batches(run, awkward_dir, tmp_path):
@@ -79,8 +130,8 @@ def test_a_published_log_is_consumed(run, small_dir, tmp_path):
     log = ["--log", tmp_path / "publish-log"]
     values = run("print-above", *log, "--group", "a")("a/lines").select("record_value")
     assert_matches_sql(values, small_dir, f"SELECT record_value FROM ({ABOVE_THRESHOLD})")
-    assert not run("popular-keys", *log, "--group", "b")("b/leaders").isEmpty()
-    assert run("popular-keys", *log, "--group", "c", "--start", "latest")("c/leaders").isEmpty()
+    assert run("popular-keys", *log, "--group", "b", "--start", "earliest")("b/leaders").count()
+    assert run("popular-keys", *log, "--group", "c")("c/leaders").isEmpty()
 
 
 def test_the_catalog_is_loaded_and_reported_on(run, small_dir, tmp_path, capsys):

@@ -2,7 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from tidemark.storage import SharedPath, scratch_folder
+from tidemark.storage import (
+    SharedPath,
+    cached,
+    materialize,
+    scratch_folder,
+    scratch_root,
+    temporary_tables,
+    tidies_up,
+)
 
 
 @pytest.fixture
@@ -46,3 +54,17 @@ def test_nothing_is_moved_over_an_existing_path(spark, tmp_path):
     source, target = ((SharedPath(spark, tmp_path) / name).make_folder() for name in "ab")
     with pytest.raises(OSError):
         source.move_to(target)
+
+
+def test_only_the_tables_that_a_result_reads_outlast_its_function(spark):
+    @tidies_up
+    def above_the_least():
+        doubled = materialize(materialize(spark.range(3)).selectExpr("2 * id as id"))
+        least = materialize(doubled.selectExpr("min(id) as least"))
+        return doubled.where(doubled["id"] > least.scalar())
+
+    with temporary_tables():
+        result = cached(above_the_least())
+        assert len(scratch_root(spark).names("table-")) == 2
+        assert result.count() == 2 and result.is_cached
+    assert not scratch_root(spark).names("table-") and not result.is_cached

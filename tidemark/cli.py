@@ -12,14 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.buckets import BUCKETS
 from tidemark.plans.chat import queries as chat
-from tidemark.plans.chat.jobs import RequestCounter, RequestIngest, WeatherReplies
+from tidemark.plans.chat.counters import CounterHeartbeat, RequestCounter
+from tidemark.plans.chat.jobs import DeliveryScreen, RequestIngest, WeatherReplies
 from tidemark.plans.dispatch import queries as dispatch
 from tidemark.plans.dispatch.jobs import SensorDispatch
 from tidemark.plans.engagement import queries as engagement
 from tidemark.plans.engagement.catalog import read_catalog, store_catalog
 from tidemark.plans.engagement.jobs import CourseEngagement, counter_as_plays
 from tidemark.plans.keyed_log import queries as keyed_log
-from tidemark.plans.keyed_log.jobs import Consumer, KeyCounter, LogPublisher, ThresholdPrinter
+from tidemark.plans.keyed_log.jobs import (
+    Consumer,
+    KeyCounter,
+    LiveLog,
+    LogPublisher,
+    ThresholdPrinter,
+    TopicPublisher,
+)
 from tidemark.plans.keyed_log.reports import THRESHOLD
 from tidemark.plans.refinement import queries as refinement
 from tidemark.plans.refinement.jobs import ROUNDS, Refinement
@@ -27,12 +35,14 @@ from tidemark.plans.telemetry import queries as telemetry
 from tidemark.plans.telemetry.jobs import ReadingIngest, TelemetryCollection
 from tidemark.plans.telemetry.readings import MAX_SENDERS
 from tidemark.session import build_session
-from tidemark.sources import log
+from tidemark.sources.files import WHOLE_BACKLOG
 from tidemark.sources.json_lines import stream_lines
+from tidemark.sources.log import decode_records
 from tidemark.sources.rate import rate_stream
 from tidemark.sources.tables import read_table, stream_table, write_table
 from tidemark.storage import temporary_tables
 from tidemark.streaming.job import Lookup
+from tidemark.streaming.ordered import OrderedJob
 
 QUERIES = {
     name: query
@@ -48,19 +58,31 @@ def course_engagement(spark: SparkSession, args: Namespace) -> None:
         plays = counter_as_plays(rate_stream(spark, args.rate))
     else:
         plays = _stream(spark, args, "plays")
-    CourseEngagement(spark, args.out, read_catalog(spark, args.data)).run(plays, args.every)
+    catalog = read_catalog(spark, args.data, args.multiline)
+    CourseEngagement(spark, args.out, catalog).run(plays, args.every)
 
 
 def load_catalog(spark: SparkSession, args: Namespace) -> None:
     """Store the catalog's CSV files as tables, setting incomplete rows aside."""
-    stored = store_catalog(read_catalog(spark, args.data), args.out)
+    stored = store_catalog(read_catalog(spark, args.data, args.multiline), args.out)
     stored.groupBy("file_name", "is_valid").count().show()
 
 
 def publish_log(spark: SparkSession, args: Namespace) -> None:
-    """Append keyed records to the partitioned log in the output folder."""
-    records = log.decode_records(_stream(spark, args, "log_records"))
-    LogPublisher(spark, args.out, args.partitions).run(records, args.every)
+    """Append keyed records to the partitioned log in the output folder, or to a topic."""
+    if bool(args.servers) != bool(args.topic):
+        raise SystemExit("--servers and --topic go together")
+    if args.servers:
+        job = TopicPublisher(spark, args.out, args.servers, args.topic)
+    else:
+        job = LogPublisher(spark, args.out, args.partitions)
+    job.run(decode_records(_backlog(job, args, "log_records")), args.every)
+
+
+def live_log(spark: SparkSession, args: Namespace) -> None:
+    """Publish keyed records while a printer and a key counter show what they read."""
+    job = LiveLog(spark, args.out, args.log, args.servers, args.partitions)
+    job.run(decode_records(_backlog(job.publisher, args, "log_records")), args.every)
 
 
 def print_above(spark: SparkSession, args: Namespace) -> None:
@@ -69,16 +91,14 @@ def print_above(spark: SparkSession, args: Namespace) -> None:
 
 
 def popular_keys(spark: SparkSession, args: Namespace) -> None:
-    """Count the log's keys, and publish the most frequent after every batch."""
-    counter = KeyCounter(spark, args.out, args.group)
-    _consume(counter, args)
-    counter.leaders.read().drop("line").show(truncate=False)
+    """Count the log's keys, and show the most frequent after every batch."""
+    _consume(KeyCounter(spark, args.out, args.group), args)
 
 
 def dispatch_sensors(spark: SparkSession, args: Namespace) -> None:
     """Deal readings to buckets and report each bucket's running mean."""
     job = SensorDispatch(spark, args.out, args.buckets)
-    job.run(_stream(spark, args, "dispatch_messages"), args.every)
+    job.run(_backlog(job, args, "dispatch_messages"), args.every)
 
 
 def ingest_readings(spark: SparkSession, args: Namespace) -> None:
@@ -89,19 +109,25 @@ def ingest_readings(spark: SparkSession, args: Namespace) -> None:
 def collect_telemetry(spark: SparkSession, args: Namespace) -> None:
     """Replace outages by means, admit senders, and report each collector's moving mean."""
     job = TelemetryCollection(spark, args.out, args.max_senders)
-    job.run(_stream(spark, args, "mote_readings"), args.every)
+    job.run(_backlog(job, args, "mote_readings"), args.every)
 
 
 def ingest_requests(spark: SparkSession, args: Namespace) -> None:
     """Load landed JSON chat messages into a request table."""
-    lines = stream_lines(spark, args.data, **_batch_limit(args))
+    lines = stream_lines(spark, args.data, args.batch_bytes)
     RequestIngest(spark, args.out).run(lines, args.every)
 
 
+def screen_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Sort a gateway's deliveries into new messages, copies and stragglers."""
+    job = DeliveryScreen(spark, args.out)
+    job.run(_backlog(job, args, "chat_inbox"), args.every)
+
+
 def answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Write one reply per chat request to an outbox."""
     job = WeatherReplies(spark, args.out, *_bot_tables(spark, args))
-    job.run(_stream(spark, args, "chat_requests"), args.every)
+    job.run(_backlog(job, args, "chat_requests"), args.every)
 
 
 def count_requests(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +136,12 @@ def count_requests(spark: SparkSession, args: Namespace) -> None:
     job.run(_stream(spark, args, "chat_requests"), args.every)
 
 
+def tick_counters(spark: SparkSession, args: Namespace) -> None:
+    """Write and reset the request counters every minute, also during a silence."""
+    job = CounterHeartbeat(spark, args.out, *_bot_tables(spark, args))
+    job.run(_stream(spark, args, "chat_requests"), args.every or "10 seconds")
+
+
 def refine_points(spark: SparkSession, args: Namespace) -> None:
     """Pull points toward anchors and their mean; write the trace and the final positions."""
     job = Refinement(spark.read.parquet(args.points), spark.read.parquet(args.anchors), args.out)
@@ -127,22 +159,18 @@ def _bot_tables(spark: SparkSession, args: Namespace) -> list[Lookup]:
     return [partial(read_table, spark, args.data, name) for name in ("chat_rules", "forecasts")]
 
 
-def _batch_limit(args: Namespace) -> dict[str, str]:
-    return {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
+def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return stream_table(spark, args.data, table, args.batch_bytes)
 
 
-def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return stream_table(spark, args.data, table, **_batch_limit(args))
+def _backlog(job: OrderedJob, args: Namespace, table: str) -> DataFrame:
+    """The stream for a job that cuts its own batches, which is given its options here."""
+    job.batch_bytes, job.sets_stragglers_aside = args.batch_bytes, args.set_stragglers_aside
+    return stream_table(job.spark, args.data, table, WHOLE_BACKLOG)
 
 
 def _consume(consumer: Consumer, args: Namespace) -> None:
-    spark = consumer.spark
-    if args.servers:
-        records = log.stream_topic(spark, args.servers, args.log, args.start)
-    else:
-        records = log.stream_log(spark, args.log, **_batch_limit(args))
-        if args.start == "latest":
-            consumer.start_after(log.latest_offsets(log.read_log(spark, args.log)))
+    records = consumer.subscribe(args.log, args.servers, args.start, args.batch_bytes)
     consumer.run(records, args.every)
 
 
@@ -159,11 +187,27 @@ def build_parser() -> ArgumentParser:
     live.add_argument("--every", help="go on forever with a batch this often, like '10 seconds'")
     live.add_argument("--batch-bytes", type=int, help="the most input to take into one batch")
 
-    reader = ArgumentParser(add_help=False, parents=[live])
-    reader.add_argument("--log", required=True, help="a log folder, or with --servers a topic")
-    reader.add_argument("--servers", help="Kafka bootstrap servers")
+    ordered = ArgumentParser(add_help=False, parents=[data, live])
+    ordered.add_argument(
+        "--set-stragglers-aside",
+        action="store_true",
+        help="do not fail on new rows that come after their turn, but keep them in out_of_order",
+    )
+
+    catalog = ArgumentParser(add_help=False, parents=[data])
+    catalog.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
+
+    log = ArgumentParser(add_help=False)
+    log.add_argument("--log", required=True, help="a log folder, or with --servers a topic")
+    log.add_argument("--servers", help="Kafka bootstrap servers")
+
+    reader = ArgumentParser(add_help=False, parents=[log, live])
     reader.add_argument("--group", required=True, help="the consumer group")
-    reader.add_argument("--start", choices=["earliest", "latest"], default="earliest")
+    reader.add_argument(
+        "--start",
+        choices=["earliest", "latest"],
+        help="where a new group begins; by default the printer earliest and the counter latest",
+    )
 
     parser = ArgumentParser(prog="tidemark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -176,19 +220,25 @@ def build_parser() -> ArgumentParser:
         return added
 
     add(report, data).add_argument("name", choices=QUERIES, metavar="name")
-    add(course_engagement, data, live).add_argument(
+    add(course_engagement, catalog, live).add_argument(
         "--rate", type=int, help="play the videos in turn, this many a second, instead of --data's"
     )
-    add(load_catalog, data)
-    add(publish_log, data, live).add_argument("--partitions", type=int, default=1)
+    add(load_catalog, catalog)
+    publishing = add(publish_log, ordered)
+    publishing.add_argument("--partitions", type=int, default=1)
+    publishing.add_argument("--servers", help="Kafka bootstrap servers")
+    publishing.add_argument("--topic", help="the topic to publish to on --servers")
     add(print_above, reader).add_argument("--threshold", type=int, default=THRESHOLD)
     add(popular_keys, reader)
-    add(dispatch_sensors, data, live).add_argument("--buckets", type=int, default=BUCKETS)
+    add(live_log, ordered, log).add_argument("--partitions", type=int, default=1)
+    add(dispatch_sensors, ordered).add_argument("--buckets", type=int, default=BUCKETS)
     add(ingest_readings, data, live)
-    add(collect_telemetry, data, live).add_argument("--max-senders", type=int, default=MAX_SENDERS)
+    add(collect_telemetry, ordered).add_argument("--max-senders", type=int, default=MAX_SENDERS)
     add(ingest_requests, data, live)
-    add(answer_requests, data, live)
+    add(screen_deliveries, ordered)
+    add(answer_requests, ordered)
     add(count_requests, data, live)
+    add(tick_counters, data, live)
     refining = add(refine_points)
     refining.add_argument("--points", required=True, help="a Parquet table of point_id and x")
     refining.add_argument("--anchors", required=True, help="a Parquet table of anchor_id and ax")
@@ -206,4 +256,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("tidemark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.command.__name__, args.master)
-    args.command(spark, args)
+    try:
+        args.command(spark, args)
+    except KeyboardInterrupt:
+        raise SystemExit(f"stopped; run the command on {args.out} again to go on") from None

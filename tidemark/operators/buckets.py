@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import join_on, lookup_join
 from tidemark.operators.ordering import Ordering, numbered
 from tidemark.operators.series import first_arrivals, number_arrivals
+from tidemark.operators.skew import Profile
 
 BUCKETS = 3
 
@@ -34,18 +35,20 @@ def sticky_buckets(
     buckets: int = BUCKETS,
     known: DataFrame | None = None,
     dealt: int = 0,
+    spread: Profile | None = None,
 ) -> DataFrame:
     """One row per new key, with its ``row_count`` and the ``bucket`` it stays in.
 
     A new key joins the bucket with the fewest keys, the lowest on ties. As keys never leave, that
     is dealing them in order of first arrival. Keys in ``known`` are not new, and ``dealt`` is the
-    number of keys placed before.
+    number of keys placed before. The ``spread`` of ``df`` along the order saves a sample.
     """
     arrivals = first_arrivals(df, [key], order)
     if known is not None:
         arrivals = join_on(arrivals, known.select(key), [key], "left_anti")
     bucket = _bucket_of("arrival_no", buckets, dealt)
-    return number_arrivals(arrivals, order).select(key, "row_count", bucket.alias("bucket"))
+    in_turn = number_arrivals(arrivals, order, spread=spread)
+    return in_turn.select(key, "row_count", bucket.alias("bucket"))
 
 
 def with_sticky_bucket(df: DataFrame, placed: DataFrame, key: str) -> DataFrame:

@@ -4,22 +4,40 @@ Some iterations need nothing of the data but how it divides at a few thresholds,
 the previous step. Asking Spark step by step would take a pass each. Instead all steps are tried on
 the histogram, which estimates where a threshold cuts through a cell. One pass then subdivides all
 the cells that were cut. When an attempt cuts no cell, every count in it was exact.
+
+A cell is also split at the very threshold that cut it, so each pass settles at least the first step
+that was open, and usually most of them. Whatever the size of the data, a pass returns at most
+``MAX_CELLS`` cells, and at most twice as many are held.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.search import array_literal, with_position
 
-CELLS_PER_PASS = 32_768
-MAX_PARTS_PER_CELL = 2048
+# The most thresholds that one attempt may ask about.
+MAX_THRESHOLDS = 1 << 17
+MAX_CELLS = 8 * MAX_THRESHOLDS
+
+_USUAL_CELLS_PER_PASS = 32_768
+_PARTS_PER_RANGE = (16, 2048)
+
+T = TypeVar("T")
 
 _CELL = np.dtype([("low", "f8"), ("high", "f8"), ("count", "i8"), ("total", "f8")])
 
 
+def steps_at_once(thresholds_per_step: int) -> int:
+    """How many steps of an iteration fit into one attempt."""
+    return MAX_THRESHOLDS // max(thresholds_per_step, 1)
+
+
 class Histogram:
     """Disjoint cells over a column of finite doubles, each with its exact range, count and sum.
 
@@ -28,7 +46,8 @@ class Histogram:
 
     def __init__(self, df: DataFrame, column: str, tolerance: float = 0.0):
         self._values = df.select(F.col(column).alias("value"))
-        self._cut: dict[int, None] = {}
+        self._asked: list[np.ndarray] = []
+        self._cuts: list[np.ndarray] = []
         self._set_cells(_summarize(self._values, F.lit(0)))
         self.count = int(self._cells["count"].sum())
         self.total = float(self._cells["total"].sum())
@@ -38,8 +57,11 @@ class Histogram:
 
     @property
     def has_guessed(self) -> bool:
-        """Whether any answer since the last pass was an estimate."""
-        return bool(self._cut)
+        """Whether any answer in the current attempt was an estimate."""
+        return bool(self._cuts)
+
+    def __len__(self) -> int:
+        return len(self._cells)
 
     def counts_between(self, thresholds: np.ndarray) -> np.ndarray:
         """The number of values in each range that ascending thresholds open or close."""
@@ -56,24 +78,51 @@ class Histogram:
         whole = [run.sum() for run in np.split(self._cells["total"], cell + is_past)]
         return whole + np.diff(partial, prepend=0, append=0)
 
+    def settle(self, attempt: Callable[[], T]) -> T:
+        """Repeat ``attempt``, with a pass over the data in between, until it needs no estimate."""
+        while True:
+            self._asked, self._cuts = [], []
+            result = attempt()
+            if not self.has_guessed:
+                return result
+            self.sharpen()
+
     def sharpen(self) -> None:
-        """Subdivide the cells that were cut, earliest first, in one pass over the data.
+        """Subdivide the cells that were cut, in one pass over the data.
 
         Their neighbours are subdivided too, since better counts shift the later thresholds.
         """
-        cut = np.array(list(self._cut)[: CELLS_PER_PASS // 8])
-        near = np.unique(np.clip([cut - 1, cut, cut + 1], 0, len(self._cells) - 1))
-        chosen = near[self._cells["low"][near] < self._cells["high"][near]]
-        lows, highs = self._cells["low"][chosen], self._cells["high"][chosen]
-        parts = min(CELLS_PER_PASS // len(chosen), MAX_PARTS_PER_CELL)
+        if len(self) > MAX_CELLS:
+            self._merge_idle_cells()
+        cuts = np.concatenate(self._cuts)
+        near = self._cells_around(cuts, reach=1)
+        chosen = near[self._cells["low"][near] < self._highs[near]]
+        lows = np.union1d(self._cells["low"][chosen], cuts)
+        highs = np.minimum(self._highs[self._highs.searchsorted(lows)], [*lows[1:], np.inf])
+        parts = np.clip(_USUAL_CELLS_PER_PASS // len(lows), *_PARTS_PER_RANGE)
+        parts = int(min(parts, MAX_CELLS // len(lows)))
 
         spark, value, cell = self._values.sparkSession, F.col("value"), F.col("cell")
         low, high = (F.get(array_literal(spark, ends.tolist()), cell - 1) for ends in (lows, highs))
-        part = F.least(F.floor((value - low) / (high - low) * parts), F.lit(parts - 1))
         located = with_position(self._values, "cell", value, lows.tolist())
-        finer = _summarize(located, F.when(value <= high, cell * parts + part))
+        located = located.withColumns({"low": low, "high": high})
+        share = F.expr("try_divide(value - low, high - low)")
+        part = F.least(F.floor(share * parts), F.lit(parts - 1))
+        finer = _summarize(located, F.when(value <= F.col("high"), cell * parts + part))
         self._set_cells(np.concatenate([np.delete(self._cells, chosen), finer]))
-        self._cut.clear()
+
+    def _cells_around(self, thresholds: np.ndarray, reach: int) -> np.ndarray:
+        """The cells from one before each threshold's own to ``reach`` after it."""
+        near = np.add.outer(self._highs.searchsorted(thresholds), range(-1, reach + 1))
+        return np.unique(np.clip(near, 0, len(self) - 1))
+
+    def _merge_idle_cells(self) -> None:
+        """Make one cell of each run that no threshold of the last attempt came near."""
+        starts = np.union1d([0], self._cells_around(np.concatenate(self._asked), reach=2))
+        merged = self._cells[starts]
+        for name, combine in {"high": np.maximum, "count": np.add, "total": np.add}.items():
+            merged[name] = combine.reduceat(self._cells[name], starts)
+        self._set_cells(merged)
 
     def _set_cells(self, cells: np.ndarray) -> None:
         self._cells = cells[np.argsort(cells["low"])]
@@ -86,7 +135,9 @@ class Histogram:
         cells = self._cells[cell]
         low, high = cells["low"], cells["high"]
         is_cut = (low < thresholds) & (thresholds <= high)
-        self._cut.update(dict.fromkeys(cell[is_cut & (cells["count"] > self._tolerated)].tolist()))
+        self._asked.append(thresholds)
+        if (cuts := thresholds[is_cut & (cells["count"] > self._tolerated)]).size:
+            self._cuts.append(cuts)
         share = (thresholds > high).astype(float)
         # A cell's lowest value is below a cut and its highest is not; the rest are taken as even.
         low, high, count = low[is_cut], high[is_cut], cells["count"][is_cut]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import Profile, profile, shuffle_partitions
@@ -21,10 +21,15 @@ def planned_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which this session broadcasts a table."""
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return max(limit, TINY_TABLE_BYTES)
+
+
 def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
     """Whether the table, cut into equal pieces, is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(table) <= max(limit, TINY_TABLE_BYTES) * pieces
+    return planned_bytes(table) <= broadcast_bytes(table.sparkSession) * pieces
 
 
 def join_on(

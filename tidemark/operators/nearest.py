@@ -1,7 +1,11 @@
 """The nearest-neighbour join on a line.
 
 Points have a unique ``point_id`` and an ``x`` that is a finite double, as ``usable_points`` leaves
-it. Anchors have an ``anchor_id`` and an ``ax``. Of equally near anchors, the lowest id wins.
+it. Anchors have an ``anchor_id`` and an ``ax``.
+
+An anchor's territory reaches to the middle between it and its neighbours. Of anchors in one place,
+and for a point exactly in the middle, the lowest id wins. Points are placed among these borders,
+so one that lies very far out still gets the outermost anchor, where rounded distances would tie.
 """
 
 from __future__ import annotations
@@ -16,24 +20,25 @@ from pyspark.sql.types import LongType
 
 from tidemark.functions.numeric import is_finite
 from tidemark.operators.asof import asof_join
+from tidemark.operators.joins import TINY_TABLE_BYTES, broadcast_bytes
 from tidemark.operators.ordering import Ordering, look_back
 from tidemark.operators.search import array_literal, collect_if_few, with_position
 
-MAX_LISTED_ANCHORS = 100
-_MAX_COMPARED_ANCHORS = 12
+_ANCHOR_BYTES = 16
 
 
 @dataclass(frozen=True)
 class AnchorList:
-    """A few anchors held in memory, in order of id."""
+    """Anchors held in memory, in order of id."""
 
     ids: np.ndarray
     positions: np.ndarray
 
     @classmethod
-    def if_few(cls, anchors: DataFrame, limit: int = MAX_LISTED_ANCHORS) -> AnchorList | None:
-        """The table's anchors, or none if it has more than ``limit``."""
-        listed = collect_if_few(usable_anchors(anchors), limit)
+    def if_small(cls, anchors: DataFrame, limit: int | None = None) -> AnchorList | None:
+        """The table's anchors, unless they are more than ``limit`` or, without one, a broadcast."""
+        room = max(broadcast_bytes(anchors.sparkSession), TINY_TABLE_BYTES)
+        listed = collect_if_few(usable_anchors(anchors), limit or room // _ANCHOR_BYTES)
         if listed is None:
             return None
         return cls(*map(np.array, listed.sort_by("anchor_id").columns))
@@ -59,45 +64,20 @@ def usable_anchors(anchors: DataFrame) -> DataFrame:
 
 
 def nearest_anchor(
-    points: DataFrame, anchors: DataFrame, max_listed: int = MAX_LISTED_ANCHORS
+    points: DataFrame, anchors: DataFrame, max_listed: int | None = None
 ) -> DataFrame:
     """Give every point the ``anchor_id`` and ``ax`` of its nearest anchor, if there is any.
 
-    Up to ``max_listed`` anchors become constants, which each point is compared with or searched in
-    without a shuffle. With more, a point is matched to the two anchors around it by an as-of join.
+    If the anchors can be listed, their borders are searched as a constant, without a shuffle.
+    Otherwise an as-of join finds the same border.
     """
-    listed = AnchorList.if_few(anchors, max_listed)
+    listed = AnchorList.if_small(anchors, max_listed)
     if listed is None:
-        return _nearest_of_many(points, usable_anchors(anchors))
-    if len(listed.ids) > _MAX_COMPARED_ANCHORS:
-        return _nearest_by_search(points, listed)
-    candidates = zip(map(F.lit, listed.ids), map(F.lit, listed.positions))
-    return _nearest_of(points, list(candidates))
-
-
-def _nearest_of(points: DataFrame, candidates: list[tuple[Column, Column]]) -> DataFrame:
-    """Choose among pairs of id and position."""
-    # ``least`` skips nulls but wants two arguments.
-    candidates = candidates + [(F.lit(None).cast("bigint"), F.lit(None).cast("double"))] * 2
-    distances = [F.abs(ax - F.col("x")) for _, ax in candidates]
-    nearest_ids = (
-        F.when(distance == F.col("_least"), anchor_id)
-        for distance, (anchor_id, _) in zip(distances, candidates)
-    )
-    positions = (F.when(anchor_id == F.col("anchor_id"), ax) for anchor_id, ax in candidates)
-    return (
-        points.withColumn("_least", F.least(*distances))
-        .withColumn("anchor_id", F.least(*nearest_ids))
-        .withColumn("ax", F.coalesce(*positions))
-        .drop("_least")
-    )
-
-
-def _nearest_by_search(points: DataFrame, anchors: AnchorList) -> DataFrame:
+        return _nearest_by_join(points, usable_anchors(anchors))
     spark, territory = points.sparkSession, F.col("_territory")
-    owners, borders = anchors.territories()
-    ids = array_literal(spark, anchors.ids[owners].tolist(), LongType())
-    positions = array_literal(spark, anchors.positions[owners].tolist())
+    owners, borders = listed.territories()
+    ids = array_literal(spark, listed.ids[owners].tolist(), LongType())
+    positions = array_literal(spark, listed.positions[owners].tolist())
     return (
         with_position(points, "_territory", F.col("x"), borders.tolist())
         .withColumns({"anchor_id": F.get(ids, territory), "ax": F.get(positions, territory)})
@@ -105,20 +85,32 @@ def _nearest_by_search(points: DataFrame, anchors: AnchorList) -> DataFrame:
     )
 
 
-def _nearest_of_many(points: DataFrame, anchors: DataFrame) -> DataFrame:
-    distinct = anchors.groupBy(F.col("ax").alias("_right")).agg(
-        F.min("anchor_id").alias("_right_id")
-    )
+def _nearest_by_join(points: DataFrame, anchors: DataFrame) -> DataFrame:
+    distinct = anchors.groupBy("ax").agg(F.min("anchor_id").alias("anchor_id"))
+    own, left = F.struct("anchor_id", "ax"), F.col("_left")
 
     def left_neighbour(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "_left": F.lag("_right", 1, -math.inf).over(window),
-            "_left_id": F.lag("_right_id").over(window),
-        }
-
-    gaps = look_back(distinct, Ordering.of(distinct, ["_right"]), 1, left_neighbour)
+        return {"_left": F.lag(own).over(window)}
+
+    middle = (left["ax"] + own["ax"]) / 2
+    to_left, to_right = middle - left["ax"], own["ax"] - middle
+    wins_tie = left["anchor_id"] < own["anchor_id"]
+    left_wins = (to_left < to_right) | ((to_left == to_right) & wins_tie)
+    territories = look_back(distinct, Ordering.of(distinct, ["ax"]), 1, left_neighbour).select(
+        F.coalesce(middle, F.lit(-math.inf)).alias("_border"),
+        left_wins.cast("int").alias("_left_wins"),
+        left,
+        own.alias("_own"),
+    )
     placed = asof_join(
-        points, gaps, [], at="x", valid_from="_left", version_id="_right_id", row_id="point_id"
+        points,
+        territories,
+        [],
+        at="x",
+        valid_from="_border",
+        version_id="_left_wins",
+        row_id="point_id",
     )
-    sides = [(F.col(f"{side}_id"), F.col(side)) for side in ("_left", "_right")]
-    return _nearest_of(placed, sides).drop(*gaps.columns)
+    is_left = (F.col("x") == F.col("_border")) & (F.col("_left_wins") == 1)
+    nearest = F.when(is_left, left).otherwise(F.col("_own"))
+    return placed.select(*points.columns, *(nearest[name].alias(name) for name in anchors.columns))

@@ -39,12 +39,14 @@ class Ordering:
 
     The ``order`` columns must be unique within a group. With ``has_copies`` they need not be, but
     rows that are equal in them must be equal throughout, and the operators keep one of each.
+    With ``has_few_groups`` every group is split, whatever the sample says of it.
     """
 
     order: tuple[str, ...]
     by: tuple[str, ...]
     spread: Profile
     has_copies: bool = False
+    has_few_groups: bool = False
 
     @classmethod
     def of(
@@ -63,14 +65,18 @@ class Ordering:
         """
         return cls(tuple(order), tuple(by), profile(df, by, order, blocks), has_copies)
 
+    @property
+    def _splits_all(self) -> bool:
+        return self.has_few_groups or not self.by
+
     @property
     def splits_groups(self) -> bool:
-        return bool(self.spread.cuts and (self.spread.hot_hashes or not self.by))
+        return bool(self.spread.cuts and (self.spread.hot_hashes or self._splits_all))
 
     @cached_property
     def is_hot(self) -> Column:
         """Whether the row's group is split into blocks."""
-        return self.spread.is_hot(self.by) if self.by else F.lit(True)
+        return F.lit(True) if self._splits_all else self.spread.is_hot(self.by)
 
     def ungrouped(self) -> Ordering:
         """The same order over all rows together."""

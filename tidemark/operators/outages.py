@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_on
-from tidemark.operators.ordering import Max, Ordering, look_back, running
+from tidemark.operators.ordering import Max, Ordering, OverWindow, look_back, running
 from tidemark.operators.ranking import last_n
 from tidemark.storage import materialize
 
@@ -63,11 +63,28 @@ def merge_backfill(
     of values behind a message. Ordering by ``kind`` puts a backfill before its live message.
     The plan has a column per place in the buffer, so ``n`` is meant to be small.
     """
+    return buffered_messages(
+        look_back(df, ordering, n, buffer_columns(value, online, n)), value, online, n
+    )
+
+
+def buffer_columns(value: str, online: str, n: int) -> OverWindow:
+    """The window expressions of ``merge_backfill``: the values held back 1 to ``n`` rows before."""
     held = F.when(~F.col(online), F.col(value).cast("double"))
-    earlier = {back: f"_held_{back}" for back in range(1, n + 1)}
 
     def held_before(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(held, back).over(window) for back, name in earlier.items()}
+        return {name: F.lag(held, back).over(window) for back, name in _buffer_places(n).items()}
+
+    return held_before
+
+
+def _buffer_places(n: int) -> dict[int, str]:
+    return {back: f"_held_{back}" for back in range(1, n + 1)}
+
+
+def buffered_messages(df: DataFrame, value: str, online: str, n: int) -> DataFrame:
+    """The messages of ``merge_backfill``, from rows that have its ``buffer_columns``."""
+    earlier = _buffer_places(n)
 
     def message(kind: str, content: Column, source_rows: Column) -> Column:
         return F.struct(
@@ -83,8 +100,7 @@ def merge_backfill(
     both = F.array(message("backfill", total / size, size), live)
     messages = F.when(size > 0, both).otherwise(F.array(live))
     return (
-        look_back(df, ordering, n, held_before)
-        .where(F.col(online))
+        df.where(F.col(online))
         .withColumn("_buffered", F.coalesce(*gaps, F.lit(n)))
-        .select(*df.drop(value, online).columns, F.inline(messages))
+        .select(*df.drop(value, online, *earlier.values()).columns, F.inline(messages))
     )

@@ -3,7 +3,8 @@
 Done literally, every round is a pass over all points. But a round keeps the points in order and
 moves all those of one anchor by the same linear rule. So it needs only the number of points
 between a few thresholds, and a ``Histogram`` supplies those exactly for all rounds in a handful of
-passes. The literal way remains for what that cannot cover: many anchors, or weights that reorder.
+passes. The more anchors there are, the fewer rounds fit into one such stretch. The literal way
+remains where not even two do, and for weights that reorder the points.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import signed_pull
-from tidemark.operators.histogram import Histogram
-from tidemark.operators.nearest import (
-    MAX_LISTED_ANCHORS,
-    AnchorList,
-    nearest_anchor,
-    usable_anchors,
-)
+from tidemark.operators.histogram import Histogram, steps_at_once
+from tidemark.operators.nearest import AnchorList, nearest_anchor, usable_anchors
 from tidemark.operators.search import array_literal, with_position
-from tidemark.storage import materialize
+from tidemark.storage import materialize, tidies_up
 
 
 @dataclass(frozen=True)
@@ -46,19 +43,22 @@ class Pull:
         return self.to_anchor >= 0 and 0 < self.kept <= 1
 
 
-def offset_from_mean(points: DataFrame) -> DataFrame:
-    """Give every point the ``mean_x`` of all of them and its ``deviation`` from that."""
-    (mean,) = points.agg(F.avg("x")).first()
+def offset_from_mean(points: DataFrame, mean: float | None = None) -> DataFrame:
+    """Add ``mean_x`` and each point's ``deviation`` from it. A known ``mean`` saves a pass."""
+    if mean is None:
+        (mean,) = points.agg(F.avg("x")).first()
     mean_x = F.lit(mean).cast("double")
     return points.withColumns({"mean_x": mean_x, "deviation": F.col("x") - mean_x})
 
 
-def shrink_step(points: DataFrame, anchors: DataFrame, pull: Pull = Pull()) -> DataFrame:
+def shrink_step(
+    points: DataFrame, anchors: DataFrame, pull: Pull = Pull(), mean: float | None = None
+) -> DataFrame:
     """Give every point the position ``new_x`` that one round moves it to."""
     x = F.col("x")
     to_anchor = signed_pull(x, F.col("ax"), pull.to_anchor)
     to_mean = signed_pull(x, F.col("mean_x"), pull.to_mean)
-    placed = nearest_anchor(offset_from_mean(points), anchors)
+    placed = nearest_anchor(offset_from_mean(points, mean), anchors)
     return placed.select(*points.columns, (x + to_anchor + to_mean).alias("new_x"))
 
 
@@ -112,16 +112,18 @@ def trace_means(
 ) -> list[list[float]]:
     """For each pull, the mean of the points after every round. All pulls share the passes.
 
+    Together they may have no more rounds than ``steps_at_once`` allows for these anchors.
     ``known`` are the beginnings of these traces, as ``on_progress`` is given them before a pass.
     """
     traces = [list(trace) for trace in known or [()] * len(pulls)]
-    while True:
+
+    def attempt() -> None:
         for pull, trace in zip(pulls, traces):
             _extend_trace(histogram, anchors, pull, rounds, trace)
         on_progress(traces)
-        if not histogram.has_guessed:
-            return traces
-        histogram.sharpen()
+
+    histogram.settle(attempt)
+    return traces
 
 
 def _extend_trace(
@@ -149,7 +151,7 @@ def drift_after(
 
 
 def fit_anchors(
-    points: DataFrame, anchors: DataFrame, rounds: int = 20, max_listed: int = MAX_LISTED_ANCHORS
+    points: DataFrame, anchors: DataFrame, rounds: int = 20, max_listed: int | None = None
 ) -> DataFrame:
     """Move every anchor to the mean of its nearest points, ``rounds`` times (Lloyd's algorithm).
 
@@ -157,34 +159,37 @@ def fit_anchors(
     """
     if rounds < 1:
         raise ValueError("fitting takes at least one round")
-    listed = AnchorList.if_few(anchors, max_listed)
-    if listed is None:
-        return _fit_many(points, anchors, rounds, max_listed)
+    listed = AnchorList.if_small(anchors, max_listed)
+    if listed is None or (stretch := steps_at_once(len(listed.ids))) < 2:
+        return _fit_stepwise(points, anchors, rounds, max_listed)
 
     histogram = Histogram(points, "x")
     fitted, counts = listed, np.zeros(len(listed.ids))
-    while histogram.count and listed.ids.size:
-        fitted = listed
-        for _ in range(rounds):
-            fitted, counts = _fit_round(histogram, fitted)
-        if not histogram.has_guessed:
-            break
-        histogram.sharpen()
+    for done in range(0, rounds if histogram.count and listed.ids.size else 0, stretch):
+        attempt = partial(_fit_rounds, histogram, fitted, min(stretch, rounds - done))
+        fitted, counts = histogram.settle(attempt)
     columns = [fitted.ids, fitted.positions, counts.astype("int64")]
     table = pa.table(columns, names=["anchor_id", "fitted_ax", "point_count"])
     return points.sparkSession.createDataFrame(table)
 
 
-def _fit_round(histogram: Histogram, anchors: AnchorList) -> tuple[AnchorList, np.ndarray]:
-    owners, borders = anchors.territories()
-    counts, totals = np.zeros((2, len(anchors.ids)))
-    counts[owners] = histogram.counts_between(borders)
-    totals[owners] = histogram.totals_between(borders)
-    positions = np.divide(totals, counts, out=anchors.positions.copy(), where=counts > 0)
-    return replace(anchors, positions=positions), counts
-
-
-def _fit_many(points: DataFrame, anchors: DataFrame, rounds: int, max_listed: int) -> DataFrame:
+def _fit_rounds(
+    histogram: Histogram, anchors: AnchorList, rounds: int
+) -> tuple[AnchorList, np.ndarray]:
+    for _ in range(rounds):
+        owners, borders = anchors.territories()
+        counts, totals = np.zeros((2, len(anchors.ids)))
+        counts[owners] = histogram.counts_between(borders)
+        totals[owners] = histogram.totals_between(borders)
+        positions = np.divide(totals, counts, out=anchors.positions.copy(), where=counts > 0)
+        anchors = replace(anchors, positions=positions)
+    return anchors, counts
+
+
+@tidies_up
+def _fit_stepwise(
+    points: DataFrame, anchors: DataFrame, rounds: int, max_listed: int | None
+) -> DataFrame:
     for _ in range(rounds):
         members = (
             nearest_anchor(points, anchors, max_listed)

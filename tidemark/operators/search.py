@@ -3,19 +3,40 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType
 
 _SHORT_ARRAY = 64
 
 
 def collect_if_few(df: DataFrame, limit: int) -> pa.Table | None:
     """All rows if there are at most ``limit``, and otherwise none."""
-    return df.toArrow() if df.count() <= limit else None
+    rows = df.limit(limit + 1).toArrow()
+    return rows if len(rows) <= limit else None
+
+
+def key_filter(wanted: DataFrame, key: str, most: int = _SHORT_ARRAY) -> Column:
+    """A condition of constants that every ``key`` of ``wanted`` meets, for a scan to skip data by.
+
+    The lowest ``most`` keys are named one by one and the rest are one range. Keys such as ids and
+    times rise, so the strays that would stretch a single range lie at the low end.
+    """
+    column, key_type = F.col(key), wanted.schema[key].dataType
+    # Text travels as bytes, because Spark does not promise valid UTF-8.
+    portable = column.cast("binary") if isinstance(key_type, StringType) else column
+    lowest = wanted.select(key).distinct().orderBy(key).limit(most).select(portable).toArrow()[0]
+    values = [F.lit(value).cast(key_type) for value in lowest.to_pylist()]
+    rest = F.lit(False)
+    if len(values) == most:
+        (highest,) = wanted.agg(F.max(portable)).toArrow()[0].to_pylist()
+        rest = column.between(values[-1], F.lit(highest).cast(key_type))
+    return reduce(operator.or_, map(column.eqNullSafe, values), rest)
 
 
 def array_literal(

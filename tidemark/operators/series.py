@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import mask_sentinel
-from tidemark.operators.ordering import Last, Measure, Ordering, Sum, look_back, numbered, running
+from tidemark.operators.ordering import (
+    Last,
+    Measure,
+    Ordering,
+    OverWindow,
+    Sum,
+    look_back,
+    numbered,
+    running,
+)
+from tidemark.operators.skew import Profile, profile
 from tidemark.storage import materialize
 
 
@@ -35,6 +45,11 @@ def moving_mean(
     A value equal to ``sentinel`` takes one of the ``n`` places but is not averaged. Pass ``None``
     to treat every value as data.
     """
+    return look_back(df, ordering, n - 1, moving_mean_columns(value, n, sentinel))
+
+
+def moving_mean_columns(value: str, n: int, sentinel: float | None = 0) -> OverWindow:
+    """The window expressions of ``moving_mean``."""
     data = mask_sentinel(F.col(value), sentinel)
 
     def over_last_n(window: WindowSpec) -> dict[str, Column]:
@@ -44,7 +59,7 @@ def moving_mean(
             "moving_count": F.count(data).over(frame).cast("int"),
         }
 
-    return look_back(df, ordering, n - 1, over_last_n)
+    return over_last_n
 
 
 def change_measures(value: str) -> dict[str, Measure]:
@@ -76,10 +91,16 @@ def first_arrivals(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
-def number_arrivals(arrivals: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Give the rows of ``first_arrivals`` an ``arrival_no`` from 1 within each ``by`` group."""
-    stored = materialize(arrivals)
-    return numbered(stored, Ordering.of(stored, [f"first_{order}"], by), "arrival_no")
+def number_arrivals(
+    arrivals: DataFrame, order: str, by: Sequence[str] = (), spread: Profile | None = None
+) -> DataFrame:
+    """Give the rows of ``first_arrivals`` an ``arrival_no`` from 1 within each ``by`` group.
+
+    The ``spread`` of the rows that they were taken from, if it is at hand, saves a sample.
+    """
+    stored = materialize(arrivals).withColumn(order, F.col(f"first_{order}"))
+    ordering = Ordering((order,), tuple(by), spread or profile(stored, by, [order]))
+    return numbered(stored, ordering, "arrival_no").drop(order)
 
 
 def first_seen(df: DataFrame, key: str, order: str, by: Sequence[str] = ()) -> DataFrame:

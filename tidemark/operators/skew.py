@@ -63,28 +63,32 @@ def profile(
     Unless given, the number of parts stays below the square root of the row count, so that a
     table with a row per hot key and part is never larger than the data.
     """
+    return profiles(df, [keys], order, parts)[0]
+
+
+def profiles(
+    df: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    order: Sequence[str] = (),
+    parts: int | None = None,
+) -> list[Profile]:
+    """The ``profile`` for each of several sets of keys, all from one sample."""
     rows = df.count()
     tasks = task_count(rows, shuffle_partitions(df))
     if parts is None:
         parts = min(PARTS_PER_TASK * tasks, math.isqrt(rows))
     parts = min(parts, rows, MAX_PARTS)
     if parts < 2:
-        return Profile()
+        return [Profile() for _ in groupings]
 
     fraction = min(1.0, max(parts * SAMPLE_ROWS_PER_PART, MIN_SAMPLE_ROWS) / rows)
-    places = F.sort_array(F.collect_list(F.struct(*order))) if order else F.lit(None)
-    hashes = F.collect_list(F.xxhash64(*keys)) if keys else F.lit(None)
-    (summary,) = (
-        df.sample(fraction, seed=0)
-        .agg(F.to_json(F.struct(places.alias("places"), hashes.alias("hashes"))))
-        .first()
-    )
-    return _from_sample(tasks, parts, **json.loads(summary))
-
-
-def _from_sample(
-    tasks: int, parts: int, places: Sequence[dict] = (), hashes: Sequence[int] = ()
-) -> Profile:
+    places = F.sort_array(F.collect_list(F.struct(*order))) if order else F.array()
+    hashes = [F.collect_list(F.xxhash64(*keys)) if keys else F.array() for keys in groupings]
+    (summary,) = df.sample(fraction, seed=0).agg(F.to_json(F.struct(places, *hashes))).first()
+    places, *hashes = json.loads(summary).values()
     cuts = [places[len(places) * part // parts] for part in range(1, parts)] if places else []
-    hot = [key for key, count in Counter(hashes).items() if count * parts > len(hashes)]
-    return Profile(tasks, parts, tuple(cuts), tuple(sorted(hot)))
+    return [Profile(tasks, parts, tuple(cuts), _frequent(sampled, parts)) for sampled in hashes]
+
+
+def _frequent(hashes: Sequence[int], parts: int) -> tuple[int, ...]:
+    return tuple(sorted(key for key, n in Counter(hashes).items() if n * parts > len(hashes)))

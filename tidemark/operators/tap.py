@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -13,13 +16,17 @@ class Tap:
     """Aggregates that are gathered while an action, such as a write, runs on ``rows``."""
 
     def __init__(self, df: DataFrame, **aggregates: Column):
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         self._observation = Observation()
-        self._schema = df.agg(*named).schema
-        as_json = F.to_json(F.struct(*named), _JSON_OPTIONS).alias("figures")
+        as_json = F.to_json(F.struct(*self._named), _JSON_OPTIONS).alias("figures")
         self.rows = df.observe(self._observation, as_json)
 
+    def __getitem__(self, name: str) -> Any:
+        """One aggregate in its JSON form. Waits for the first action on ``rows`` to finish."""
+        return json.loads(self._observation.get["figures"]).get(name)
+
     def figures(self) -> DataFrame:
         """One row with the aggregates. Waits for the first action on ``rows`` to finish."""
-        row = F.from_json(F.lit(self._observation.get["figures"]), self._schema, _JSON_OPTIONS)
+        schema = self.rows.agg(*self._named).schema
+        row = F.from_json(F.lit(self._observation.get["figures"]), schema, _JSON_OPTIONS)
         return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(row)))

@@ -11,7 +11,7 @@ from tidemark.functions.forecast import sky_description, wind_speed
 from tidemark.functions.text import fill_template, match_prefix, number_to_text
 from tidemark.operators.asof import asof_join
 from tidemark.operators.joins import lookup_join
-from tidemark.operators.time_windows import time_span
+from tidemark.operators.search import key_filter
 
 WEATHER_ROUTES = ("forecast", "wind")
 
@@ -75,39 +75,51 @@ def current_snapshot(asked: DataFrame, snapshots: DataFrame, keys: Sequence[str]
     )
 
 
-def snapshots_in_force(forecasts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The stretch of the forecast history that can be current at any of the requests' times.
+def snapshots_in_force(forecasts: DataFrame, asked: DataFrame) -> DataFrame:
+    """The snapshots issued during the requests' times, and the one before for each city asked.
 
-    It is a plain range of ``issued_at``, so a micro-batch does not read the slots of old files.
+    Both are conditions on ``issued_at``, so a micro-batch does not read the slots of old files.
     """
-    issued = F.col("issued_at")
-    first, last = time_span(requests, "ts")
-    at_first = forecasts.where(issued <= first).groupBy("city").agg(F.max(issued).alias("since"))
-    oldest, _ = time_span(at_first, "since")
-    return forecasts.where(issued.between(F.coalesce(oldest, first), last))
+    issued, times = F.col("issued_at"), F.unix_micros("ts")
+    *span, cities = asked.agg(F.min(times), F.max(times), F.collect_set("city")).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+    relevant = forecasts.where(F.col("city").isin(cities))
+    carried = relevant.where(issued <= first).groupBy("city").agg(F.max(issued).alias("issued_at"))
+    return relevant.where(issued.between(first, last) | key_filter(carried, "issued_at"))
 
 
-def with_answers(asked: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Each request once, with the ``answer`` of the snapshot current at ``ts``, if it has one.
+def answer_versions(rules: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each snapshot's ``answer`` to each question that the rules allow about its city.
 
-    Each snapshot is first reduced to its answers to the questions that the rules allow, so that
-    the lists of slots stay out of the as-of join.
+    Requests are matched with these, so that the lists of slots stay out of the as-of join.
     """
     questions = rules.where(is_weather()).select(*QUESTION).distinct()
     slots, horizon = F.col("slots"), F.col("horizon")
     answer = F.when(F.col("route") == "forecast", sky_description(slots, horizon)).otherwise(
         number_to_text(wind_speed(slots, horizon))
     )
-    versions = lookup_join(forecasts, questions, ["city"]).select(
+    return lookup_join(forecasts, questions, ["city"]).select(
         *QUESTION, "issued_at", "snapshot_id", answer.alias("answer")
     )
+
+
+def with_answers(asked: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each request once, with the ``answer`` that was current at its ``ts``, if there is one."""
     return current_snapshot(asked, versions, QUESTION).drop("issued_at", "snapshot_id")
 
 
-def look_up_requests(requests: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Every request once, with its rule and, if there is one, its ``answer``."""
-    routed = route_exact(requests, rules).drop("content", "phrase")
-    return with_answers(routed, rules, forecasts).drop("ts")
+def look_up_requests(routed: DataFrame, rules: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every ``route_exact`` request once, with its ``answer`` if it has one.
+
+    Only weather requests go through the as-of join, and their templates only as a hash.
+    """
+    requests = routed.drop("content", "phrase")
+    template_no = F.xxhash64("reply_template").alias("template_no")
+    asked = requests.where(is_weather()).select("*", template_no).drop("reply_template")
+    templates = rules.select(template_no, "reply_template").distinct()
+    answered = lookup_join(with_answers(asked, versions), templates, ["template_no"], like=asked)
+    others = requests.where(~is_weather()).drop("ts").distinct()
+    return answered.drop("ts", "template_no").unionByName(others, allowMissingColumns=True)
 
 
 def render_replies(looked_up: DataFrame, compared: DataFrame) -> DataFrame:

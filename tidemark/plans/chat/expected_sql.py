@@ -103,6 +103,31 @@ ANSWERED_PER_MINUTE = f"""
     GROUP BY minute_no
 """
 
+COUNTER_TICKS = f"""
+    WITH arrivals AS (
+        SELECT DISTINCT seq, max({_MINUTE_NO}) OVER (ORDER BY seq) AS arrival FROM chat_requests
+    ), ticks AS (
+        SELECT unnest(generate_series(min(arrival), max(arrival) + 5)) AS tick FROM arrivals
+    )
+    SELECT to_timestamp(tick * 60) AS tick_at,
+           count(answer) FILTER (route = 'forecast') AS forecast,
+           count(answer) FILTER (route = 'wind') AS wind,
+           printf('{{"forecast":%d,"wind":%d}}', forecast, wind) AS counters_json
+    FROM ticks LEFT JOIN (arrivals JOIN ({_ANSWERS}) USING (seq)) ON tick = arrival + 1
+    GROUP BY tick
+"""
+
+DELIVERY_VERDICTS = """
+    SELECT *, CASE WHEN first_delivery_no < delivery_no THEN 'copy'
+                   WHEN seq < highest_seq THEN 'straggler' ELSE 'new' END AS verdict
+    FROM (
+        SELECT delivery_no, seq, min(delivery_no) OVER (PARTITION BY seq) AS first_delivery_no,
+               max(seq) OVER earlier AS highest_seq
+        FROM chat_inbox
+        WINDOW earlier AS (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )
+"""
+
 _LOOSENED = (
     "'ABCDEFGHIJKLMNOPQRSTUVWXYZ ?' || chr(9) || chr(10) || chr(13), 'abcdefghijklmnopqrstuvwxyz'"
 )

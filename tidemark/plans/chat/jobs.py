@@ -1,36 +1,35 @@
-"""Jobs that take in, answer and count a stream of chat requests."""
+"""Jobs that take in and answer a stream of chat requests."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.forecast import sky_description
-from tidemark.functions.text import json_line
-from tidemark.functions.time import MINUTE, floor_time, interval_text, period_no, period_start
+from tidemark.operators.joins import lookup_join, narrow_to
+from tidemark.operators.ordering import Max
 from tidemark.operators.tap import Tap
-from tidemark.operators.time_windows import category_counts, fill_idle_periods, time_span
 from tidemark.plans.chat.answers import (
     QUESTION,
-    WEATHER_ROUTES,
+    answer_versions,
     look_up_requests,
     render_replies,
     route_exact,
     snapshots_in_force,
-    weather_requests,
-    with_answers,
 )
 from tidemark.sources.json_lines import parse_lines
 from tidemark.sources.tables import SCHEMAS, write_table
-from tidemark.storage import SharedPath, materialize
-from tidemark.streaming.job import Lookup, OrderedJob, StreamJob, current
-from tidemark.streaming.state import LastValues, SeenIds
-from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable, SnapshotTable
+from tidemark.storage import SharedPath, cached, materialize
+from tidemark.streaming.job import Lookup, StreamJob, current
+from tidemark.streaming.ordered import OrderedJob
+from tidemark.streaming.state import LastValues, RunningTotals, SeenIds
+from tidemark.streaming.tables import AppendTable, KeyedTable, SnapshotTable
+
+logger = logging.getLogger(__name__)
 
 MESSAGE_SCHEMA = "seq bigint, ts timestamp, payload struct<chat_id: bigint, content: string>"
-_MINUTE_COUNTS = "minute_start timestamp, forecast bigint, wind bigint"
 
 
 def tap_requests(requests: DataFrame, folder: str | SharedPath) -> DataFrame:
@@ -67,12 +66,59 @@ class RequestIngest(StreamJob):
         return flat.withColumn("line", F.when(is_malformed, F.col("line")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(batch)
+        parsed = cached(batch)
         self.quarantine.append(parsed.dropna(subset="line"), batch_id)
         sound = parsed.where(F.col("line").isNull()).drop("line")
         self.requests.append(self._seen.first_deliveries(sound, batch_id), batch_id)
 
 
+class DeliveryScreen(OrderedJob):
+    """Guards the jobs that need ``seq`` order, by sorting a gateway's deliveries into three kinds.
+
+    A ``copy`` repeats an earlier delivery's ``seq``, however long ago. A ``straggler`` was never
+    seen, but comes after a higher ``seq``. The rest are ``new``, and go to ``messages``.
+    """
+
+    order = "delivery_no"
+
+    def __init__(self, spark: SparkSession, folder: str | SharedPath):
+        super().__init__(spark, folder)
+        first = "seq bigint, first_delivery_no bigint"
+        self.verdicts = AppendTable(
+            self.folder / "verdicts",
+            f"delivery_no bigint, {first}, highest_seq bigint, verdict string",
+        )
+        self.messages = AppendTable(self.folder / "messages", SCHEMAS["chat_inbox"])
+        self.stragglers = AppendTable(self.folder / "stragglers", SCHEMAS["chat_inbox"])
+        self._highest = RunningTotals(self.folder / "highest", [self.order], [])
+        self._firsts = KeyedTable(self.folder / "firsts", first, ["seq"], feed_batches=0)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        highest = Max(F.col("seq"), before=True)
+        ranked = cached(self._highest.advance(batch, batch_id, highest_seq=highest))
+        is_new = F.coalesce(F.col("seq") > F.col("highest_seq"), F.lit(True))
+        own = ranked.withColumn("first_delivery_no", F.col("delivery_no"))
+        behind = cached(self._with_first_delivery(ranked.where(~is_new), own, batch_id))
+
+        is_copy = F.col("first_delivery_no") < F.col("delivery_no")
+        verdict = F.when(is_new, "new").when(is_copy, "copy").otherwise("straggler")
+        judged = own.where(is_new).unionByName(behind).withColumn("verdict", verdict)
+        self.verdicts.append(judged, batch_id)
+        self._firsts.upsert(judged.where(~is_copy), batch_id)
+        self.messages.append(ranked.where(is_new), batch_id)
+        stragglers = Tap(behind.where(~is_copy), count=F.count("*"))
+        self.stragglers.append(stragglers.rows, batch_id)
+        logger.info("batch %d has %d stragglers", batch_id, stragglers["count"])
+
+    def _with_first_delivery(self, behind: DataFrame, own: DataFrame, batch_id: int) -> DataFrame:
+        """Only the few deliveries that are not new are looked up, in this batch and before it."""
+        seen = narrow_to(own.select(*self._firsts.columns), behind, ["seq"])
+        if (earlier := self._firsts.lookup(behind.select("seq").distinct(), batch_id)) is not None:
+            seen = seen.unionByName(earlier)
+        firsts = seen.groupBy("seq").agg(F.min("first_delivery_no").alias("first_delivery_no"))
+        return lookup_join(behind, materialize(firsts), ["seq"])
+
+
 class WeatherReplies(OrderedJob):
     """Writes exactly one reply per request to an outbox, saying whether the answer has changed."""
 
@@ -94,94 +140,15 @@ class WeatherReplies(OrderedJob):
         self._last_answers = LastValues(self.folder / "last_answers", ["seq"], QUESTION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        forecasts = snapshots_in_force(current(self.forecasts), batch)
-        self._looked_up.replace(look_up_requests(batch, current(self.rules), forecasts), batch_id)
-        requests = self._looked_up.read()
+        rules = current(self.rules)
+        routed = cached(route_exact(batch, rules).drop("content", "phrase"))
+        versions = answer_versions(rules, snapshots_in_force(current(self.forecasts), routed))
+        looked_up = look_up_requests(routed, rules, cached(versions))
+        requests = cached(self._looked_up.replace(looked_up, batch_id))
         compared = self._last_answers.detect_change(requests, batch_id, "answer")
         self.outbox.append(render_replies(requests, compared), batch_id)
 
 
-class RequestCounter(StreamJob):
-    """Counts answered requests per minute, late ones included, and keeps a counter file current.
-
-    The file holds the counters of the last finished minute, the one before the newest request's.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str | SharedPath, rules: Lookup, forecasts: Lookup
-    ):
-        super().__init__(spark, folder)
-        self.rules, self.forecasts = rules, forecasts
-        self.counter_file = self.folder / "counters.json"
-        self._counts = KeyedTable(self.folder / "minutes", _MINUTE_COUNTS, ["minute_start"])
-        self._seen = SeenIds(self.folder / "seen")
-        self._newest_minute = Bookmark(self.folder / "newest_minute")
-        if not self.counter_file.exists():
-            self._write_counters(self._counts.read(before=0))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rules = current(self.rules)
-        routed = route_exact(batch, rules).select("seq", "ts", *QUESTION)
-        fresh = self._seen.first_deliveries(routed, batch_id)
-        amounts = (
-            with_answers(fresh, rules, snapshots_in_force(current(self.forecasts), fresh))
-            .withColumn("route", F.when(F.col("answer").isNotNull(), F.col("route")))
-            .groupBy(floor_time(F.col("ts"), MINUTE).alias("minute_start"))
-            .agg(*category_counts("route", WEATHER_ROUTES))
-        )
-        first, last = time_span(fresh, "ts")
-        touched = F.col("minute_start").between(floor_time(first, MINUTE), last)
-        self._counts.add(amounts, batch_id, touched)
-
-        reached = F.lit(self._newest_minute.before(batch_id))
-        (newest,) = fresh.agg(F.greatest(period_no(F.max("ts"), MINUTE), reached)).first()
-        self._newest_minute.save(newest, batch_id)
-        if newest is not None:
-            finished = period_start(F.lit(newest - 1).cast("bigint"), MINUTE)
-            self._write_counters(self._counts.read().where(F.col("minute_start") == finished))
-
-    def minutes(self) -> DataFrame:
-        """The counters of every minute so far, idle ones included."""
-        every_minute = fill_idle_periods(self._counts.read(), "minute_start", MINUTE)
-        return every_minute.withColumn("counters_json", json_line(*WEATHER_ROUTES))
-
-    def _write_counters(self, minute: DataFrame) -> None:
-        """Write a minute's row to the file, or zeros if it has none."""
-        counters = minute.agg(*(F.sum(route).alias(route) for route in WEATHER_ROUTES)).fillna(0)
-        (line,) = counters.select(json_line(*WEATHER_ROUTES)).first()
-        self.counter_file.write_text(f"{line}\n")
-
-
-class ClosedMinuteCounts(StreamJob):
-    """Appends each minute's weather requests once, after waiting ``late_limit`` for stragglers."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | SharedPath,
-        rules: DataFrame,
-        late_limit: timedelta = timedelta(minutes=5),
-    ):
-        super().__init__(spark, folder)
-        self.rules, self.late_limit = rules, late_limit
-        self.minutes = AppendTable(self.folder / "minutes", _MINUTE_COUNTS)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Copies are merged by a first aggregate, which unlike a dedup starts on the map side."""
-        return (
-            weather_requests(stream, self.rules)
-            .withWatermark("ts", interval_text(self.late_limit))
-            .groupBy(F.window("ts", interval_text(MINUTE)), "seq", "route")
-            .count()
-            .groupBy("window")
-            .agg(*category_counts("route", WEATHER_ROUTES))
-            .withColumn("minute_start", F.col("window.start"))
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.minutes.append(batch, batch_id)
-
-
 class SkyWatch(OrderedJob):
     """Tells for each incoming snapshot whether its city's sky for tomorrow has changed."""
 
@@ -201,5 +168,5 @@ class SkyWatch(OrderedJob):
         return stream.select("snapshot_id", "city", description.alias("description"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        compared = self._last_skies.detect_change(materialize(batch), batch_id, "description")
+        compared = self._last_skies.detect_change(batch, batch_id, "description")
         self.changes.append(compared, batch_id)

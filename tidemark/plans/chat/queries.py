@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.chat import answers, jobs, reports, suggestions
+from tidemark.plans.chat import answers, counters, jobs, reports, suggestions
 from tidemark.sources.replay import replay_in_order
 from tidemark.sources.tables import read_table, read_tables, stream_table
 from tidemark.storage import scratch_folder
 
 _REQUESTS, _RULES, _FORECASTS = "chat_requests", "chat_rules", "forecasts"
+_INBOX = "chat_inbox"
 
 
 def route_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,16 @@ def suggest_phrase_for_fallback(spark: SparkSession, data_dir: str) -> DataFrame
     return suggestions.suggest_phrases(*read_tables(spark, data_dir, _REQUESTS, _RULES))
 
 
+def suggest_phrase_for_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the gateway's inbox, whose users also ask in their own words."""
+    return suggestions.suggest_phrases(*read_tables(spark, data_dir, _INBOX, _RULES))
+
+
+def suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often suggestions foresee what held-out chats asked next, against spelling alone."""
+    return suggestions.held_out_accuracy(*read_tables(spark, data_dir, _INBOX, _RULES))
+
+
 def wind_revision_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's two-day wind forecast relates to the forecast a day later."""
     return reports.wind_revision_model(read_table(spark, data_dir, _FORECASTS))
@@ -87,15 +100,31 @@ def weather_reply_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters of every minute, once the counter has caught up with the requests."""
     rules, forecasts = read_tables(spark, data_dir, _RULES, _FORECASTS)
-    job = jobs.RequestCounter(spark, scratch_folder(spark, "request-counter"), rules, forecasts)
+    job = counters.RequestCounter(spark, scratch_folder(spark, "request-counter"), rules, forecasts)
     job.run(stream_table(spark, data_dir, _REQUESTS))
     return job.minutes()
 
 
+def counter_heartbeat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters at every tick of a replay of the requests, and of five silent minutes after."""
+    requests, *tables = read_tables(spark, data_dir, _REQUESTS, _RULES, _FORECASTS)
+    job = counters.CounterHeartbeat(spark, scratch_folder(spark, "heartbeat"), *tables, clock=None)
+    replay_in_order(requests, "seq", job.run)
+    job.let_pass(timedelta(minutes=5))
+    return job.ticks.read()
+
+
+def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of a replay of the inbox, judged to be new, a copy or a straggler."""
+    job = jobs.DeliveryScreen(spark, scratch_folder(spark, "delivery-screen"))
+    replay_in_order(read_table(spark, data_dir, _INBOX), job.order, job.run)
+    return job.verdicts.read()
+
+
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that have closed by the end of a replay of the requests."""
     requests, rules = read_tables(spark, data_dir, _REQUESTS, _RULES)
-    job = jobs.ClosedMinuteCounts(spark, scratch_folder(spark, "closed-minutes"), rules)
+    job = counters.ClosedMinuteCounts(spark, scratch_folder(spark, "closed-minutes"), rules)
     replay_in_order(requests.drop("chat_id"), "seq", job.run)
     return job.minutes.read()
 

@@ -18,6 +18,7 @@ from tidemark.operators.time_windows import category_counts, fill_idle_periods
 from tidemark.plans.chat.answers import (
     QUESTION,
     WEATHER_ROUTES,
+    answer_versions,
     current_snapshot,
     look_up_requests,
     render_replies,
@@ -57,7 +58,7 @@ def _answer_history(
     requests: DataFrame, rules: DataFrame, forecasts: DataFrame
 ) -> tuple[DataFrame, Ordering]:
     asked = weather_requests(requests, rules)
-    answers = materialize(with_answers(asked, rules, forecasts).drop("ts"))
+    answers = materialize(with_answers(asked, answer_versions(rules, forecasts)).drop("ts"))
     return answers, Ordering.of(answers, ["seq"], QUESTION)
 
 
@@ -86,7 +87,8 @@ def answer_change_rate(requests: DataFrame, rules: DataFrame, forecasts: DataFra
 
 def reply_history(requests: DataFrame, rules: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The reply to every stored request, as the live job would have written it."""
-    looked_up = materialize(look_up_requests(requests, rules, forecasts))
+    routed, versions = route_exact(requests, rules), answer_versions(rules, forecasts)
+    looked_up = materialize(look_up_requests(routed, rules, versions))
     compared = series.detect_change(looked_up, "answer", Ordering.of(looked_up, ["seq"], QUESTION))
     return render_replies(looked_up, compared)
 

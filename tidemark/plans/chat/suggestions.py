@@ -1,22 +1,30 @@
 """Learning what an unrecognized message meant from what its chat asked next.
 
-A user who gets the fallback reply often tries again until the bot understands. So the next known
-phrase in the same chat is a vote for what was meant. Busy chats also go on to unrelated questions,
-so each chat votes once for a pair, and a vote weighs more the closer the two texts are. A rare
-text has few votes, so a phrase that is spelled almost like it is a candidate even without any.
+A user who gets the fallback reply often tries again until the bot understands. So a known phrase
+that soon follows in the same chat is a vote for what was meant; a chat votes once for each pair.
+
+A slip is matched by its spelling, and votes decide between phrases that are equally close. For a
+question in the user's own words, the votes train a naive Bayes model over words and word pairs.
+That learns shorthand and nicknames, and so also serves texts that nobody has sent before.
 """
 
 from __future__ import annotations
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import loose_form
+from tidemark.functions.time import micros, micros_between
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.ordering import Last, Ordering, running
-from tidemark.operators.ranking import first_n
 from tidemark.plans.chat.answers import route_exact
-from tidemark.storage import materialize
+from tidemark.storage import materialize, tidies_up
+
+# A phrase that comes later than this after a message is taken for a new question.
+PATIENCE = timedelta(minutes=2)
 
 # Each edit between a message and a phrase divides the weight of their votes by this much.
 EDIT_PENALTY = 8.0
@@ -25,82 +33,143 @@ EDIT_PENALTY = 8.0
 SLIP_EDITS = 1.5
 SLIP_EDITS_PER_CHARACTER = 0.15
 
+# Every term starts with this many votes, shared out as all votes are.
+PRIOR_VOTES = 10
 
-def _slip_edits(length: Column) -> Column:
-    return length * SLIP_EDITS_PER_CHARACTER + SLIP_EDITS
-
-
-def _edits() -> Column:
-    return F.levenshtein("loose", loose_form(F.col("phrase")))
+# A term counts only if its votes depart from those shares by this many standard deviations.
+MIN_SURPRISE = 5
 
 
 def next_phrases(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """The unrecognized messages, each with the ``phrase`` that its chat got right next, if any."""
+    """The unrecognized messages, each with the ``phrase`` that its chat soon got right, if any."""
+    is_known = F.col("phrase").isNotNull()
     routed = route_exact(requests.dropna(subset="content"), rules).select(
         "chat_id",
+        "ts",
         F.bitwise_not("seq").alias("newest_first"),
-        F.when(F.col("phrase").isNull(), F.col("content")).alias("content"),
-        "phrase",
+        F.when(~is_known, F.col("content")).alias("content"),
+        F.when(is_known, F.struct("phrase", "ts")).alias("next"),
     )
     backwards = Ordering.of(routed, ["newest_first"], ["chat_id"], has_copies=True)
-    followed = running(routed, backwards, phrase=Last(F.col("phrase")))
-    return followed.dropna(subset="content").select("chat_id", "content", "phrase")
+    followed = running(routed, backwards, next=Last(F.col("next"))).dropna(subset="content")
+    is_soon = micros_between(F.col("ts"), F.col("next.ts")) <= micros(PATIENCE)
+    phrase = F.when(is_soon, F.col("next.phrase")).alias("phrase")
+    return followed.select("chat_id", "content", phrase)
 
 
-def close_spellings(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``loose`` text with every ``phrase`` that it is a slip away from.
+def by_spelling(texts: DataFrame, votes: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each ``content`` that is a slip of one ``phrase``, that phrase and its ``confidence``.
 
-    A difference in length takes as many edits, so a phrase is offered only to lengths in reach.
+    Case, spacing and question marks cost no edit. A difference in length takes as many edits, so a
+    phrase is compared only with the lengths in reach.
     """
-    own, length = F.length(loose_form(F.col("phrase"))), F.col("length")
-    longest = F.floor((own + SLIP_EDITS) / (1 - SLIP_EDITS_PER_CHARACTER)).cast("int")
+    loose, length = loose_form(F.col("content")), F.col("length")
+    target, limit = loose_form(F.col("phrase")), length * SLIP_EDITS_PER_CHARACTER + SLIP_EDITS
+    longest = F.floor((F.length(target) + SLIP_EDITS) / (1 - SLIP_EDITS_PER_CHARACTER)).cast("int")
     offers = rules.select("phrase", F.explode(F.sequence(F.lit(0), longest)).alias("length"))
-    in_reach = offers.where(own - length <= _slip_edits(length))
-    pairs = lookup_join(texts.withColumn("length", F.length("loose")), in_reach, ["length"])
-    return pairs.where(_edits() <= _slip_edits(length)).select("loose", "phrase")
+    in_reach = offers.where(F.length(target) - length <= limit)
+    close = (
+        lookup_join(texts.select("content", F.length(loose).alias("length")), in_reach, ["length"])
+        .withColumn("edits", F.call_function("levenshtein", loose, target, limit.cast("int")))
+        .where("edits >= 0")
+        .join(votes, ["content", "phrase"], "left")
+    )
+    # A score of 0 stands for a phrase without votes that is just too far away for a slip.
+    score = F.log1p(F.zeroifnull("votes")) + (limit - F.col("edits")) * math.log(EDIT_PENALTY)
+    return _clear_winners(close.withColumn("score", score), rival=0.0)
+
+
+def by_wording(texts: DataFrame, votes: DataFrame) -> DataFrame:
+    """For each ``content`` whose words point to one ``phrase``, that phrase and its confidence."""
+    total, phrases = votes.agg(F.sum("votes"), F.count_distinct("phrase")).first()
+    shares = votes.groupBy("phrase").agg((F.sum("votes") / F.lit(total)).alias("share"))
+    counts = votes.select("*", _terms()).groupBy("term", "phrase").agg(F.sum("votes").alias("n"))
+
+    # A term has at most one row per rule, which bounds these windows. Its surprise is a G-test.
+    n, share, same_term = F.col("n"), F.col("share"), Window.partitionBy("term")
+    surprise = F.sum(2 * n * F.log(n / F.col("expected"))).over(same_term)
+    weights = (
+        lookup_join(counts, shares, ["phrase"], like=votes)
+        .withColumn("expected", F.sum(n).over(same_term) * share)
+        .withColumn("surprise", surprise)
+        .where(F.col("surprise") > phrases + MIN_SURPRISE * math.sqrt(2 * phrases))
+        .select("term", "phrase", "share", F.log1p(n / (PRIOR_VOTES * share)).alias("weight"))
+    )
+    scored = (
+        lookup_join(texts.select("content", _terms()), materialize(weights), ["term"])
+        .groupBy("content", "phrase")
+        .agg((F.log(F.max("share")) + F.sum("weight")).alias("score"))
+    )
+    return _clear_winners(scored)
 
 
-def best_candidates(candidates: DataFrame) -> DataFrame:
-    """For each ``loose`` text, the phrase whose ``votes`` weigh most.
+def _terms() -> Column:
+    """A row for each distinct word and pair of words of the ``content``."""
+    words = F.regexp_extract_all(F.lower("content"), F.lit(r"[^\s?!.,:;]+"), 0)
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.explode(F.array_union(words, F.array_compact(pairs))).alias("term")
 
-    That no phrase was meant competes as one with average votes, just too far away for a slip.
-    """
-    # A text has at most one candidate per rule, which bounds these windows.
-    rivals = Window.partitionBy("loose")
-    limit = _slip_edits(F.length("loose"))
-    fewest = F.least(F.min("edits").over(rivals), limit)
-
-    def weigh(votes: Column, edits: Column) -> Column:
-        return (votes + 1) * F.pow(F.lit(EDIT_PENALTY), fewest - edits)
-
-    weights = {
-        "weight": weigh(F.col("votes"), F.col("edits")),
-        "unrelated": weigh(F.avg("votes").over(rivals), limit),
-    }
-    all_weight = F.sum("weight").over(rivals) + F.col("unrelated")
+
+def _clear_winners(scored: DataFrame, rival: float = -math.inf) -> DataFrame:
+    """The phrases with over half of their text's weight. A ``score`` is a weight's logarithm."""
+    same_text, score, best = Window.partitionBy("content"), F.col("score"), F.col("best")
+    all_weight = F.sum(F.exp(score - best)).over(same_text) + F.exp(rival - best)
     return (
-        candidates.withColumn("edits", _edits())
-        .withColumns(weights)
-        .withColumn("confidence", F.col("weight") / all_weight)
-        .transform(first_n, [F.desc("weight"), "phrase"], ["loose"], 1, "place")
-        .select("loose", F.col("phrase").alias("suggested_phrase"), "votes", "edits", "confidence")
+        scored.withColumn("best", F.max(score).over(same_text))
+        .select("content", "phrase", (F.exp(score - best) / all_weight).alias("confidence"))
+        .where("confidence > 0.5")
     )
 
 
+def _votes(followed: DataFrame) -> DataFrame:
+    pairs = followed.dropna(subset="phrase").groupBy("content", "phrase")
+    return materialize(pairs.agg(F.count_distinct("chat_id").alias("votes")))
+
+
+def _suggestions(texts: DataFrame, votes: DataFrame, rules: DataFrame) -> DataFrame:
+    """At most one row per text. Spelling goes before wording."""
+    spelled = by_spelling(texts, votes, rules).withColumn("basis", F.lit("spelling"))
+    worded = by_wording(texts, votes).withColumn("basis", F.lit("wording"))
+    first = F.min(F.struct("basis", F.col("phrase").alias("suggested_phrase"), "confidence"))
+    chosen = spelled.unionByName(worded).groupBy("content").agg(first.alias("first"))
+    return chosen.select("content", "first.suggested_phrase", "first.confidence", "first.basis")
+
+
+@tidies_up
 def suggest_phrases(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """The likeliest phrase for each unrecognized text that has a vote or is spelled like one.
+    """Every unrecognized text, with its number of ``requests`` and a ``suggested_phrase``.
 
-    Texts that differ only in case, spacing and question marks pool their votes, and such
-    differences are not counted in ``edits``. ``confidence`` is the phrase's share of all weight. It
-    is near 0 for free text, so offer a suggestion only where it is above one half.
+    The phrase, its ``confidence`` and its ``basis`` (spelling or wording) are null unless the
+    phrase is likelier than all others together. Free text and incomplete questions so get none.
     """
-    followed = next_phrases(requests, rules).withColumn("loose", loose_form(F.col("content")))
-    followed = materialize(followed)
-    candidates = (
-        close_spellings(followed.select("loose").distinct(), rules)
-        .unionByName(followed.dropna(subset="phrase"), allowMissingColumns=True)
-        .groupBy("loose", "phrase")
-        .agg(F.count_distinct("chat_id").alias("votes"))
+    followed = materialize(next_phrases(requests, rules))
+    texts = materialize(followed.groupBy("content").agg(F.count("*").alias("requests")))
+    return texts.join(_suggestions(texts, _votes(followed), rules), "content", "left")
+
+
+@tidies_up
+def held_out_accuracy(requests: DataFrame, rules: DataFrame, folds: int = 5) -> DataFrame:
+    """How well the other chats foresee the votes of one chat in ``folds``: a row per ``method``.
+
+    ``accuracy`` is the share of all ``examples`` for which the next phrase was suggested. Chats
+    that went on to another question keep it below one. Without examples there are no rows.
+    """
+    followed = materialize(next_phrases(requests, rules))
+    is_held_out = F.pmod(F.xxhash64("chat_id"), F.lit(folds)) == 0
+    training, examples = _votes(followed.where(~is_held_out)), _votes(followed.where(is_held_out))
+    texts = examples.select("content").distinct()
+    spelled = by_spelling(texts, training.limit(0), rules).selectExpr("content", "phrase spelled")
+    offers = "stack(2, 'spelling', spelled, 'learned', suggested_phrase) as (method, offer)"
+    return (
+        examples.join(spelled, "content", "left")
+        .join(_suggestions(texts, training, rules), "content", "left")
+        .selectExpr("*", offers)
+        .groupBy("method")
+        .agg(
+            F.sum("votes").alias("examples"),
+            F.expr("sum(if(offer is null, 0, votes))").alias("offered"),
+            F.expr("sum(if(offer = phrase, votes, 0))").alias("correct"),
+        )
+        .withColumn("accuracy", F.col("correct") / F.col("examples"))
     )
-    texts = followed.groupBy("loose", "content").agg(F.count("*").alias("requests"))
-    return lookup_join(texts, best_candidates(candidates), ["loose"], like=followed).drop("loose")

@@ -19,6 +19,7 @@ from tidemark.operators.buckets import (
 )
 from tidemark.operators.ordering import Last, Ordering, Sum, running
 from tidemark.operators.search import array_literal, collect_if_few, with_position
+from tidemark.operators.skew import Profile, profile
 from tidemark.storage import materialize
 
 STICKY = "sticky"
@@ -90,20 +91,25 @@ def readings_under(tagged: DataFrame, policy: str) -> DataFrame:
 
 
 def deal(
-    tagged: DataFrame, buckets: int = BUCKETS, placed: DataFrame | None = None, turns: int = 0
+    tagged: DataFrame,
+    spread: Profile,
+    buckets: int = BUCKETS,
+    placed: DataFrame | None = None,
+    turns: int = 0,
 ) -> DataFrame:
     """The readings among the ``tag_policy`` rows, each with its ``bucket``.
 
-    To continue a stream, pass the buckets of the sticky sensors as ``placed`` and the number of
-    earlier round-robin readings as ``turns``.
+    ``spread`` is that of the messages along their order, and serves both policies. To continue a
+    stream, pass the buckets of the sticky sensors as ``placed`` and the number of earlier
+    round-robin readings as ``turns``.
     """
     sticky, rotating = readings_under(tagged, STICKY), readings_under(tagged, ROUND_ROBIN)
     if placed is None:
-        placed = sticky_buckets(sticky, "sensor_id", "seq", buckets)
-    in_turn = assign_round_robin(rotating, Ordering.of(rotating, ["seq"]), buckets, turns)
+        placed = sticky_buckets(sticky, "sensor_id", "seq", buckets, spread=spread)
+    in_turn = assign_round_robin(rotating, Ordering(("seq",), (), spread), buckets, turns)
     return in_turn.unionByName(with_sticky_bucket(sticky, placed, "sensor_id"))
 
 
 def assign_by_policy(messages: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Every reading of a stored history, with its ``policy`` and ``bucket``."""
-    return deal(tag_policy(messages), buckets).drop("period_no")
+    return deal(tag_policy(messages), profile(messages, order=["seq"]), buckets).drop("period_no")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import format_quotient
 from tidemark.operators.buckets import BUCKETS, rebalance, sticky_buckets
 from tidemark.operators.series import mean_measures, with_mean
+from tidemark.operators.skew import Profile, profile
 from tidemark.plans.dispatch.assignment import (
     ROUND_ROBIN,
     STICKY,
@@ -20,8 +21,8 @@ from tidemark.plans.dispatch.assignment import (
     verdict,
 )
 from tidemark.sources.tables import write_split
-from tidemark.storage import SharedPath, materialize
-from tidemark.streaming.job import OrderedJob
+from tidemark.storage import SharedPath, cached, materialize
+from tidemark.streaming.ordered import OrderedJob
 from tidemark.streaming.state import RunningTotals
 from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable, SnapshotTable
 
@@ -50,30 +51,28 @@ class Dispatcher:
         self.sensors = KeyedTable(folder / "sensors", SENSOR_BUCKETS_SCHEMA, ["sensor_id"])
         self._state = Bookmark(folder / "state", {"policy": STICKY, "turns": 0, "sensors": 0})
 
-    def assign(self, messages: DataFrame, batch_id: int) -> DataFrame:
+    def assign(self, messages: DataFrame, batch_id: int, spread: Profile) -> DataFrame:
         """The batch's readings, each with its ``policy`` and ``bucket``."""
         state = self._state.before(batch_id)
-        tagged = materialize(tag_policy(messages, state["policy"]).drop("period_no"))
-        placed = self._place_sensors(readings_under(tagged, STICKY), batch_id, state["sensors"])
-
+        tagged = cached(tag_policy(messages, state["policy"]).drop("period_no"))
         last_policy, turns = tagged.agg(
             F.max_by("policy", "seq"), F.count_if(is_reading() & (F.col("policy") == ROUND_ROBIN))
         ).first()
+
+        sticky, dealt = readings_under(tagged, STICKY), state["sensors"]
+        known = self.sensors.lookup(sticky.select("sensor_id").distinct(), batch_id)
+        known = None if known is None else materialize(known)
+        arrivals = sticky_buckets(sticky, "sensor_id", "seq", self.buckets, known, dealt, spread)
+        new = self.sensors.upsert(arrivals, batch_id)
+
         reached = {
             "policy": last_policy or state["policy"],
             "turns": state["turns"] + turns,
-            "sensors": state["sensors"] + self.sensors.changed(batch_id).count(),
+            "sensors": dealt + new.count(),
         }
         self._state.save(reached, batch_id)
-        return deal(tagged, self.buckets, placed, state["turns"])
-
-    def _place_sensors(self, sticky: DataFrame, batch_id: int, dealt: int) -> DataFrame:
-        """Register the new sensors, and return the buckets of all that these readings name."""
-        known = self.sensors.lookup(sticky.select("sensor_id").distinct(), batch_id)
-        new = sticky_buckets(sticky, "sensor_id", "seq", self.buckets, known, dealt)
-        self.sensors.upsert(new, batch_id)
-        registered = self.sensors.changed(batch_id)
-        return registered if known is None else registered.unionByName(known)
+        placed = new if known is None else new.unionByName(known)
+        return deal(tagged, spread, self.buckets, placed, state["turns"])
 
 
 class BucketRouter(OrderedJob):
@@ -85,7 +84,8 @@ class BucketRouter(OrderedJob):
         self.routed = AppendTable(self.folder / "routed", _ASSIGNED, split_by="bucket")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.routed.append(self.dispatcher.assign(batch, batch_id), batch_id)
+        assigned = self.dispatcher.assign(batch, batch_id, profile(batch, order=["seq"]))
+        self.routed.append(assigned, batch_id)
 
 
 class SensorDispatch(OrderedJob):
@@ -98,14 +98,17 @@ class SensorDispatch(OrderedJob):
             self.folder / "means", f"{_ASSIGNED}, bucket_mean double, mean_text string"
         )
         self.quarantine = AppendTable(self.folder / "quarantine", f"{_ASSIGNED}, verdict string")
-        self._totals = RunningTotals(self.folder / "totals", ["seq"], ["bucket"])
+        self._totals = RunningTotals(
+            self.folder / "totals", ["seq"], ["bucket"], has_few_groups=True
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        assigned = materialize(self.dispatcher.assign(batch, batch_id))
+        spread = profile(batch, order=["seq"])
+        assigned = cached(self.dispatcher.assign(batch, batch_id, spread))
         rejected = assigned.where(~is_valid()).withColumn("verdict", verdict())
         self.quarantine.append(rejected, batch_id)
         totals = self._totals.advance(
-            assigned.where(is_valid()), batch_id, **mean_measures(F.col("temperature"))
+            assigned.where(is_valid()), batch_id, spread, **mean_measures(F.col("temperature"))
         )
         text = format_quotient(F.col("total"), F.col("count"))
         self.means.append(with_mean(totals, "bucket_mean").withColumn("mean_text", text), batch_id)

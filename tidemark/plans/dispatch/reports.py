@@ -9,6 +9,7 @@ from tidemark.operators import series
 from tidemark.operators.buckets import BUCKETS, per_bucket, sticky_buckets
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.ordering import Ordering
+from tidemark.operators.skew import profile
 from tidemark.plans.dispatch.assignment import (
     STICKY,
     assign_by_policy,
@@ -18,7 +19,7 @@ from tidemark.plans.dispatch.assignment import (
     readings_of,
     tag_policy,
 )
-from tidemark.storage import materialize
+from tidemark.storage import materialize, tidies_up
 
 
 def bucket_load(messages: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -50,12 +51,14 @@ def mean_by_bucket(messages: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     )
 
 
+@tidies_up
 def running_mean(messages: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """After each valid reading, the count and mean that its bucket has reached."""
-    assigned = assign_by_policy(messages, buckets)
+    spread = profile(messages, order=["seq"])
+    assigned = deal(tag_policy(messages), spread, buckets)
     valid = materialize(assigned.where(is_valid()).select("seq", "bucket", "temperature"))
-    means = series.running_mean(valid, "temperature", Ordering.of(valid, ["seq"], ["bucket"]))
-    return means.select(
+    by_bucket = Ordering(("seq",), ("bucket",), spread, has_few_groups=True)
+    return series.running_mean(valid, "temperature", by_bucket).select(
         "seq", "bucket", F.col("count").alias("bucket_count"), F.col("mean").alias("bucket_mean")
     )
 
@@ -70,7 +73,7 @@ def policy_period_balance(messages: DataFrame, buckets: int = BUCKETS) -> DataFr
     periods = tagged.where(is_control()).select("period_no", "policy").union(first_period)
     loads = {f"bucket_{n}": F.count_if(F.col("bucket") == n) for n in range(buckets)}
     return (
-        deal(tagged, buckets)
+        deal(tagged, profile(messages, order=["seq"]), buckets)
         .unionByName(periods, allowMissingColumns=True)
         .groupBy("period_no", "policy")
         .agg(*(count.alias(name) for name, count in loads.items()))

@@ -22,11 +22,13 @@ class Catalog(NamedTuple):
     videos: DataFrame
 
 
-def read_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """Read ``profs.csv``, ``courses.csv`` and ``videos.csv``, each a file or a folder of files."""
-    return Catalog(
-        *(read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name]) for name in Catalog._fields)
-    )
+def read_catalog(spark: SparkSession, folder: str, multiline: bool = False) -> Catalog:
+    """Read ``profs.csv``, ``courses.csv`` and ``videos.csv``, each a file or a folder of files.
+
+    Pass ``multiline`` if quoted names may hold line breaks.
+    """
+    paths = {name: f"{folder}/{name}.csv" for name in Catalog._fields}
+    return Catalog(*(read_csv(spark, paths[name], SCHEMAS[name], multiline) for name in paths))
 
 
 def store_catalog(catalog: Catalog, folder: str | SharedPath) -> DataFrame:

@@ -13,9 +13,9 @@ from tidemark.operators.joins import lookup_join, narrow_to
 from tidemark.operators.time_windows import TwoStep, sliding_windows, time_span
 from tidemark.plans.engagement import reports
 from tidemark.plans.engagement.catalog import Catalog
-from tidemark.storage import SharedPath, materialize
+from tidemark.storage import SharedPath, cached, materialize
 from tidemark.streaming.job import StreamJob, run_side_by_side
-from tidemark.streaming.tables import AppendTable, KeyedTable
+from tidemark.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 
 REPORT_ROWS_SHOWN = 20
 CHANGED_ROWS_SHOWN = 30
@@ -37,15 +37,15 @@ def _catalog_for(
     return played, narrow_to(courses, played, ["course_name"])
 
 
-def _show_changes(table: KeyedTable, batch_id: int) -> None:
-    table.changed(batch_id).show(CHANGED_ROWS_SHOWN, truncate=False)
+def _show_changes(changed: DataFrame) -> None:
+    changed.show(CHANGED_ROWS_SHOWN, truncate=False)
 
 
 class WatchTime(StreamJob):
     """Sliding watch time per course, counting every play however late it is.
 
     No window is ever final, so the totals live in the result table and not in Spark's state store.
-    A batch adds its own totals to the stored windows of the time range it touches.
+    A batch adds its own totals to the stored windows that it touches.
     """
 
     def __init__(
@@ -64,20 +64,15 @@ class WatchTime(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         videos = narrow_to(self.videos, batch, ["video_id"])
         amounts = reports.sliding_watch_time(batch, videos, self.size, self.slide)
-        first, last = time_span(batch, "ts")
-        touched = (F.col("window_end") > first) & (F.col("window_start") <= last)
-        self.totals.add(amounts, batch_id, touched)
-        _show_changes(self.totals, batch_id)
+        _show_changes(self.totals.add(amounts, batch_id))
 
 
 class RecentWatchTime(StreamJob):
     """Sliding views and watch time per course, giving up on plays later than ``late_limit``.
 
-    Spark's state holds ten-second panes, a sixth of the windows they fall in, and forgets those
-    behind the limit. After each batch the windows around the changed panes are summed again.
-
-    ``history`` is a table of earlier plays, from which hot videos are known when the catalog is
-    too large to broadcast.
+    Spark's state counts each video's plays in ten-second panes, a sixth of the windows they fall
+    in. After each batch the windows around the changed panes are summed again, from a copy of the
+    panes. Both the state and the copy forget the panes that no window can need any more.
     """
 
     output_mode = "update"
@@ -88,45 +83,47 @@ class RecentWatchTime(StreamJob):
         folder: str | SharedPath,
         videos: DataFrame,
         late_limit: timedelta = timedelta(minutes=10),
-        history: DataFrame | None = None,
     ):
-        super().__init__(spark, folder)
-        self.videos, self.late_limit, self.history = videos, late_limit, history
-        amounts = "views bigint, total_duration bigint"
-        self.totals = KeyedTable(
-            self.folder / "totals", f"{_WINDOW_KEY_SCHEMA}, {amounts}", _WINDOW_KEY
-        )
-        self._panes = KeyedTable(
-            self.folder / "panes",
-            f"start timestamp, course_name string, {amounts}, changed_in bigint",
-            ["start", "course_name"],
+        super().__init__(spark, folder, late_limit=late_limit)
+        self.videos, self.late_limit = videos, late_limit
+        schema = f"{_WINDOW_KEY_SCHEMA}, views bigint, total_duration bigint"
+        self.totals = KeyedTable(self.folder / "totals", schema, _WINDOW_KEY)
+        self.panes = SnapshotTable(
+            self.folder / "panes", "start timestamp, video_id bigint, plays bigint, is_new boolean"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        plays = stream.withWatermark("ts", interval_text(self.late_limit))
         return (
-            lookup_join(plays, reports.video_listings(self.videos), ["video_id"], like=self.history)
-            .groupBy(F.window("ts", interval_text(reports.SLIDE)), "course_name")
-            .agg(F.sum("listings").alias("views"), F.sum("duration").alias("total_duration"))
-            .withColumn("start", F.col("window.start"))
+            stream.withWatermark("ts", interval_text(self.late_limit))
+            .groupBy(F.window("ts", interval_text(reports.SLIDE)), "video_id")
+            .agg(F.count("*").alias("plays"))
+            .select("window.start", "video_id", "plays", F.lit(True).alias("is_new"))
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._panes.upsert(batch.withColumn("changed_in", F.lit(batch_id)), batch_id)
-        first, last = time_span(self._panes.changed(batch_id), "start")
-        is_near = F.col("start").between(first - reports.WINDOW, last + reports.WINDOW)
+        earlier = self.panes.read(before=batch_id).withColumn("is_new", F.lit(False))
+        panes = cached(
+            batch.unionByName(earlier)
+            .groupBy("start", "video_id")
+            .agg(F.max("plays").alias("plays"), F.bool_or("is_new").alias("is_new"))
+        )
+        # The next batch drops plays by the watermark of this one, which the earlier plays have set.
+        _, newest = time_span(earlier, "start")
+        is_over = F.col("start") < newest - (self.late_limit + reports.WINDOW)
+        self.panes.replace(panes.where(~is_over.eqNullSafe(True)), batch_id)
+
+        listings = reports.video_listings(narrow_to(self.videos, panes, ["video_id"]))
         windows = sliding_windows(
-            self._panes.read().where(is_near),
+            lookup_join(panes, listings, ["video_id"]),
             "start",
             ["course_name"],
             reports.WINDOW,
             reports.SLIDE,
-            views=TwoStep(F.sum("views")),
-            total_duration=TwoStep(F.sum("total_duration")),
-            changed_in=TwoStep(F.max("changed_in"), F.max),
+            views=TwoStep(F.sum(F.col("plays") * F.col("listings"))),
+            total_duration=TwoStep(F.sum(F.col("plays") * F.col("duration"))),
+            is_new=TwoStep(F.bool_or("is_new"), F.bool_or),
         )
-        self.totals.upsert(windows.where(F.col("changed_in") == batch_id), batch_id)
-        _show_changes(self.totals, batch_id)
+        _show_changes(self.totals.upsert(windows.where("is_new"), batch_id))
 
 
 class ViewPercentage(StreamJob):
@@ -155,8 +152,7 @@ class ViewPercentage(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         views = materialize(batch)
         changed = reports.view_percentages(views, *_catalog_for(views, self.videos, self.courses))
-        self.percentages.upsert(changed, batch_id)
-        _show_changes(self.percentages, batch_id)
+        _show_changes(self.percentages.upsert(changed, batch_id))
 
 
 class ViewCounts(StreamJob):
@@ -208,7 +204,9 @@ class CourseEngagement:
 
     def __init__(self, spark: SparkSession, folder: str | SharedPath, catalog: Catalog):
         self.catalog = catalog
-        self.hours = reports.hours_per_prof(catalog.profs, catalog.courses)
+        self.hours = SnapshotTable(
+            SharedPath(spark, folder) / "hours", "prof_name string, total_hours bigint"
+        )
         self.watch_time = WatchTime(spark, f"{folder}/watch", catalog.videos)
         self.views = ViewPercentage(spark, f"{folder}/views", catalog.videos, catalog.courses)
 
@@ -216,7 +214,8 @@ class CourseEngagement:
         """Run until caught up, or with ``every`` until stopped. A failure of either is raised."""
         shared = [self.catalog.courses.cache(), self.catalog.videos.cache()]
         try:
-            self.hours.show(REPORT_ROWS_SHOWN)
+            hours = reports.hours_per_prof(self.catalog.profs, self.catalog.courses)
+            self.hours.replace(hours).show(REPORT_ROWS_SHOWN)
             run_side_by_side(plays, self.watch_time, self.views, every=every)
         finally:
             for table in shared:
@@ -229,7 +228,7 @@ class CourseEngagement:
             renamed = rows.withColumnsRenamed({label: "label", amount: "amount"})
             return renamed.withColumn("report", F.lit(report))
 
-        hours = labelled("hours", self.hours, "prof_name", "total_hours")
+        hours = labelled("hours", self.hours.read(), "prof_name", "total_hours")
         watch = labelled("watch", self.watch_time.totals.read(), "course_name", "total_duration")
         views = labelled("views", self.views.percentages.read(), "course_name", "views")
         merged = hours.unionByName(watch, allowMissingColumns=True)

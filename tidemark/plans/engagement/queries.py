@@ -81,7 +81,7 @@ def stream_sliding_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watch_time_late_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live watch time with a late limit of ten minutes, after a replay of the plays."""
     plays, videos = read_tables(spark, data_dir, "plays", "videos")
-    job = jobs.RecentWatchTime(spark, scratch_folder(spark, "watch-time"), videos, history=plays)
+    job = jobs.RecentWatchTime(spark, scratch_folder(spark, "watch-time"), videos)
     replay_in_order(plays, "seq", job.run)
     return job.totals.read()
 

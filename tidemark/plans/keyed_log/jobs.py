@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.codec import encode_key, encode_value, holds_value, value_above
@@ -12,13 +12,25 @@ from tidemark.functions.text import report_line
 from tidemark.operators.ordering import Sum
 from tidemark.operators.ranking import top_ties
 from tidemark.plans.keyed_log.reports import THRESHOLD, above_threshold
-from tidemark.sources.log import OFFSETS_SCHEMA, after_offsets, decode_records, latest_offsets
+from tidemark.sources.log import (
+    OFFSETS_SCHEMA,
+    after_offsets,
+    decode_records,
+    latest_offsets,
+    publish_topic,
+    read_log,
+    stream_log,
+    stream_topic,
+)
 from tidemark.sources.tables import SCHEMAS, write_split
 from tidemark.storage import SharedPath, materialize
 from tidemark.streaming.delivery import AtMostOnce
-from tidemark.streaming.job import OrderedJob, StreamJob
+from tidemark.streaming.job import StreamJob, side_by_side
+from tidemark.streaming.ordered import OrderedJob
 from tidemark.streaming.state import RunningTotals
-from tidemark.streaming.tables import AppendTable, KeyedTable, SnapshotTable
+from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable, SnapshotTable
+
+ROWS_SHOWN = 20
 
 _TYPED_RECORD = f"{OFFSETS_SCHEMA}, record_key string, record_value int"
 _KEY_COUNT = "record_key string, record_count bigint"
@@ -39,6 +51,22 @@ def transcode_log(records: DataFrame, folder: str | SharedPath) -> DataFrame:
     return write_split(typed.withColumns(evidence), folder, table)
 
 
+def _encoded(records: DataFrame) -> DataFrame:
+    """The typed records that have a value, in the log's wire format."""
+    return records.dropna(subset="record_value").select(
+        "seq",
+        "ts",
+        encode_key(F.col("record_key")).alias("key_bytes"),
+        encode_value(F.col("record_value")).alias("value_bytes"),
+    )
+
+
+def _home() -> Column:
+    """A hash that is the same for all records of a key, and spreads those without one."""
+    key = F.col("key_bytes")
+    return F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
+
+
 class LogPublisher(OrderedJob):
     """Appends ``seq``, ``ts``, ``record_key`` and ``record_value`` rows to a log folder.
 
@@ -55,29 +83,64 @@ class LogPublisher(OrderedJob):
         self._sizes = RunningTotals(self.folder / "sizes", ["seq"], ["log_partition"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        key = F.col("record_key")
-        home = F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
-        return stream.dropna(subset="record_value").select(
-            "seq",
-            "ts",
-            F.pmod(home, F.lit(self.partitions)).cast("int").alias("log_partition"),
-            encode_key(key).alias("key_bytes"),
-            encode_value(F.col("record_value")).alias("value_bytes"),
-        )
+        partition = F.pmod(_home(), F.lit(self.partitions)).cast("int")
+        return _encoded(stream).withColumn("log_partition", partition)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self._sizes.advance(materialize(batch), batch_id, records=Sum(F.lit(1)))
+        counted = self._sizes.advance(batch, batch_id, records=Sum(F.lit(1)))
         self.log.append(counted.withColumn("log_offset", F.col("records") - 1), batch_id)
 
 
+class TopicPublisher(OrderedJob):
+    """Appends the same rows to a Kafka topic, those of one key in ``seq`` order.
+
+    Kafka keeps order only for one producer, so a key's rows of one batch go through one task;
+    ``batch_bytes`` bounds them. A crash in mid-batch may repeat records, and a clean stop does not.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | SharedPath, servers: str, topic: str):
+        super().__init__(spark, folder, topic=topic)
+        self.servers, self.topic = servers, topic
+        self._last_sent = Bookmark(self.folder / "last_sent")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _encoded(stream)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._last_sent.before(batch_id + 1) != batch_id:
+            in_order = batch.repartition(_home()).sortWithinPartitions("seq")
+            publish_topic(in_order, self.servers, self.topic)
+            self._last_sent.save(batch_id, batch_id)
+
+
 class Consumer(StreamJob):
     """A reader of the log. Each ``group`` has its own position and output, in its own folder."""
 
+    default_start = "earliest"
+
     def __init__(self, spark: SparkSession, folder: str | SharedPath, group: str):
         super().__init__(spark, f"{folder}/{group}")
         self.group = group
         self._start = SnapshotTable(self.folder / "start", OFFSETS_SCHEMA)
 
+    def subscribe(
+        self,
+        log: str,
+        servers: str | None = None,
+        start: str | None = None,
+        batch_bytes: int | None = None,
+    ) -> DataFrame:
+        """The stream to run on, from a log folder or with ``servers`` from a topic.
+
+        A new group starts at the ``earliest`` records or after the ``latest``.
+        """
+        start = start or self.default_start
+        if servers:
+            return stream_topic(self.spark, servers, log, start)
+        if start == "latest":
+            self.start_after(latest_offsets(read_log(self.spark, log)))
+        return stream_log(self.spark, log, batch_bytes)
+
     def start_after(self, offsets: DataFrame) -> None:
         """Skip the records up to ``offsets``. This only counts before the group's first start."""
         if not (self._start.exists() or self.checkpoint.exists()):
@@ -90,8 +153,8 @@ class Consumer(StreamJob):
 class ThresholdPrinter(Consumer):
     """Emits a line for each record above the threshold, at most once.
 
-    A crash may lose the lines of one batch but never repeats any. Override ``emit`` to send them
-    somewhere other than the ``lines`` table.
+    A crash may lose the lines of one batch but never repeats any, and a stop loses none. They go to
+    the ``lines`` table, and the first of each batch are shown. Override ``emit`` to send them on.
     """
 
     def __init__(
@@ -112,6 +175,7 @@ class ThresholdPrinter(Consumer):
 
     def emit(self, lines: DataFrame, batch_id: int) -> None:
         self.lines.append(lines, batch_id)
+        self.lines.appended(batch_id).drop("line").show(ROWS_SHOWN, truncate=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.undecodable.append(batch.where(~holds_value(F.col("value_bytes"))), batch_id)
@@ -140,12 +204,13 @@ class ThresholdPrinter(Consumer):
 
 
 class KeyCounter(Consumer):
-    """Counts the records of each key, and publishes the most frequent keys after every batch.
+    """Counts the records of each key, and after every batch stores and shows the most frequent.
 
     Counts only rise, so the new leaders are among the old ones and the keys that just changed.
     """
 
     output_mode = "update"
+    default_start = "latest"
 
     def __init__(self, spark: SparkSession, folder: str | SharedPath, group: str = "counter"):
         super().__init__(spark, folder, group)
@@ -165,18 +230,19 @@ class KeyCounter(Consumer):
         is_key = F.col("log_partition").isNull()
         read = dict.fromkeys(("records_read", "records_kept"), F.col("record_count"))
         self.progress.upsert(changed.where(~is_key).withColumns(read), batch_id)
-        self.counts.upsert(changed.where(is_key), batch_id)
+        counts = self.counts.upsert(changed.where(is_key), batch_id)
 
         previous = self.leaders.read(before=batch_id).drop("line")
-        leaders = top_ties(self.counts.changed(batch_id).unionByName(previous), "record_count")
-        line = report_line("record_key", "record_count")
-        self.leaders.replace(leaders.withColumn("line", line), batch_id)
+        leaders = top_ties(counts.unionByName(previous), "record_count")
+        lines = leaders.withColumn("line", report_line("record_key", "record_count"))
+        self.leaders.replace(lines, batch_id).drop("line").show(ROWS_SHOWN, truncate=False)
 
 
 class CommittedReader(Consumer):
     """Delivers the records after a stored table of commits, and moves those commits on.
 
     The commits are an ordinary table of offsets, so a reader can take over from any other program.
+    A commit vouches for all lower offsets, so read files with ``WHOLE_BACKLOG``.
     """
 
     def __init__(
@@ -222,6 +288,40 @@ class LatestValues(Consumer):
         self.values.upsert(batch, batch_id)
 
 
+class LiveLog:
+    """The whole log: a publisher, a printer from the earliest record, a counter from the latest.
+
+    ``log`` is a folder, or with ``servers`` a topic. The consumers' output lies in ``folder``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | SharedPath,
+        log: str,
+        servers: str | None = None,
+        partitions: int = 1,
+    ):
+        self.log, self.servers = log, servers
+        if servers:
+            self.publisher = TopicPublisher(spark, f"{folder}/publisher", servers, log)
+        else:
+            self.publisher = LogPublisher(spark, log, partitions)
+        self.printer, self.counter = ThresholdPrinter(spark, folder), KeyCounter(spark, folder)
+
+    def subscriptions(self) -> dict[StreamJob, DataFrame]:
+        """Both consumers with their streams. The first call fixes where the counter starts."""
+        return {job: job.subscribe(self.log, self.servers) for job in (self.printer, self.counter)}
+
+    def run(self, records: DataFrame, every: str | None = None) -> None:
+        """Run until the consumers have caught up with the records, or with ``every`` for good."""
+        publisher, consumers = {self.publisher: records}, self.subscriptions()
+        # A topic's consumer finds the latest offsets only when it first runs.
+        for streams in [consumers | publisher] if every else [consumers, publisher, consumers]:
+            with side_by_side(streams, every):
+                pass
+
+
 def consumer_progress(*consumers: ThresholdPrinter | KeyCounter) -> DataFrame:
     """How far each consumer has read in each partition, and how many records it kept."""
     reports = (

@@ -12,7 +12,7 @@ from tidemark.sources.log import decode_records
 from tidemark.sources.replay import replay_in_order
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.storage import scratch_folder
-from tidemark.streaming.job import run_side_by_side
+from tidemark.streaming.job import side_by_side
 
 _LOG = "log_records"
 
@@ -110,8 +110,11 @@ def upsert_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress of the printer and the key counter after both have read the whole log."""
-    folder = scratch_folder(spark, "consumers")
-    consumers = jobs.ThresholdPrinter(spark, folder), jobs.KeyCounter(spark, folder)
-    run_side_by_side(stream_table(spark, data_dir, _LOG), *consumers)
-    return jobs.consumer_progress(*consumers)
+    """The progress of both consumers over the whole log, with a pause of the printer."""
+    folder, records = scratch_folder(spark, "consumers"), stream_table(spark, data_dir, _LOG)
+    printer, counter = jobs.ThresholdPrinter(spark, folder), jobs.KeyCounter(spark, folder)
+    with side_by_side({counter: records, printer: records}):
+        printer.wait_for_batch()
+        printer.stop()
+        printer.start(records)
+    return jobs.consumer_progress(printer, counter)

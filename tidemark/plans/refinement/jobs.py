@@ -10,14 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.histogram import Histogram
-from tidemark.operators.nearest import (
-    MAX_LISTED_ANCHORS,
-    AnchorList,
-    nearest_anchor,
-    usable_anchors,
-    usable_points,
-)
+from tidemark.operators.histogram import Histogram, steps_at_once
+from tidemark.operators.nearest import AnchorList, nearest_anchor, usable_anchors, usable_points
 from tidemark.operators.refine import Pull, drift_after, shrink_step, trace_means
 from tidemark.storage import SharedPath, pin_settings
 from tidemark.streaming.tables import SnapshotTable
@@ -40,8 +34,9 @@ class Refinement:
     """Pulls all points toward their nearest anchor and their mean, round after round.
 
     Finished rounds are saved in ``folder``, and a job on the same folder goes on from the last of
-    them. With few anchors, the means are all that needs saving: they determine every position.
-    Otherwise each round is a pass over the points, and these are saved as well.
+    them. Rounds are run in stretches, as long as the number of anchors allows: 500 rounds are one
+    stretch for up to 262 anchors and four for 1,000. Within a stretch the means determine every
+    position, so the points are saved only between stretches. ``tolerance`` is the histogram's.
     """
 
     def __init__(
@@ -50,41 +45,37 @@ class Refinement:
         anchors: DataFrame,
         folder: str | SharedPath,
         pull: Pull = Pull(),
-        max_listed: int = MAX_LISTED_ANCHORS,
+        max_listed: int | None = None,
+        tolerance: float = 0.0,
     ):
         self.spark = points.sparkSession
         self.folder = SharedPath(self.spark, folder)
         self.points = usable_points(points).select("point_id", "x")
-        self.anchors, self.pull = anchors, pull
+        self.anchors, self.pull, self.tolerance = anchors, pull, tolerance
         self.trace_file = self.folder / "trace.txt"
         self.final = SnapshotTable(
             self.folder / "final", "point_id bigint, final_x double, anchor_id bigint"
         )
         self._saved_means = self.folder / "means.json"
         self._saved_points = SnapshotTable(self.folder / "rounds", self.points.schema)
-        self._listed = AnchorList.if_few(anchors, max_listed) if pull.keeps_order else None
-        self._histogram = Histogram(self.points, "x")
+        self._listed = AnchorList.if_small(anchors, max_listed) if pull.keeps_order else None
+        self._stretch = max(steps_at_once(len(self._listed.ids)), 1) if self._listed else 1
+        self._histogram: tuple[int, Histogram] | None = None
 
         digests = {"points": _digest(self.points), "anchors": _digest(usable_anchors(anchors))}
-        pin_settings(self.folder, {**digests, **asdict(pull), "stepwise": self._listed is None})
+        self._has_points = digests["points"] is not None
+        method = {"stretch": self._stretch, "tolerance": tolerance}
+        pin_settings(self.folder, {**digests, **asdict(pull), **method})
 
     def means(self, rounds: int = ROUNDS) -> list[float | None]:
         """Run the rounds that are not yet saved, and return the mean after each."""
-        if not self._histogram.count:
+        if not self._has_points:
             return [None] * rounds
-        saved = json.loads(self._saved_means.read_text()) if self._saved_means.exists() else []
-        if len(saved) > rounds:
+        means = json.loads(self._saved_means.read_text()) if self._saved_means.exists() else []
+        if len(means) > rounds:
             raise ValueError(f"{self.folder} is already past round {rounds}")
-        if self._listed is None:
-            return self._run_stepwise(saved, rounds)
-        (means,) = trace_means(
-            self._histogram,
-            self._listed,
-            [self.pull],
-            rounds,
-            known=[saved],
-            on_progress=lambda traces: self._saved_means.write_text(json.dumps(traces[0])),
-        )
+        while len(means) < rounds:
+            means = self._finish_stretch(means, rounds)
         return means
 
     def write_trace(self, rounds: int = ROUNDS) -> DataFrame:
@@ -97,20 +88,47 @@ class Refinement:
     def write_points(self, rounds: int = ROUNDS) -> DataFrame:
         """Store each point's final position and nearest anchor in ``final``, and read them back."""
         means = self.means(rounds)
-        if not (rounds and self._histogram.count):
-            moved = self.points
-        elif self._listed is None:
-            moved = self._saved_points.read(before=rounds)
+        moved = self._points_after(rounds if self._has_points else 0, means)
+        placed = nearest_anchor(moved, self.anchors)
+        return self.final.replace(placed.withColumnRenamed("x", "final_x"))
+
+    def _finish_stretch(self, means: list[float], rounds: int) -> list[float]:
+        first = len(means) - len(means) % self._stretch
+
+        def save(traces: list[list[float]]) -> None:
+            self._saved_means.write_text(json.dumps(means[:first] + traces[0]))
+
+        if self._stretch == 1:
+            traces = [list(self._saved_after(first + 1, means).agg(F.avg("x")).first())]
+            save(traces)
         else:
-            moved = drift_after(self._histogram, self._listed, self.pull, means).move(self.points)
-        self.final.replace(nearest_anchor(moved, self.anchors).withColumnRenamed("x", "final_x"))
-        return self.final.read()
-
-    def _run_stepwise(self, means: list[float], rounds: int) -> list[float]:
-        for round_no in range(len(means), rounds):
-            points = self._saved_points.read(before=round_no) if round_no else self.points
-            moved = shrink_step(points, self.anchors, self.pull)
-            self._saved_points.replace(moved.withColumn("x", F.col("new_x")), round_no)
-            means.extend(self._saved_points.read().agg(F.avg("x")).first())
-            self._saved_means.write_text(json.dumps(means))
-        return means
+            histogram = self._histogram_after(first, means)
+            count = min(self._stretch, rounds - first)
+            traces = trace_means(histogram, self._listed, [self.pull], count, [means[first:]], save)
+        return means[:first] + traces[0]
+
+    def _points_after(self, rounds: int, means: list[float]) -> DataFrame:
+        if not rounds:
+            return self.points
+        if self._saved_points.exists(rounds):
+            return self._saved_points.read(before=rounds + 1)
+        first = rounds - 1 - (rounds - 1) % self._stretch
+        points = self._saved_after(first, means)
+        if self._stretch == 1:
+            mean = means[first - 1] if first else None
+            moved = shrink_step(points, self.anchors, self.pull, mean)
+            return moved.select("point_id", F.col("new_x").alias("x"))
+        histogram = self._histogram_after(first, means)
+        return drift_after(histogram, self._listed, self.pull, means[first:rounds]).move(points)
+
+    def _saved_after(self, rounds: int, means: list[float]) -> DataFrame:
+        points = self._points_after(rounds, means)
+        if not rounds or self._saved_points.exists(rounds):
+            return points
+        return self._saved_points.replace(points, rounds)
+
+    def _histogram_after(self, rounds: int, means: list[float]) -> Histogram:
+        if self._histogram is None or self._histogram[0] != rounds:
+            points = self._saved_after(rounds, means)
+            self._histogram = rounds, Histogram(points, "x", self.tolerance)
+        return self._histogram[1]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import is_finite, signed_pull
 from tidemark.operators import nearest
-from tidemark.operators.histogram import Histogram
+from tidemark.operators.histogram import Histogram, steps_at_once
 from tidemark.operators.refine import Pull, trace_means
 from tidemark.plans.refinement.jobs import ROUNDS, Refinement, trace_table
 from tidemark.storage import scratch_folder
@@ -53,16 +53,18 @@ def approx_refine_trace(
     """
     spark = points.sparkSession
     pulls = [Pull(to_anchor=permille / 1000) for permille in permilles]
-    listed = nearest.AnchorList.if_few(anchors)
+    listed = nearest.AnchorList.if_small(anchors)
+    fit_together = listed and len(pulls) * rounds <= steps_at_once(len(listed.ids))
     histogram = Histogram(nearest.usable_points(points), "x", tolerance)
-    if listed and histogram.count and all(pull.keeps_order for pull in pulls):
+    if fit_together and histogram.count and all(pull.keeps_order for pull in pulls):
         traces = trace_means(histogram, listed, pulls, rounds)
     else:
         with scratch_folder(spark, "traces") as folder:
-            traces = [
-                Refinement(points, anchors, folder / str(number), pull).means(rounds)
+            jobs = (
+                Refinement(points, anchors, folder / str(number), pull, tolerance=tolerance)
                 for number, pull in enumerate(pulls)
-            ]
+            )
+            traces = [job.means(rounds) for job in jobs]
     tables = (
         trace_table(spark, means).select(F.lit(permille), "*")
         for permille, means in zip(permilles, traces)

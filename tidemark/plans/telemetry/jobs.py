@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_date
 from tidemark.operators.joins import lookup_join, split_known
-from tidemark.operators.ordering import Max, Ordering
-from tidemark.operators.outages import BUFFER_ROWS, merge_backfill
+from tidemark.operators.ordering import Max
+from tidemark.operators.outages import BUFFER_ROWS, buffer_columns, buffered_messages
 from tidemark.operators.ranking import first_n
 from tidemark.operators.series import (
     first_arrivals,
     first_seen,
     mean_measures,
-    moving_mean,
+    moving_mean_columns,
     with_mean,
 )
+from tidemark.operators.skew import Profile, profile, profiles
 from tidemark.plans.telemetry.readings import (
     COLLECTOR,
     MAX_SENDERS,
@@ -31,8 +32,9 @@ from tidemark.plans.telemetry.readings import (
     usable_readings,
 )
 from tidemark.sources.tables import SCHEMAS, write_split, write_table
-from tidemark.storage import SharedPath, materialize
-from tidemark.streaming.job import OrderedJob, StreamJob
+from tidemark.storage import SharedPath, cached, materialize, tidies_up
+from tidemark.streaming.job import StreamJob
+from tidemark.streaming.ordered import OrderedJob
 from tidemark.streaming.state import RecentRows, RunningTotals, SeenIds
 from tidemark.streaming.tables import AppendTable, KeyedTable
 
@@ -48,6 +50,7 @@ def split_reachable(raw: DataFrame, folder: str | SharedPath) -> DataFrame:
     return write_split(readings.drop("reachable"), folder, F.col("channel"))
 
 
+@tidies_up
 def admit_first_senders(
     raw: DataFrame, folder: str | SharedPath, max_senders: int = MAX_SENDERS
 ) -> DataFrame:
@@ -74,12 +77,11 @@ class SenderBuffers:
     def __init__(self, folder: SharedPath, buffer_rows: int = BUFFER_ROWS):
         self._recent = RecentRows(folder, ["seq"], SENDER, buffer_rows, has_copies=True)
 
-    def messages(self, raw: DataFrame, batch_id: int) -> DataFrame:
+    def messages(self, raw: DataFrame, batch_id: int, spread: Profile | None = None) -> DataFrame:
+        buffer = "temperature", "reachable", self._recent.reach
         readings = usable_readings(raw, *SENDER, "reachable")
-        return self._recent.advance(readings, batch_id, self._merge)
-
-    def _merge(self, readings: DataFrame, ordering: Ordering) -> DataFrame:
-        return merge_backfill(readings, "temperature", "reachable", ordering, self._recent.reach)
+        held = self._recent.advance(readings, batch_id, buffer_columns(*buffer), spread)
+        return buffered_messages(held, *buffer)
 
 
 class CollectorBuffers:
@@ -88,11 +90,11 @@ class CollectorBuffers:
     def __init__(self, folder: SharedPath, order: Sequence[str], mean_rows: int = MEAN_ROWS):
         self._recent = RecentRows(folder, order, COLLECTOR, mean_rows, has_copies=True)
 
-    def with_means(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return self._recent.advance(rows, batch_id, self._average)
-
-    def _average(self, rows: DataFrame, ordering: Ordering) -> DataFrame:
-        return moving_mean(rows, "temperature", ordering, self._recent.reach)
+    def with_means(
+        self, rows: DataFrame, batch_id: int, spread: Profile | None = None
+    ) -> DataFrame:
+        columns = moving_mean_columns("temperature", self._recent.reach)
+        return self._recent.advance(rows, batch_id, columns, spread)
 
 
 class SenderRegistry:
@@ -114,8 +116,7 @@ class SenderRegistry:
                 .agg(F.min("first_seq").alias("first_seq"), F.sum("accepted").alias("accepted"))
             )
         admitted = first_n(senders, ["first_seq"], COLLECTOR, self.max_senders, "sender_no")
-        self.table.upsert(admitted, batch_id)
-        return split_known(rows, self.table.changed(batch_id), SENDER)
+        return split_known(rows, self.table.upsert(admitted, batch_id), SENDER)
 
 
 class TelemetryCollection(OrderedJob):
@@ -141,10 +142,12 @@ class TelemetryCollection(OrderedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch.where(~is_usable()), batch_id)
-        messages = materialize(self._senders.messages(batch, batch_id).drop("source_rows"))
-        accepted, ignored = self.registry.admit(messages, batch_id)
+        by_sender, by_collector = profiles(batch, [SENDER, COLLECTOR], ["seq"])
+        messages = self._senders.messages(batch, batch_id, by_sender).drop("source_rows")
+        accepted, ignored = self.registry.admit(cached(materialize(messages)), batch_id)
         self.ignored.append(ignored, batch_id)
-        self.means.append(self._collectors.with_means(accepted, batch_id), batch_id)
+        means = self._collectors.with_means(cached(accepted), batch_id, by_collector)
+        self.means.append(means, batch_id)
 
 
 class Backfill(OrderedJob):
@@ -194,7 +197,7 @@ class SenderAdmission(OrderedJob):
         return stream.where(is_live()).select("seq", *SENDER, "temperature")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(usable_readings(batch, *SENDER).distinct())
+        readings = cached(usable_readings(batch, *SENDER).distinct())
         admitted, _ = self.registry.admit(readings, batch_id)
         self.admitted.append(admitted, batch_id)
 
@@ -211,11 +214,13 @@ class LateReadings(OrderedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         readings = usable_readings(batch, *SENDER, "ts")
-        timed = self._clocks.advance(readings, batch_id, newest=Max(F.col("ts"), before=True))
+        spread = profile(readings, SENDER, ["seq"])
+        newest = Max(F.col("ts"), before=True)
+        timed = self._clocks.advance(readings, batch_id, spread, newest=newest)
         is_late = F.coalesce(F.col("ts") <= F.col("newest"), F.lit(False))
-        flagged = materialize(timed.withColumn("is_late", is_late).drop("ts", "newest"))
+        flagged = cached(timed.withColumn("is_late", is_late).drop("ts", "newest"))
         on_time = F.when(~F.col("is_late"), F.col("temperature"))
-        totals = self._totals.advance(flagged, batch_id, **mean_measures(on_time))
+        totals = self._totals.advance(flagged, batch_id, spread, **mean_measures(on_time))
         self.flagged.append(with_mean(totals, "sender_mean"), batch_id)
 
 

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import floor_divide
+from tidemark.operators.joins import lookup_join
+from tidemark.operators.ordering import Ordering, Sum, running
+from tidemark.storage import materialize
+
 _DIALECT = {
     "header": "false",
     "sep": ",",
@@ -13,23 +18,21 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_LINES_INSPECTED = 20
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str, multiline: bool | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
     """Read with a declared schema. Empty fields and unreadable numbers become null.
 
-    Files in which a quoted field holds a line break cannot be split among tasks. One pass finds
-    out whether there is such a field, unless ``multiline`` says so.
+    Any line may end in LF or CRLF. Each line is a record, so a stray quote spoils that one alone.
+    With ``multiline`` a quoted field may hold line breaks, and a quote lasts until the next one.
     """
-    if multiline is None:
-        multiline = _has_open_quotes(spark, path)
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    if multiline:
-        reader = reader.options(multiLine=True, lineSep=_line_end(spark, path))
-    return reader.csv(path)
+    if not multiline:
+        return spark.read.schema(schema).options(**_DIALECT).csv(path)
+    record = F.regexp_replace("value", r"\r\z", "")
+    # The parser takes a NUL in the last field for the end of its input, so another field follows.
+    fields = F.from_csv(F.concat(record, F.lit(",")), f"{schema}, _end string", _DIALECT)
+    records = _multiline_records(spark, path).where(record != "")
+    return records.select(F.inline(F.array(fields))).drop("_end")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -37,17 +40,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, quoteAll="true").csv(path)
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside a quoted field."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
+def _multiline_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's text as ``value``: a line, or the lines from a quote to the one closing it.
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How the first record ends. Spark's own guess would also take a line break inside quotes."""
-    quotes = 0
-    for (line,) in spark.read.text(path, lineSep="\n").take(_LINES_INSPECTED):
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            return "\r\n" if line.endswith("\r") else "\n"
-    return "\n"
+    Spark's own multi-line mode gives a whole file to one task, and all files one line ending.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("flip"),
+        "value",
+    )
+    lines, order = materialize(lines), ["split", "line"]
+    totals = materialize(lines.groupBy("file").agg(F.sum("flip").alias("all_flips")))
+    counted = running(
+        lookup_join(lines, totals, ["file"]),
+        Ordering.of(lines, order, ["file"]),
+        flips=Sum(F.col("flip")),
+    )
+    # Lines with an odd number of quotes open and close a field in turn. A last odd one is a stray.
+    pair = floor_divide(F.col("flips") + 1, 2)
+    is_part = ((F.col("flips") % 2 == 1) | (F.col("flip") == 1)) & (2 * pair <= F.col("all_flips"))
+    parts = F.sort_array(F.collect_list(F.struct(*order, "value")))["value"]
+    text = F.array_join(parts, "\n").alias("value")
+    joined = counted.where(is_part).groupBy("file", pair).agg(text)
+    return counted.where(~is_part).select("value").union(joined.select("value"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.files import file_stream
+
 _UNREADABLE = "_corrupt_record"
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The lines of the files that land in ``folder``, in the column ``line``."""
-    return spark.readStream.options(**options).text(folder).toDF("line")
+    return file_stream(spark, batch_bytes).text(folder).toDF("line")
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:

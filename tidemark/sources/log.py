@@ -7,12 +7,16 @@ per ``log_partition``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.codec import decode_key, decode_value
-from tidemark.operators.joins import lookup_join
+from tidemark.sources.files import file_stream
 
 OFFSETS_SCHEMA = "log_partition int, log_offset bigint"
 
@@ -29,9 +33,9 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_FOLDER_SCHEMA).parquet(folder).drop("batch")
 
 
-def stream_log(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_log(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Follow a log folder from its earliest record."""
-    return spark.readStream.schema(_FOLDER_SCHEMA).options(**options).parquet(folder).drop("batch")
+    return file_stream(spark, batch_bytes).schema(_FOLDER_SCHEMA).parquet(folder).drop("batch")
 
 
 def stream_topic(
@@ -39,13 +43,13 @@ def stream_topic(
 ) -> DataFrame:
     """Follow a Kafka topic from its ``earliest`` or ``latest`` record. Needs Spark's connector."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    return from_kafka(spark.readStream.load(format="kafka", **options))
 
 
-def publish_topic(records: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream of records to a Kafka topic, at least once. Needs Spark's connector."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
-    return to_kafka(records).writeStream.format("kafka").options(**options).start()
+def publish_topic(records: DataFrame, servers: str, topic: str) -> None:
+    """Append records to a Kafka topic, each task in its rows' order. Needs Spark's connector."""
+    options = {"kafka.bootstrap.servers": servers, "topic": topic}
+    to_kafka(records).write.save(format="kafka", mode="append", **options)
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -80,8 +84,25 @@ def latest_offsets(records: DataFrame) -> DataFrame:
 
 
 def after_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records beyond their partition's offset, and all those of partitions without one."""
-    starts = offsets.select("log_partition", F.col("log_offset").alias("_start"))
-    is_beyond = F.col("_start").isNull() | (F.col("log_offset") > F.col("_start"))
-    with_start = lookup_join(records, starts, ["log_partition"], "left")
-    return with_start.where(is_beyond).select(*records.columns)
+    """The records beyond their partition's offset, and all those of partitions without one.
+
+    The offsets, one per partition, become constants by which the scan skips what lies before them.
+    The other partitions have a scan of their own, or no offset could be ruled out in any folder.
+    """
+    starts = sorted(map(tuple, latest_offsets(offsets).dropna().collect()))
+    if not starts:
+        return records
+    partition, known = F.col("log_partition"), [number for number, _ in starts]
+    gaps = (partition.between(a + 1, b - 1) for a, b in pairwise(known) if b - a > 1)
+    is_unknown = reduce(operator.or_, gaps, ~partition.between(known[0], known[-1]))
+    return records.where(_is_beyond(starts)).union(records.where(is_unknown))
+
+
+def _is_beyond(starts: Sequence[tuple[int, int]]) -> Column:
+    """A binary search by partition, made of comparisons that a Parquet scan understands."""
+    partition, half = F.col("log_partition"), len(starts) // 2
+    middle, offset = starts[half]
+    if not half:
+        return (partition == middle) & (F.col("log_offset") > offset)
+    below, above = _is_beyond(starts[:half]), _is_beyond(starts[half:])
+    return (partition < middle) & below | (partition >= middle) & above

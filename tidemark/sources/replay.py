@@ -9,17 +9,42 @@ from pyspark.sql import DataFrame
 
 from tidemark.operators.joins import planned_bytes
 from tidemark.operators.ordering import Ordering
-from tidemark.storage import scratch_folder
+from tidemark.sources.files import WHOLE_BACKLOG, default_batch_bytes, file_stream
+from tidemark.storage import SharedPath, scratch_folder
 
 MIN_WAVES, MAX_WAVES = 2, 1000
-WAVE_BYTES_PER_CORE = 32 * 2**20
 MAX_FILES_PER_TASK = 8
 
 
+class Waves:
+    """Rows dealt by their ``wave`` column, of which there are about ``count`` values, to folders.
+
+    That takes one pass, which shuffles only if there are so many waves that files would be tiny.
+    """
+
+    def __init__(self, rows: DataFrame, count: int, folder: SharedPath):
+        self._waiting, self._landed = folder / "waiting", folder / "landed"
+        self._spark, self._schema = rows.sparkSession, rows.drop("wave").schema
+        if count > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "wave")
+        rows.write.partitionBy("wave").parquet(str(self._waiting))
+        self.numbers = self._waiting.numbers("wave=")
+
+    def read(self, wave: int) -> DataFrame:
+        """The rows of a wave that has not landed."""
+        return self._spark.read.schema(self._schema).parquet(f"{self._waiting}/wave={wave}")
+
+    def land(self, wave: int) -> DataFrame:
+        """Add a wave to the stream of those landed before, all at once, and return that stream."""
+        (self._waiting / f"wave={wave}").move_to(self._landed / str(wave))
+        reader = file_stream(self._spark, WHOLE_BACKLOG).schema(self._schema)
+        return reader.parquet(f"{self._landed}/*")
+
+
 def wave_count(history: DataFrame) -> int:
     """Enough waves that the state which one of them builds up stays in step with the cluster."""
-    wave_bytes = WAVE_BYTES_PER_CORE * history.sparkSession.sparkContext.defaultParallelism
-    return min(max(math.ceil(planned_bytes(history) / wave_bytes), MIN_WAVES), MAX_WAVES)
+    needed = math.ceil(planned_bytes(history) / default_batch_bytes(history.sparkSession))
+    return min(max(needed, MIN_WAVES), MAX_WAVES)
 
 
 def replay_in_order(
@@ -27,19 +52,11 @@ def replay_in_order(
 ) -> None:
     """Land ``history`` in waves of ascending ``order``, and let ``consume`` catch up after each.
 
-    The files of a stored table are in no order, so they cannot be streamed as they are to a job
-    that depends on it. One pass deals the rows into waves of many files each; it shuffles only if
-    there are so many waves that the files would be tiny. ``consume`` is given the same file stream
-    every time and resumes from its own checkpoint.
+    ``consume`` is given the same file stream every time and resumes from its own checkpoint.
     """
-    spark = history.sparkSession
-    waves = waves or wave_count(history)
-    in_waves = Ordering.of(history, [order], blocks=waves).with_block(history, "wave")
-    if waves > MAX_FILES_PER_TASK:
-        in_waves = in_waves.hint("rebalance", "wave")
-    with scratch_folder(spark, "replay") as folder:
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        in_waves.write.partitionBy("wave").parquet(str(waiting))
-        for wave in waiting.numbers("wave="):
-            (waiting / f"wave={wave}").move_to(inbox / str(wave))
-            consume(spark.readStream.schema(history.schema).parquet(f"{inbox}/*"))
+    count = waves or wave_count(history)
+    rows = Ordering.of(history, [order], blocks=count).with_block(history, "wave")
+    with scratch_folder(history.sparkSession, "replay") as folder:
+        dealt = Waves(rows, count, folder)
+        for wave in dealt.numbers:
+            consume(dealt.land(wave))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tidemark.sources.files import file_stream
 from tidemark.storage import SharedPath
 
 SCHEMAS: Mapping[str, str] = {
@@ -25,6 +27,7 @@ SCHEMAS: Mapping[str, str] = {
         "temperature float, reachable boolean"
     ),
     "chat_requests": "seq bigint, ts timestamp, chat_id bigint, content string",
+    "chat_inbox": "delivery_no bigint, seq bigint, ts timestamp, chat_id bigint, content string",
     "chat_rules": "phrase string, route string, city string, horizon int, reply_template string",
     "forecasts": (
         "snapshot_id bigint, city string, issued_at timestamp, slots array<struct<"
@@ -36,8 +39,12 @@ SCHEMAS: Mapping[str, str] = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the declared columns of ``<data_dir>/<name>.parquet``.
+
+    That is a file or a folder, which may be partitioned by these columns or by others.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -45,14 +52,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read the same table as a stream that takes up each file once.
-
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
-    """
-    # The file source insists on a folder unless its path is a pattern; the braces make it one.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read the same table as a stream that takes up each file once."""
+    schema, path = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
+    if SharedPath(spark, path).is_file():
+        # The file source insists on a folder unless its path is a pattern; the braces make it one.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, batch_bytes).schema(schema).parquet(path).select(*schema.names)
 
 
 def write_table(df: DataFrame, folder: str | SharedPath) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._location}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
     def _hadoop(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
@@ -40,6 +45,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def make_folder(self) -> SharedPath:
         self._files.mkdirs(self._path)
         return self
@@ -101,6 +109,9 @@ class OwnedPath(SharedPath):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
     def __enter__(self) -> OwnedPath:
         return self
 
@@ -118,7 +129,15 @@ def pin_settings(folder: SharedPath, settings: Mapping[str, object]) -> None:
         raise ValueError(f"{folder} was started with {pinned} and cannot go on with {wanted}")
 
 
-_temporary: ContextVar[list[OwnedPath]] = ContextVar("temporary")
+@dataclass
+class _Scope:
+    """What has been made inside one ``temporary_tables`` block."""
+
+    folders: list[OwnedPath] = field(default_factory=list)
+    caches: list[DataFrame] = field(default_factory=list)
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> SharedPath:
@@ -136,7 +155,8 @@ def scratch_root(spark: SparkSession) -> SharedPath:
 def scratch_folder(spark: SparkSession, label: str) -> OwnedPath:
     """A new path in the shared folder, which ``temporary_tables`` clears away."""
     folder = OwnedPath.inside(scratch_root(spark), label)
-    _temporary.get([]).append(folder)
+    if scope := _scope.get():
+        scope.folders.append(folder)
     return folder
 
 
@@ -144,24 +164,72 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in a scratch folder, and read it from there.
 
     The table outlives any executor. Later passes read only the columns they need, and the planner
-    knows its true size.
+    knows its true size. Outside ``temporary_tables`` it lasts until the application ends.
     """
     folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(str(folder))
+    if not _scope.get():
+        folder.remove_at_exit()
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 
+def cached(df: DataFrame) -> DataFrame:
+    """Keep ``df`` on the executors until the enclosing ``temporary_tables`` ends, if there is one.
+
+    This suits a micro-batch, which is bounded. Spark computes a lost part again.
+    """
+    if (scope := _scope.get()) and not df.is_cached:
+        scope.caches.append(df.persist())
+    return df
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """On leaving the block, remove the scratch folders that were made inside it.
+    """On leaving the block, release the scratch folders and caches that were made inside it.
 
     Results may be read from those folders, so write or collect them before leaving.
     """
-    folders: list[OwnedPath] = []
-    token = _temporary.set(folders)
+    scope = _Scope()
+    token = _scope.set(scope)
     try:
         yield
     finally:
-        _temporary.reset(token)
-        for folder in folders:
+        _scope.reset(token)
+        for df in reversed(scope.caches):
+            df.unpersist()
+        for folder in scope.folders:
             folder.remove()
+
+
+def tidies_up(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """When the function returns, remove its scratch folders that its result does not read."""
+
+    @wraps(build)
+    def build_and_tidy(*args, **kwargs) -> DataFrame:
+        outer = _scope.get()
+        with temporary_tables():
+            result, own = build(*args, **kwargs), _scope.get().folders
+            sources = " ".join(_source_paths(result))
+            for folder in [folder for folder in own if folder.name in sources]:
+                own.remove(folder)
+                if outer:
+                    outer.folders.append(folder)
+                else:
+                    folder.remove_at_exit()
+        return result
+
+    return build_and_tidy
+
+
+def _source_paths(df: DataFrame) -> Iterator[str]:
+    """The paths that ``df`` scans. Unlike ``inputFiles`` this covers subqueries, and lists none."""
+
+    def items(sequence) -> Iterator:
+        return (sequence.apply(n) for n in range(sequence.size()))
+
+    analyzed = df._jdf.queryExecution().analyzed()
+    for plan in [analyzed, *items(analyzed.subqueriesAll())]:
+        for leaf in items(plan.collectLeaves()):
+            relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else leaf
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                yield relation.location().rootPaths().mkString(" ")

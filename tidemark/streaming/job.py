@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import logging
+import signal
+import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.storage import SharedPath, pin_settings, temporary_tables
-from tidemark.streaming.state import HighWaterMark
-from tidemark.streaming.tables import AppendTable
-
-logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
 
@@ -29,6 +27,57 @@ def current(table: Lookup) -> DataFrame:
     return table if isinstance(table, DataFrame) else table()
 
 
+class _Run:
+    """A job's stream from one start to its end. It stops only between batches."""
+
+    def __init__(self):
+        self.query: StreamingQuery | None = None
+        self.has_begun = threading.Event()
+        self._is_stopping = self._has_failed = False
+        self._busy = threading.Lock()
+        self._batch_thread: int | None = None
+
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        """Hold off a stop while the block runs."""
+        with self._busy:
+            self.end_if_stopping()
+            self._batch_thread = threading.get_ident()
+            self.has_begun.set()
+            try:
+                yield
+            except Exception as error:
+                self._has_failed = not isinstance(error, InterruptedError)
+                raise
+            finally:
+                self._batch_thread = None
+
+    def end_if_stopping(self) -> None:
+        """Only an error keeps Spark from committing a batch that has not been handled."""
+        if self._is_stopping:
+            raise InterruptedError("the job was asked to stop")
+
+    def stop(self) -> None:
+        self._is_stopping = True
+        if self._batch_thread == threading.get_ident():
+            # A batch cannot wait for its own end.
+            threading.Thread(target=self.stop).start()
+        elif self.query:
+            with self._busy:
+                pass
+            self.query.stop()
+
+    def is_active(self) -> bool:
+        if self.query is None or self.query.isActive:
+            return self.query is not None
+        try:
+            self.query.awaitTermination()
+        except StreamingQueryException:
+            if self._has_failed or not self._is_stopping:
+                raise
+        return False
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and results together in one folder.
 
@@ -42,8 +91,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         self.checkpoint = self.folder / "checkpoint"
-        self._query: StreamingQuery | None = None
-        self._is_stopping = False
+        self._run = _Run()
         if settings:
             pin_settings(self.folder, settings)
 
@@ -70,70 +118,82 @@ class StreamJob(ABC):
         )
         self.checkpoint.make_folder()
         started.create_marker()
-        self._is_stopping = False
-        self._query = writer.start()
-        return self._query
+        self._run = run = _Run()
+        run.query = writer.start()
+        return run.query
 
     def stop(self) -> None:
-        """Stop the stream. A batch that is under way runs again at the next start."""
-        self._is_stopping = True
-        if self._query:
-            self._query.stop()
+        """Let the batch that is under way finish, begin no other, and end the stream."""
+        self._run.stop()
+
+    def is_running(self) -> bool:
+        """Whether the stream is active. If it has failed, its error is raised."""
+        return self._run.is_active()
+
+    def wait_for_batch(self) -> None:
+        """Wait until the job has begun a batch since its start, or has ended without one."""
+        while not self._run.has_begun.wait(_POLL_SECONDS) and self.is_running():
+            pass
+
+    def catch_up(self) -> None:
+        """Wait until the running job has handled all that has arrived."""
+        self._run.query.processAllAvailable()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start the job and wait for it. A failure of the stream is raised here."""
         run_side_by_side(stream, self, every=every)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        try:
-            with temporary_tables():
-                self.process(self._rows_to_process(batch, batch_id), batch_id)
-        except Exception:
-            if not self._is_stopping:
-                raise
-            # Spark cancelled the batch's jobs. Their long error would hide the reason for stopping.
-            raise InterruptedError("stopped") from None
+        with self._run.batch(), temporary_tables():
+            self._handle(batch, batch_id)
 
-    def _rows_to_process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
 
 
-class OrderedJob(StreamJob):
-    """A job whose result depends on the ``order`` of its rows.
+@contextmanager
+def side_by_side(
+    streams: Mapping[StreamJob, DataFrame], every: str | None = None
+) -> Iterator[None]:
+    """Start each job on its stream, and at the end of the block wait for all of them.
 
-    Within a batch the rows may come in any order. A row that is not beyond all earlier batches is
-    a redelivery or has missed its turn. It changes nothing and is kept in ``out_of_order``.
+    A job may be stopped and started again meanwhile, and the others do not notice. If one fails,
+    the others are stopped and its error is raised. Ctrl-C and SIGTERM stop all of them cleanly, and
+    then raise ``KeyboardInterrupt``.
     """
-
-    order = "seq"
-
-    def __init__(self, spark: SparkSession, folder: str | SharedPath, **settings: object):
-        super().__init__(spark, folder, **settings)
-        self._mark = HighWaterMark(self.folder / "reached", self.order)
-
-    def _rows_to_process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        is_behind = self._mark.advance(batch, batch_id)
-        if is_behind is None:
-            return batch
-        logger.warning("batch %d of %s has rows out of order", batch_id, self.folder)
-        set_aside = AppendTable(self.folder / "out_of_order", batch.schema)
-        set_aside.append(batch.where(is_behind), batch_id)
-        return batch.where(~is_behind)
+    with _held_signals() as signals, ExitStack() as cleanup:
+        for job, stream in streams.items():
+            job.start(stream, every)
+            cleanup.callback(job.stop)
+        yield
+        while not signals and [job for job in streams if job.is_running()]:
+            time.sleep(_POLL_SECONDS)
+    if signals:
+        raise KeyboardInterrupt
 
 
 def run_side_by_side(stream: DataFrame, *jobs: StreamJob, every: str | None = None) -> None:
-    """Let each job read the whole stream at its own pace, and wait for all of them.
-
-    If one fails, the others are stopped and its error is raised at once.
-    """
-    with ExitStack() as cleanup:
-        active = []
-        for job in jobs:
-            active.append(job.start(stream, every))
-            cleanup.callback(job.stop)
-        while active:
-            # Waiting here and not inside the JVM lets an interrupt stop the jobs cleanly.
-            time.sleep(_POLL_SECONDS)
-            for ended in [query for query in active if not query.isActive]:
-                ended.awaitTermination()
-                active.remove(ended)
+    """Let each job read the whole stream at its own pace, and wait as ``side_by_side`` does."""
+    with side_by_side(dict.fromkeys(jobs, stream), every):
+        pass
+
+
+@contextmanager
+def _held_signals() -> Iterator[list[int]]:
+    """Note the first request to end the program. PySpark would cancel the running batch on it."""
+    received, handlers = [], {}
+
+    def restore() -> None:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+    def note(number: int, _frame) -> None:
+        received.append(number)
+        restore()
+
+    if threading.current_thread() is threading.main_thread():
+        handlers.update({n: signal.signal(n, note) for n in (signal.SIGINT, signal.SIGTERM)})
+    try:
+        yield received
+    finally:
+        restore()

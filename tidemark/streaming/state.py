@@ -7,40 +7,55 @@ operator as stored history does, so it gives the same answer and a hot key is sp
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import lookup_join
 from tidemark.operators.ordering import (
     Measure,
     Ordering,
+    OverWindow,
+    look_back,
     running,
-    thin_out_copies,
     would_count_copies,
 )
-from tidemark.operators.ranking import last_n
 from tidemark.operators.series import change_measures, with_status
-from tidemark.storage import SharedPath, materialize
-from tidemark.streaming.tables import AppendTable, Bookmark, KeyedTable
+from tidemark.operators.skew import Profile, profile
+from tidemark.operators.tap import Tap
+from tidemark.storage import SharedPath, cached, materialize
+from tidemark.streaming.tables import Bookmark, KeyedTable
 
 
 class _SeriesState:
-    """One stored row for each group of a stream that is ordered as ``Ordering`` describes."""
+    """One stored row for each group of a stream that is ordered as ``Ordering`` describes.
+
+    A batch is read more than once, so it should be cached. Steps can share its ``spread``.
+    """
 
     def __init__(
-        self, folder: SharedPath, order: Sequence[str], by: Sequence[str], has_copies: bool = False
+        self,
+        folder: SharedPath,
+        order: Sequence[str],
+        by: Sequence[str],
+        has_copies: bool = False,
+        has_few_groups: bool = False,
     ):
-        self.order, self.by, self.has_copies = list(order), list(by), has_copies
+        self.order, self.by = tuple(order), tuple(by)
+        self.has_copies, self.has_few_groups = has_copies, has_few_groups or not by
         self._folder = folder
         self._table: KeyedTable | None = None
 
-    def _ordering(self, batch: DataFrame) -> Ordering:
-        return Ordering.of(batch, self.order, self.by, has_copies=self.has_copies)
+    def _ordering(self, batch: DataFrame, spread: Profile | None) -> Ordering:
+        spread = spread or profile(batch, self.by, self.order)
+        return Ordering(self.order, self.by, spread, self.has_copies, self.has_few_groups)
 
     def _load(self, batch: DataFrame, batch_id: int, like: DataFrame) -> DataFrame | None:
-        """The state of the batch's groups, which has the schema of ``like``."""
-        self._table = self._table or KeyedTable(self._folder, like.schema, self.by)
+        """The state of the batch's groups, or of all if they are few, in the schema of ``like``."""
+        self._table = self._table or KeyedTable(self._folder, like.schema, self.by, feed_batches=0)
+        if self.has_few_groups:
+            return self._table.lookup(batch.select(), batch_id)
         stored = self._table.lookup(batch.select(*self.by).distinct(), batch_id)
         return None if stored is None else materialize(stored)
 
@@ -48,7 +63,9 @@ class _SeriesState:
 class RunningTotals(_SeriesState):
     """Continues ``running`` across batches by keeping the measures that each group has reached."""
 
-    def advance(self, batch: DataFrame, batch_id: int, **measures: Measure) -> DataFrame:
+    def advance(
+        self, batch: DataFrame, batch_id: int, spread: Profile | None = None, **measures: Measure
+    ) -> DataFrame:
         """The batch with a column per measure, counted from the start of the stream."""
 
         def totals(rows: DataFrame) -> DataFrame:
@@ -56,13 +73,13 @@ class RunningTotals(_SeriesState):
             return rows.groupBy(*self.by).agg(*reached)
 
         if self.has_copies and would_count_copies(measures):
-            batch = materialize(batch.distinct())
+            batch = cached(batch.distinct())
         values = batch.withColumns({name: measure.value for name, measure in measures.items()})
         start = self._load(batch, batch_id, like=totals(values))
         if start is not None:
             values = values.unionByName(start, allowMissingColumns=True)
         self._table.upsert(totals(values), batch_id)
-        return running(batch, self._ordering(batch), start, **measures)
+        return running(batch, self._ordering(batch, spread), start, **measures)
 
 
 class LastValues(RunningTotals):
@@ -74,7 +91,7 @@ class LastValues(RunningTotals):
 
 
 class RecentRows(_SeriesState):
-    """Continues an operator that reads ``reach`` rows back, by keeping that many per group."""
+    """Continues ``look_back`` across batches by keeping each group's last ``reach`` rows."""
 
     def __init__(
         self,
@@ -88,63 +105,61 @@ class RecentRows(_SeriesState):
         self.reach = reach
 
     def advance(
-        self, batch: DataFrame, batch_id: int, operator: Callable[[DataFrame, Ordering], DataFrame]
+        self, batch: DataFrame, batch_id: int, columns: OverWindow, spread: Profile | None = None
     ) -> DataFrame:
-        """The operator's output for the batch. It must pass on columns that it does not know."""
+        """The batch with the window ``columns``. The same sort also yields the next state."""
+
+        def with_tail_flag(window: WindowSpec) -> dict[str, Column]:
+            is_tail = F.lead("_is_new", self.reach).over(window).isNull()
+            return {**columns(window), "_is_tail": is_tail}
 
         def tails(rows: DataFrame) -> DataFrame:
-            row = F.struct(*batch.drop(*self.by).columns)
-            newest = last_n(rows, self.order, self.by, self.reach, "_recency").distinct()
-            return newest.groupBy(*self.by).agg(F.collect_list(row).alias("recent"))
+            row = F.struct(*self.order, *batch.drop(*self.by, *self.order).columns)
+            newest = F.slice(F.sort_array(F.collect_list(row), asc=False), 1, self.reach)
+            return rows.groupBy(*self.by).agg(newest.alias("recent"))
 
-        batch, ordering = thin_out_copies(batch, self._ordering(batch))
         rows = batch.withColumn("_is_new", F.lit(True))
         stored = self._load(batch, batch_id, like=tails(rows))
         if stored is not None:
             earlier = stored.select(*self.by, F.inline("recent"), F.lit(False).alias("_is_new"))
             rows = rows.unionByName(earlier)
-        self._table.upsert(tails(rows), batch_id)
-        return operator(rows, ordering).where("_is_new").drop("_is_new")
-
-
-class HighWaterMark:
-    """The highest value that an integer column has had in any batch so far."""
-
-    def __init__(self, folder: SharedPath, column: str):
-        self._column = F.col(column)
-        self._highest = Bookmark(folder)
-
-    def advance(self, batch: DataFrame, batch_id: int) -> Column | None:
-        """The condition for the range of this batch that is not above the mark, if it has one."""
-        mark = self._highest.before(batch_id)
-        lowest, highest = batch.agg(
-            F.min(self._column), F.greatest(F.max(self._column), F.lit(mark))
-        ).first()
-        self._highest.save(highest, batch_id)
-        if mark is None or lowest is None or lowest > mark:
-            return None
-        return self._column.between(lowest, mark)
+        rows = cached(look_back(rows, self._ordering(batch, spread), self.reach, with_tail_flag))
+        # A group has at most ``reach`` of these in each of its blocks.
+        self._table.upsert(tails(rows.where("_is_tail")), batch_id)
+        return rows.where("_is_new").drop("_is_new", "_is_tail")
 
 
 class SeenIds:
     """Recognizes redelivered rows by an integer id, however late they come.
 
-    The ids are kept in a table and not in executor memory. As ids mostly rise, it is read only
-    over the range in which a batch overlaps earlier ones, and usually not at all.
+    The ids are kept in a table and not in executor memory. As ids mostly rise, it is asked only
+    about those that are not above all earlier batches, and usually not at all.
     """
 
     def __init__(self, folder: SharedPath, id_column: str = "seq"):
         self.id_column = id_column
-        self._ids = AppendTable(folder / "ids", f"{id_column} bigint")
-        self._mark = HighWaterMark(folder / "highest", id_column)
+        self.ids = KeyedTable(folder / "ids", f"{id_column} bigint", [id_column], feed_batches=0)
+        self._highest = Bookmark(folder / "highest")
+
+    def record(self, batch: DataFrame, batch_id: int) -> Column | None:
+        """Note the batch's ids. If some are not above all earlier ones, return their condition."""
+        number, mark = F.col(self.id_column), self._highest.before(batch_id)
+        tap = Tap(batch, lowest=F.min(number), highest=F.greatest(F.max(number), F.lit(mark)))
+        self.ids.upsert(tap.rows.select(number), batch_id)
+        self._highest.save(tap["highest"], batch_id)
+        if mark is None or tap["lowest"] is None or tap["lowest"] > mark:
+            return None
+        return number <= mark
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the rows whose id no earlier batch had."""
+        seen = self.ids.lookup(rows.select(self.id_column).distinct(), batch_id)
+        return lookup_join(rows, materialize(seen.distinct()), [self.id_column], "left_anti")
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows not seen in any earlier batch, each once. Rows with equal ids must be equal."""
-        overlap = self._mark.advance(batch, batch_id)
-        fresh = batch.distinct()
-        if overlap is not None:
-            seen = self._ids.read(before=batch_id).where(overlap)
-            fresh = fresh.join(seen, self.id_column, "left_anti")
-        fresh = materialize(fresh)
-        self._ids.append(fresh, batch_id)
-        return fresh
+        rows = cached(batch.distinct())
+        is_behind = self.record(rows, batch_id)
+        if is_behind is None:
+            return rows
+        return rows.where(~is_behind).unionByName(self.unseen(rows.where(is_behind), batch_id))

@@ -12,12 +12,13 @@ import math
 from collections.abc import Container, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.joins import join_on
-from tidemark.storage import OwnedPath, SharedPath
+from tidemark.operators.joins import fits_broadcast, join_on
+from tidemark.operators.search import key_filter
+from tidemark.storage import OwnedPath, SharedPath, cached
 
 
 class _Batches:
@@ -56,21 +57,27 @@ class _Table:
         self.schema = self.schema.toNullable()
         self.columns = self.schema.fieldNames()
 
-    def _reader(self) -> DataFrameReader:
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
         """A reader of rows with the number of their batch."""
-        return self.folder.spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
+        return spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
 
-    def _read_batches(self, batches: _Batches, ids: Sequence[int]) -> DataFrame:
+    def _read_batches(
+        self, batches: _Batches, ids: Sequence[int], spark: SparkSession | None = None
+    ) -> DataFrame:
+        """A micro-batch has a session of its own, and passes it as ``spark`` to stay within it."""
+        spark = spark or self.folder.spark
         if not ids:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.folder.spark.range(0).select(*blanks, F.col("id").alias("batch")).limit(0)
+            return spark.range(0).select(*blanks, F.col("id").alias("batch")).limit(0)
         paths = (str(batches.path(n)) for n in ids)
-        return self._reader().option("basePath", str(batches.folder)).parquet(*paths)
+        return self._reader(spark).option("basePath", str(batches.folder)).parquet(*paths)
 
-    def _write_batch(self, batches: _Batches, rows: DataFrame, batch_id: int) -> None:
+    def _write_batch(self, batches: _Batches, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Returns the rows as stored, which for a repeated batch are those of its first run."""
         with batches.stage() as staged:
             rows.to(self.schema).write.parquet(str(staged))
             batches.publish(staged, batch_id)
+        return rows.sparkSession.read.schema(self.schema).parquet(str(batches.path(batch_id)))
 
 
 class AppendTable(_Table):
@@ -100,11 +107,15 @@ class AppendTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those appended before a batch."""
-        rows = self._reader().parquet(str(self.folder))
+        rows = self._reader(self.folder.spark).parquet(str(self.folder))
         if before is not None:
             rows = rows.where(F.col("batch") < before)
         return rows.select(*self.columns)
 
+    def appended(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has added to a table without ``split_by``."""
+        return self._read_batches(_Batches(self.folder), [batch_id]).drop("batch")
+
 
 class SnapshotTable(_Table):
     """A table that is replaced as a whole. Readers see the newest complete version."""
@@ -113,15 +124,17 @@ class SnapshotTable(_Table):
         super().__init__(folder, schema)
         self._versions = _Batches(folder)
 
-    def exists(self) -> bool:
-        return bool(self._versions.ids())
+    def exists(self, batch_id: int | None = None) -> bool:
+        """Whether there is any version, or that of a batch."""
+        return any(batch_id in (None, version) for version in self._versions.ids())
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Publish the version of a batch, or without one simply the next version."""
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Publish the version of a batch, or without one simply the next, and return it."""
         previous = max(self._versions.ids(batch_id), default=-1)
         version = previous + 1 if batch_id is None else batch_id
-        self._write_batch(self._versions, rows, version)
+        stored = self._write_batch(self._versions, rows, version)
         self._versions.expire(keep=(previous, version))
+        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest before a batch; empty if there is none."""
@@ -131,53 +144,48 @@ class SnapshotTable(_Table):
 class KeyedTable(_Table):
     """A table with one row per key, to which a batch writes only the rows that it changes.
 
-    ``changes/batch=<n>`` is also the feed of updates for consumers. A read takes each key from the
-    newest layer that has it. Every ten layers are merged into one, ten of those again, and so on.
-    So both the layers behind a read and the times a row is rewritten grow only logarithmically.
+    ``changes/batch=<n>`` is the feed of updates for consumers. It is kept whole, or with
+    ``feed_batches`` for at least that many batches. A read takes each key from the newest layer
+    that has it. Every ten layers are merged into one beside the feed, ten of those again, and so
+    on. So the layers behind a read and the times a row is rewritten grow only logarithmically.
     """
 
     def __init__(
-        self, folder: SharedPath, schema: str | StructType, keys: Sequence[str], fan_in: int = 10
+        self,
+        folder: SharedPath,
+        schema: str | StructType,
+        keys: Sequence[str],
+        fan_in: int = 10,
+        feed_batches: int | None = None,
     ):
         super().__init__(folder, schema)
         self.keys = list(keys)
         self.values = [column for column in self.columns if column not in keys]
-        self._fan_in = fan_in
+        self._fan_in, self._feed_batches = fan_in, feed_batches
         self._changes = _Batches(folder / "changes")
         self._merged = _Batches(folder / f"merged_by_{fan_in}")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self._write_batch(self._changes, rows, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key at most once, and return them."""
+        changed = self._write_layer(self._changes, rows, batch_id)
         if (span := self._span(batch_id)) > 1:
             merged = self._newest(*self._history(batch_id + 1, after=batch_id - span))
-            self._write_batch(self._merged, merged, batch_id)
+            self._write_layer(self._merged, merged, batch_id)
             # The layers just merged stay until the next merge, for readers that are still at them.
             merged_ids, change_ids = self._layers(before=batch_id)
             self._merged.expire(keep=[*merged_ids, batch_id])
-            self._changes.expire(keep=[*change_ids, batch_id])
-
-    def add(self, amounts: DataFrame, batch_id: int, within: Column) -> None:
-        """Add ``amounts`` to the stored values of their keys. Nulls are skipped, as in a sum.
-
-        ``within`` is a condition on the keys, such as a time range, that all the amounts meet.
-        Only the stored rows that meet it are read.
-        """
-        stored, layers = self._history(batch_id)
-        if layers:
-            is_amount = F.col("batch").isNull()
-
-            def total(value: str) -> Column:
-                old, new = F.max_by(value, "batch"), F.max(F.when(is_amount, F.col(value)))
-                return F.coalesce(old + new, old, new).alias(value)
-
-            amounts = (
-                amounts.unionByName(stored.where(within), allowMissingColumns=True)
-                .groupBy(*self.keys)
-                .agg(*map(total, self.values), F.bool_or(is_amount).alias("_is_changed"))
-                .where("_is_changed")
-            )
-        self.upsert(amounts, batch_id)
+            if self._feed_batches is not None:
+                promised = range(batch_id - self._feed_batches, batch_id + 1)
+                self._changes.expire(keep={*change_ids, *promised})
+        return changed
+
+    def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
+        """Add ``amounts`` to the stored values of their keys. Nulls are skipped, as in a sum."""
+        if any(self._layers(batch_id)):
+            amounts = cached(amounts.select(*self.columns))
+            both = amounts.unionByName(self.lookup(amounts.select(*self.keys), batch_id))
+            amounts = both.groupBy(*self.keys).agg(*(F.sum(v).alias(v) for v in self.values))
+        return self.upsert(amounts, batch_id)
 
     def changed(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
@@ -188,14 +196,25 @@ class KeyedTable(_Table):
         return self._newest(*self._history(before))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
-        """The rows that ``wanted`` names by some or all key columns; none in the first batch."""
-        rows, layers = self._history(before)
+        """The rows that ``wanted`` names by the first key columns or all; none in the first batch.
+
+        Files are sorted by the first key, so of a large table only the pages with its wanted
+        values are read.
+        """
+        rows, layers = self._history(before, spark=wanted.sparkSession)
         if not layers:
             return None
         if wanted.columns:
+            if not fits_broadcast(rows):
+                wanted = cached(wanted)
+                rows = rows.where(key_filter(wanted, self.keys[0]))
             rows = join_on(rows, wanted, wanted.columns, "left_semi")
         return self._newest(rows, layers)
 
+    def _write_layer(self, layers: _Batches, rows: DataFrame, batch_id: int) -> DataFrame:
+        in_order = rows.sortWithinPartitions(self.keys[0]) if self.keys else rows
+        return self._write_batch(layers, in_order, batch_id)
+
     def _span(self, batch_id: int) -> int:
         """How many batches a merged layer covers that ends at this one."""
         span = 1
@@ -215,12 +234,14 @@ class KeyedTable(_Table):
                 change_ids.append(n)
         return merged_ids, change_ids
 
-    def _history(self, before: int | None, after: int = -1) -> tuple[DataFrame, int]:
+    def _history(
+        self, before: int | None, after: int = -1, spark: SparkSession | None = None
+    ) -> tuple[DataFrame, int]:
         """The rows of those layers, and how many layers there are."""
         merged_ids, change_ids = self._layers(before, after)
-        rows = self._read_batches(self._changes, change_ids)
+        rows = self._read_batches(self._changes, change_ids, spark)
         if merged_ids:
-            rows = rows.unionByName(self._read_batches(self._merged, merged_ids))
+            rows = rows.unionByName(self._read_batches(self._merged, merged_ids, spark))
         return rows, len(merged_ids) + len(change_ids)
 
     def _newest(self, rows: DataFrame, layers: int) -> DataFrame:
@@ -228,24 +249,28 @@ class KeyedTable(_Table):
             # A key is in few layers, so an aggregate before the shuffle would save nothing.
             gathered = rows.repartition(*self.keys) if self.keys else rows
             newest = (F.max_by(value, "batch").alias(value) for value in self.values)
-            rows = gathered.groupBy(*self.keys).agg(*newest)
+            rows = gathered.groupBy(*self.keys).agg(F.max("batch"), *newest)
         return rows.select(*self.columns)
 
 
 class Bookmark:
-    """A few JSON values, such as a counter, that every batch hands on to the next."""
+    """A few JSON values, such as a counter, that a batch hands on to the later ones."""
 
     def __init__(self, folder: SharedPath, initial: Any = None):
         self._saved = _Batches(folder)
         self._initial = initial
 
     def before(self, batch_id: int) -> Any:
-        if batch_id == 0:
-            return self._initial
-        return json.loads(self._saved.path(batch_id - 1).read_text())
+        earlier = self._saved.ids(batch_id)
+        return self._read(earlier[-1]) if earlier else self._initial
 
-    def save(self, value: Any, batch_id: int) -> None:
+    def save(self, value: Any, batch_id: int) -> Any:
+        """Returns the value that holds, which for a repeated batch is that of its first run."""
         with self._saved.stage() as staged:
             staged.write_text(json.dumps(value))
             self._saved.publish(staged, batch_id)
-        self._saved.expire(keep=(batch_id - 1, batch_id))
+        self._saved.expire(keep=self._saved.ids()[-2:])
+        return self._read(batch_id)
+
+    def _read(self, batch_id: int) -> Any:
+        return json.loads(self._saved.path(batch_id).read_text())
