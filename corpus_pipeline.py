@@ -3,8 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
 
-In every stage, rows without a ``doc_id`` go and rows that share one count once, a null text is
-treated as an empty one, and an empty table gives an empty table.
+In every stage, rows without a ``doc_id`` go and rows that share one count once. A null text is
+treated as an empty one, a long one is processed whole, and of equal texts the smallest id is the
+original. Other columns have no effect, whatever their names and nulls, and an empty table gives an
+empty table.
 
     spark-submit corpus_pipeline.py --data /data/corpus --out /data/packed
 """
@@ -40,7 +42,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     edited = _unwrapped(remove_repeated_lines(_wrapped(docs)), docs)
     if "n_chars" not in docs.columns:
         return edited
-    return edited.withColumn("n_chars", F.length("text").cast("long"))
+    return edited.withColumn("n_chars", F.zeroifnull(F.length("text")).cast("long"))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,8 +87,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Fold the other columns into one, so that none can clash with what an operator adds."""
-    others = [docs[n].alias(f"c{n}") for n, name in enumerate(docs.columns) if name != "text"]
-    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    numbered = {name: f"c{n}" for n, name in enumerate(docs.columns) if name != "text"}
+    renamed = docs.toDF(*(numbered.get(name, name) for name in docs.columns))
+    wrapped = renamed.select(numbered["doc_id"], "text", F.struct(*numbered.values()))
+    return wrapped.toDF("doc_id", "text", "others")
 
 
 def _unwrapped(result: DataFrame, docs: DataFrame) -> DataFrame:
