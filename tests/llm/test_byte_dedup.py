@@ -58,9 +58,10 @@ def test_passages_copies_and_odd_texts_match_brute_force(spark):
     texts = [f"{prose(n, n % 5)}{passage[n:]}{prose(-n, n % 3)}" for n in range(1, 30)]
     texts += [None, "", "short", "short", "z" * 400, "y" * 401, "ha " * 60_000, prose(99, 3000)]
     texts += [f"<{other[:399]}>", f"[{other[:399]}]", f"<{other[300:700]}>", f"[{other[300:700]}]"]
-    texts += [prose("copy", 20)] * 3 + [prose("cut", 9)[:300], prose("cut", 9)[300:], prose("cut", 9)]
+    texts += [prose("copy", 20)] * 3 + [whole := prose("cut", 9), whole[:300], whole[300:]]
     docs = untidy(documents(spark, texts), "doc_id", "key", "cuts", "kept")
-    assert sorted(remove_repeated_bytes(docs, max_group=16).collect()) == list(brute_force(texts, 400))
+    result = remove_repeated_bytes(docs, max_group=16)
+    assert sorted(result.collect()) == list(brute_force(texts, 400))
 
 
 def test_no_documents_give_no_rows(spark):

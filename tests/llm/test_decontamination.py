@@ -35,8 +35,10 @@ def test_exactly_the_matches_within_the_budget_are_found_over_several_shards(spa
         leak = list(chance.choice(items))
         for _ in range(chance.randint(0, 6)):
             place = chance.randrange(len(leak))
-            leak[place : place + chance.randint(0, 1)] = chance.choices("ax", k=chance.randint(0, 1))
-        texts.append(chance.choices(vocabulary, k=chance.randint(0, 30)) + leak + ["a"] * len(texts))
+            inserted = chance.choices("ax", k=chance.randint(0, 1))
+            leak[place : place + chance.randint(0, 1)] = inserted
+        opening = chance.choices(vocabulary, k=chance.randint(0, 30))
+        texts.append(opening + leak + ["a"] * len(texts))
     table = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
     leaks = find_leaks(documents(spark, map(" ".join, texts)), table, shard_bytes=200)
     assert rows_of(leaks, "doc_id", "item_id", "distance") == [

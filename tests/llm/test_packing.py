@@ -50,7 +50,9 @@ def best_fit_decreasing(lengths, capacity):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1)
+)
 def test_encoding_by_distinct_words_gives_the_tokenizers_ids(texts):
     assert_same_ids(texts)
 

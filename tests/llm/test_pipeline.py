@@ -1,9 +1,13 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import prose, untidy
 from tests.support import frame, rows_of
+from tidemark.llm.__main__ import main
 from tidemark.llm.tables import SCHEMAS, read_corpus_table, store
+from tidemark.storage import scratch_root
 
 
 def write_tables(spark, folder, texts=(), labels=(), benchmark=()):
@@ -42,6 +46,30 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert rows_of(packed.where("piece = 0"), "doc_id") == [(n,) for n in sorted(ids)]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_columns(spark, tmp_path, name, stage):
+    texts = [None, "", prose("long", 20_000), "A tie.", "A tie."]
+    labels = [(2, 1, 0), (3, None, None), (None, 0, 1)]
+    folder = write_tables(spark, tmp_path, texts, labels, [(None, "no id"), (1, None)])
+    clashing = ["others", "c0", "a.b", "score", "runs", "fingerprint", "item_id", "length"]
+    docs = untidy(read_corpus_table(spark, folder, "documents"), "doc_id", *clashing)
+    result = store(stage(spark, docs, folder))
+    if name == "best_fit_packing":
+        assert rows_of(result.where("piece = 0"), "doc_id") == [*zip(range(5))]
+    else:
+        kept = [0, 2, 3] if name == "simhash_near_dedup" else range(5)
+        expected = docs.where(docs["doc_id"].isin(*kept)).distinct()
+        assert result.columns == docs.columns
+        assert sorted(result.collect()) == sorted(expected.collect())
+
+
+def test_a_command_writes_its_result_and_leaves_no_working_table(spark, small_dir, tmp_path):
+    main(["benchmark-leaks", "--data", small_dir, "--out", f"{tmp_path}/leaks"])
+    documents = read_corpus_table(spark, small_dir, "documents")
+    assert spark.read.parquet(f"{tmp_path}/leaks").count() == documents.count()
+    assert scratch_root(spark).names("table-") == []
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path))
     assert packed.count() == 0 and {"sequence_id", "offset", "ids"} <= set(packed.columns)

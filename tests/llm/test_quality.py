@@ -51,7 +51,8 @@ def test_held_out_sample_documents_are_told_from_junk(spark, medium_dir):
     docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     graded = grade_by_labels(docs, labels.where("doc_id % 3 != 0"))
     held_out = graded.join(labels.where("doc_id % 3 = 0 and toxic = 0"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    shares = held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")
+    kept = dict(shares.collect())
     assert kept[1] > 0.97 and kept[0] < 0.1
 
 

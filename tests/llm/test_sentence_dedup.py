@@ -52,9 +52,9 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
         (chinese, chinese),
         (f"你好。{chinese}再见。", "你好。再见。"),
     ]
-    docs = untidy(documents(spark, [text for text, _ in cases]), "doc_id", "cuts", "hash", "n_removed")
-    result = remove_repeated_sentences(docs)
-    assert result.columns == ["doc_id", "text", "cuts", "hash", "n_sentences", "n_removed"]
+    docs = documents(spark, [text for text, _ in cases])
+    result = remove_repeated_sentences(untidy(docs, "doc_id", "cuts", "hash", "n_removed", "a.b"))
+    assert result.columns == ["doc_id", "text", "cuts", "hash", "a.b", "n_sentences", "n_removed"]
     expected = [(n, kept, "mine") for n, (_, kept) in enumerate(cases)]
     assert rows_of(result, "doc_id", "text", "cuts") == expected
 

@@ -20,7 +20,7 @@ SINGLE_PAGES = [
     ("<title>T</title><script>a='</p><p>x'</script><!-- <p>y --><P>a<B>b<br>c<p>d", "ab\nc\nd"),
     ('<p title="a>b">&#x41;&nbsp;&lt;b&gt; <a href="/x?a=1">link</a>.</i></div>', "A <b> link."),
     ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\ntwo\na\nb\nc"),
-    ("<p>seen<span hidden>no</span> too<button>Buy</button><p style='display: none'>no", "seen too"),
+    ("<p>seen<span hidden>no</span> too<button>Go</button><p style='display: none'>no", "seen too"),
     ("<pre><span class=comment># why</span> code</pre>", "# why code"),
     (
         "<header><h1>Site</h1></header><div class='cookieBanner'>Cookies</div><main><article>"
@@ -87,8 +87,9 @@ def test_odd_pages(spark):
         (4, "http://a.example/", "<p>".join(["", *long]), "\n".join(long)),
         *((n, "http://mirror.example/", "<p>all the same", "all the same") for n in range(5, 10)),
     ]
-    pages = untidy(frame(spark, [row[:3] for row in rows], PAGES), "page_id", "host", "tree", "text")
-    assert rows_of(extract_main_text(pages)) == [(n, url, text) for n, url, _, text in rows]
+    pages = frame(spark, [row[:3] for row in rows], PAGES)
+    result = extract_main_text(untidy(pages, "page_id", "host", "tree", "text"))
+    assert rows_of(result) == [(n, url, text) for n, url, _, text in rows]
 
 
 def test_no_pages_give_no_rows(spark):

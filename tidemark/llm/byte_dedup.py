@@ -34,6 +34,7 @@ from tidemark.llm.suffix_sort import SortedSuffixes, sort_suffixes
 from tidemark.llm.tables import store, texts_by_id
 from tidemark.llm.workers import byte_strings, map_groups, map_texts, numbers
 from tidemark.operators.joins import lookup_join
+from tidemark.storage import tidies_up
 
 MAX_GROUP = 2048
 
@@ -42,6 +43,7 @@ _SNIPPET = "doc_id long, start int, size int, lead int, key long"
 _SPAN = ["doc_id", "start", "size"]
 
 
+@tidies_up
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 400, max_group: int = MAX_GROUP
 ) -> DataFrame:
@@ -79,8 +81,8 @@ def _repeated_spans(texts: DataFrame, length: int, max_group: int) -> Iterator[D
 
     while True:
         # Equal snippets are repeated as a whole, and one stands for them all in the sort.
-        place = [F.min(name).alias(name) for name in _SPAN]
-        distinct = store(filled.groupBy("key", "lead", "bytes").agg(*place, F.count("*").alias("n")))
+        merged = [*(F.min(name).alias(name) for name in _SPAN), F.count("*").alias("n")]
+        distinct = store(filled.groupBy("key", "lead", "bytes").agg(*merged))
         yield shared.join(distinct.where("n = 1"), ["doc_id", "start"], "left_anti").select(*_SPAN)
 
         crowded = store(distinct.groupBy("key").count().where(F.col("count") > max_group))

@@ -15,6 +15,7 @@ from tidemark.llm.arrays import mix
 from tidemark.llm.tables import store
 from tidemark.llm.workers import map_groups, numbers
 from tidemark.operators.joins import lookup_join
+from tidemark.storage import tidies_up
 
 LINKS_PER_TASK = 500_000
 
@@ -29,6 +30,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+@tidies_up
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give every ``node`` of the links (``a``, ``b``) the smallest one it reaches: ``component``.
 

@@ -22,6 +22,7 @@ from tidemark.llm.arrays import SpanHashes, merge_spans, offsets, ranges, run_st
 from tidemark.llm.tables import store, texts_by_id
 from tidemark.llm.words import Tokens
 from tidemark.llm.workers import map_texts, strings
+from tidemark.storage import tidies_up
 
 SHARD_BYTES = 32 << 20
 
@@ -70,6 +71,7 @@ def flag_contaminated(
     )
 
 
+@tidies_up
 def _leaks(
     texts: DataFrame, items: DataFrame, error_rate: float, min_words: int, shard_bytes: int
 ) -> DataFrame:
@@ -183,8 +185,9 @@ class _PieceIndex:
         places, pieces = self._hits(words)
         order = np.lexsort((places, self._items[pieces]))
         places, pieces = places[order], pieces[order]
-        rows, items, aligned = words.rows[places], self._items[pieces], places - self._starts[pieces]
-        low = np.maximum(aligned - self._budgets[items], words.bounds[rows])
-        high = np.minimum(aligned + self._sizes[items] + self._budgets[items], words.bounds[rows + 1])
+        rows, items = words.rows[places], self._items[pieces]
+        aligned, slack = places - self._starts[pieces], self._budgets[items]
+        low = np.maximum(aligned - slack, words.bounds[rows])
+        high = np.minimum(aligned + self._sizes[items] + slack, words.bounds[rows + 1])
         for a, b in pairwise([*run_starts(items, rows), len(rows)]):
             yield rows[a], items[a], zip(*merge_spans(low[a:b], high[a:b]))

@@ -18,8 +18,10 @@ from tidemark.llm.tables import one_row_per_id, store
 from tidemark.llm.vectors import has_direction, unit_rows
 from tidemark.llm.workers import map_batches, map_groups, numbers
 from tidemark.operators.joins import lookup_join
+from tidemark.storage import tidies_up
 
 
+@tidies_up
 def embedding_groups(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
     """Link the rows whose ``embedding`` have a cosine of at least the threshold, and group them.
 

@@ -53,7 +53,7 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut what is longer than ``capacity``.
 
-    Returns ``doc_id``, the ``piece`` number, its ``start`` and ``length`` in tokens, and its ``ids``
+    Returns ``doc_id``, the ``piece`` number, its ``start`` and ``length`` in tokens, and ``ids``
     as little-endian unsigned 32-bit integers. Only a document's first piece can be short. The
     ``tokenizers`` file is read on the driver, by default from the folder ``$TOKENIZER_DIR``.
 

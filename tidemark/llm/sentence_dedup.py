@@ -17,6 +17,7 @@ from tidemark.llm.tables import free_name, one_row_per_id, store
 from tidemark.llm.words import Tokens
 from tidemark.llm.workers import map_texts, strings
 from tidemark.operators.joins import lookup_join
+from tidemark.storage import tidies_up
 
 # Marks that end a sentence before white space, and marks that end one by themselves.
 _STOPS = ".!?…"
@@ -40,6 +41,7 @@ class SpanRule:
             raise ValueError("a span needs at least one sentence and one word")
 
 
+@tidies_up
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from each ``text`` the sentences covered by a span that has occurred earlier.
 
@@ -66,8 +68,8 @@ def _later_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     schema = "doc_id long, first int, size int, hash long"
     spans = store(map_texts(texts, partial(_hash_spans, rule=rule), schema))
     undecided = spans.where("hash is not null")
-    origins = undecided.groupBy("hash").agg(F.min("doc_id").alias("origin"), F.count("*").alias("n"))
-    repeated = store(origins.where("n > 1").drop("n"))
+    figures = F.min("doc_id").alias("origin"), F.count("*").alias("n")
+    repeated = store(undecided.groupBy("hash").agg(*figures).where("n > 1").drop("n"))
     later = lookup_join(undecided, repeated, ["hash"]).where("doc_id > origin").drop("origin")
     return later.unionByName(spans.where("hash is null"))
 

@@ -3,7 +3,7 @@
 The pages of a host are merged into one tree, in which elements in the same place are one node.
 What the site's template supplies has the same layout and text on every page, and so a low entropy;
 what a page is about has a high one (Yi, Liu and Li, "Eliminating noisy information in web pages for
-data mining", 2003). The tree is a plain aggregation, so a host of any size is spread over all tasks.
+data mining", 2003). The tree is a plain aggregation, so even a huge host is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from tidemark.llm.html_pruning import Importance, main_text
 from tidemark.llm.tables import one_row_per_id, store
 from tidemark.llm.workers import byte_strings, map_texts, strings
 from tidemark.operators.joins import lookup_join
+from tidemark.storage import tidies_up
 
 # A tree travels with each page of its host, so it is packed: the path and three bytes per node.
 _PACKED_NODE = np.dtype([("path", ">i8"), *((name, "u1") for name in Importance._fields)])
 
 
+@tidies_up
 def extract_main_text(
     pages: DataFrame, threshold: float = 0.5, min_pages: int = 3, min_share: float = 0.05
 ) -> DataFrame:

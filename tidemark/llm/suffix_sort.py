@@ -23,7 +23,7 @@ _ATTEMPTS = 100
 
 @dataclass(frozen=True)
 class SortedSuffixes:
-    """``order`` lists suffix numbers; ``lcp`` is shared with the entry before, or -1 for a first."""
+    """``order`` lists suffix numbers; ``lcp`` is shared with the one before, or -1 for a first."""
 
     order: np.ndarray
     lcp: np.ndarray
@@ -81,7 +81,7 @@ class _HashedSuffixes:
 
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         a, b = self._starts[left], self._starts[right]
-        low, high = np.zeros(len(a), np.int64), np.minimum(self._lengths[left], self._lengths[right])
+        low, high = np.zeros_like(a), np.minimum(self._lengths[left], self._lengths[right])
         while (low < high).any():
             middle = (low + high + 1) >> 1
             equal = self._hash(a, middle, b) == self._hash(b, middle, a)

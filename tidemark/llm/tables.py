@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import session_settings
 from tidemark.sources.tables import write_table
-from tidemark.storage import SharedPath, scratch_folder
+from tidemark.storage import SharedPath, materialize
 
 SCHEMAS: Mapping[str, str] = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -33,9 +33,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def store(df: DataFrame, folder: SharedPath | None = None) -> DataFrame:
-    """Compute ``df`` into a table, by default in a scratch folder, and release its shuffle files."""
+    """Compute ``df`` into a table, by default a scratch table, and release its shuffle files."""
     with session_settings(df.sparkSession, _WHILE_STORING):
-        return write_table(df, folder or scratch_folder(df.sparkSession, "table"))
+        return write_table(df, folder) if folder else materialize(df)
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -50,11 +50,12 @@ def one_row_per_id(df: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows without a key, and of rows that share one keep that with the greatest content.
 
     Only the keys are shuffled to find out whether any repeats, which in a sound table none does.
+    The other columns break a tie, so that every pass over the table sees the same row.
     """
     df = df.withColumn(key, F.col(key).cast("long")).where(F.col(key).isNotNull())
     if df.groupBy(key).count().where("count > 1").count() == 0:
         return df
-    chosen = F.max_by(F.struct("*"), F.struct(content)).alias("row")
+    chosen = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*")))).alias("row")
     return df.groupBy(key).agg(chosen).select("row.*")
 
 

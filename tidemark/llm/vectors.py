@@ -16,7 +16,7 @@ def has_direction(vector: Column) -> Column:
 
 
 def unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors at length one, in double precision and padded with zeros, and their dimensions."""
+    """The vectors at length one, as doubles padded with zeros, and their dimensions."""
     dimensions = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), dimensions.max(initial=1)))
     matrix[np.arange(matrix.shape[1]) < dimensions[:, None]] = pc.list_flatten(vectors).to_numpy()

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 import tidemark
 from tidemark.llm.arrays import run_starts
-from tidemark.storage import scratch_root
+from tidemark.storage import OwnedPath, scratch_root
 
 # Kernels make several 8-byte numbers per byte of text; at this size those stay in the CPU's cache.
 TEXT_BYTES = 1 << 18
@@ -81,13 +81,14 @@ def map_groups(df: DataFrame, key: str, kernel: Kernel, schema: str, rows: int =
 def _apply(df: DataFrame, cut: Callable, kernel: Kernel, schema: str | StructType) -> DataFrame:
     _supply_library(df.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layout = to_arrow_schema(fields)
+    names, layout = df.columns, to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut(batches):
+        for batch in cut(batch.rename_columns(names) for batch in batches):
             yield pa.record_batch(list(kernel(batch)), schema=layout)
 
-    return df.mapInArrow(run, fields)
+    # Spark would take a dot in a column's name for a path into a struct.
+    return df.toDF(*(f"c{n}" for n in range(len(names)))).mapInArrow(run, fields)
 
 
 def _supply_library(spark: SparkSession) -> None:
@@ -99,8 +100,9 @@ def _supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    target = scratch_root(spark) / f"library-{uuid.uuid4().hex}.zip"
+    target = OwnedPath(spark, scratch_root(spark) / f"library-{uuid.uuid4().hex}.zip")
     target.write_bytes(content.getvalue())
+    target.remove_at_exit()
     spark.sparkContext.addPyFile(str(target))
     _supplied.add(spark.sparkContext)
 
