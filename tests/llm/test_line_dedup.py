@@ -21,20 +21,23 @@ def random_texts(seed, lines, count, longest):
 def test_suffixes_are_sorted_and_common_prefixes_exact(spark):
     texts = [*random_texts(0, "aab", 30, 15), "\n".join("a" * 15), "a\nb\nonly once\na\nb"]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = suffix_array(shared_segments(documents(spark, texts), 2)).orderBy("index").collect()
+        suffixes = suffix_array(shared_segments(documents(spark, texts), 2, 1))
+    rows = suffixes.orderBy("index").collect()
     ids = {(row.doc_id, row.pos): row.line_id for row in rows}
     suffixes = [[ids[row.doc_id, row.pos + n] for n in range(row.remaining)] for row in rows]
-    assert [row["index"] for row in rows] == list(range(len(rows)))
+    assert [row["index"] for row in rows] == list(range(1, len(rows) + 1))
     assert suffixes == sorted(suffixes)
     common = [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
     assert [row.lcp for row in rows] == common
 
 
 def test_odd_and_long_texts_match_the_sql(spark):
-    long = "\n".join(f"line {n}" if n % 5 == 0 else "ab"[n % 2] for n in range(30_000))
-    texts = [*random_texts(1, ["a", "b ", "\tb\r", "c", "d", "e", "", "  "], 60, 10), long]
-    texts += [None, "", "\n\n", "x" * 200_000, "p\nq\nr", "p\nq\nr", "p\n\nq\n\nz\np"]
-    result = remove_repeated_lines(untidy(documents(spark, texts), "doc_id", "runs", "pos", "n_lines"))
+    a, b, c, p, q = "a" * 30, "b" * 12, "c" * 50, "p" * 20, "é" * 20
+    long = "\n".join(f"line {n}" if n % 5 == 0 else (a, b)[n % 2] for n in range(30_000))
+    texts = [*random_texts(1, [a, f"{b} ", f"\t{b}\r", c, "d", "e", "", "  "], 150, 10), long]
+    texts += [None, "", "\n\n", "x" * 200_000, *[f"{p}\n{q}\nr"] * 2, f"{p}\n\n{q}\n\nz\n{p}"]
+    docs = untidy(documents(spark, texts), "doc_id", "runs", "pos", "n_lines")
+    result = remove_repeated_lines(docs)
     with duckdb.connect() as database:
         database.register("documents", arrow_table(list(enumerate(texts)), DOCS))
         expected = database.sql(f"SELECT *, 'mine' AS runs FROM ({WITHOUT_REPEATED_LINES})")
@@ -43,7 +46,7 @@ def test_odd_and_long_texts_match_the_sql(spark):
 
 def test_only_runs_of_the_least_length_go_and_they_go_whole(spark):
     texts = ["a\nb\nc\nd\ne", "a\nb\nx\nc\nd", "y\nb\nc\nd\ne\nz\na\nb\nc", "k\nk\nk\nk\nk"]
-    result = remove_repeated_lines(documents(spark, texts), min_lines=3)
+    result = remove_repeated_lines(documents(spark, texts), min_lines=3, min_chars=1)
     assert [(row.text, row.removed_runs) for row in result.orderBy("doc_id").collect()] == [
         (texts[0], []),
         (texts[1], []),
@@ -52,5 +55,12 @@ def test_only_runs_of_the_least_length_go_and_they_go_whole(spark):
     ]
 
 
+def test_curt_lines_go_only_as_part_of_a_longer_copy(spark):
+    story = "\n".join(["A line that is long enough to count.", "And a second one.", "Yes.", "No."])
+    texts = [story, f"New.\n{story}", "Well?\nYes.\nNo."]
+    kept = rows_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")
+    assert kept == [(0, story), (1, "New."), (2, texts[2])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0

@@ -1,6 +1,7 @@
 """DuckDB SQL that states what a corpus query returns, where SQL can."""
 
-# A line lies in a repeated run of two or more exactly if it lies in a repeated pair.
+# A run counts from two lines and 40 characters on, and lasts as long as all its copies agree.
+# A line that occurs once is in no run, and cutting the texts there keeps the suffixes short.
 WITHOUT_REPEATED_LINES = """
 WITH split AS (
     SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents
@@ -8,14 +9,32 @@ WITH split AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM split
 ), filled AS (
     SELECT doc_id, n, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines WHERE content != ''
-), pairs AS (
-    SELECT *, lead(content) OVER onward AS next_content, lead(n) OVER onward AS next_n
-    FROM filled WINDOW onward AS (PARTITION BY doc_id ORDER BY n)
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY content) AS times FROM filled
+), segments AS (
+    SELECT *, count_if(times = 1) OVER (PARTITION BY doc_id ORDER BY n) AS segment
+    FROM counted QUALIFY times > 1
+), suffixes AS (
+    SELECT doc_id, n, list(n) OVER onward AS numbers, list(hash(content)) OVER onward AS ids,
+        list(length(content)) OVER onward AS sizes
+    FROM segments
+    WINDOW onward AS (
+        PARTITION BY doc_id, segment ORDER BY n ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+    )
+), runs AS (
+    SELECT *, [k FOR k IN range(2, 41) IF k <= len(ids) AND list_sum(sizes[:k]) >= 40][1] AS needed
+    FROM suffixes
 ), later AS (
-    SELECT doc_id, n, next_n FROM pairs WHERE next_n IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, n) > 1
+    SELECT doc_id, numbers, min(ids) OVER copies AS low, max(ids) OVER copies AS high
+    FROM runs WHERE needed IS NOT NULL
+    WINDOW copies AS (PARTITION BY ids[:needed])
+    QUALIFY row_number() OVER (copies ORDER BY doc_id, n) > 1
+), spans AS (
+    SELECT *, [k FOR k IN range(len(low) + 1) IF (low[k + 1] = high[k + 1]) IS NOT TRUE][1] AS depth
+    FROM later
 ), removed AS (
-    SELECT DISTINCT doc_id, unnest(range(n, next_n + 1)) AS n, true AS gone FROM later
+    SELECT DISTINCT doc_id, unnest(range(numbers[1], numbers[depth] + 1)) AS n, true AS gone
+    FROM spans
 ), edited AS (
     SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed,
         coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (gone IS NULL), '') AS text

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.llm.line_suffixes import following, suffix_array
+from tidemark.llm.line_suffixes import suffix_array
 from tidemark.llm.tables import free_name, one_row_per_id, store
 from tidemark.operators.joins import lookup_join
+from tidemark.operators.ordering import Max, Ordering, running
+from tidemark.storage import tidies_up
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Delete from each ``text`` every run of ``min_lines`` or more lines that occurred earlier.
+@tidies_up
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+    """Delete from each ``text`` the runs of lines that occurred earlier.
 
-    Earlier means under a smaller ``doc_id``, or starting further up in the same text, so of two
-    copies the smaller id stays whole. Lines are compared by a 64-bit hash, without the blanks at
-    their ends. Blank lines neither count nor interrupt a run, and go only from within one.
+    A run counts from ``min_lines`` lines and ``min_chars`` characters on, so that curt lines do not
+    match by chance, and goes on for as long as all its copies agree. All but the first copy go: the
+    one under the smallest ``doc_id``, and furthest up there. Lines are compared by a 64-bit hash,
+    without the blanks at their ends. Blank lines neither count nor interrupt a run, and go only
+    from within one.
 
     Adds ``n_lines``, as found in the input, ``n_removed``, and ``removed_runs``: the ``start`` and
     exclusive ``end`` of each maximal deleted run, counted from 0. A null or empty text has no lines
@@ -23,12 +28,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     rows that share one count once. Other columns pass through, except that the new ones replace
     their namesakes. An empty table gives no rows.
     """
-    if min_lines < 1:
-        raise ValueError("a run has at least one line")
+    if min(min_lines, min_chars) < 1:
+        raise ValueError("a run has at least one line and one character")
     docs = one_row_per_id(docs, "doc_id", "text")
-    suffixes = store(suffix_array(shared_segments(docs, min_lines)))
+    suffixes = _with_intervals(suffix_array(shared_segments(docs, min_lines, min_chars)))
     name = free_name(docs, "runs")
-    edits = store(_later_copies(suffixes, repeated_runs(suffixes, min_lines)).toDF("doc_id", name))
+    edits = store(_later_copies(suffixes).toDF("doc_id", name))
 
     text, runs = F.col("text"), F.coalesce(F.col(name), F.array())
     n_lines = F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0)
@@ -43,62 +48,81 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return joined.withColumns(results).drop(name)
 
 
-def shared_segments(docs: DataFrame, min_lines: int) -> DataFrame:
+@tidies_up
+def shared_segments(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The lines that can be part of a repeated run, in the form that ``suffix_array`` takes.
 
     A line that occurs once ends any match, so such lines cut the documents into segments and are
-    left out. ``line`` is a line's number in its text, and ``head`` the ids of ``min_lines`` lines
-    from it on, if the segment has that many.
+    left out. ``line`` is a line's number in its text. ``needed`` is the length of the shortest run
+    from it that counts, if the segment has room for one.
     """
-    trimmed = F.transform(
-        F.split("text", "\n"),
-        lambda text, line: F.struct(line.alias("line"), F.btrim(text, F.lit(" \t\r")).alias("text")),
-    )
-    filled = docs.select("doc_id", F.posexplode(F.filter(trimmed, lambda row: row["text"] != "")))
-    lines = store(filled.select("doc_id", "pos", "col.line", F.xxhash64("col.text").alias("line_id")))
+    lines = store(_filled_lines(docs))
     repeated = store(lines.groupBy("line_id").count().where("count > 1").drop("count"))
+    chars, offset, remaining = F.col("chars"), F.col("offset"), F.col("remaining")
+    place = {
+        "segment": F.col("pos") - F.row_number().over(_down_the_text()),
+        "offset": F.sum(chars).over(_down_the_text()) - chars,
+    }
+    shared = lookup_join(lines, repeated, ["line_id"], "left_semi").withColumns(place)
 
-    shared = lookup_join(lines, repeated, ["line_id"], "left_semi").withColumn("run", _run_number())
-    segment = Window.partitionBy("doc_id", "run")
+    segment = Window.partitionBy("doc_id", "segment").orderBy(offset)
+    whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     extent = {
-        "size": F.count("*").over(segment).cast("int"),
-        "remaining": F.max("pos").over(segment) - F.col("pos") + 1,
+        "size": F.count("*").over(whole).cast("int"),
+        "remaining": F.max("pos").over(whole) - F.col("pos") + 1,
+        "chars_left": F.max(offset + chars).over(whole) - offset,
+        "enough": F.count("*").over(segment.rangeBetween(0, min_chars - 1)).cast("int"),
     }
-    segments = shared.withColumns(extent).where(F.col("size") >= min_lines).drop("run")
-    head = F.array(*(following("line_id", step) for step in range(min_lines)))
-    return store(segments.withColumn("head", F.when(F.col("remaining") >= min_lines, head)))
+    has_room = (remaining >= min_lines) & (F.col("chars_left") >= min_chars)
+    needed = F.when(has_room, F.greatest("enough", F.lit(min_lines))).alias("needed")
+    segments = shared.withColumns(extent).where(F.col("size") >= min_lines)
+    return store(segments.select("doc_id", "pos", "line", "line_id", "size", remaining, needed))
 
 
-def repeated_runs(suffixes: DataFrame, min_lines: int) -> DataFrame:
-    """The widest intervals of the suffix array in which all common prefixes reach ``min_lines``.
+def _filled_lines(docs: DataFrame) -> DataFrame:
+    """A row per line that is not blank, with its position ``pos`` among those of its document."""
 
-    Such an interval is the suffixes with one ``head``. Its least common prefix, ``depth``, is the
-    length of the longest run that they all begin with, and ``origin`` is that run's first place.
-    """
-    intervals = (
-        suffixes.where("head is not null")
-        .groupBy("head")
-        .agg(
-            F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).alias("depth"),
-            F.min(F.struct("doc_id", "pos")).alias("origin"),
-        )
+    def trimmed(text: Column, line: Column) -> Column:
+        return F.struct(line.alias("line"), F.btrim(text, F.lit(" \t\r")).alias("text"))
+
+    filled = F.filter(F.transform(F.split("text", "\n"), trimmed), lambda row: row["text"] != "")
+    return docs.select("doc_id", F.posexplode(filled)).selectExpr(
+        "doc_id", "pos", "col.line", "xxhash64(col.text) as line_id", "length(col.text) as chars"
     )
-    return store(intervals.where("depth is not null"))
 
 
-def _run_number() -> Column:
-    """A number that the rows at consecutive positions of a document share."""
-    return F.col("pos") - F.row_number().over(Window.partitionBy("doc_id").orderBy("pos"))
+def _down_the_text() -> WindowSpec:
+    return Window.partitionBy("doc_id").orderBy("pos")
+
 
+def _with_intervals(suffixes: DataFrame) -> DataFrame:
+    """Cut the suffix array wherever the common prefix is too short to count as a run.
 
-def _later_copies(suffixes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Per document, the maximal runs of lines that the intervals' later members cover."""
-    end = F.when(F.struct("doc_id", "pos") != F.col("origin"), F.col("pos") + F.col("depth"))
+    The suffixes in one ``interval`` between such cuts begin with all the copies of one run.
+    """
+    goes_on = (F.col("lcp") >= F.col("needed")).eqNullSafe(True)
+    start = Max(F.when(~goes_on, F.col("index")))
+    cut = running(suffixes, Ordering.of(suffixes, ["index"]), interval=start)
+    shared = F.when(goes_on, F.col("lcp")).alias("lcp")
+    return store(cut.select("doc_id", "pos", "line", "interval", shared))
+
+
+def _later_copies(suffixes: DataFrame) -> DataFrame:
+    """Per document, the maximal stretches of lines that the intervals' later members cover.
+
+    An interval's least common prefix, its ``depth``, is the length of the run that all begin with.
+    """
+    place = F.struct("doc_id", "pos")
+    figures = F.min("lcp").alias("depth"), F.min(place).alias("origin")
+    intervals = store(suffixes.groupBy("interval").agg(*figures).dropna(subset="depth"))
+    end = F.when(place != F.col("origin"), F.col("pos") + F.col("depth"))
+    is_covered = F.lag("reach", 1, 0).over(_down_the_text()) > F.col("pos")
     return (
-        lookup_join(suffixes, intervals, ["head"], "left")
-        .withColumn("reach", F.max(end).over(Window.partitionBy("doc_id").orderBy("pos")))
+        lookup_join(suffixes, intervals, ["interval"], "left")
+        .withColumn("reach", F.max(end).over(_down_the_text()))
         .where("reach > pos")
-        .withColumn("run", _run_number())
+        .withColumn("first", F.when(~is_covered, F.col("pos")))
+        .withColumn("run", F.max("first").over(_down_the_text()))
         .groupBy("doc_id", "run")
         .agg(F.min("line").alias("start"), (F.max("line") + 1).alias("end"))
         .groupBy("doc_id")

@@ -8,29 +8,33 @@ Each row stands for the suffix from that line to the end of its segment.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import store
+from tidemark.operators.ordering import Last, Ordering, Sum, running
+from tidemark.storage import tidies_up
 
 _PLACE = ["doc_id", "pos"]
 
-# monotonically_increasing_id keeps a row's number in these low bits, and its partition above.
-_ROW_BITS = 33
+_PAST_THE_END = -1 << 63
 
 
+@tidies_up
 def suffix_array(lines: DataFrame) -> DataFrame:
-    """Add each suffix's ``index`` in sorted order, and its ``lcp`` with the suffix before it.
+    """Add each suffix's ``index`` in sorted order, from 1, and its ``lcp`` with the one before it.
 
-    ``lines`` is read several times, so it should be a stored table.
+    ``lines`` is read several times, so it should be a stored table. So is the result.
     """
-    ordered = _numbered(_rank_by_doubling(lines), "ranks", *_PLACE)
-    return _with_common_prefixes(ordered, lines).select(*lines.columns, "index", "lcp")
+    ranked = _rank_by_doubling(lines)
+    ordering = Ordering.of(ranked, ["line_id", "ranks", *_PLACE])
+    before = Last(F.struct(*_PLACE, "remaining", "ranks"), before=True)
+    ordered = running(ranked, ordering, index=Sum(F.lit(1)), other=before)
+    return store(_with_common_prefixes(ordered, lines).select(*lines.columns, "index", "lcp"))
 
 
-def following(column: str, step: int) -> Column:
+def _following(column: str, step: int) -> Column:
     """The value ``step`` lines further on in the same segment, or null past its end."""
     ahead = F.lead(column, step).over(Window.partitionBy("doc_id").orderBy("pos"))
     return F.when(F.col("remaining") > step, ahead)
@@ -40,33 +44,27 @@ def _rank_by_doubling(lines: DataFrame) -> DataFrame:
     """Add ``ranks``, whose entry ``h`` orders the suffixes by their first ``2 ** h`` lines.
 
     A pass names the distinct pairs of a rank and the rank ``2 ** h`` lines on, in sorted order.
-    Only distinct pairs are sorted, so a run that a third of the corpus has weighs as one row.
-    Segments no longer than the ranked prefix are finished and take no part in later passes.
+    Only distinct pairs are sorted, so a run that a third of the corpus has weighs as one row, and
+    Spark's skew join splits it when the names are handed back. Segments no longer than the ranked
+    prefix are finished and take no part in later passes.
     """
+
+    def paired(ranked: DataFrame, step: int) -> DataFrame:
+        second = F.coalesce(_following("rank", step), F.lit(_PAST_THE_END))
+        return store(ranked.select(*lines.columns, "ranks", "rank", second.alias("second")))
+
     longest = lines.agg(F.max("size")).first()[0] or 0
-    active = lines.withColumns({"rank": F.col("line_id"), "ranks": F.array("line_id")})
+    active = paired(lines.withColumns({"rank": F.col("line_id"), "ranks": F.array("line_id")}), 1)
     finished, step = [], 1
     while step < longest:
         finished.append(active.where(F.col("size") <= step))
-        second = F.coalesce(following("rank", step), F.lit(-(1 << 63)))
-        paired = active.where(F.col("size") > step).withColumn("second", second)
-        pairs = paired.select("rank", "second").distinct().orderBy("rank", "second")
+        active = active.where(F.col("size") > step)
+        pairs = active.select("rank", "second").distinct().orderBy("rank", "second")
         names = pairs.withColumn("name", F.monotonically_increasing_id())
         doubled = {"rank": F.col("name"), "ranks": F.array_append("ranks", F.col("name"))}
-        named = paired.join(names, ["rank", "second"]).withColumns(doubled)
-        active = store(named.select(*active.columns))
         step *= 2
-    return reduce(DataFrame.unionByName, finished, active).drop("rank")
-
-
-def _numbered(df: DataFrame, *order: str) -> DataFrame:
-    """Add a gapless ``index`` in a total order. Only a count per partition is collected."""
-    ordered = store(df.orderBy(*order).withColumn("index", F.monotonically_increasing_id()))
-    partition = F.shiftright("index", _ROW_BITS).cast("int")
-    counts = dict(ordered.groupBy(partition).count().collect())
-    before = [0, *accumulate(counts.get(part, 0) for part in range(max(counts, default=0)))]
-    first = F.from_json(F.lit(str(before)), "array<long>")[partition]
-    return ordered.withColumn("index", first + F.col("index") % (1 << _ROW_BITS))
+        active = paired(active.join(names, ["rank", "second"]).withColumns(doubled), step)
+    return reduce(DataFrame.unionByName, finished, active).drop("rank", "second")
 
 
 def _with_common_prefixes(ordered: DataFrame, lines: DataFrame) -> DataFrame:
@@ -77,13 +75,10 @@ def _with_common_prefixes(ordered: DataFrame, lines: DataFrame) -> DataFrame:
     observation). Only the last pair of such a chain has lines looked up, so the work stays near
     linear even for long copies.
     """
-    before = ordered.select(
-        (F.col("index") + 1).alias("index"), F.struct(*_PLACE, "remaining", "ranks").alias("other")
-    )
     equal = F.zip_with("ranks", "other.ranks", lambda own, other: own == other)
     levels = F.coalesce(F.array_size(F.filter(equal, lambda same: same)), F.lit(0))
     reach, shorter = F.pow(2, levels).cast("long"), F.least("remaining", "other.remaining")
-    pairs = ordered.join(before, "index", "left").select(
+    pairs = ordered.select(
         *lines.columns,
         "index",
         F.col("other.doc_id").alias("other_doc"),
@@ -91,7 +86,7 @@ def _with_common_prefixes(ordered: DataFrame, lines: DataFrame) -> DataFrame:
         F.least(F.shiftright(reach, 1), shorter).alias("known"),
         F.least(reach - 1, shorter).alias("bound"),
     )
-    goes_on = [following(name, 1).eqNullSafe(F.col(name)) for name in ("other_doc", "shift")]
+    goes_on = [_following(name, 1).eqNullSafe(F.col(name)) for name in ("other_doc", "shift")]
     pairs = store(pairs.withColumn("chained", (F.col("known") > 1) & goes_on[0] & goes_on[1]))
 
     probes = pairs.where("not chained and known < bound").selectExpr(
@@ -107,5 +102,6 @@ def _with_common_prefixes(ordered: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.min("at").alias("mismatch"))
     )
     own_end = F.when(~F.col("chained"), F.coalesce("mismatch", F.col("pos") + F.col("bound")))
-    end = F.last(own_end, ignorenulls=True).over(Window.partitionBy("doc_id").orderBy(F.desc("pos")))
+    backward = Window.partitionBy("doc_id").orderBy(F.desc("pos"))
+    end = F.last(own_end, ignorenulls=True).over(backward)
     return pairs.join(mismatches, _PLACE, "left").withColumn("lcp", end - F.col("pos"))
