@@ -30,7 +30,7 @@ CAPACITY = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The more text a batch has, the smaller is the share of its words that are distinct.
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _MAX_PIECES_PER_SALT = 10_000
 
 

@@ -19,11 +19,8 @@ SCHEMAS: Mapping[str, str] = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-_WHILE_STORING = {
-    # A stored table never needs its shuffle files again, and they are as large as the corpus.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# A stored table never needs its shuffle files again, and they are as large as the corpus.
+_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -24,6 +24,9 @@ from tidemark.storage import OwnedPath, scratch_root
 # Kernels make several 8-byte numbers per byte of text; at this size those stay in the CPU's cache.
 TEXT_BYTES = 1 << 18
 
+# Spark sends up to 64 MB at once, and both the JVM and a worker hold on to that much afterwards.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 Kernel = Callable[[pa.RecordBatch], Sequence]
 
 _supplied: WeakSet = WeakSet()
@@ -79,13 +82,19 @@ def map_groups(df: DataFrame, key: str, kernel: Kernel, schema: str, rows: int =
 
 
 def _apply(df: DataFrame, cut: Callable, kernel: Kernel, schema: str | StructType) -> DataFrame:
-    _supply_library(df.sparkSession)
+    spark = df.sparkSession
+    _supply_library(spark)
+    # The caller may run the result at any time, so the limit has to stay in the session.
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, None) or _BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names, layout = df.columns, to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batch.rename_columns(names) for batch in batches):
             yield pa.record_batch(list(kernel(batch)), schema=layout)
+        # Workers are reused, and would otherwise each keep the peak of every kernel they have run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Spark would take a dot in a column's name for a path into a struct.
     return df.toDF(*(f"c{n}" for n in range(len(names)))).mapInArrow(run, fields)
