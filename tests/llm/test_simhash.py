@@ -11,6 +11,7 @@ from tests.llm.support import components, documents, prose, untidy
 from tests.support import frame, rows_of
 from tidemark.llm.bit_planes import close_pairs
 from tidemark.llm.simhash import group_fingerprints, simhash_groups
+from tidemark.llm.workers import map_groups
 
 
 def plain_fingerprint(text):
@@ -49,6 +50,21 @@ def test_groups_match_all_pairs_however_buckets_are_cut(spark, radius, bucket_si
     assert found == list(enumerate(labels))
 
 
+def test_a_crowd_of_close_fingerprints_is_divided_into_small_buckets(spark, monkeypatch):
+    chance, largest = random.Random(0), []
+    crowd = {sum(1 << 3 * bit for bit in chance.sample(range(20), 4)) for _ in range(6000)}
+
+    def noting_sizes(buckets, *arguments):
+        largest.extend(buckets.groupBy("bucket").count().agg({"count": "max"}).first())
+        return map_groups(buckets, *arguments)
+
+    monkeypatch.setattr("tidemark.llm.simhash.map_groups", noting_sizes)
+    table = frame(spark, list(enumerate([*crowd, -1])), "doc_id long, fingerprint long")
+    groups = group_fingerprints(table, 4, bucket_size=500).groupBy("component_id").count()
+    assert rows_of(groups) == [(0, len(crowd)), (len(crowd), 1)]
+    assert largest[0] <= 500
+
+
 def test_copies_group_and_odd_texts_have_their_fingerprint(spark):
     text = prose(0, 300)
     texts = [text, text + " One more.", prose(1, 300), None, "", " \t\n", "One", "oNE", "É", "é"]

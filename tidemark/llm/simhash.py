@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
-from functools import partial
-from itertools import combinations, repeat
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.arrays import is_run_start, run_bounds
+from tidemark.llm.arrays import run_bounds
 from tidemark.llm.bit_planes import bits_of, close_pairs, words_of
 from tidemark.llm.components import connected_components, unite
 from tidemark.llm.tables import store, texts_by_id
-from tidemark.llm.workers import byte_strings, map_groups, map_texts, numbers
+from tidemark.llm.workers import byte_strings, map_batches, map_groups, map_texts, numbers
 from tidemark.operators.joins import lookup_join
+from tidemark.storage import tidies_up
 
 SEED = 42
 BUCKET_SIZE = 4096
 
-_MAX_TABLES = 256
-
 
 def simhash_groups(
     docs: DataFrame, shingle: int = 4, radius: int = 4, bucket_size: int = BUCKET_SIZE
@@ -63,15 +62,14 @@ def _majority_bits(text: bytes, shingle: int) -> np.ndarray:
     return bits_of(hashes).sum(axis=0, dtype=np.uint32) > len(hashes) // 2
 
 
+@tidies_up
 def group_fingerprints(prints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``."""
     if not 0 <= radius < 64:
         raise ValueError("the radius lies between 0 and 63")
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    masks = _bucket_masks(distinct.count(), radius, bucket_size)
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    tiles = _tiles(distinct.withColumn("bucket", F.explode(F.array(*keys))), bucket_size)
-    links = map_groups(tiles, "tile", partial(_spanning_links, radius=radius), "a long, b long")
+    buckets = reduce(DataFrame.unionByName, _buckets(distinct, radius, bucket_size))
+    links = map_groups(buckets, "bucket", partial(_spanning_links, radius=radius), "a long, b long")
     labels = distinct.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
@@ -79,52 +77,48 @@ def group_fingerprints(prints: DataFrame, radius: int, bucket_size: int = BUCKET
     return labeled.select("doc_id", "fingerprint", "component_id")
 
 
-def _bucket_masks(count: int, radius: int, bucket_size: int) -> list[int]:
-    """Bit masks such that two fingerprints within the radius agree under at least one.
+def _buckets(distinct: DataFrame, radius: int, bucket_size: int) -> Iterator[DataFrame]:
+    """Tables of small buckets, such that two fingerprints within the radius share at least one.
 
-    The bits are cut into blocks, and a mask leaves out ``radius`` of them (Manku, Jain and Das
-    Sarma, 2007). More fingerprints get more blocks, which keeps the average bucket small.
+    Of ``radius + 1`` parts of the bits, such a pair agrees in one. A bucket that turns out too
+    large is divided again in the same way, by the bits in which its members still differ. So
+    neither a huge corpus nor a crowd of near copies has all its pairs compared.
     """
-    blocks = radius + 1
-    while (
-        count / 2 ** (64 * (blocks - radius) / blocks) > bucket_size / 8
-        and math.comb(blocks + 1, radius) <= _MAX_TABLES
-    ):
-        blocks += 1
-    parts = [(1 << 64 * (n + 1) // blocks) - (1 << 64 * n // blocks) for n in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(parts, blocks - radius)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
 
+    def divided(rows: DataFrame) -> DataFrame:
+        mask = F.col("mask")
+        bucket = F.xxhash64(mask, mask.bitwiseAND(F.col("fingerprint"))).alias("bucket")
+        return rows.withColumn("mask", F.explode("masks")).select("node", "fingerprint", bucket)
 
-def _tiles(members: DataFrame, bucket_size: int) -> DataFrame:
-    """Cut each overfull bucket into slices, and let every two slices meet in a ``tile``.
+    def with_masks(batch: pa.RecordBatch) -> list:
+        return [batch["bucket"], [_masks(bits, radius) for bits in batch["varying"].to_pylist()]]
 
-    ``side`` is 0 where a slice meets itself, and otherwise -1 for one slice and 1 for the other.
-    """
-    overfull = store(members.groupBy("bucket").count().where(F.col("count") > bucket_size))
-    slices = F.coalesce(F.ceil(F.col("count") / bucket_size), F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), slices), F.col("other")
-    return (
-        lookup_join(members, overfull, ["bucket"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select(
-            "node",
-            "fingerprint",
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.signum(own - other).cast("byte").alias("side"),
-        )
-    )
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    members = divided(distinct.withColumn("masks", F.lit(_masks(-1, radius)).cast("array<long>")))
+    while True:
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), varying)
+        crowded = store(sizes.where(f"size > {bucket_size} and bit_count(varying) > {radius}"))
+        if crowded.isEmpty():
+            yield members
+            return
+        crowded = store(map_batches(crowded, with_masks, "bucket long, masks array<long>"))
+        yield lookup_join(members, crowded, ["bucket"], "left_anti")
+        members = store(divided(lookup_join(members, crowded, ["bucket"])).distinct())
+
+
+def _masks(varying: int, radius: int) -> list[int]:
+    """A mask for each part of the ``varying`` bits, which covers it and all the fixed bits."""
+    weights = [*(1 << place for place in range(63)), -1 << 63]
+    bits = [weight for weight in weights if varying & weight]
+    return [~varying | sum(bits[part :: radius + 1]) for part in range(radius + 1)]
 
 
 def _spanning_links(batch: pa.RecordBatch, radius: int) -> list[np.ndarray]:
     """At most one link per fingerprint, connecting the same ones as all close pairs would."""
-    batch = batch.sort_by([("tile", "ascending"), ("side", "ascending")])
-    tile, side, node, prints = numbers(batch, "tile", "side", "node", "fingerprint")
-    side_ends = run_bounds(np.cumsum(is_run_start(tile, side)))[1]
-    starts = np.where(side == 0, np.arange(1, len(batch) + 1), side_ends)
+    bucket, node, prints = numbers(batch, "bucket", "node", "fingerprint")
     nodes, index = np.unique(node, return_inverse=True)
-    roots = np.arange(len(nodes))
-    for left, right in close_pairs(prints.view(np.uint64), starts, run_bounds(tile)[1], radius):
+    roots, later = np.arange(len(nodes)), np.arange(1, len(batch) + 1)
+    for left, right in close_pairs(prints.view(np.uint64), later, run_bounds(bucket)[1], radius):
         roots = unite(roots, index[left], index[right])
     linked = nodes[roots] != nodes
     return [nodes[roots][linked], nodes[linked]]
