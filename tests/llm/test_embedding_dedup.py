@@ -45,7 +45,7 @@ def test_neighbors_of_neighbors_find_what_buckets_miss(spark, monkeypatch):
     monkeypatch.setattr("tidemark.llm.nn_descent._MAX_TABLES_PER_PASS", 1)
     vectors = np.random.default_rng(1).normal(size=(900, 6))
     points = frame(spark, list(enumerate(vectors.tolist())), "node long, vector array<double>")
-    # Four tables of eight bits alone would bring together three quarters of the closest pairs.
+    # Five tables of eight bits alone would bring together four fifths of the borderline pairs.
     graph, audited = neighbor_graph(points, Descent(group_size=24, max_passes=4))
     degrees = (cosines(vectors) >= 0.9).sum(axis=1)
     found, capacity = np.array(rows_of(graph, "node", "n_linked", "capacity")).T[1:]

@@ -25,6 +25,7 @@ from tidemark.llm.tables import store
 from tidemark.llm.vectors import unit_rows
 from tidemark.llm.workers import map_batches, map_groups, numbers
 from tidemark.operators.joins import lookup_join
+from tidemark.storage import tidies_up
 
 _log = logging.getLogger(__name__)
 
@@ -39,8 +40,8 @@ class Descent:
 
     A list starts with room for ``neighbors``. When links alone fill it, it is saturated and grows
     fourfold, up to ``max_neighbors``. No task compares more than ``group_size`` vectors at once.
-    After each pass ``audit_size`` nodes are held against brute force, and the search ends once it
-    has found ``recall`` of their links, or after ``max_passes``.
+    After each pass ``audit_size`` nodes are held against brute force. The search ends once it has
+    found ``recall`` of their links and a pass adds few to the whole graph, or after ``max_passes``.
     """
 
     threshold: float = 0.9
@@ -65,13 +66,7 @@ def neighbor_graph(points: DataFrame, settings: Descent) -> tuple[DataFrame, flo
     ``n_linked`` reach the threshold; if it is ``saturated`` there may be more. ``ties`` are nodes
     that it was seen to be connected with, so connections survive where a list has no room.
     """
-    bits = math.ceil(math.log2(max(4 * points.count() / settings.group_size, 2)))
-    collision = (1 - math.acos(settings.threshold) / math.pi) ** bits
-    # A pair with no other vector near it can only meet in a bucket, and the audit may see none.
-    tables_needed = math.log1p(-settings.recall) / math.log1p(-collision)
-    tables = min(math.ceil(tables_needed / 2), _MAX_TABLES_PER_PASS)
-
-    truth = _audited_degrees(points, settings)
+    truth, count, links = _audited_degrees(points, settings), points.count(), 0
     graph = points.selectExpr(
         "node",
         f"{settings.neighbors} as capacity",
@@ -80,19 +75,35 @@ def neighbor_graph(points: DataFrame, settings: Descent) -> tuple[DataFrame, flo
         "cast(array() as array<long>) as ties",
     )
     for done in range(1, settings.max_passes + 1):
-        kernel = partial(_buckets, bits=bits, tables=tables, seed=done)
-        buckets = map_batches(points.select("node", "vector"), kernel, "node long, meeting long")
-        meetings = store(buckets.unionByName(_neighborhoods(graph, settings.neighbors, done)))
-        graph = store(_improved(graph, points, _sliced(meetings, settings, done), settings))
-        recall = _recall(graph, truth, settings)
-        _log.info("pass %d: audited recall %.4f", done, recall)
-        if recall >= settings.recall and done * tables >= tables_needed:
+        graph, earlier = _descend(graph, points, count, settings, seed=done), links
+        recall, links, linked = _progress(graph, truth, settings)
+        _log.info("pass %d: %d listed links, audited recall %.4f", done, links, recall)
+        has_settled = done > 1 and links - earlier <= (1 - settings.recall) * linked
+        if has_settled and recall >= settings.recall:
             break
     else:
         _log.warning("stopped after %d passes, at an audited recall of %.4f", done, recall)
     return graph, recall
 
 
+@tidies_up
+def _descend(
+    graph: DataFrame, points: DataFrame, count: int, settings: Descent, seed: int
+) -> DataFrame:
+    """Pass number ``seed``, with as many tables of buckets as let a borderline pair meet once.
+
+    The first has no neighborhoods yet, and twice the tables, so that its lists overlap.
+    """
+    bits = math.ceil(math.log2(max(4 * count / settings.group_size, 2)))
+    collision = (1 - math.acos(settings.threshold) / math.pi) ** bits
+    tables = min(math.ceil(1 / collision), _MAX_TABLES_PER_PASS) * (2 if seed == 1 else 1)
+    kernel = partial(_buckets, bits=bits, tables=tables, seed=seed)
+    buckets = map_batches(points.select("node", "vector"), kernel, "node long, meeting long")
+    neighborhoods = _neighborhoods(graph, settings.neighbors, seed)
+    meetings = _sliced(store(buckets.unionByName(neighborhoods)), settings, seed)
+    return store(_improved(graph, points, meetings, settings))
+
+
 def _buckets(batch: pa.RecordBatch, bits: int, tables: int, seed: int) -> list:
     vectors, dimensions = unit_rows(batch["vector"])
     planes = np.random.default_rng([seed, bits]).standard_normal((vectors.shape[1], tables * bits))
@@ -108,19 +119,18 @@ def _neighborhoods(graph: DataFrame, sample: int, seed: int) -> DataFrame:
     A node goes to a fresh sample of its meetings each pass, so a hub costs as much as any node.
     """
     edges = graph.select("node", F.explode("neighbors").alias("other"))
-    visits = edges.selectExpr(
-        "stack(3, node, other, 0, other, node, 1, node, node, 2) as (node, meeting, direction)"
-    ).distinct()
-    luck = Window.partitionBy("node", "direction").orderBy(F.xxhash64("meeting", F.lit(seed)))
+    visits = edges.selectExpr("stack(2, node, other, 0, other, node, 1) as (node, meeting, way)")
+    luck = Window.partitionBy("node", "way").orderBy(F.xxhash64("meeting", F.lit(seed)))
     drawn = visits.withColumn("draw", F.row_number().over(luck)).where(F.col("draw") <= sample)
-    return drawn.select("node", "meeting")
+    pivots = graph.where("size(neighbors) > 0").selectExpr("node", "node as meeting")
+    return drawn.select("node", "meeting").union(pivots)
 
 
 def _sliced(meetings: DataFrame, settings: Descent, seed: int) -> DataFrame:
     """Each node's ``meetings``, after cutting the overfull ones up at random."""
     overfull = meetings.groupBy("meeting").count().where(F.col("count") > settings.group_size)
     part = F.pmod(F.xxhash64("node", "meeting", F.lit(seed)), F.col("slices"))
-    slices = overfull.select("meeting", F.ceil(F.col("count") / settings.group_size).alias("slices"))
+    slices = overfull.selectExpr("meeting", f"ceil(count / {settings.group_size}) as slices")
     return (
         lookup_join(meetings, store(slices), ["meeting"], "left")
         .groupBy("node")
@@ -168,7 +178,8 @@ def _local_join(batch: pa.RecordBatch, settings: Descent) -> list:
 
 def _merge(batch: pa.RecordBatch, settings: Descent) -> list:
     """Merge the lists offered to each node with its own, and make room if links fill it."""
-    nodes, first, index = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
+    node, capacity = numbers(batch, "node", "capacity")
+    nodes, first, index = np.unique(node, return_index=True, return_inverse=True)
 
     def entries(column: str) -> tuple[np.ndarray, np.ndarray]:
         owners = np.repeat(index, pc.list_value_length(batch[column]).to_numpy())
@@ -176,7 +187,7 @@ def _merge(batch: pa.RecordBatch, settings: Descent) -> list:
 
     owner, other, cosine = _ranked(*entries("neighbors"), entries("cosines")[1])
     links = np.bincount(owner[cosine >= settings.threshold], minlength=len(nodes))
-    capacity = batch["capacity"].to_numpy()[first]
+    capacity = capacity[first]
     saturated = links >= capacity
     grown = np.maximum(capacity, np.minimum(capacity * _GROWTH, settings.max_neighbors))
     capacity = np.where(saturated, grown, capacity)
@@ -214,15 +225,20 @@ def _audited_degrees(points: DataFrame, settings: Descent) -> DataFrame:
         (nodes, own, own_size), (others, size) = shared.value, unit_rows(batch["vector"])
         width = min(own.shape[1], others.shape[1])
         query, other = np.nonzero(own[:, :width] @ others[:, :width].T >= settings.threshold)
-        proper = (own_size[query] == size[other]) & (nodes[query] != batch["node"].to_numpy()[other])
+        is_itself = nodes[query] == batch["node"].to_numpy()[other]
+        proper = (own_size[query] == size[other]) & ~is_itself
         return np.unique(nodes[query[proper]], return_counts=True)
 
     counts = map_batches(vectors, count_links, "node long, degree long", settings.group_size)
     return store(counts.groupBy("node").agg(F.sum("degree").alias("degree")))
 
 
-def _recall(graph: DataFrame, truth: DataFrame, settings: Descent) -> float:
-    """The mean share of its links that an audited node has, as far as a list can hold them."""
-    wanted = F.least("degree", F.lit(settings.max_neighbors))
-    share = F.least(F.col("n_linked") / wanted, F.lit(1.0))
-    return graph.join(F.broadcast(truth), "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+def _progress(graph: DataFrame, truth: DataFrame, settings: Descent) -> tuple[float, int, int]:
+    """The audited recall, the links in all lists, and the number of nodes that have any.
+
+    Recall is the mean share of its links that an audited node has, as far as a list can hold them.
+    """
+    wanted = F.when(F.col("degree") > 0, F.least("degree", F.lit(settings.max_neighbors)))
+    recall = F.coalesce(F.avg(F.least("n_linked", wanted) / wanted), F.lit(1.0))
+    links, linked = F.zeroifnull(F.sum("n_linked")), F.count_if(F.col("n_linked") > 0)
+    return graph.join(F.broadcast(truth), "node", "left").agg(recall, links, linked).first()
