@@ -22,10 +22,14 @@ _MAX_FRAMES = 12
 
 
 class TwoStep(NamedTuple):
-    """An aggregate in two steps: over the rows of a pane, then over the panes of a window."""
+    """An aggregate in two steps: over the rows of a pane, then over the panes of a window.
+
+    A merge that ``is_costly``, like that of sketches, is done only once per pane and window.
+    """
 
     per_pane: Column
     merge: Callable[[str], Column] = F.sum
+    is_costly: bool = False
 
 
 def sliding_windows(
@@ -49,7 +53,8 @@ def sliding_windows(
         *(steps.per_pane.alias(name) for name, steps in aggregates.items())
     )
     merges = {name: steps.merge(name) for name, steps in aggregates.items()}
-    if pane == slide and size // pane <= _MAX_FRAMES:
+    is_costly = any(steps.is_costly for steps in aggregates.values())
+    if pane == slide and size // pane <= _MAX_FRAMES and not is_costly:
         windows = _merge_in_frames(panes, by, size // pane, merges)
         start, end = (period_start(F.col("_window") + n, pane) for n in (0, size // pane))
     else:

@@ -197,6 +197,7 @@ def approx_distinct_videos(
     plays: DataFrame, size: timedelta = WINDOW, slide: timedelta = SLIDE
 ) -> DataFrame:
     """Per sliding window, the exact views and a HyperLogLog estimate of the different videos."""
+    per_pane = F.hll_sketch_agg("video_id", _SKETCH_PRECISION)
     windows = sliding_windows(
         plays.where(F.col("video_id").isNotNull()),
         "ts",
@@ -204,7 +205,7 @@ def approx_distinct_videos(
         size,
         slide,
         views=TwoStep(F.count("*")),
-        sketch=TwoStep(F.hll_sketch_agg("video_id", _SKETCH_PRECISION), F.hll_union_agg),
+        sketch=TwoStep(per_pane, F.hll_union_agg, is_costly=True),
     )
     return windows.withColumn("estimated_videos", F.hll_sketch_estimate("sketch")).drop("sketch")
 

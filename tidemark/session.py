@@ -23,6 +23,10 @@ SETTINGS = {
     # all streams share them through one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregate in a task clears a page first, by default 64 MB even for ten rows.
+    "spark.buffer.pageSize": "4m",
+    # Spark describes every plan for its listeners, again after each stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

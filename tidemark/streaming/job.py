@@ -185,7 +185,7 @@ def _held_signals() -> Iterator[list[int]]:
 
     def restore() -> None:
         for number, handler in handlers.items():
-            signal.signal(number, handler)
+            signal.signal(number, handler or signal.SIG_DFL)
 
     def note(number: int, _frame) -> None:
         received.append(number)

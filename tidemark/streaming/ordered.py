@@ -55,7 +55,7 @@ class OrderedJob(StreamJob):
         with session_settings(batch.sparkSession, _settings_for(batch)):
             rows = self._in_turn(cached(batch) if size <= limit else batch, batch_id)
             earlier = self._ranges.before(batch_id)
-            first = earlier["first"] + len(earlier["cuts"]) + 1
+            first = max(earlier["first"] + len(earlier["cuts"]) + 1, batch_id)
             cuts = self._even_cuts(batch_id, size, limit) if size > limit else []
             if cuts := self._ranges.save({"first": first, "cuts": cuts}, batch_id)["cuts"]:
                 self._process_ranges(rows, first, cuts)
@@ -93,8 +93,12 @@ class OrderedJob(StreamJob):
 
 
 def _settings_for(batch: DataFrame) -> dict[str, str]:
-    """A small batch runs in a few tasks, and would only be slowed by planning stage by stage."""
+    """A small batch runs in a few tasks, and thorough planning would take longer than its work."""
     if not fits_broadcast(batch):
         return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    tasks = min(shuffle_partitions(batch), _SMALL_BATCH_TASKS)
-    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(batch), _SMALL_BATCH_TASKS)),
+    }
