@@ -12,19 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.arrays import offsets
 from tidemark.llm.tables import one_row_per_id, store, texts_by_id
 from tidemark.llm.text_features import hashed_features
 from tidemark.llm.workers import map_texts, strings
+from tidemark.operators.search import array_literal
+from tidemark.storage import temporary_tables
 
 _GRADES = "score double, expected_grade double, tail_probability double, kept boolean"
+_ENTRY = "example int, feature int, value float"
 
-_MIN_Z_SCORE = 3.0
 _PRIOR_EXAMPLES = 3
 
 
@@ -54,36 +54,47 @@ class OrdinalModel:
 def fit_quality(
     docs: DataFrame,
     ratings: DataFrame,
-    max_examples: int = 6000,
+    max_examples: int = 12_000,
     bits: int = 24,
     penalty: float = 0.01,
-    steps: int = 300,
+    passes: int = 3,
+    features_per_pass: int = 200,
+    steps: int = 500,
 ) -> OrdinalModel:
     """Fit the model to documents and their ``ratings`` (``doc_id``, ``grade``; higher is better).
 
-    At most ``max_examples`` rated documents, picked by a hash of the id, reach the driver, as
-    features. Those that do not vary with the grade are dropped, and ``penalty``, over the square
+    The fit uses at most ``max_examples`` rated documents, picked by a hash of the id. In each of
+    the ``passes``, Spark finds the ``features_per_pass`` features that best explain the remaining
+    errors, and only those reach the driver for ``steps`` of descent. ``penalty``, over the square
     root of the number of examples, weighs the L1 norm. Most words so stay without weight, and long
     texts gather no noise. Null grades are ignored, and a document rated twice gets the lower grade.
     """
+    if min(max_examples, passes, features_per_pass) < 1:
+        raise ValueError("a fit needs at least one example, one pass and one feature")
     texts = texts_by_id(docs)
     grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
     rated = grades.join(texts, "doc_id", "left_semi")
-    sample = store(rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    schema = "doc_id long, grade double, columns array<int>, values array<float>"
-    chosen = texts.join(F.broadcast(sample), "doc_id")
-    examples = map_texts(chosen, partial(_examples, bits=bits), schema).toArrow().sort_by("doc_id")
-
-    levels, targets = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow()
+    levels, targets = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(levels) < 2:
         return OrdinalModel(levels, np.empty(0), np.empty(0, int), np.empty(0), bits)
-    matrix = _Matrix.of(examples)
-    matrix = matrix.only(_telling_features(matrix, targets))
-    weights, thresholds = _maximize_likelihood(
-        matrix, targets, penalty / np.sqrt(len(targets)), steps
-    )
-    used = weights != 0
-    return OrdinalModel(levels, thresholds, matrix.features[used], weights[used], bits)
+
+    numbers = pa.table({"doc_id": sample["doc_id"], "example": np.arange(len(targets))})
+    chosen = texts.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), "doc_id")
+    features, errors = np.empty(0, int), targets - targets.mean()
+    with temporary_tables():
+        entries = store(map_texts(chosen, partial(_entries, bits=bits), _ENTRY))
+        for _ in range(passes):
+            is_known = F.col("feature").isin(features.tolist())
+            added = _most_telling(entries.where(~is_known), errors, features_per_pass)
+            wanted = entries.where(is_known | F.col("feature").isin(added))
+            matrix = _Matrix.of(wanted.toArrow(), len(targets))
+            weights, thresholds = _maximize_likelihood(
+                matrix, targets, penalty / np.sqrt(len(targets)), steps
+            )
+            features = matrix.features[weights != 0]
+            errors = ordinal_loss(matrix.times(weights), thresholds, targets)[1] * len(targets)
+    return OrdinalModel(levels, thresholds, features, weights[weights != 0], bits)
 
 
 def grade_documents(
@@ -114,11 +125,20 @@ def grade_documents(
     return map_texts(docs, grade, StructType([*docs.schema, *added]))
 
 
-def _examples(batch: pa.RecordBatch, bits: int) -> list:
-    rows, columns, values = hashed_features(strings(batch["text"]), bits)
-    order, bounds = np.argsort(rows, kind="stable"), offsets(np.bincount(rows))
-    lists = (columns[order].astype(np.int32), values[order].astype(np.float32))
-    return [batch["doc_id"], batch["grade"], *(pa.ListArray.from_arrays(bounds, v) for v in lists)]
+def _entries(batch: pa.RecordBatch, bits: int) -> list:
+    rows, features, values = hashed_features(strings(batch["text"]), bits)
+    return [batch["example"].take(rows), features, values]
+
+
+def _most_telling(entries: DataFrame, errors: np.ndarray, count: int) -> list[int]:
+    """The features that correlate most with the examples' errors."""
+    value, size = F.col("value"), len(errors)
+    error = F.get(array_literal(entries.sparkSession, errors.tolist()), "example")
+    variance = (F.sum(value * value) + _PRIOR_EXAMPLES) / size - (F.sum(value) / size) ** 2
+    # In single precision, the order in which tasks add up does not decide between equal features.
+    strength = (F.sum("product") ** 2 / variance).cast("float").alias("strength")
+    scored = entries.withColumn("product", value * error).groupBy("feature").agg(strength)
+    return [row.feature for row in scored.orderBy(F.desc("strength"), "feature").take(count)]
 
 
 @dataclass(frozen=True)
@@ -132,17 +152,13 @@ class _Matrix:
     values: np.ndarray
 
     @classmethod
-    def of(cls, examples: pa.Table) -> _Matrix:
-        hashed, values = (pc.list_flatten(examples[c]).to_numpy() for c in ("columns", "values"))
-        features, rows = np.unique(hashed), pc.list_parent_indices(examples["columns"]).to_numpy()
-        return cls(len(examples), features, rows, features.searchsorted(hashed), values)
-
-    def only(self, chosen: np.ndarray) -> _Matrix:
-        kept = chosen[self.columns]
-        columns = (np.cumsum(chosen) - 1)[self.columns[kept]]
-        return _Matrix(
-            self.height, self.features[chosen], self.rows[kept], columns, self.values[kept]
-        )
+    def of(cls, entries: pa.Table, height: int) -> _Matrix:
+        """Sorted, so that sums and hence the model do not depend on the partitioning."""
+        names = ("example", "feature", "value")
+        entries = entries.sort_by([(name, "ascending") for name in names])
+        rows, hashed, values = (entries[name].to_numpy() for name in names)
+        features = np.unique(hashed)
+        return cls(height, features, rows.astype(np.intp), features.searchsorted(hashed), values)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
@@ -157,17 +173,6 @@ class _Matrix:
         return means, np.sqrt((squares + _PRIOR_EXAMPLES) / self.height - means**2)
 
 
-def _telling_features(matrix: _Matrix, targets: np.ndarray) -> np.ndarray:
-    """Whether each feature sets some grade apart from those above it by more than chance does."""
-    spreads, telling = matrix.means_and_spreads()[1], np.zeros(len(matrix.features), bool)
-    for level in range(targets.max()):
-        at, above = targets == level, targets > level
-        contrast = at / at.sum() - above / above.sum()
-        noise = spreads * np.linalg.norm(contrast)
-        telling |= np.abs(matrix.transposed_times(contrast)) > _MIN_Z_SCORE * noise
-    return telling
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
