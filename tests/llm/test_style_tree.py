@@ -1,9 +1,12 @@
 """Main text extraction, on made-up sites."""
 
 import math
+from collections import Counter
+from itertools import product
 
 import pytest
 
+from tests.llm import sites
 from tests.llm.support import prose, untidy
 from tests.support import frame, rows_of
 from tidemark.llm.html_dom import parse
@@ -68,6 +71,23 @@ def test_what_the_pages_of_a_host_share_is_removed(spark, request, joins):
     assert rows_of(result, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(pages)]
 
 
+def test_articles_are_found_in_every_layout_even_if_the_markup_tells_nothing(spark):
+    cases = list(product(sites.STYLES, sites.LAYOUTS, range(60)))
+    pages = [sites.page(*case) for case in cases]
+    rows = [(n, f"https://site{n // 60}.example/", html) for n, (html, _) in enumerate(pages)]
+    found = rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")
+    wrong = Counter(cases[n][:2] for n, text in found if text != pages[n][1])
+    assert {style for style, _ in wrong} <= {"opaque", "bare"} and wrong.total() <= 5, wrong
+
+
+def test_a_section_under_a_heading_that_all_pages_have_is_no_comment_thread(spark):
+    blocks = [[prose(f"{n}/{part}", 2) for part in range(3)] for n in range(5)]
+    html = "<article><h1>{}</h1><p>{}<section><h2>Method</h2><div class=steps><p>{}</div></section>"
+    rows = [(n, "https://a.example/", html.format(*own)) for n, own in enumerate(blocks)]
+    found = rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")
+    assert found == [(n, "{}\n{}\nMethod\n{}".format(*own)) for n, own in enumerate(blocks)]
+
+
 def test_importance_is_entropy_to_the_base_of_the_page_count(spark):
     pages = [f"<article>{n}</article><div>{n % 2}</div>{'<p>x' * (n == 0)}" for n in range(4)]
     rows = [(n, "http://a.example/", html) for n, html in enumerate(pages)]

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from xxhash import xxh3_64_intdigest
 
 # Elements of running text. Siblings with one label share a node, as their number varies by page.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre caption figcaption summary".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("p li dt dd pre caption figcaption summary".split())
 
 # Elements that by their meaning stand beside an article, and the other elements that end a block.
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog search button label".split())
@@ -78,8 +79,8 @@ class Node:
     tag: str
     label: str
     parent: int
-    path: int
     marks: frozenset[str]
+    path: int = 0
     children: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     link_size: int = 0
@@ -118,9 +119,25 @@ def parse(html: str) -> Page:
             position = end.end() if end else len(html)
     builder.add_text(html[position:])
     builder.end_block()
+    _assign_paths(builder.page.nodes)
     return builder.page
 
 
+def _assign_paths(nodes: list[Node]) -> None:
+    """Siblings with one label are told apart by their number.
+
+    An optional banner would shift the numbers of all bare ``div`` after it, so each count of those
+    is a style with a branch of its own.
+    """
+    for node in nodes:
+        if node.children:
+            children, seen = [nodes[n] for n in node.children], Counter()
+            seen["div"] = sum(child.label == "div" for child in children) << 32
+            for child in children:
+                child.path = stable_hash(child.label, node.path + seen[child.label])
+                seen[child.label] += 1
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     """An element's label and marks. Digits are left out of the label, as they number the pages."""
@@ -138,11 +155,11 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
 
 class _Builder:
     def __init__(self):
-        self.page = Page([Node("body", "body", -1, 0, frozenset())], [])
+        self.page = Page([Node("body", "body", -1, frozenset())], [])
         self._stack: list[tuple[str, int]] = [("body", 0)]
         self._blocks_open: list[str] = ["body"]
         self._open: Counter[str] = Counter()
-        self._siblings: dict[tuple[int, str], list[int]] = {}
+        self._last_sibling: dict[tuple[int, str], int] = {}
         self._parts: list[str] = []
         self._muted_from: int | None = None
 
@@ -188,10 +205,10 @@ class _Builder:
 
     def _node(self, tag: str, label: str, marks: frozenset[str]) -> int:
         nodes, parent = self.page.nodes, self._stack[-1][1]
-        alike = self._siblings.setdefault((parent, label), [])
-        if not (alike and tag in PROSE_TAGS and nodes[alike[-1]].marks == marks):
-            path = stable_hash(label, nodes[parent].path + len(alike))
-            alike.append(len(nodes))
-            nodes[parent].children.append(len(nodes))
-            nodes.append(Node(tag, label, parent, path, marks))
-        return alike[-1]
+        last = self._last_sibling.get((parent, label))
+        if last and tag in PROSE_TAGS and nodes[last].marks == marks:
+            return last
+        self._last_sibling[parent, label] = len(nodes)
+        nodes[parent].children.append(len(nodes))
+        nodes.append(Node(tag, label, parent, marks))
+        return len(nodes) - 1

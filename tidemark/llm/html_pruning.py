@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import dropwhile
 from typing import NamedTuple
 
-from tidemark.llm.html_dom import PROSE_TAGS, Node, Page
+from tidemark.llm.html_dom import HEADING_TAGS, PROSE_TAGS, Node, Page
 
 # How much of a node's importance comes from its parts, for each style that it has.
 _ATTENUATION = 0.9
 _MAX_LINK_SHARE = 0.7
+_BOXES = ("div", "section")
 
 
 class Importance(NamedTuple):
@@ -25,8 +27,9 @@ def main_text(page: Page, tree: Mapping[int, Importance], threshold: float) -> s
     nodes = page.nodes
     own = [tree.get(node.path) or Importance() for node in nodes]
     sizes = [max(sum(map(len, node.texts)) - node.link_size, 0) for node in nodes]
-    furniture = _furniture(nodes, sizes)
     noise = [peak < threshold for peak in _branch_importance(nodes, own)]
+    furniture = _furniture(nodes, sizes)
+    furniture = _below(nodes, [*_flagged(furniture), *_threads(page, furniture, noise)])
     weights = [0 if out else n * (0.05 + i.content) for out, n, i in zip(furniture, sizes, own)]
     root, body = _article(nodes, weights, furniture, noise)
     if root is None:
@@ -40,7 +43,7 @@ def main_text(page: Page, tree: Mapping[int, Importance], threshold: float) -> s
 
     def is_unwanted(n: int) -> bool:
         # Within the article, a heading or a table row that all pages have is still its text.
-        if certain[n] or in_body[n] and nodes[n].label == nodes[n].tag not in ("div", "section"):
+        if certain[n] or in_body[n] and nodes[n].label == nodes[n].tag not in _BOXES:
             return False
         is_menu = linked[n] > _MAX_LINK_SHARE * (linked[n] + plain[n])
         return noise[n] or is_menu and nodes[n].tag not in PROSE_TAGS
@@ -98,6 +101,32 @@ def _furniture(nodes: list[Node], sizes: list[int]) -> list[bool]:
     return _below(nodes, marked + comments)
 
 
+def _threads(page: Page, furniture: list[bool], noise: list[bool]) -> Iterator[int]:
+    """Lists of reader comments or teasers that no markup declares.
+
+    Their text varies as an article's does. But they begin only after the title and some text, hold
+    nothing but records, such as a name with a remark, and come with a form or with a heading that
+    is part of the site's template.
+    """
+    nodes = page.nodes
+    wanted = [n for n, _ in page.blocks if not (furniture[n] or noise[n])]
+    from_title = dropwhile(lambda n: nodes[n].tag != "h1", wanted)
+    opening = next((n for n in from_title if nodes[n].label == "p"), len(nodes))
+
+    def is_frame(n: int) -> bool:
+        return nodes[n].tag == "form" or nodes[n].tag in HEADING_TAGS and noise[n]
+
+    def fits(n: int) -> bool:
+        is_record = nodes[n].tag in _BOXES and bool(nodes[n].texts) + len(nodes[n].children) > 1
+        return is_record or nodes[n].tag in HEADING_TAGS or furniture[n] or noise[n]
+
+    for n in range(opening + 1, len(nodes)):
+        parts = nodes[n].children
+        is_list = nodes[n].tag in _BOXES and not nodes[n].texts and all(map(fits, parts))
+        if is_list and any(map(is_frame, parts)):
+            yield n
+
+
 def _article(
     nodes: list[Node], weights: list[float], furniture: list[bool], noise: list[bool]
 ) -> tuple[int | None, int]:
@@ -120,7 +149,8 @@ def _article(
     elif noise[body] and not (mains or has_title[body]):
         return None, body
     else:
-        while body and _is_part(nodes, body, held, total):
+        varying = [0 if is_noise else weight for is_noise, weight in zip(noise, total)]
+        while body and _is_part(nodes, body, held, varying):
             body = nodes[body].parent
     has_title = _totals(nodes, _among(nodes, [n for n in titles if allowed[n] and not noise[n]]))
     root = body
@@ -145,6 +175,10 @@ def _tagged(nodes: list[Node], *tags: str) -> list[int]:
     return [n for n, node in enumerate(nodes) if node.tag in tags]
 
 
+def _flagged(flags: list[bool]) -> list[int]:
+    return [n for n, flag in enumerate(flags) if flag]
+
+
 def _among(nodes: list[Node], chosen: Iterable[int]) -> list[bool]:
     flags = [False] * len(nodes)
     for n in chosen:
