@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -10,7 +11,7 @@ from tests.llm.support import DOCS
 from tests.support import frame, rows_of
 from tidemark.llm.arrays import SpanHashes, merge_spans
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import one_row_per_id
+from tidemark.llm.tables import one_row_per_id, sample_by_id
 from tidemark.llm.words import Tokens
 from tidemark.llm.workers import map_groups
 
@@ -21,6 +22,12 @@ def test_rows_that_share_an_id_count_once_and_those_without_one_not_at_all(spark
     assert rows_of(chosen) == [(1, "b"), (2, None), (3, "d")]
 
 
+@pytest.mark.parametrize("rows", [0, 5, 100_000])
+def test_a_sample_has_the_rows_with_the_least_hashes(spark, rows):
+    numbers = spark.range(rows).selectExpr("id", "xxhash64(id) as luck")
+    assert sample_by_id(numbers, "id", 10).equals(numbers.orderBy("luck").limit(10).toArrow())
+
+
 def test_a_kernel_gets_whole_groups_even_if_they_exceed_a_batch(spark):
     rows = spark.range(1000).selectExpr("if(id < 600, 0, id % 40 + 1) as key")
     sizes = map_groups(

@@ -27,6 +27,7 @@ from tidemark.storage import tidies_up
 SHARD_BYTES = 32 << 20
 
 _FILTER_BITS = 22
+_ITEMS_AT_ONCE = 128
 _LEAK = "doc_id long, item_id long, distance int, start long, end long"
 
 
@@ -140,9 +141,12 @@ class _PieceIndex:
     """The pieces of some items, sorted by their hash."""
 
     def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        words = _Words(items["text"])
-        self._ids = items["item_id"].to_numpy()
-        self._words, self._bounds, self._sizes = words.hashes, words.bounds, np.diff(words.bounds)
+        # Cutting text into words takes many times its size, so it is done a few items at a time.
+        firsts = range(0, max(len(items), 1), _ITEMS_AT_ONCE)
+        portions = (_Words(items["text"].slice(first, _ITEMS_AT_ONCE)) for first in firsts)
+        hashed = [(words.hashes, np.diff(words.bounds)) for words in portions]
+        self._words, self._sizes = map(np.concatenate, zip(*hashed))
+        self._ids, self._bounds = items["item_id"].to_numpy(), offsets(self._sizes)
         self._budgets = np.floor(self._sizes * error_rate + 1e-9).astype(np.int64)
 
         counts = np.where(self._sizes >= min_words, self._budgets + 1, 0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import is_run_start, mix, offsets, run_bounds, run_starts
 from tidemark.llm.components import unite
-from tidemark.llm.tables import store
+from tidemark.llm.tables import sample_by_id, store
 from tidemark.llm.vectors import unit_rows
 from tidemark.llm.workers import map_batches, map_groups, numbers
 from tidemark.operators.joins import lookup_join
@@ -217,7 +217,7 @@ def _best_lists(
 def _audited_degrees(points: DataFrame, settings: Descent) -> DataFrame:
     """The true ``degree`` of a fixed number of nodes, each compared with all others in blocks."""
     vectors = points.select("node", "vector")
-    sample = vectors.orderBy(F.xxhash64("node")).limit(settings.audit_size).toArrow()
+    sample = sample_by_id(vectors, "node", settings.audit_size)
     queries = (sample["node"].to_numpy(), *unit_rows(sample["vector"]))
     shared = points.sparkSession.sparkContext.broadcast(queries)
 

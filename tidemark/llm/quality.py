@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.tables import one_row_per_id, store, texts_by_id
+from tidemark.llm.tables import one_row_per_id, sample_by_id, store, texts_by_id
 from tidemark.llm.text_features import hashed_features
 from tidemark.llm.workers import map_texts, strings
 from tidemark.operators.search import array_literal
@@ -73,8 +73,7 @@ def fit_quality(
         raise ValueError("a fit needs at least one example, one pass and one feature")
     texts = texts_by_id(docs)
     grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
-    rated = grades.join(texts, "doc_id", "left_semi")
-    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow()
+    sample = sample_by_id(grades.join(texts, "doc_id", "left_semi"), "doc_id", max_examples)
     levels, targets = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(levels) < 2:
         return OrdinalModel(levels, np.empty(0), np.empty(0, int), np.empty(0), bits)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,13 @@ def one_row_per_id(df: DataFrame, key: str, content: str) -> DataFrame:
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, once per id, with a null text as an empty one."""
     return one_row_per_id(docs.select("doc_id", "text").fillna({"text": ""}), "doc_id", "text")
+
+
+def sample_by_id(df: DataFrame, key: str, size: int) -> pa.Table:
+    """The ``size`` rows whose unique ``key`` has the least hash, or all if there are fewer.
+
+    Hashes that are far too high are ruled out first, or every task would send ``size`` rows.
+    """
+    luck, expected = F.xxhash64(key), 2 * size + 100
+    highest = min((expected << 64) // max(df.count(), 1), (1 << 64) - 1) - (1 << 63)
+    return df.where(luck <= highest).orderBy(luck, key).limit(size).toArrow()
