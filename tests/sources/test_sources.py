@@ -57,6 +57,7 @@ def test_every_csv_file_has_its_own_line_ends_and_is_split_among_tasks(spark, tm
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_stray_quote_spoils_one_row(spark, tmp_path, multiline):
+    # The broken line is made up for the test.
     (tmp_path / "rows.csv").write_text('ada,A\n"broken,B\n' + "bo,C\n" * 1000)
     table = read_csv(spark, str(tmp_path), "name string, course string", multiline)
     assert rows_of(table.groupBy("course").count()) == [("A", 1), ("C", 1000), (None, 1)]

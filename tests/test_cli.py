@@ -81,6 +81,7 @@ def test_a_batch_limit_does_not_change_a_published_log(spark, awkward_dir, tmp_p
 
 
 def test_records_reach_the_kafka_sink_once(run, awkward_dir, monkeypatch):
+    # The broker's address is made up for the test, and nothing is sent to it.
     sent, settings = [], []
 
     def save(writer, **options):
