@@ -24,14 +24,16 @@ from tidemark.llm.arrays import offsets, ranges
 from tidemark.llm.tables import free_name, store, texts_by_id
 from tidemark.llm.token_ids import encoder_for
 from tidemark.llm.workers import map_texts
+from tidemark.operators.ordering import Ordering, Sum, running
 from tidemark.operators.skew import shuffle_partitions
+from tidemark.storage import tidies_up
 
 CAPACITY = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The more text a batch has, the smaller is the share of its words that are distinct.
 _BATCH_BYTES = 1 << 20
-_MAX_PIECES_PER_SALT = 10_000
+_MAX_PIECES_PER_SALT = 500
 
 
 class Slots(NamedTuple):
@@ -82,6 +84,7 @@ def cut_pieces(
     return map_texts(texts_by_id(docs), cut, schema, size=_BATCH_BYTES)
 
 
+@tidies_up
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece its ``sequence_id``, numbered from 0, and its ``offset`` in that sequence.
 
@@ -160,9 +163,9 @@ def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int], name: s
     salt = free_name(pieces, "salt")
     salted = pieces.withColumn(salt, F.pmod(F.xxhash64("doc_id", "piece"), n_salts))
 
-    running = F.sum("count").over(Window.partitionBy("length").orderBy(salt))
-    counts = salted.groupBy("length", salt).count()
-    firsts = store(counts.select("length", salt, (running - F.col("count")).alias(name)))
+    counts = store(salted.groupBy("length", salt).count())
+    totals = running(counts, Ordering.of(counts, [salt], ["length"]), total=Sum(F.col("count")))
+    firsts = store(totals.select("length", salt, (F.col("total") - F.col("count")).alias(name)))
     within = F.row_number().over(Window.partitionBy("length", salt).orderBy("doc_id", "piece"))
     keys = [salted[key] == firsts[key] for key in ("length", salt)]
     joined = salted.join(firsts, keys).select(salted["*"], name)
