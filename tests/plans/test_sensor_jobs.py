@@ -113,3 +113,11 @@ def test_ingested_readings_are_stored_once_in_the_folder_of_their_utc_date(spark
     assert dates == ["reading_date=2024-03-03", "reading_date=2024-03-05"]
     assert rows_of(job.stored.read(), "seq") == [(-1,), (2,), (5,)]
     assert rows_of(job.quarantine.read(), "seq") == [(3,)]
+
+
+@pytest.mark.parametrize("job_type", [telemetry.ReadingIngest, telemetry.TelemetryCollection])
+def test_a_reading_that_is_not_a_number_reaches_the_quarantine(spark, tmp_path, job_type):
+    inbox = Inbox(spark, tmp_path / "inbox", "mote_readings")
+    job = job_type(spark, tmp_path / "job")
+    job.run(inbox.land([reading(1, "a"), reading(2, "a", math.nan)]))
+    assert rows_of(job.quarantine.read(), "seq") == [(2,)]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def is_finite(value: Column) -> Column:
     """True unless the value is null, NaN or infinite. Never null, and pushed down to Parquet."""
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    # The statistics of a cached table leave NaN out, so the negated range alone would skip it.
+    return value.isNotNull() & (value > -math.inf) & (value < math.inf) & ~F.isnan(value)
 
 
 def floor_divide(value: Column, divisor: Column | int) -> Column:
