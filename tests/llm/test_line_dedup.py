@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import duckdb
 
-from tests.llm.support import DOCS, documents, untidy
+from tests.llm.support import DOCS, documents, prose, untidy
 from tests.support import arrow_table, assert_same_rows, rows_of
 from tidemark.llm.expected_sql import WITHOUT_REPEATED_LINES
 from tidemark.llm.line_dedup import remove_repeated_lines, shared_segments
@@ -62,5 +62,19 @@ def test_curt_lines_go_only_as_part_of_a_longer_copy(spark):
     assert kept == [(0, story), (1, "New."), (2, texts[2])]
 
 
+def test_a_passage_on_one_line_goes_whatever_surrounds_it(spark):
+    passage = prose("passage", 7, length=8)
+    texts = [f"One.\n{passage}\nTwo.\nYes.", f"Three.\n{passage}\nFour.\nYes.", passage]
+    kept = rows_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")
+    assert kept == [(0, texts[0]), (1, "Three.\nFour.\nYes."), (2, "")]
+
+
+def test_a_copy_goes_whole_even_if_its_first_line_also_occurs_alone(spark):
+    first, second = prose("first", 2), prose("second", 2)
+    texts = [*[f"{first}\nYes."] * 2, *[f"{first}\n\n{second}\nNo."] * 2, f"{second}\nEnd."]
+    kept = rows_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")
+    assert kept == [(0, texts[0]), (1, ""), (2, f"\n{second}\nNo."), (3, ""), (4, "End.")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0

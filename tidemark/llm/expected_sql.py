@@ -1,6 +1,6 @@
 """DuckDB SQL that states what a corpus query returns, where SQL can."""
 
-# A run counts from two lines and 40 characters on, and lasts as long as all its copies agree.
+# A run counts from 40 characters on, so those of up to 40 lines cover all longer ones.
 # A line that occurs once is in no run, and cutting the texts there keeps the suffixes short.
 WITHOUT_REPEATED_LINES = """
 WITH split AS (
@@ -19,22 +19,16 @@ WITH split AS (
         list(length(content)) OVER onward AS sizes
     FROM segments
     WINDOW onward AS (
-        PARTITION BY doc_id, segment ORDER BY n ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+        PARTITION BY doc_id, segment ORDER BY n ROWS BETWEEN CURRENT ROW AND 39 FOLLOWING
     )
 ), runs AS (
-    SELECT *, [k FOR k IN range(2, 41) IF k <= len(ids) AND list_sum(sizes[:k]) >= 40][1] AS needed
-    FROM suffixes
+    SELECT *, generate_subscripts(ids, 1) AS depth FROM suffixes
 ), later AS (
-    SELECT doc_id, numbers, min(ids) OVER copies AS low, max(ids) OVER copies AS high
-    FROM runs WHERE needed IS NOT NULL
-    WINDOW copies AS (PARTITION BY ids[:needed])
-    QUALIFY row_number() OVER (copies ORDER BY doc_id, n) > 1
-), spans AS (
-    SELECT *, [k FOR k IN range(len(low) + 1) IF (low[k + 1] = high[k + 1]) IS NOT TRUE][1] AS depth
-    FROM later
+    SELECT doc_id, numbers, depth FROM runs WHERE list_sum(sizes[:depth]) >= 40
+    QUALIFY row_number() OVER (PARTITION BY ids[:depth] ORDER BY doc_id, n) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(numbers[1], numbers[depth] + 1)) AS n, true AS gone
-    FROM spans
+    FROM later
 ), edited AS (
     SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed,
         coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (gone IS NULL), '') AS text

@@ -13,14 +13,13 @@ from tidemark.storage import tidies_up
 
 
 @tidies_up
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
     """Delete from each ``text`` the runs of lines that occurred earlier.
 
     A run counts from ``min_lines`` lines and ``min_chars`` characters on, so that curt lines do not
-    match by chance, and goes on for as long as all its copies agree. All but the first copy go: the
-    one under the smallest ``doc_id``, and furthest up there. Lines are compared by a 64-bit hash,
-    without the blanks at their ends. Blank lines neither count nor interrupt a run, and go only
-    from within one.
+    match by chance. All but the first copy of every such run go: the one under the smallest
+    ``doc_id``, and furthest up there. Lines are compared by a 64-bit hash, without the blanks at
+    their ends. Blank lines neither count nor interrupt a run, and go only from within one.
 
     Adds ``n_lines``, as found in the input, ``n_removed``, and ``removed_runs``: the ``start`` and
     exclusive ``end`` of each maximal deleted run, counted from 0. A null or empty text has no lines
@@ -54,7 +53,8 @@ def shared_segments(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
     A line that occurs once ends any match, so such lines cut the documents into segments and are
     left out. ``line`` is a line's number in its text. ``needed`` is the length of the shortest run
-    from it that counts, if the segment has room for one.
+    from it that counts, if the segment has room for one. ``longest`` reaches to the end of the next
+    line's shortest run, or of the segment. Such runs overlap, and so cover all longer ones.
     """
     lines = store(_filled_lines(docs))
     repeated = store(lines.groupBy("line_id").count().where("count > 1").drop("count"))
@@ -76,7 +76,9 @@ def shared_segments(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     has_room = (remaining >= min_lines) & (F.col("chars_left") >= min_chars)
     needed = F.when(has_room, F.greatest("enough", F.lit(min_lines))).alias("needed")
     segments = shared.withColumns(extent).where(F.col("size") >= min_lines)
-    return store(segments.select("doc_id", "pos", "line", "line_id", "size", remaining, needed))
+    longest = F.coalesce(F.lead(needed).over(segment) + 1, remaining).alias("longest")
+    columns = "doc_id", "pos", "line", "line_id", "size", remaining, needed, longest
+    return store(segments.select(*columns))
 
 
 def _filled_lines(docs: DataFrame) -> DataFrame:
@@ -96,26 +98,25 @@ def _down_the_text() -> WindowSpec:
 
 
 def _with_intervals(suffixes: DataFrame) -> DataFrame:
-    """Cut the suffix array wherever the common prefix is too short to count as a run.
+    """A row per suffix and ``length`` of a run from it, which is null if it has room for none.
 
-    The suffixes in one ``interval`` between such cuts begin with all the copies of one run.
+    For each length, the array is cut wherever the common prefix is shorter. The suffixes in one
+    ``interval`` between such cuts begin with all the copies of one run.
     """
-    goes_on = (F.col("lcp") >= F.col("needed")).eqNullSafe(True)
-    start = Max(F.when(~goes_on, F.col("index")))
-    cut = running(suffixes, Ordering.of(suffixes, ["index"]), interval=start)
-    shared = F.when(goes_on, F.col("lcp")).alias("lcp")
-    return store(cut.select("doc_id", "pos", "line", "interval", shared))
+    most, length = suffixes.agg(F.max("longest")).first()[0] or 1, F.col("length")
+    starts = {f"start_{n}": Max(F.when(F.col("lcp") <= n, F.col("index"))) for n in range(most)}
+    cut = running(suffixes, Ordering.of(suffixes, ["index"]), **starts)
+    runs = cut.withColumn("length", F.explode_outer(F.sequence("needed", "longest")))
+    interval = (F.get(F.array(*starts), length - 1) * most + length).alias("interval")
+    return store(runs.select("doc_id", "pos", "line", length, interval))
 
 
 def _later_copies(suffixes: DataFrame) -> DataFrame:
-    """Per document, the maximal stretches of lines that the intervals' later members cover.
-
-    An interval's least common prefix, its ``depth``, is the length of the run that all begin with.
-    """
+    """Per document, the maximal stretches of lines that the intervals' later members cover."""
     place = F.struct("doc_id", "pos")
-    figures = F.min("lcp").alias("depth"), F.min(place).alias("origin")
-    intervals = store(suffixes.groupBy("interval").agg(*figures).dropna(subset="depth"))
-    end = F.when(place != F.col("origin"), F.col("pos") + F.col("depth"))
+    figures = F.count("length").alias("copies"), F.min(place).alias("origin")
+    intervals = store(suffixes.groupBy("interval").agg(*figures).where("copies > 1").drop("copies"))
+    end = F.when(place != F.col("origin"), F.col("pos") + F.col("length"))
     is_covered = F.lag("reach", 1, 0).over(_down_the_text()) > F.col("pos")
     return (
         lookup_join(suffixes, intervals, ["interval"], "left")

@@ -59,7 +59,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of two or more lines that occurred earlier."""
+    """Each document's text without the lines and runs of lines that occurred earlier."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return remove_repeated_lines(docs.select("doc_id", "text")).drop("removed_runs")
 
