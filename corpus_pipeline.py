@@ -35,7 +35,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and bring ``n_chars`` up to date.
+    """Delete later copies of lines and of runs of lines, and bring ``n_chars`` up to date.
 
     A document that loses all its lines stays, empty; the next stage groups the empty ones.
     """

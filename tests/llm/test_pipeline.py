@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose, untidy
+from tests.llm.support import documents, prose, untidy
 from tests.support import frame, rows_of
 from tidemark.llm.__main__ import main
 from tidemark.llm.tables import SCHEMAS, read_corpus_table, store
@@ -46,6 +46,14 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert rows_of(packed.where("piece = 0"), "doc_id") == [(n,) for n in sorted(ids)]
 
 
+def test_one_long_line_that_different_documents_share_is_kept_once(spark, tmp_path):
+    passage = prose("passage", 7, length=8)
+    texts = [f"{prose(f'above {n}', 5)}\n{passage}\n{prose(f'below {n}', 5)}" for n in range(3)]
+    result = corpus_pipeline.dedup_lines(spark, documents(spark, texts), str(tmp_path))
+    kept = [texts[0], *(text.replace(f"{passage}\n", "") for text in texts[1:])]
+    assert rows_of(result, "doc_id", "text") == list(enumerate(kept))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_columns(spark, tmp_path, name, stage):
     texts = [None, "", prose("long", 20_000), "A tie.", "A tie."]
