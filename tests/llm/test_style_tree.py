@@ -71,6 +71,27 @@ def test_what_the_pages_of_a_host_share_is_removed(spark, request, joins):
     assert rows_of(result, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(pages)]
 
 
+def assert_a_small_section_is_cleaned(spark):
+    pages = [templated(n) for n in range(1, 9)]
+    pages += [(f"<article><p>{prose(n, 3)}</article>", prose(n, 3)) for n in range(100)]
+    urls = ["https://small.example/"] * 4 + ["https://large.example/"] * 103 + [None]
+    rows = [(n, urls[n], html) for n, (html, _) in enumerate(pages)]
+    result = extract_main_text(frame(spark, rows, PAGES))
+    assert rows_of(result, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(pages)]
+
+
+def test_a_small_section_of_a_large_host_loses_its_template(spark):
+    assert_a_small_section_is_cleaned(spark)
+
+
+@pytest.mark.parametrize("joins", ["spark", "no_broadcast"])
+def test_a_tree_too_large_to_travel_whole_gives_the_same_texts(spark, request, monkeypatch, joins):
+    request.getfixturevalue(joins)
+    small_tree = len(parse(templated(1)[0]).nodes)
+    monkeypatch.setattr("tidemark.llm.style_tree._WHOLE_TREE_NODES", small_tree)
+    assert_a_small_section_is_cleaned(spark)
+
+
 def test_articles_are_found_in_every_layout_even_if_the_markup_tells_nothing(spark):
     cases = list(product(sites.STYLES, sites.LAYOUTS, range(60)))
     pages = [sites.page(*case) for case in cases]

@@ -22,14 +22,15 @@ from tidemark.llm.workers import byte_strings, map_texts, strings
 from tidemark.operators.joins import lookup_join
 from tidemark.storage import tidies_up
 
-# A tree travels with each page of its host, so it is packed: the path and three bytes per node.
+# Nodes travel with each page, so they are packed: the path and three bytes per node.
 _PACKED_NODE = np.dtype([("path", ">i8"), *((name, "u1") for name in Importance._fields)])
 
+# Up to this size a tree travels whole, which spares its pages a shuffle. No result depends on it.
+_WHOLE_TREE_NODES = 1024
+
 
 @tidies_up
-def extract_main_text(
-    pages: DataFrame, threshold: float = 0.5, min_pages: int = 3, min_share: float = 0.05
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5, min_pages: int = 3) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the article in each page's ``html``.
 
     A branch goes if its importance stays below ``threshold`` throughout. Entropy cannot tell
@@ -42,31 +43,21 @@ def extract_main_text(
     count once, other columns are ignored, and an empty table gives no rows.
     """
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
-    fields = (F.col("styles"), F.col("presentation") * 255, F.col("content") * 255)
-    digits = [F.least(F.round(field), F.lit(255)).cast("int") for field in fields]
-    packed = F.format_string("%016x%02x%02x%02x", "path", *digits)
-    trees = (
-        site_style_tree(pages, min_pages, min_share)
-        .groupBy("host")
-        .agg(F.unhex(F.array_join(F.collect_list(packed), "")).alias("tree"))
-    )
-    hosted = pages.withColumn("host", _host())
-    joined = lookup_join(hosted, store(trees), ["host"], "left", like=hosted.select("host"))
+    joined = _with_trees(pages.withColumn("host", _host()), site_style_tree(pages, min_pages))
     schema = "page_id long, url string, text string"
     return map_texts(joined, partial(_extract, threshold=threshold), schema, "html")
 
 
-def site_style_tree(pages: DataFrame, min_pages: int = 3, min_share: float = 0.05) -> DataFrame:
+def site_style_tree(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """The template nodes of each ``host`` (a hash), with their ``path`` and their importance.
 
     ``styles`` counts the different sequences of children that a node has. ``presentation`` is the
     entropy of those, and ``content`` that of its own text, to the base of its number of ``pages``.
     Pages with the same text count once, or an article that is served under many addresses would
-    pass for template. A node needs ``min_pages`` and ``min_share`` of its host's pages, so a tree
-    has at most ``1 / min_share`` times the nodes of the host's average page.
+    pass for template. A node needs ``min_pages`` pages, however many its host has.
     """
-    if min_pages < 2 or not 0 < min_share <= 1:
-        raise ValueError("a template takes at least two pages, and a share between 0 and 1")
+    if min_pages < 2:
+        raise ValueError("a template takes at least two pages")
     hosted = pages.select(_host().alias("host"), "html").dropna()
     schema = "host long, digest long, nodes array<struct<path: long, style: int, text: int>>"
     outlines = map_texts(hosted, _outlines, schema, "html")
@@ -81,7 +72,7 @@ def site_style_tree(pages: DataFrame, min_pages: int = 3, min_share: float = 0.0
     def entropy(chosen: Column) -> Column:
         return 1 - F.try_divide(F.sum(F.when(chosen, count * F.log(count))), total * F.log(total))
 
-    nodes = store(
+    return store(
         variants.groupBy("host", "path", "aspect", "variant")
         .count()
         .groupBy("host", "path")
@@ -93,9 +84,30 @@ def site_style_tree(pages: DataFrame, min_pages: int = 3, min_share: float = 0.0
         )
         .where(F.col("pages") >= min_pages)
     )
-    sites = nodes.where("path = 0").select("host", F.col("pages").alias("site_pages"))
-    common = F.col("pages") >= min_share * F.col("site_pages")
-    return lookup_join(nodes, sites, ["host"]).where(common).drop("site_pages")
+
+
+def _with_trees(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add each page's ``tree``: all of its host's if that is small, or else just its own nodes."""
+    sizes, hosts = nodes.groupBy("host").count(), pages.select("host")
+    large = store(sizes.where(F.col("count") > _WHOLE_TREE_NODES).select("host"))
+    trees = store(_packed(lookup_join(nodes, large, ["host"], "left_anti"), "host"))
+    if large.isEmpty():
+        return lookup_join(pages, trees, ["host"], "left", like=hosts)
+
+    of_small = lookup_join(pages, large, ["host"], "left_anti", like=hosts)
+    of_large = lookup_join(pages, large, ["host"], "left_semi", like=hosts)
+    paths = store(map_texts(of_large, _paths, "page_id long, host long, path long", "html"))
+    own = store(_packed(lookup_join(paths, nodes, ["host", "path"]), "page_id"))
+    # Pages have much the same nodes, so this table is far larger than its files: never broadcast.
+    with_own = of_large.join(own.hint("merge"), "page_id", "left")
+    return lookup_join(of_small, trees, ["host"], "left", like=hosts).unionByName(with_own)
+
+
+def _packed(nodes: DataFrame, key: str) -> DataFrame:
+    fields = (F.col("styles"), F.col("presentation") * 255, F.col("content") * 255)
+    digits = [F.least(F.round(field), F.lit(255)).cast("int") for field in fields]
+    packed = F.sort_array(F.collect_list(F.format_string("%016x%02x%02x%02x", "path", *digits)))
+    return nodes.groupBy(key).agg(F.unhex(F.array_join(packed, "")).alias("tree"))
 
 
 def _host() -> Column:
@@ -121,6 +133,13 @@ def _outlines(batch: pa.RecordBatch) -> list:
     return [batch["host"], digests, outlines]
 
 
+def _paths(batch: pa.RecordBatch) -> list:
+    pages = map(parse, strings(batch["html"], errors="replace"))
+    found = [(row, node.path) for row, page in enumerate(pages) for node in page.nodes]
+    rows, paths = np.array(found, np.int64).reshape(-1, 2).T
+    return [batch["page_id"].take(rows), batch["host"].take(rows), paths]
+
+
 @lru_cache(maxsize=256)
 def _unpack(tree: bytes) -> dict[int, Importance]:
     nodes = np.frombuffer(tree, _PACKED_NODE).tolist()
