@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.support import components, untidy
 from tests.support import frame, rows_of
@@ -54,6 +55,16 @@ def test_neighbors_of_neighbors_find_what_buckets_miss(spark, monkeypatch):
     assert audited > 0.95
 
 
+def test_a_crowd_does_not_hide_missed_pairs_at_the_pass_limit(spark, monkeypatch):
+    vectors = np.repeat(np.eye(3), [96, 2, 2], axis=0)
+    points = frame(spark, list(enumerate(vectors.tolist())), "node long, vector array<double>")
+    # The lists of the crowd are full, and one of the two pairs is missed.
+    found = frame(spark, list(enumerate([6] * 96 + [1, 1, 0, 0])), "node long, n_linked long")
+    monkeypatch.setattr("tidemark.llm.nn_descent._descend", lambda *_, seed: found)
+    with pytest.raises(RuntimeError, match="only 0.5000 after max_passes=2"):
+        neighbor_graph(points, Descent(max_neighbors=6, recall=0.95, max_passes=2))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     vectors = [*odd, *odd, [1.0, 0.0, 0.0], [1.0, 0.0], [1e200, 1e199], [1e-200, 0.0], [-1.0, 0.0]]

@@ -30,6 +30,7 @@ from tidemark.storage import tidies_up
 _log = logging.getLogger(__name__)
 
 _GROWTH = 4
+_LEAST_RECALL = 0.9
 _MAX_TABLES_PER_PASS = 16
 _LISTS = "node long, capacity int, neighbors array<long>, cosines array<double>, ties array<long>"
 
@@ -41,7 +42,9 @@ class Descent:
     A list starts with room for ``neighbors``. When links alone fill it, it is saturated and grows
     fourfold, up to ``max_neighbors``. No task compares more than ``group_size`` vectors at once.
     After each pass ``audit_size`` nodes are held against brute force. The search ends once it has
-    found ``recall`` of their links and a pass adds few to the whole graph, or after ``max_passes``.
+    found ``recall`` of their links and a pass adds few to the whole graph. Both must also hold
+    without the nodes that fill the largest list, which are easy to satisfy. After ``max_passes`` it
+    ends anyway, and fails if the audited recall is below both ``recall`` and 0.9.
     """
 
     threshold: float = 0.9
@@ -66,22 +69,25 @@ def neighbor_graph(points: DataFrame, settings: Descent) -> tuple[DataFrame, flo
     ``n_linked`` reach the threshold; if it is ``saturated`` there may be more. ``ties`` are nodes
     that it was seen to be connected with, so connections survive where a list has no room.
     """
-    truth, count, links = _audited_degrees(points, settings), points.count(), 0
+    truth, count = _audited_degrees(points, settings), points.count()
     graph = points.selectExpr(
         "node",
         f"{settings.neighbors} as capacity",
         "cast(array() as array<long>) as neighbors",
         "cast(array() as array<double>) as cosines",
         "cast(array() as array<long>) as ties",
+        "0L as n_linked",
     )
     for done in range(1, settings.max_passes + 1):
-        graph, earlier = _descend(graph, points, count, settings, seed=done), links
-        recall, links, linked = _progress(graph, truth, settings)
-        _log.info("pass %d: %d listed links, audited recall %.4f", done, links, recall)
-        has_settled = done > 1 and links - earlier <= (1 - settings.recall) * linked
+        graph, earlier = _descend(graph, points, count, settings, seed=done), graph
+        recall, growth = _progress(graph, earlier, truth, settings)
+        _log.info("pass %d: %.4f new links a node, audited recall %.4f", done, growth, recall)
+        has_settled = done > 1 and growth <= 1 - settings.recall
         if has_settled and recall >= settings.recall:
             break
     else:
+        if recall < min(_LEAST_RECALL, settings.recall):
+            raise RuntimeError(f"audited recall is only {recall:.4f} after max_passes={done}")
         _log.warning("stopped after %d passes, at an audited recall of %.4f", done, recall)
     return graph, recall
 
@@ -233,12 +239,18 @@ def _audited_degrees(points: DataFrame, settings: Descent) -> DataFrame:
     return store(counts.groupBy("node").agg(F.sum("degree").alias("degree")))
 
 
-def _progress(graph: DataFrame, truth: DataFrame, settings: Descent) -> tuple[float, int, int]:
-    """The audited recall, the links in all lists, and the number of nodes that have any.
+def _progress(
+    graph: DataFrame, earlier: DataFrame, truth: DataFrame, settings: Descent
+) -> tuple[float, float]:
+    """The audited recall, and the links added since the ``earlier`` graph per node that has any.
 
     Recall is the mean share of its links that an audited node has, as far as a list can hold them.
+    Each figure is the worse of that for all nodes and that for those below ``max_neighbors``.
     """
-    wanted = F.when(F.col("degree") > 0, F.least("degree", F.lit(settings.max_neighbors)))
-    recall = F.coalesce(F.avg(F.least("n_linked", wanted) / wanted), F.lit(1.0))
-    links, linked = F.zeroifnull(F.sum("n_linked")), F.count_if(F.col("n_linked") > 0)
-    return graph.join(F.broadcast(truth), "node", "left").agg(recall, links, linked).first()
+    degree, links, most = F.col("degree"), F.col("n_linked"), settings.max_neighbors
+    wanted = F.when(degree > 0, F.least(degree, F.lit(most)))
+    share, added = F.least(links, wanted) / wanted, F.when(links > 0, links - F.col("before"))
+    recall = F.least(F.avg(share), F.avg(F.when(degree < most, share)), F.lit(1.0))
+    growth = F.greatest(F.avg(added), F.avg(F.when(links < most, added)), F.lit(0.0))
+    both = graph.join(earlier.select("node", links.alias("before")), "node")
+    return both.join(F.broadcast(truth), "node", "left").agg(recall, growth).first()
