@@ -57,14 +57,21 @@ def test_a_match_is_located_despite_case_and_punctuation(spark):
     assert rows_of(leaks) == [(0, 7, 0, 7, 7 + len(shouted))]
 
 
+def test_short_items_are_found_word_for_word_and_wordless_ones_are_counted(spark, caplog):
+    items = frame(spark, [(1, "a b c d e f g"), (2, "z"), (3, "?!"), (4, None)], ITEMS)
+    docs = documents(spark, ["x A b, c d e f g? y", "a b c x e f g", "a b c", "d e f g", "zz z"])
+    assert rows_of(find_leaks(docs, items)) == [(0, 1, 0, 2, 16), (4, 2, 0, 3, 4)]
+    assert "skipped 2 benchmark items" in caplog.text
+
+
 def test_odd_documents_and_items(spark):
     item = prose("item", 3)
     items = [(1, item), (2, item), (2, prose("second", 3)), (3, None), (4, ""), (5, "too short")]
     texts = [None, "", "too short", item[:100], item[100:], f"{prose(0, 20_000)} {item}"]
     docs = untidy(documents(spark, texts), "doc_id", "item_id", "contaminated")
     flagged = flag_contaminated(docs, untidy(frame(spark, items, ITEMS), "item_id", "doc_id"))
-    clean = [(n, False, [], None) for n in range(5)]
-    assert sorted(flagged.collect()) == [*clean, (5, True, [1, 2], 0)]
+    clean = [(n, False, [], None) for n in (0, 1, 3, 4)]
+    assert sorted(flagged.collect()) == sorted([*clean, (2, True, [5], 0), (5, True, [1, 2], 0)])
 
 
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):

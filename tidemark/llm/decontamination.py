@@ -7,6 +7,7 @@ Myers' bit-parallel edit distance (1999). Documents are read where they lie and
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -24,6 +25,8 @@ from tidemark.llm.words import Tokens
 from tidemark.llm.workers import map_texts, strings
 from tidemark.storage import tidies_up
 
+_log = logging.getLogger(__name__)
+
 SHARD_BYTES = 32 << 20
 
 _FILTER_BITS = 22
@@ -45,11 +48,13 @@ def find_leaks(
     is the fewest such edits; ``start`` and ``end`` are the character offsets of the match, on a tie
     the one that ends first and is shortest.
 
-    Items of fewer than ``min_words`` words, null ones too, would match by chance and are not
-    searched for. Items are broadcast in shards of about ``shard_bytes``, with a pass over the
-    documents for each. A null or empty document contains nothing. Rows without an id are left out,
-    documents that share one count once, and items that share one report the best of their matches.
-    Other columns are ignored, and an empty table on either side gives no rows.
+    Items of fewer than ``min_words`` words would match by chance if edited, and must occur word for
+    word. Only items without any word, null ones too, are skipped; their number is logged.
+
+    Items are broadcast in shards of about ``shard_bytes``, with a pass over the documents for each.
+    A null or empty document contains nothing. Rows without an id are left out, documents that share
+    one count once, and items that share one report the best of their matches. Other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     return _leaks(texts_by_id(docs), items, error_rate, min_words, shard_bytes)
 
@@ -78,21 +83,25 @@ def _leaks(
 ) -> DataFrame:
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate lies in [0, 1), and min_words is positive")
-    items = store(items.select(F.col("item_id").cast("long"), "text").dropna().distinct())
+    items = items.select(F.col("item_id").cast("long"), "text").fillna({"text": ""})
+    items, skipped = store(items.dropna().distinct()), []
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
 
     def search(shard: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         pieces = _PieceIndex(chosen.toArrow(), error_rate, min_words)
+        skipped.append(pieces.skipped)
         index = texts.sparkSession.sparkContext.broadcast(pieces)
         found = store(map_texts(texts, lambda batch: index.value.search(batch), _LEAK))
         index.unpersist()
         return found
 
+    matches = reduce(DataFrame.unionByName, map(search, range(shards)))
+    if any(skipped):
+        _log.warning("skipped %d benchmark items without any word", sum(skipped))
     best = F.min(F.struct("distance", "end", -F.col("start"), "start")).alias("best")
     return (
-        reduce(DataFrame.unionByName, map(search, range(shards)))
-        .groupBy("doc_id", "item_id")
+        matches.groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.distance", "best.start", "best.end")
     )
@@ -148,8 +157,10 @@ class _PieceIndex:
         self._words, self._sizes = map(np.concatenate, zip(*hashed))
         self._ids, self._bounds = items["item_id"].to_numpy(), offsets(self._sizes)
         self._budgets = np.floor(self._sizes * error_rate + 1e-9).astype(np.int64)
+        self._budgets[self._sizes < min_words] = 0
+        self.skipped = np.count_nonzero(self._sizes == 0)
 
-        counts = np.where(self._sizes >= min_words, self._budgets + 1, 0)
+        counts = np.where(self._sizes > 0, self._budgets + 1, 0)
         item, nth = np.repeat(np.arange(len(items)), counts), ranges(0 * counts, counts)
         start, end = (self._sizes[item] * cut // counts[item] for cut in (nth, nth + 1))
         hashes = SpanHashes(self._words).of(self._bounds[item] + start, self._bounds[item] + end)
