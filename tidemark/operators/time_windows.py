@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import floor_divide
 from tidemark.functions.time import interval_text, micros, period_no, period_start
 from tidemark.operators.ranking import presort
+from tidemark.operators.skew import shuffle_partitions, task_count
 from tidemark.storage import materialize
 
 _WINDOW_LENGTHS_PER_STRETCH = 16
@@ -38,6 +39,7 @@ def sliding_windows(
     by: Sequence[str],
     size: timedelta,
     slide: timedelta,
+    input_rows: int | None = None,
     **aggregates: TwoStep,
 ) -> DataFrame:
     """Aggregate per group and half-open window ``[window_start, window_end)``.
@@ -45,6 +47,9 @@ def sliding_windows(
     Spark's ``window`` copies every row once per window, and then shuffles and groups the copies.
     Here rows are first reduced to panes, which no window boundary cuts. Where a window is a few
     whole slides long, its result is then read off the sorted panes without any copies.
+
+    That step takes as many tasks as its result needs. To tell how many, ``df`` is counted, unless
+    ``input_rows`` says about how long it is.
     """
     if not timedelta(0) < slide <= size:
         raise ValueError("the slide must be positive and no longer than the window")
@@ -55,7 +60,9 @@ def sliding_windows(
     merges = {name: steps.merge(name) for name, steps in aggregates.items()}
     is_costly = any(steps.is_costly for steps in aggregates.values())
     if pane == slide and size // pane <= _MAX_FRAMES and not is_costly:
-        windows = _merge_in_frames(panes, by, size // pane, merges)
+        rows = df.count() if input_rows is None else input_rows
+        tasks = task_count(rows * (size // pane), shuffle_partitions(df))
+        windows = _merge_in_frames(panes, by, size // pane, merges, tasks)
         start, end = (period_start(F.col("_window") + n, pane) for n in (0, size // pane))
     else:
         pane_start = period_start(F.col("_pane"), pane)
@@ -66,12 +73,13 @@ def sliding_windows(
 
 
 def _merge_in_frames(
-    panes: DataFrame, by: Sequence[str], width: int, merges: Mapping[str, Column]
+    panes: DataFrame, by: Sequence[str], width: int, merges: Mapping[str, Column], tasks: int
 ) -> DataFrame:
     """One row per group and ``_window``, which spans ``width`` panes and has its first's number.
 
     Each window is emitted by the earliest pane it holds, and is that pane plus a range of later
     ones. Groups are cut into stretches of time, which overlap by the panes they both need.
+    Spark would size the tasks by the compressed panes, and not by the windows that they turn into.
     """
     pane, window = F.col("_pane"), F.col("_window")
     stretch = _WINDOW_LENGTHS_PER_STRETCH * width
@@ -80,7 +88,7 @@ def _merge_in_frames(
     lanes = (
         panes.withColumn("_stretch", F.explode(stretches))
         .withColumn("_lane", F.hash("_stretch", *by))
-        .repartition("_lane")
+        .repartition(tasks, "_lane")
         .transform(presort, "_lane")
     )
 

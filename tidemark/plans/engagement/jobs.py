@@ -119,6 +119,7 @@ class RecentWatchTime(StreamJob):
             ["course_name"],
             reports.WINDOW,
             reports.SLIDE,
+            panes.count(),
             views=TwoStep(F.sum(F.col("plays") * F.col("listings"))),
             total_duration=TwoStep(F.sum(F.col("plays") * F.col("duration"))),
             is_new=TwoStep(F.bool_or("is_new"), F.bool_or),

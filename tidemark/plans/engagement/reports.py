@@ -70,7 +70,9 @@ def sliding_watch_time(
     """Per sliding window and course, the total duration of the videos started in it."""
     watched = lookup_join(plays, video_listings(videos).drop("listings"), ["video_id"])
     total = TwoStep(F.sum("duration"))
-    return sliding_windows(watched, "ts", ["course_name"], size, slide, total_duration=total)
+    return sliding_windows(
+        watched, "ts", ["course_name"], size, slide, plays.count(), total_duration=total
+    )
 
 
 def top_course_per_window(plays: DataFrame, videos: DataFrame) -> DataFrame:
