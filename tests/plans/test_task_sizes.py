@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tidemark.operators.joins import lookup_join
 from tidemark.plans.engagement import reports
 
 ROWS_PER_TASK = 1000
@@ -29,3 +30,12 @@ def test_windows_are_dealt_to_as_many_tasks_as_they_need(spark):
     assert sum(sizes) == 24_000 and max(sizes) < 1.5 * ROWS_PER_TASK
     leaders = reports.top_course_per_window(plays, videos)
     assert rows_of(leaders, "course_name", "total_duration") == [("3999", 3999)] * 6
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_lookup_gets_more_tasks_than_the_session_has_partitions(spark):
+    facts = spark.range(24_000).selectExpr("id", "if(id % 10 = 0, 0, id) as key")
+    table = spark.range(24_000).selectExpr("id as key", "-id as label")
+    joined = lookup_join(facts, table, ["key"], bound_tasks=True)
+    assert max(partition_sizes(joined)) < 1.5 * ROWS_PER_TASK
+    assert rows_of(joined, "id", "label") == [(n, -n if n % 10 else 0) for n in range(24_000)]

@@ -114,7 +114,7 @@ class RecentWatchTime(StreamJob):
 
         listings = reports.video_listings(narrow_to(self.videos, panes, ["video_id"]))
         windows = sliding_windows(
-            lookup_join(panes, listings, ["video_id"]),
+            lookup_join(panes, listings, ["video_id"], bound_tasks=True),
             "start",
             ["course_name"],
             reports.WINDOW,

@@ -68,7 +68,8 @@ def sliding_watch_time(
     plays: DataFrame, videos: DataFrame, size: timedelta = WINDOW, slide: timedelta = SLIDE
 ) -> DataFrame:
     """Per sliding window and course, the total duration of the videos started in it."""
-    watched = lookup_join(plays, video_listings(videos).drop("listings"), ["video_id"])
+    durations = video_listings(videos).drop("listings")
+    watched = lookup_join(plays, durations, ["video_id"], bound_tasks=True)
     total = TwoStep(F.sum("duration"))
     return sliding_windows(
         watched, "ts", ["course_name"], size, slide, plays.count(), total_duration=total
