@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import measured, rows_of
 from tidemark.operators.joins import lookup_join
 from tidemark.plans.engagement import reports
+from tidemark.session import session_settings
+from tidemark.storage import SharedPath
+from tidemark.streaming.tables import KeyedTable
 
 ROWS_PER_TASK = 1000
 
@@ -39,3 +42,17 @@ def test_a_large_lookup_gets_more_tasks_than_the_session_has_partitions(spark):
     joined = lookup_join(facts, table, ["key"], bound_tasks=True)
     assert max(partition_sizes(joined)) < 1.5 * ROWS_PER_TASK
     assert rows_of(joined, "id", "label") == [(n, -n if n % 10 else 0) for n in range(24_000)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_large_totals_are_added_to_and_read_in_small_tasks(spark, tmp_path):
+    table = KeyedTable(SharedPath(spark, tmp_path / "totals"), "key long, value long", ["key"])
+    amounts = spark.range(24_000).selectExpr("id as key", "id as value")
+    table.add(amounts, 0)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, unmerged), measured(spark, tmp_path) as work:
+        table.add(amounts, 1)
+    assert work["most_rows_fetched"] < 3 * ROWS_PER_TASK
+    totals = table.read()
+    assert max(partition_sizes(totals)) < ROWS_PER_TASK
+    assert rows_of(totals) == [(n, 2 * n) for n in range(24_000)]

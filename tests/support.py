@@ -80,7 +80,7 @@ def plan_of(df):
 
 @contextmanager
 def measured(spark, folder):
-    """After the block, the counter has its ``jobs`` and ``rows_read``, from Spark's event log."""
+    """After the block, the counter has its ``jobs`` and counts of rows, from Spark's event log."""
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -100,6 +100,8 @@ def measured(spark, folder):
         work["jobs"] += event["Event"] == "SparkListenerJobStart"
         if "Task Metrics" in event:
             work["rows_read"] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+            fetched = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            work["most_rows_fetched"] = max(work["most_rows_fetched"], fetched)
 
 
 class Inbox:

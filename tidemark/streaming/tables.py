@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.joins import fits_broadcast, join_on
 from tidemark.operators.search import key_filter
+from tidemark.operators.skew import overfills_task, shuffle_partitions, task_count
+from tidemark.session import session_settings
 from tidemark.storage import OwnedPath, SharedPath, cached
 
 
@@ -169,7 +171,7 @@ class KeyedTable(_Table):
         """Insert or replace ``rows``, which hold each key at most once, and return them."""
         changed = self._write_layer(self._changes, rows, batch_id)
         if (span := self._span(batch_id)) > 1:
-            merged = self._newest(*self._history(batch_id + 1, after=batch_id - span))
+            merged = self._current(*self._history(batch_id + 1, after=batch_id - span))
             self._write_layer(self._merged, merged, batch_id)
             # The layers just merged stay until the next merge, for readers that are still at them.
             merged_ids, change_ids = self._layers(before=batch_id)
@@ -181,11 +183,18 @@ class KeyedTable(_Table):
 
     def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
         """Add ``amounts`` to the stored values of their keys. Nulls are skipped, as in a sum."""
-        if any(self._layers(batch_id)):
-            amounts = cached(amounts.select(*self.columns))
+        stored, layers = self._history(batch_id, spark=amounts.sparkSession)
+        if not layers:
+            return self.upsert(amounts, batch_id)
+        amounts, settings = cached(amounts.select(*self.columns)), {}
+        if not fits_broadcast(stored) and overfills_task(amounts):
+            # A batch is bounded, but the table that it is joined to keeps growing.
+            tasks = max(_tasks_for(stored), shuffle_partitions(stored))
+            settings["spark.sql.shuffle.partitions"] = str(tasks)
+        with session_settings(amounts.sparkSession, settings):
             both = amounts.unionByName(self.lookup(amounts.select(*self.keys), batch_id))
-            amounts = both.groupBy(*self.keys).agg(*(F.sum(v).alias(v) for v in self.values))
-        return self.upsert(amounts, batch_id)
+            sums = both.groupBy(*self.keys).agg(*(F.sum(v).alias(v) for v in self.values))
+            return self.upsert(sums, batch_id)
 
     def changed(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
@@ -193,7 +202,7 @@ class KeyedTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
-        return self._newest(*self._history(before))
+        return self._current(*self._history(before))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
         """The rows that ``wanted`` names by the first key columns or all; none in the first batch.
@@ -244,15 +253,28 @@ class KeyedTable(_Table):
             rows = rows.unionByName(self._read_batches(self._merged, merged_ids, spark))
         return rows, len(merged_ids) + len(change_ids)
 
-    def _newest(self, rows: DataFrame, layers: int) -> DataFrame:
+    def _current(self, rows: DataFrame, layers: int) -> DataFrame:
+        """Each key's newest row in whole layers, however large they are."""
+        if layers < 2 or not self.keys or fits_broadcast(rows):
+            return self._newest(rows, layers)
+        return self._newest(rows, layers, _tasks_for(rows))
+
+    def _newest(self, rows: DataFrame, layers: int, tasks: int | None = None) -> DataFrame:
         if layers > 1:
             # A key is in few layers, so an aggregate before the shuffle would save nothing.
-            gathered = rows.repartition(*self.keys) if self.keys else rows
+            if tasks:
+                rows = rows.repartition(tasks, *self.keys)
+            elif self.keys:
+                rows = rows.repartition(*self.keys)
             newest = (F.max_by(value, "batch").alias(value) for value in self.values)
-            rows = gathered.groupBy(*self.keys).agg(F.max("batch"), *newest)
+            rows = rows.groupBy(*self.keys).agg(F.max("batch"), *newest)
         return rows.select(*self.columns)
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    return task_count(rows.count(), shuffle_partitions(rows))
+
+
 class Bookmark:
     """A few JSON values, such as a counter, that a batch hands on to the later ones."""
 
