@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import measured, rows_of
+from tests.support import Inbox, at, frame, measured, rows_of
 from tidemark.operators.joins import lookup_join
-from tidemark.plans.engagement import reports
+from tidemark.operators.time_windows import sliding_windows
+from tidemark.plans.engagement import jobs, reports
 from tidemark.session import session_settings
 from tidemark.storage import SharedPath
 from tidemark.streaming.tables import KeyedTable
@@ -56,3 +57,36 @@ def test_large_totals_are_added_to_and_read_in_small_tasks(spark, tmp_path):
     totals = table.read()
     assert max(partition_sizes(totals)) < ROWS_PER_TASK
     assert rows_of(totals) == [(n, 2 * n) for n in range(24_000)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_read_shuffles_only_where_batches_overlap(spark, tmp_path):
+    schema, expected = "key long, value long", {}
+    table = KeyedTable(SharedPath(spark, tmp_path / "totals"), schema, ["key"])
+    for batch_id, keys in enumerate([[*range(1000), None], [], range(990, 2000), [None], [1999]]):
+        changes = dict.fromkeys(keys, batch_id)
+        table.upsert(frame(spark, changes.items(), schema), batch_id)
+        expected |= changes
+    with measured(spark, tmp_path) as work:
+        found = rows_of(table.read())
+    assert len(found) == len(expected) and dict(found) == expected
+    assert work["rows_fetched"] < 200
+
+
+def test_only_panes_near_the_changed_ones_are_summed_again(spark, tmp_path, monkeypatch):
+    summed = []
+
+    def noting_panes(panes, *args, **kwargs):
+        summed.extend(rows_of(panes, "start"))
+        return sliding_windows(panes, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "sliding_windows", noting_panes)
+    inbox = Inbox(spark, tmp_path / "inbox", "plays")
+    job = jobs.RecentWatchTime(spark, tmp_path / "job", frame(spark, [(1, 9, "db")], "videos"))
+    job.run(inbox.land([(0, at(0), 1), (1, at(150), 1), (2, at(250), 1)]))
+    job.run(inbox.land([(3, at(200), 1)]))
+    assert summed == [(at(second),) for second in (0, 150, 250, 150, 200, 250)]
+    assert rows_of(job.totals.read(), "window_start", "views") == [
+        (at(second), 2 if second in (150, 200) else 1)
+        for second in (*range(-50, 10, 10), *range(100, 260, 10))
+    ]

@@ -101,6 +101,7 @@ def measured(spark, folder):
         if "Task Metrics" in event:
             work["rows_read"] += event["Task Metrics"]["Input Metrics"]["Records Read"]
             fetched = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            work["rows_fetched"] += fetched
             work["most_rows_fetched"] = max(work["most_rows_fetched"], fetched)
 
 

@@ -112,14 +112,16 @@ class RecentWatchTime(StreamJob):
         is_over = F.col("start") < newest - (self.late_limit + reports.WINDOW)
         self.panes.replace(panes.where(~is_over.eqNullSafe(True)), batch_id)
 
-        listings = reports.video_listings(narrow_to(self.videos, panes, ["video_id"]))
+        first, last = time_span(panes.where("is_new"), "start")
+        nearby = panes.where(F.col("start").between(first - reports.WINDOW, last + reports.WINDOW))
+        listings = reports.video_listings(narrow_to(self.videos, nearby, ["video_id"]))
         windows = sliding_windows(
-            lookup_join(panes, listings, ["video_id"], bound_tasks=True),
+            lookup_join(nearby, listings, ["video_id"], bound_tasks=True),
             "start",
             ["course_name"],
             reports.WINDOW,
             reports.SLIDE,
-            panes.count(),
+            nearby.count(),
             views=TwoStep(F.sum(F.col("plays") * F.col("listings"))),
             total_duration=TwoStep(F.sum(F.col("plays") * F.col("duration"))),
             is_new=TwoStep(F.bool_or("is_new"), F.bool_or),

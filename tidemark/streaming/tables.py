@@ -254,10 +254,22 @@ class KeyedTable(_Table):
         return rows, len(merged_ids) + len(change_ids)
 
     def _current(self, rows: DataFrame, layers: int) -> DataFrame:
-        """Each key's newest row in whole layers, however large they are."""
+        """Each key's newest row in whole layers, however large they are.
+
+        Of large layers, only the rows within another's range of first keys are shuffled. Where
+        that key is a time, these are few.
+        """
         if layers < 2 or not self.keys or fits_broadcast(rows):
             return self._newest(rows, layers)
-        return self._newest(rows, layers, _tasks_for(rows))
+        key = F.col(self.keys[0])
+        ranges = F.broadcast(
+            rows.groupBy("batch").agg(F.min(key), F.max(key)).toDF("_layer", "_low", "_high")
+        )
+        is_within = key.isNull() | key.between(F.col("_low"), F.col("_high"))
+        overlaps = is_within & (F.col("batch") != F.col("_layer"))
+        shared, alone = (rows.join(ranges, overlaps, how) for how in ("left_semi", "left_anti"))
+        newest = self._newest(shared, layers, _tasks_for(shared))
+        return alone.select(*self.columns).unionByName(newest)
 
     def _newest(self, rows: DataFrame, layers: int, tasks: int | None = None) -> DataFrame:
         if layers > 1:
