@@ -6,7 +6,7 @@ from os.path import commonprefix
 import duckdb
 
 from tests.llm.support import DOCS, documents, prose, untidy
-from tests.support import arrow_table, assert_same_rows, rows_of
+from tests.support import arrow_table, assert_same_rows, plan_of, rows_of
 from tidemark.llm.expected_sql import WITHOUT_REPEATED_LINES
 from tidemark.llm.line_dedup import remove_repeated_lines, shared_segments
 from tidemark.llm.line_suffixes import suffix_array
@@ -76,5 +76,15 @@ def test_a_copy_goes_whole_even_if_its_first_line_also_occurs_alone(spark):
     assert kept == [(0, texts[0]), (1, ""), (2, f"\n{second}\nNo."), (3, ""), (4, "End.")]
 
 
+def test_many_edits_are_not_broadcast_and_the_texts_are_not_sorted(spark):
+    footer = prose("footer", 2)
+    texts = [f"Page {n}.\n{footer}" for n in range(2000)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        result = remove_repeated_lines(documents(spark, texts))
+        assert "ShuffledHashJoin" in plan_of(result) and "Sort" not in plan_of(result)
+        kept = rows_of(result, "doc_id", "text")
+    assert kept == [(0, texts[0]), *((n, f"Page {n}.") for n in range(1, 2000))]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
