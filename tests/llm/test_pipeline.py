@@ -4,9 +4,10 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import documents, prose, untidy
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 from tidemark.llm.__main__ import main
 from tidemark.llm.tables import SCHEMAS, read_corpus_table, store
+from tidemark.session import session_settings
 from tidemark.storage import scratch_root
 
 
@@ -54,6 +55,16 @@ def test_one_long_line_that_different_documents_share_is_kept_once(spark, tmp_pa
     assert rows_of(result, "doc_id", "text") == list(enumerate(kept))
 
 
+def test_the_line_stage_joins_many_edits_without_a_broadcast_or_a_sort(spark, tmp_path):
+    footer = prose("footer", 2)
+    docs = documents(spark, [f"Page {n:04}.\n{footer}" for n in range(2000)])
+    docs = docs.selectExpr("*", "length(text) as n_chars")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        result = corpus_pipeline.dedup_lines(spark, docs, str(tmp_path))
+        assert "ShuffledHashJoin" in plan_of(result) and "Sort" not in plan_of(result)
+        assert rows_of(result, "n_chars") == [*[(10,)] * 1999, (11 + len(footer),)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_columns(spark, tmp_path, name, stage):
     texts = [None, "", prose("long", 20_000), "A tie.", "A tie."]
